@@ -37,6 +37,11 @@ def whole_quotient(dividend: Column | str, divisor: Column | str) -> Column:
     return F.call_function("div", _column(dividend), F.when(_column(divisor) != 0, _column(divisor)))
 
 
+def logistic(log_odds: Column) -> Column:
+    """The probability for given log odds; 0 or 1, never NaN, if they are extreme."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def position_at(fraction: Fraction, count: Column | str) -> Column:
     """``ceil(fraction * count)`` in integers, where floating point could be off by one."""
     scaled = _column(count).cast("bigint") * fraction.numerator + (fraction.denominator - 1)

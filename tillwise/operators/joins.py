@@ -3,64 +3,91 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from tillwise.sources.scratch import measured
+from tillwise.sources.scratch import checkpointed
 
-BROADCAST_SETTING = "spark.tillwise.lookup.broadcastBytes"
+BROADCAST_SETTING = "spark.tillwise.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key is hot if it may hold this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.001
-MAX_SALTS = 1024
+MAX_SALTS = 4096
+SALT = "_salt"
 
 _FIELD_BYTES = 16
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti equi-join to a ``lookup`` that has one row per key.
-
-    The lookup is computed and measured first. It is broadcast if it fits in
-    ``spark.tillwise.lookup.broadcastBytes``. Otherwise both sides are shuffled, and the rows of each hot
-    key, null included, are spread over many tasks.
-    """
-    lookup, size = measured(lookup, bytes=F.sum(_row_bytes(lookup)))
-    if fits_broadcast(rows, size["bytes"] or 0):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return _join_salted(rows, lookup, on, how)
-
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes are within the session's ``spark.tillwise.broadcastBytes``."""
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
-def fits_broadcast(rows: DataFrame, size: int) -> bool:
-    """Whether the session of ``rows`` allows a broadcast of ``size`` bytes."""
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
-
-def _row_bytes(rows: DataFrame) -> Column:
-    """The size of a row whose fields are scalars, text, or arrays of fixed-width values."""
+def _total_bytes(rows: DataFrame) -> Column:
+    """The uncompressed size of rows whose fields are scalars, text, or arrays of fixed-width values."""
     size = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
             size += F.coalesce(F.array_size(field.name), F.lit(0)) * _FIELD_BYTES
-    return size
-
-
-def _join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Salt the hot keys only, so that the lookup grows by a bounded number of copies.
-
-    The salt is the number of the input partition. Unlike a hash of the row it separates identical
-    copies, and unlike a random number it is the same when a lost task runs again.
-    """
-    fingerprint = F.xxhash64(*on)
-    frequent = rows.select(fingerprint.alias("key")).stat.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in frequent or [0])})")
-    salts = min(MAX_SALTS, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = lookup.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    )
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return F.coalesce(F.sum(size), F.lit(0))
+
+
+@dataclass(frozen=True)
+class Salting:
+    """Splits the hot keys of a join over many tasks, and leaves all other keys alone."""
+
+    is_hot: Column
+    salts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str]) -> Salting:
+        """Find the hot keys of ``rows``, null included, in one pass with a summary of fixed size."""
+        fingerprint = f"xxhash64({', '.join(on)})"
+        hot = rows.selectExpr(f"{fingerprint} AS key").stat.freqItems(["key"], HOT_SHARE).first()[0]
+        is_hot = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
+        reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(is_hot, min(MAX_SALTS, 4 * reducers))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt.
+
+        The salt is the number of the input partition. Unlike a hash of the row it separates identical
+        copies, and unlike a random number it is the same when a lost task runs again.
+        """
+        return rows.withColumn(SALT, F.when(self.is_hot, F.spark_partition_id() % self.salts).otherwise(0))
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Give each row of the other side every salt that its key can have."""
+        last_salt = F.when(self.is_hot, self.salts - 1).otherwise(0)
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A computed table with one row per key, and its measured size."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        stored = checkpointed(rows)
+        return cls(stored, stored.agg(_total_bytes(stored)).first()[0])
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """An inner, left, semi or anti equi-join: by broadcast if the lookup fits, else salted."""
+        if fits_broadcast(rows.sparkSession, self.size):
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        salting = Salting.of(rows, on)
+        return salting.spread(rows).join(salting.replicate(self.rows), [*on, SALT], how).drop(SALT)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """:meth:`Lookup.join_to` for a lookup that is used once."""
+    return Lookup.of(lookup).join_to(rows, on, how)

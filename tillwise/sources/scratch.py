@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,13 +32,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """Compute ``rows`` once, and evaluate aggregates over them in the same pass.
+def written(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table, which tells the optimizer its true size.
 
-    The rows go to a written table because, unlike a checkpoint, it tells the optimizer its true size.
-    A checkpoint inherits the estimate of its plan, which explodes in loops of joins.
+    A checkpoint inherits the size estimate of its plan instead, and that explodes in a loop of self-joins.
     """
-    observation = Observation()
     folder = new_folder(rows.sparkSession, "step")
-    rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())).write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -41,7 +41,7 @@ class Arrivals:
 
         For a batch small enough to broadcast its key hashes, the others are dropped before the shuffle.
         """
-        if not fits_broadcast(stored, sum(self.months.values()) * _FINGERPRINT_BYTES):
+        if not fits_broadcast(stored.sparkSession, sum(self.months.values()) * _FINGERPRINT_BYTES):
             return stored
         arrived = F.broadcast(self.rows.select(F.xxhash64(*key).alias("_arrived")))
         return stored.join(arrived, F.xxhash64(*key) == F.col("_arrived"), "left_semi")
