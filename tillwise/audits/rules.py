@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import count_total, leader, money_total
-from tillwise.labels import OTHER
+from tillwise.labels import IN_GROUP, OTHER
 from tillwise.operators.feeds import TRANSACTION_KEY, invoice_rows
 from tillwise.operators.quality import valid_rows
 from tillwise.operators.rules import (
     LABEL_COLUMNS,
+    MERCHANT_COLUMNS,
     RULE_FIELDS,
     RuleList,
     effective_rules,
     has_bad_pattern,
+    merchant_lookup,
     missing_fields,
 )
 from tillwise.operators.versions import greatest_per_key
@@ -134,6 +136,26 @@ def rule_change_impact(invoices: DataFrame, old: RuleList, new: RuleList) -> Dat
     )
 
 
+def label_drift(transactions: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """Each combination of stored labels, and whether the rule list's lookup still resolves to it.
+
+    ``label_status`` is 'retired' if the merchant is no longer listed, 'current' if all labels agree,
+    'overridden' if only an in-group affiliation differs, and 'relabelled' otherwise.
+    """
+    stored = transactions.groupBy(*MERCHANT_COLUMNS).agg(
+        F.count("*").alias("row_count"), money_total().alias("total_amount")
+    )
+    lookup = merchant_lookup(rule_table).select("merchant_name", F.struct(*LABEL_COLUMNS).alias("listed"))
+    same_affiliation, same_category, same_channel = (F.col(name) == F.col("listed")[name] for name in LABEL_COLUMNS)
+    status = (
+        F.when(F.isnull("listed"), "retired")
+        .when(same_category & same_channel & same_affiliation, "current")
+        .when(same_category & same_channel & (F.col("affiliation_type") == IN_GROUP), "overridden")
+        .otherwise("relabelled")
+    )
+    return stored.join(lookup, "merchant_name", "left").select(*stored.columns, status.alias("label_status"))
+
+
 def run_rule_list_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn uploads into effective rule lists; refusals are reported in the table ``refused_drafts``."""
     drafts, store = Sources.under(data_dir).rule_drafts.read(spark), TableStore(spark, output_dir)
@@ -164,3 +186,9 @@ def run_rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources.under(data_dir)
     old, new = (RuleList.load(source.read(spark)) for source in (sources.rules, sources.next_rules))
     return rule_change_impact(sources.invoices.read(spark), old, new)
+
+
+def run_ledger_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of the ledger carries labels that the list in force would no longer give."""
+    sources = Sources.under(data_dir)
+    return label_drift(sources.ledger.read(spark), sources.rules.read(spark))

@@ -9,8 +9,10 @@ from tillwise.operators.sql import (
     VALID_SALES_SQL,
     classified_places_sql,
     effective_rules_sql,
+    merchant_lookup_sql,
     winners_sql,
 )
+from tillwise.plans.sql import MERCHANT_FACTS_SQL
 
 ACCEPTED_LISTS_SQL = """
 SELECT draft_no, CAST(row_number() OVER (PARTITION BY draft_no ORDER BY min(rule_order)) AS INT) AS rule_position,
@@ -231,3 +233,29 @@ SELECT gid, transaction_month, count(*) AS purchase_count,
 FROM counted GROUP BY gid, transaction_month
 QUALIFY purchase_count >= 10 * median_count
 """
+
+LABEL_DRIFT_SQL = f"""
+SELECT merchant_name, s.affiliation_type, s.merchant_category, s.sales_channel, count(*) AS row_count,
+       sum(transaction_amount) AS total_amount,
+       CASE WHEN l.affiliation_type IS NULL THEN 'retired'
+            WHEN s.merchant_category <> l.merchant_category OR s.sales_channel <> l.sales_channel
+                THEN 'relabelled'
+            WHEN s.affiliation_type = l.affiliation_type THEN 'current'
+            WHEN s.affiliation_type = '集團內' THEN 'overridden' ELSE 'relabelled' END AS label_status
+FROM txn_ledger s LEFT JOIN ({merchant_lookup_sql("merchant_rules")}) l USING (merchant_name)
+GROUP BY ALL
+"""
+
+RECONCILED_MARTS_SQL = f"""
+SELECT unnest(['member_month_merchant', 'member_month_affiliation',
+               'monthly_sales_merchant', 'monthly_sales_affiliation']) AS mart,
+       transaction_month, CAST(sum(frequency) AS BIGINT) AS reported_count, 0::BIGINT AS missing_count,
+       CAST(sum(monetary) AS BIGINT) AS reported_amount,
+       CAST(sum(transaction_amount) - reported_amount AS DECIMAL(38, 2)) AS missing_amount,
+       true AS reconciles
+FROM (
+    ({MERCHANT_FACTS_SQL})
+    UNION ALL BY NAME SELECT {MONTH_SQL} AS transaction_month, transaction_amount FROM txn_ledger
+)
+GROUP BY transaction_month
+"""

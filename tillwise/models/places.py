@@ -94,19 +94,18 @@ def suggest_rules(places: DataFrame, min_branches: int = 4) -> DataFrame:
     enough branches is named after its common stem, unless that is a misspelling of a busier group's.
     The counts say what the pattern would win.
     """
-    unmatched = checkpointed(
-        places.where("NOT is_known")
-        .join(misspelt_places(places), "place_name", "left_anti")
-        .select("place_name", "invoice_rows", F.left("place_name", F.lit(MIN_STEM_LENGTH)).alias("opening"))
+    places = checkpointed(places)
+    unmatched = places.where("NOT is_known").select(
+        "place_name", "invoice_rows", F.left("place_name", F.lit(MIN_STEM_LENGTH)).alias("opening")
     )
-    crowded = unmatched.groupBy("opening").agg(_branches().alias("branches")).where(F.col("branches") >= min_branches)
-    candidates = join_lookup(unmatched, crowded, ["opening"], "left_semi")
-    chains = _common_stems(candidates).select(
+    novel = checkpointed(unmatched.join(misspelt_places(places), "place_name", "left_anti"))
+    crowded = novel.groupBy("opening").agg((_branches() >= min_branches).alias("is_chain")).where("is_chain")
+    chains = _common_stems(join_lookup(novel, crowded, ["opening"], "left_semi")).select(
         "opening", F.regexp_replace("stem", rf"(?sU)\s*({LEGAL_FORM}.*)?$", "").alias("merchant_name")
     )
     pattern = F.concat(F.lit("^"), F.regexp_replace("merchant_name", r"[\\^$.|?*+()\[\]{}]", r"\\$0"))
     drafts = (
-        join_lookup(candidates, chains.where("merchant_name != ''"), ["opening"], "inner")
+        join_lookup(unmatched, chains.where("merchant_name != ''"), ["opening"], "inner")
         .where(F.startswith("place_name", "merchant_name"))
         .groupBy(pattern.alias("place_pattern"), "merchant_name")
         .agg(
@@ -164,7 +163,7 @@ def run_place_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rule_suggestions(spark: SparkSession, data_dir: str, min_branches: int = 4) -> DataFrame:
     """Discover chains that the rule list lacks, and draft a rule for each."""
-    return suggest_rules(checkpointed(_read_places(spark, data_dir)), min_branches)
+    return suggest_rules(_read_places(spark, data_dir), min_branches)
 
 
 def run_place_category_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.labels import FIRST_LINE, IN_GROUP
+from tillwise.labels import FIRST_LINE, IN_GROUP, INVOICE_FEED
 from tillwise.operators.joins import join_lookup
 
 
@@ -61,3 +61,9 @@ def apply_override(labelled: DataFrame, marks: DataFrame) -> DataFrame:
             "overridden": marked,
         }
     ).select(*labelled.columns, "overridden")
+
+
+def override_sales(labelled: DataFrame, marks: DataFrame) -> DataFrame:
+    """:func:`apply_override` to the invoices among sales in the common layout."""
+    as_sales = marks.withColumnRenamed("invoice_number", "transaction_id")
+    return apply_override(labelled, as_sales.withColumn("source_feed", F.lit(INVOICE_FEED)))

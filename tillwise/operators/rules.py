@@ -107,6 +107,11 @@ class RuleList:
             merchants=tuple(Merchant(*(rule[name] for name in MERCHANT_COLUMNS)) for rule in listed),
         )
 
+    @property
+    def fallback(self) -> Merchant:
+        """The merchant of unmatched names. A rule that bears its name decides its labels."""
+        return next((merchant for merchant in self.merchants if merchant.merchant_name == OTHER), UNRECOGNISED)
+
     def matches(self, place: str = "place_name") -> list[Column]:
         """For each rule, whether its pattern is found anywhere in the name; null for a null name."""
         name = F.col(place)
@@ -119,7 +124,7 @@ class RuleList:
 
     def merchant_of(self, place: str = "place_name") -> Column:
         """A struct of the merchant's name and labels, none of them null."""
-        table = json.dumps([merchant._asdict() for merchant in (UNRECOGNISED, *self.merchants)])
+        table = json.dumps([merchant._asdict() for merchant in (self.fallback, *self.merchants)])
         fields = ", ".join(f"{name}: string" for name in MERCHANT_COLUMNS)
         return F.from_json(F.lit(table), f"array<struct<{fields}>>")[self.first_match(place)]
 

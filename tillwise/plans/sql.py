@@ -21,6 +21,11 @@ UNION ALL SELECT 'next', * FROM ({merchant_lookup_sql("merchant_rules_next")})
 
 _LATEST_LOAD = "(SELECT max(_ingest_dt) FROM einvoices)"
 
+OVERRIDE_MARKS_SQL = f"""
+SELECT DISTINCT invoice_number FROM einvoice_details
+WHERE seq_number = '001' AND invoice_number IS NOT NULL AND _ingest_dt = {_LATEST_LOAD}
+"""
+
 ENRICHED_INVOICES_SQL = f"""
 SELECT * REPLACE (if(overridden, '集團內', affiliation_type) AS affiliation_type)
 FROM (

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import overrides, quality
-from tillwise.operators.feeds import TRANSACTION_KEY, read_sales
-from tillwise.operators.rules import MERCHANT_COLUMNS, RuleList, merchant_lookup
+from tillwise.operators.feeds import TRANSACTION_KEY, read_sales, sales_of
+from tillwise.operators.rules import MERCHANT_COLUMNS, RuleList, label_sales, merchant_lookup
+from tillwise.operators.versions import winning_sales
+from tillwise.sources import schemas
 from tillwise.sources.readers import Sources
 from tillwise.sources.store import Snapshot, TableStore
 
@@ -23,6 +25,13 @@ def enrich_invoices(invoices: DataFrame, details: DataFrame, rules: RuleList) ->
     return overrides.apply_override(rules.label(invoices), overrides.latest_load_marks(details, invoices))
 
 
+def unify_transactions(receipts: DataFrame, invoices: DataFrame, details: DataFrame, rules: RuleList) -> DataFrame:
+    """The transaction table that one ingestion run over the whole feeds would store."""
+    labelled = label_sales(winning_sales(quality.valid_rows(sales_of(receipts, invoices))), rules)
+    marks = overrides.latest_load_marks(details, invoices)
+    return overrides.override_sales(labelled, marks).select(*schemas.TRANSACTIONS.names)
+
+
 def quarantine(sales: DataFrame, store: TableStore, rules: quality.QualityRules = quality.SALE_RULES) -> Snapshot:
     """Publish the tables ``accepted`` and ``quarantined``, and their ``rule_counts``."""
     with store.update() as draft:
@@ -86,6 +95,19 @@ def run_einvoice_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_invoices(sources.invoices.read(spark), sources.details.read(spark), rules)
 
 
+def run_override_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice numbers that an ingestion run would put into the group now, to trace a missing override."""
+    sources = Sources.under(data_dir)
+    return overrides.latest_load_marks(sources.details.read(spark), sources.invoices.read(spark))
+
+
+def run_ingest_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the result of a replay as a plain batch, touching neither the table nor its progress."""
+    sources = Sources.under(data_dir)
+    feeds = (feed.read(spark) for feed in (sources.receipts, sources.invoices, sources.details))
+    return unify_transactions(*feeds, RuleList.load(sources.rules.read(spark)))
+
+
 def run_quality_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store accepted and rejected sales apart, and return the rejected with the rules they break."""
     sales = read_sales(spark, Sources.under(data_dir))

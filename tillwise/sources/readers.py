@@ -5,6 +5,7 @@ from __future__ import annotations
 import tomllib
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,7 +49,13 @@ class Source:
         if self.location.startswith(CATALOG_PREFIX):
             return spark.read.table(self.location.removeprefix(CATALOG_PREFIX))
         self._require_path(spark)
-        return spark.read.parquet(self.location)
+        try:
+            return spark.read.parquet(self.location)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A folder that has not had its first load yet.
+            return spark.read.schema(self.schema).parquet(self.location)
 
     def _require_path(self, spark: SparkSession) -> None:
         if not self.location.strip() or not files.exists(spark, self.location):

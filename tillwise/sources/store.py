@@ -125,11 +125,8 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The latest published state. Tables read from one snapshot agree with each other."""
-        published = files.list_names(self.spark, f"{self.root}/snapshots")
-        if not published:
-            return Snapshot(self.spark, self.root)
-        contents = json.loads(files.read_text(self.spark, f"{self.root}/snapshots/{published[-1]}"))
-        return Snapshot(self.spark, self.root, **contents)
+        published = self._published()
+        return self._load(published[-1]) if published else Snapshot(self.spark, self.root)
 
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         return self.snapshot().read(name, partitions)
@@ -147,3 +144,25 @@ class TableStore:
         """Replace one table and read it back."""
         with self.update() as draft:
             return draft.replace(name, rows, partition_by)
+
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """The data folders that only snapshots before the last ``keep`` use, for a retention job."""
+        if keep < 1:
+            raise ValueError("the latest snapshot must be kept")
+        published = self._published()
+        return sorted(self._folders_of(published[:-keep]) - self._folders_of(published[-keep:]))
+
+    def _folders_of(self, published: list[str]) -> set[str]:
+        return {
+            f"{self.root}/{name}/{folder}"
+            for snapshot in map(self._load, published)
+            for name in snapshot.tables
+            for folder in snapshot.folders(name)
+        }
+
+    def _published(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/snapshots")
+
+    def _load(self, file_name: str) -> Snapshot:
+        contents = json.loads(files.read_text(self.spark, f"{self.root}/snapshots/{file_name}"))
+        return Snapshot(self.spark, self.root, **contents)
