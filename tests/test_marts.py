@@ -14,9 +14,8 @@ def facts_of(spark, *sales):
     return marts.merchant_facts(frame(spark, "ledger", list(sales)), AS_OF)
 
 
-def summary_of(spark, *members):
-    facts = spark.createDataFrame(list(members), "gid string, recency int, frequency int, monetary bigint")
-    return marts.summarise(facts, [])
+def group_of(spark, *members):
+    return spark.createDataFrame(list(members), "gid string, recency int, frequency int, monetary bigint")
 
 
 def test_facts_take_the_last_date_the_numbered_rows_and_the_truncated_sum(spark):
@@ -59,7 +58,7 @@ def test_amounts_pass_32_bits(spark):
     ids=["truncated", "member counted once", "no numbered sale", "beyond doubles"],
 )
 def test_sales_measures(spark, members, expected):
-    assert rows_of(marts.sales_mart(summary_of(spark, *members), [])) == [expected]
+    assert rows_of(marts.sales_mart(group_of(spark, *members), [])) == [expected]
 
 
 @pytest.mark.parametrize("metric", marts.METRIC_TYPES)
@@ -74,8 +73,13 @@ def test_sales_measures(spark, members, expected):
     ids=["one member", "lower median", "toward zero", "no values"],
 )
 def test_statistics(spark, metric, values, expected):
-    summary = summary_of(spark, *((str(index), *[value] * 3) for index, value in enumerate(values)))
-    assert rows_of(marts.statistics_mart(summary, [], metric)) == [expected]
+    facts = group_of(spark, *((str(index), *[value] * 3) for index, value in enumerate(values)))
+    assert rows_of(marts.statistics_mart(marts.summarise(facts, []), [], metric)) == [expected]
+
+
+def test_the_median_of_a_large_group_is_exact(spark):
+    summary = marts.summarise(spark.range(1, 300_001).toDF("monetary"), [], ["monetary"])
+    assert marts.statistics_mart(summary, [], "monetary").first().median_monetary == 150_000
 
 
 def test_date_ranges_end_at_the_month_border(spark):

@@ -19,17 +19,18 @@ from tillwise.operators.neighbours import nearest_neighbours
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
+@pytest.mark.parametrize("rank", [ranks.rank_values, ranks.rank_whole_numbers])
 @few_examples
 @given(st.lists(st.integers(-3, 3) | st.integers(-(2**62), 2**62), min_size=1, max_size=60))
 @example([10**9 + step for step in range(30)] + [0, 0, -1])
-def test_ranks_and_quantiles_are_exact(spark, values):
+def test_ranks_and_quantiles_are_exact(spark, rank, values):
     rows = spark.createDataFrame([(None, value) for value in values] + [("b", 5)], "g string, v bigint")
-    counts = ranks.histogram(rows, ["g"], "v")
+    ranked = rank(ranks.histogram(rows, ["g"], "v"), ["g"])
     expected = {(None, v, values.count(v), sum(other < v for other in values), len(values)) for v in values}
-    assert set(rows_of(ranks.rank_values(counts, ["g"]))) == expected | {("b", 5, 1, 0, 1)}
+    assert set(rows_of(ranked)) == expected | {("b", 5, 1, 0, 1)}
     fractions = {"tenth": Fraction(1, 10), "median": ranks.MEDIAN, "all": Fraction(1)}
     picks = [sorted(values)[math.ceil(fraction * len(values)) - 1] for fraction in fractions.values()]
-    assert rows_of(ranks.quantiles(counts, ["g"], fractions)) == [(None, *picks), ("b", 5, 5, 5)]
+    assert rows_of(ranks.quantiles(ranked, ["g"], fractions)) == [(None, *picks), ("b", 5, 5, 5)]
 
 
 def skewed_rows(spark):

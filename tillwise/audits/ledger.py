@@ -9,7 +9,7 @@ from tillwise.functions.dates import MONTH, is_dated, month_number, month_of
 from tillwise.functions.numbers import MONEY, MONEY_TOTAL, leader, ratio
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.joins import join_lookup
-from tillwise.operators.ranks import MEDIAN, histogram, quantiles
+from tillwise.operators.ranks import MEDIAN, histogram, quantiles, rank_values, rank_whole_numbers
 from tillwise.sources.readers import read_ledger
 from tillwise.sources.scratch import checkpointed
 
@@ -48,11 +48,12 @@ def amount_outliers(transactions: DataFrame, deviations: int = 20) -> DataFrame:
     """
     merchant = ["merchant_name"]
     amounts = checkpointed(histogram(transactions, merchant, "transaction_amount"))
-    medians = quantiles(amounts, merchant, {"median_amount": MEDIAN})
+    medians = quantiles(rank_values(amounts, merchant), merchant, {"median_amount": MEDIAN})
     distances = join_lookup(amounts, medians, merchant).withColumn(
         "value", F.abs(F.col("value") - F.col("median_amount")).cast(MONEY)
     )
-    norms = quantiles(distances, [*merchant, "median_amount"], {"median_deviation": MEDIAN})
+    with_median = [*merchant, "median_amount"]
+    norms = quantiles(rank_values(distances, with_median), with_median, {"median_deviation": MEDIAN})
     limit = F.col("median_amount") + deviations * F.col("median_deviation")
     candidates = transactions.select(*TRANSACTION_KEY, *merchant, "transaction_amount")
     return (
@@ -69,7 +70,8 @@ def shared_card_suspects(transactions: DataFrame, times_median: int = 10) -> Dat
     usage = checkpointed(
         dated.groupBy(*card).agg(F.count("*").alias("purchase_count"), F.sum("transaction_amount").alias("amount"))
     )
-    medians = quantiles(histogram(usage, [MONTH], "purchase_count"), [MONTH], {"median_count": MEDIAN})
+    ranked = rank_whole_numbers(histogram(usage, [MONTH], "purchase_count"), [MONTH])
+    medians = quantiles(ranked, [MONTH], {"median_count": MEDIAN})
     months = medians.join(usage.groupBy(MONTH).agg(F.sum("amount").alias("month_amount")), MONTH)
     suspects = join_lookup(usage, months, [MONTH]).where(
         F.col("purchase_count") >= times_median * F.col("median_count")

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import leader
+from tillwise.functions.text import folded
 from tillwise.labels import OTHER
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.rules import RuleList
-from tillwise.operators.spelling import folded, within_one_edit
+from tillwise.operators.spelling import within_one_edit
 from tillwise.plans.staging import classify_places
 from tillwise.sources.readers import Sources
 from tillwise.sources.scratch import checkpointed

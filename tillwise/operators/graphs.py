@@ -31,10 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = written(proper.distinct())
         if edges.isEmpty():
             break
-        parents = Lookup.of(_lowest_neighbours(edges, seed=len(levels)))
+        parents = Lookup.of(_lowest_neighbours(edges, seed=len(levels)), ["source"])
         levels.append(parents.rows)
         for _ in range(2):
-            edges = parents.join_to(edges, ["source"]).selectExpr("target AS source", "parent AS target")
+            edges = parents.join_to(edges).selectExpr("target AS source", "parent AS target")
 
     labels = levels.pop() if levels else edges
     for level in reversed(levels):
@@ -63,7 +63,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     keyed = nodes.withColumn("source", F.concat(F.lit("+"), "node"))
     links = edges.withColumns({end: F.concat(F.lit("+"), end) for end in ("source", "target")})
     senders = keyed.select("source").unionByName(links.select("source", "weight"), allowMissingColumns=True)
-    outflows = Lookup.of(senders.groupBy("source").agg(F.sum("weight").alias("outflow")))
+    outflows = Lookup.of(senders.groupBy("source").agg(F.sum("weight").alias("outflow")), ["source"])
 
     start = nodes.sparkSession.range(1).select(F.lit(_EVERYONE).alias("source"), F.lit(1 / count).alias("value"))
     values = _multiply(_transitions(links, outflows, count, damping), start, iterations, outflows.size)
@@ -74,7 +74,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
 def _transitions(links: DataFrame, outflows: Lookup, count: int, damping: float) -> DataFrame:
     """The ``share`` of its value that each node hands to each other in one step."""
-    followed = outflows.join_to(links, ["source"]).select(
+    followed = outflows.join_to(links).select(
         "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
     )
     rest = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping) / count

@@ -70,24 +70,26 @@ class Salting:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per key, and its measured size."""
+    """A computed table with one row per ``key``, and its measured size in bytes."""
 
     rows: DataFrame
+    key: Sequence[str]
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Lookup:
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> Lookup:
+        """Compute ``rows`` once and measure them."""
         stored = checkpointed(rows)
-        return cls(stored, stored.agg(_total_bytes(stored)).first()[0])
+        return cls(stored, key, stored.agg(_total_bytes(stored)).first()[0])
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti equi-join: by broadcast if the lookup fits, else salted."""
         if fits_broadcast(rows.sparkSession, self.size):
-            return rows.join(F.broadcast(self.rows), list(on), how)
-        salting = Salting.of(rows, on)
-        return salting.spread(rows).join(salting.replicate(self.rows), [*on, SALT], how).drop(SALT)
+            return rows.join(F.broadcast(self.rows), list(self.key), how)
+        salting = Salting.of(rows, self.key)
+        return salting.spread(rows).join(salting.replicate(self.rows), [*self.key, SALT], how).drop(SALT)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """:meth:`Lookup.join_to` for a lookup that is used once."""
-    return Lookup.of(lookup).join_to(rows, on, how)
+    return Lookup.of(lookup, on).join_to(rows, how)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MONTH, days_until, month_of
 from tillwise.functions.numbers import whole_quotient
+from tillwise.operators.ranks import MEDIAN, histogram, rank_whole_numbers, value_at
 
 AFFILIATION_GRAIN = (MONTH, "affiliation_type")
 MERCHANT_GRAIN = (*AFFILIATION_GRAIN, "merchant_category", "merchant_name")
@@ -17,9 +18,6 @@ MERCHANT_GRAIN = (*AFFILIATION_GRAIN, "merchant_category", "merchant_name")
 # Each member metric and the type of its statistics. Spend needs 64 bits: sums pass 32.
 METRIC_TYPES = {"recency": "int", "frequency": "int", "monetary": "bigint"}
 
-# A median is off by at most one position per this many members.
-MEDIAN_ACCURACY = 20_000
-
 
 def value_metrics(as_of: date) -> list[Column]:
     """Recency, frequency and spend of a group of transactions. Spend is summed exactly, then truncated."""
@@ -30,9 +28,9 @@ def value_metrics(as_of: date) -> list[Column]:
     ]
 
 
-def merchant_facts(transactions: DataFrame, as_of: date) -> DataFrame:
-    """The value metrics of each member per month and merchant; undated sales form a null month."""
-    return transactions.groupBy("gid", month_of(), *MERCHANT_GRAIN[1:]).agg(*value_metrics(as_of))
+def member_facts(transactions: DataFrame, as_of: date, grain: Sequence[str] = MERCHANT_GRAIN) -> DataFrame:
+    """The value metrics of each member per group of ``grain``; undated sales form a null month."""
+    return transactions.withColumn(MONTH, month_of()).groupBy("gid", *grain).agg(*value_metrics(as_of))
 
 
 def roll_up_facts(facts: DataFrame, grain: Sequence[str] = AFFILIATION_GRAIN) -> DataFrame:
@@ -41,45 +39,50 @@ def roll_up_facts(facts: DataFrame, grain: Sequence[str] = AFFILIATION_GRAIN) ->
     return facts.groupBy("gid", *grain).agg(*(how(metric).alias(metric) for metric, how in combine.items()))
 
 
-def summarise(
-    facts: DataFrame,
-    grain: Sequence[str],
-    one_row_per_member: bool = False,
-    accuracy: int = MEDIAN_ACCURACY,
-) -> DataFrame:
-    """Everything that the sales and statistics marts of a grain need, in one aggregation.
+def sales_mart(facts: DataFrame, grain: Sequence[str], one_row_per_member: bool = False) -> DataFrame:
+    """Members, transactions, amount and the two truncated averages of each group.
 
-    Set ``one_row_per_member`` when ``grain`` is the facts' own: members are then counted without
-    shuffling them, and only one partial result per task and group leaves the scan.
+    Set ``one_row_per_member`` when ``grain`` is the facts' own. Members are then counted without being
+    shuffled, and only one partial result per task and group leaves the scan.
     """
-    members = F.count("gid") if one_row_per_member else F.count_distinct("gid")
-    measures = [members.alias("unique_member_count")]
-    for metric in METRIC_TYPES:
-        measures += [F.expr(f"{how}({metric}) AS {how}_{metric}") for how in ("count", "sum", "min", "max")]
-        measures.append(F.percentile_approx(metric, 0.5, accuracy).alias(f"median_{metric}"))
-    return facts.groupBy(*grain).agg(*measures)
+    members = F.count("*") if one_row_per_member else F.count_distinct("gid")
+    transactions, amount = F.sum("frequency"), F.sum("monetary")
+    return facts.groupBy(*grain).agg(
+        members.alias("unique_member_count"),
+        transactions.alias("total_transaction_count"),
+        amount.alias("total_transaction_amount"),
+        whole_quotient(amount, transactions).alias("avg_transaction_amount"),
+        whole_quotient(amount, members).alias("avg_member_amount"),
+    )
 
 
-def sales_mart(summary: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """Members, transactions, amount and the two truncated averages of each group."""
-    return summary.select(
-        *grain,
-        "unique_member_count",
-        F.col("sum_frequency").alias("total_transaction_count"),
-        F.col("sum_monetary").alias("total_transaction_amount"),
-        whole_quotient("sum_monetary", "sum_frequency").alias("avg_transaction_amount"),
-        whole_quotient("sum_monetary", "unique_member_count").alias("avg_member_amount"),
+def summarise(facts: DataFrame, grain: Sequence[str], metrics: Iterable[str] = METRIC_TYPES) -> DataFrame:
+    """One row of statistics per group and ``metric``, from facts that have one row per member and group.
+
+    Members are counted per value rather than put into a quantile sketch. That makes the median exact, and
+    spreads a large group over all tasks, where one task would have to merge a sketch from every other.
+    """
+    by = [*grain, "metric"]
+    values = facts.unpivot(list(grain), list(metrics), "metric", "value")
+    ranked = rank_whole_numbers(histogram(values, by, "value"), by)
+    return ranked.groupBy(*by).agg(
+        F.sum("ties").alias("unique_member_count"),
+        F.max("total").alias("count"),
+        F.sum(F.col("value") * F.col("ties")).alias("sum"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        value_at(MEDIAN).alias("median"),
     )
 
 
 def statistics_mart(summary: DataFrame, grain: Sequence[str], metric: str) -> DataFrame:
     """The truncated mean, extremes and lower median of one metric over each group's members."""
     kind = METRIC_TYPES[metric]
-    return summary.select(
+    return summary.where(F.col("metric") == metric).select(
         *grain,
         "unique_member_count",
-        whole_quotient(f"sum_{metric}", f"count_{metric}").cast(kind).alias(f"avg_{metric}"),
-        *(F.col(f"{name}_{metric}").cast(kind) for name in ("min", "max", "median")),
+        whole_quotient("sum", "count").cast(kind).alias(f"avg_{metric}"),
+        *(F.col(name).cast(kind).alias(f"{name}_{metric}") for name in ("min", "max", "median")),
     )
 
 
@@ -96,5 +99,6 @@ def age_facts(facts: DataFrame, days: int) -> DataFrame:
 
 def age_summary(summary: DataFrame, days: int) -> DataFrame:
     """The same summary for an as-of date that is ``days`` later."""
-    moved = {name: F.col(name) + days for name in ("min_recency", "max_recency", "median_recency")}
-    return summary.withColumns({**moved, "sum_recency": F.col("sum_recency") + F.col("count_recency") * days})
+    shift = F.when(F.col("metric") == "recency", days).otherwise(0)
+    moved = {name: F.col(name) + shift for name in ("min", "max", "median")}
+    return summary.withColumns({**moved, "sum": F.col("sum") + F.col("count") * shift})

@@ -1,4 +1,8 @@
-"""Exact ranks and quantiles of groups that are too large to sort in one task."""
+"""Exact ranks and quantiles of groups that are too large to sort in one task.
+
+Rows are first counted per value by :func:`histogram`. Either ranking function then places each value in
+its group, and :func:`quantiles` or :func:`value_at` picks from the result.
+"""
 
 from __future__ import annotations
 
@@ -27,8 +31,21 @@ def histogram(rows: DataFrame, by: Sequence[str], value: Column | str) -> DataFr
     return rows.groupBy(*by, column.alias("value")).agg(F.count("*").alias("ties"))
 
 
+def rank_whole_numbers(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to a :func:`histogram` the rows ``below`` each value and the group's ``total``, nulls aside.
+
+    This is for days, counts and truncated amounts, which have few distinct values however large a group
+    is: the calendar bounds days, and k different natural numbers add up to at least k(k-1)/2.
+    """
+    group = Window.partitionBy(*by).orderBy("value")
+    valued = F.when(F.isnotnull("value"), F.col("ties"))
+    so_far = F.sum(valued).over(group.rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum(valued).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return counts.withColumns({"below": so_far - valued, "total": total})
+
+
 def rank_values(counts: DataFrame, by: Sequence[str], band: Column | None = None) -> DataFrame:
-    """Add to a :func:`histogram` of non-null values the rows ``below`` each and the group's ``total``.
+    """:func:`rank_whole_numbers` for non-null values of which a group may have any number.
 
     A running total over a whole group would run in one task. Here it runs within bands of neighbouring
     values, and over the bounded number of band totals. ``band`` may be any expression that never falls
@@ -59,9 +76,6 @@ def value_at(fraction: Fraction) -> Column:
     return F.min(F.when(reaches, F.col("value")))
 
 
-def quantiles(
-    counts: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction], band: Column | None = None
-) -> DataFrame:
-    """One row per group of a :func:`histogram`, with a column for each named exact quantile."""
-    picks = (value_at(fraction).alias(name) for name, fraction in fractions.items())
-    return rank_values(counts, by, band).groupBy(*by).agg(*picks)
+def quantiles(ranked: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction]) -> DataFrame:
+    """One row per group of ranked values, with a column for each named quantile."""
+    return ranked.groupBy(*by).agg(*(value_at(fraction).alias(name) for name, fraction in fractions.items()))

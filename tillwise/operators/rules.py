@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.text import has_pattern
 from tillwise.labels import CONVENIENCE_STORE, IN_GROUP, OFFLINE, OTHER, OUT_OF_GROUP, OWN_STORE
 from tillwise.operators.feeds import is_receipt
 
@@ -59,13 +60,6 @@ def effective_rules(rules: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return merged.select(*per, "rule_order", "place_pattern", "merchant.*")
 
 
-def _with_merchant_labels(rules: DataFrame) -> DataFrame:
-    """Effective rules, each with the labels of the first rule that names its merchant."""
-    namesakes = Window.partitionBy("merchant_name").orderBy("rule_order")
-    labels = {label: F.first(label).over(namesakes) for label in LABEL_COLUMNS}
-    return effective_rules(rules).withColumns(labels)
-
-
 def merchant_lookup(rules: DataFrame) -> DataFrame:
     """One row of labels for every name that a list can give a place, the fallback included."""
     listed = effective_rules(rules).withColumn("is_fallback", F.lit(False))
@@ -86,8 +80,8 @@ def merchant_lookup(rules: DataFrame) -> DataFrame:
 class RuleList:
     """A checked rule list, ready to be applied as a column expression.
 
-    Labelling needs neither a join nor a shuffle, so it also runs on streams and no popular shop can
-    skew it.
+    A merchant's labels are those of the first rule that names it. Labelling needs neither a join nor a
+    shuffle, so it also runs on streams and no popular shop can skew it.
     """
 
     orders: tuple[int, ...]
@@ -96,15 +90,16 @@ class RuleList:
 
     @classmethod
     def load(cls, rules: DataFrame) -> RuleList:
-        """Read a rule table; fail if a rule lacks a field or its pattern does not compile."""
-        _refuse_faults(rules)
-        listed = _with_merchant_labels(rules).orderBy("rule_order").limit(MAX_RULES + 1).collect()
-        if len(listed) > MAX_RULES:
-            raise InvalidRuleList(f"a rule list may hold at most {MAX_RULES} patterns")
+        """Read a rule table; fail if it is too long, a rule lacks a field or a pattern does not compile."""
+        listed = rules.coalesce(1)
+        _refuse_faults(listed)
+        namesakes = Window.partitionBy("merchant_name").orderBy("rule_order")
+        merchant = F.first(F.struct(*MERCHANT_COLUMNS)).over(namesakes).alias("merchant")
+        effective = sorted(effective_rules(listed).select("rule_order", "place_pattern", merchant).collect())
         return cls(
-            orders=tuple(rule.rule_order for rule in listed),
-            patterns=tuple(rule.place_pattern for rule in listed),
-            merchants=tuple(Merchant(*(rule[name] for name in MERCHANT_COLUMNS)) for rule in listed),
+            orders=tuple(rule.rule_order for rule in effective),
+            patterns=tuple(rule.place_pattern for rule in effective),
+            merchants=tuple(Merchant(*rule.merchant) for rule in effective),
         )
 
     @property
@@ -115,7 +110,7 @@ class RuleList:
     def matches(self, place: str = "place_name") -> list[Column]:
         """For each rule, whether its pattern is found anywhere in the name; null for a null name."""
         name = F.col(place)
-        return [name.rlike(pattern) for pattern in self.patterns]
+        return [has_pattern(name, pattern) for pattern in self.patterns]
 
     def first_match(self, place: str = "place_name") -> Column:
         """The position of the first rule that matches, from 1; 0 if none does."""
@@ -155,6 +150,8 @@ def _refuse_faults(rules: DataFrame) -> None:
         .when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", ")))
         .when(has_bad_pattern(), F.concat(F.lit("has the invalid pattern "), "place_pattern"))
     )
-    faulty = rules.select("rule_order", fault.alias("fault")).where("fault IS NOT NULL").take(MAX_RULES)
-    if faulty:
-        raise InvalidRuleList("; ".join(f"rule {rule.rule_order} {rule.fault}" for rule in faulty))
+    checked = rules.select("rule_order", fault.alias("fault")).take(MAX_RULES + 1)
+    if len(checked) > MAX_RULES:
+        raise InvalidRuleList(f"a rule list may hold at most {MAX_RULES} rules")
+    if faults := [f"rule {rule.rule_order} {rule.fault}" for rule in checked if rule.fault]:
+        raise InvalidRuleList("; ".join(faults))

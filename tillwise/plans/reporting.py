@@ -83,28 +83,42 @@ class _Refresh:
         return self.draft.read(name, self.draft.partitions(name) - set(self.carried))
 
     def _marts(self, grain: str, fresh_facts: DataFrame) -> None:
-        """Scan a fact once into a small summary, of which the grain's four marts are projections."""
+        side_by_side(
+            self.draft.spark,
+            partial(self._sales, grain, fresh_facts),
+            partial(self._statistics, grain, fresh_facts),
+        )
+
+    def _sales(self, grain: str, fresh_facts: DataFrame) -> None:
+        name = sales_table(grain)
+        fresh = marts.sales_mart(fresh_facts, GRAINS[grain], one_row_per_member=True)
+        self.draft.replace(name, stamped(self._with_carried(name, fresh), self.run))
+
+    def _statistics(self, grain: str, fresh_facts: DataFrame) -> None:
+        """Scan a fact once into a small summary, of which the grain's three statistics are projections."""
         columns, name = GRAINS[grain], f"summary_{grain}"
-        fresh = marts.summarise(fresh_facts, columns, one_row_per_member=True)
+        fresh = marts.summarise(fresh_facts, columns)
         summary = self.draft.replace(name, self._with_carried(name, fresh, marts.age_summary))
-        tables = {sales_table(grain): marts.sales_mart(summary, columns)}
-        for metric in marts.METRIC_TYPES:
-            tables[statistics_table(metric, grain)] = marts.statistics_mart(summary, columns, metric)
-        writes = (partial(self.draft.replace, name, stamped(rows, self.run)) for name, rows in tables.items())
-        side_by_side(self.draft.spark, *writes)
+
+        def write(metric: str) -> None:
+            rows = marts.statistics_mart(summary, columns, metric)
+            self.draft.replace(statistics_table(metric, grain), stamped(rows, self.run))
+
+        side_by_side(self.draft.spark, *(partial(write, metric) for metric in marts.METRIC_TYPES))
 
     def _date_range(self) -> None:
-        fresh = marts.date_range_mart(self.transactions)
-        self.draft.replace(DATE_RANGE, self._with_carried(DATE_RANGE, fresh, lambda rows, days: rows))
+        self.draft.replace(DATE_RANGE, self._with_carried(DATE_RANGE, marts.date_range_mart(self.transactions)))
 
     def _with_carried(
-        self, name: str, fresh: DataFrame, age: Callable[[DataFrame, int], DataFrame]
+        self, name: str, fresh: DataFrame, age: Callable[[DataFrame, int], DataFrame] | None = None
     ) -> DataFrame:
+        """Add the carried months of a stored table, which ``age`` moves to the new as-of date."""
         if not self.carried:
             return fresh
-        days = (self.run.as_of - date.fromisoformat(self.draft.notes["as_of"])).days
         stored = self.draft.read(name).where(in_months(self.carried))
-        return fresh.unionByName(age(stored, days).select(*fresh.columns))
+        if age:
+            stored = age(stored, (self.run.as_of - date.fromisoformat(self.draft.notes["as_of"])).days)
+        return fresh.unionByName(stored.select(*fresh.columns))
 
 
 def refresh_marts(transactions: DataFrame, store: TableStore, run: ReportingRun) -> Snapshot:

@@ -1,7 +1,7 @@
 """Building one fact or mart on its own, for teams that need only that table.
 
 Each job aggregates the ledger, replaces its table in the store and returns the stored rows. Spark drops
-the measures of the shared summary that a mart does not use, and with them the columns they would read.
+the metrics that a mart does not use, and with them the columns they would read.
 """
 
 from __future__ import annotations
@@ -22,24 +22,29 @@ def _facts(transactions: DataFrame, grain: str, run: ReportingRun) -> DataFrame:
     return facts if grain == "merchant" else marts.roll_up_facts(facts, GRAINS[grain])
 
 
-def _summary(transactions: DataFrame, grain: str, run: ReportingRun) -> DataFrame:
-    return marts.summarise(_facts(transactions, grain, run), GRAINS[grain], one_row_per_member=True)
-
-
 def publish_facts(transactions: DataFrame, store: TableStore, run: ReportingRun, grain: str) -> DataFrame:
+    """Store the member facts of one of the ``GRAINS``, partitioned by month."""
     rows = stamped(_facts(transactions, grain, run), run)
     return store.publish(fact_table(grain), in_even_files(rows, MONTH, "gid"), MONTH)
 
 
 def publish_sales(transactions: DataFrame, store: TableStore, run: ReportingRun, grain: str) -> DataFrame:
-    rows = marts.sales_mart(_summary(transactions, grain, run), GRAINS[grain])
+    """Store the sales mart of one of the ``GRAINS``."""
+    rows = marts.sales_mart(_facts(transactions, grain, run), GRAINS[grain], one_row_per_member=True)
     return store.publish(sales_table(grain), stamped(rows, run))
 
 
 def publish_statistics(
     transactions: DataFrame, store: TableStore, run: ReportingRun, grain: str, metric: str
 ) -> DataFrame:
-    rows = marts.statistics_mart(_summary(transactions, grain, run), GRAINS[grain], metric)
+    """Store the statistics of one metric at one of the ``GRAINS``."""
+    columns = GRAINS[grain]
+    if metric == "monetary":
+        facts = _facts(transactions, grain, run)
+    else:
+        # Only spend is truncated per merchant, so the other metrics need no shuffle at that grain.
+        facts = marts.member_facts(transactions, run.as_of, columns)
+    rows = marts.statistics_mart(marts.summarise(facts, columns, [metric]), columns, metric)
     return store.publish(statistics_table(metric, grain), stamped(rows, run))
 
 

@@ -39,8 +39,7 @@ def sales_rollup(facts: DataFrame) -> DataFrame:
         for name, kept in ROLLUP_GRAINS.items()
     ]
     copies = facts.repartition("gid").select("gid", *marts.METRIC_TYPES, F.inline(F.array(*groups)))
-    summary = marts.summarise(marts.roll_up_facts(copies, grain), grain, one_row_per_member=True)
-    return marts.sales_mart(summary, grain)
+    return marts.sales_mart(marts.roll_up_facts(copies, grain), grain, one_row_per_member=True)
 
 
 def sales_growth(transactions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillwise.functions.dates import dated_by
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.labels import IN_GROUP
 from tillwise.operators.marts import METRIC_TYPES, value_metrics
-from tillwise.operators.ranks import histogram, quantiles
+from tillwise.operators.ranks import histogram, quantiles, rank_values, rank_whole_numbers
 from tillwise.parameters import LEDGER_CLOSE
 from tillwise.sources.readers import read_ledger
 from tillwise.sources.scratch import checkpointed
@@ -55,8 +55,8 @@ def score_members(values: DataFrame) -> DataFrame:
     values = checkpointed(values)
     merits = values.unpivot([], [_merit(metric).alias(metric) for metric in METRIC_TYPES], "metric", "merit")
     steps = {f"step_{step}": Fraction(step, TOP_SCORE) for step in range(1, TOP_SCORE)}
-    found = quantiles(histogram(merits, ["metric"], "merit"), ["metric"], steps).collect()
-    quintiles = {metric: bounds for metric, *bounds in found}
+    ranked = rank_whole_numbers(histogram(merits, ["metric"], "merit"), ["metric"])
+    quintiles = {metric: bounds for metric, *bounds in quantiles(ranked, ["metric"], steps).collect()}
     scores = {
         score: sum(((_merit(metric) > bound).cast("int") for bound in quintiles.get(metric, ())), F.lit(1))
         for metric, score in zip(METRIC_TYPES, SCORE_COLUMNS, strict=True)
@@ -102,7 +102,8 @@ def control_sample(members: DataFrame, seed: int, share: Fraction = Fraction(1,
     """
     draw = F.xxhash64(F.lit(seed).cast("bigint"), "gid")
     leading_bits = F.shiftright("value", 48)
-    limits = quantiles(histogram(members, ["segment"], draw), ["segment"], {"limit": share}, leading_bits)
+    ranked = rank_values(histogram(members, ["segment"], draw), ["segment"], leading_bits)
+    limits = quantiles(ranked, ["segment"], {"limit": share})
     chosen = [F.when(F.col("segment") == segment, draw <= limit) for segment, limit in limits.collect()]
     return members.select("gid", "segment", F.coalesce(*chosen, F.lit(False)).alias("in_control"))
 
