@@ -11,7 +11,7 @@ AS_OF, JAN, FEB = date(2025, 1, 31), date(2025, 1, 1), date(2025, 2, 1)
 
 
 def facts_of(spark, *sales):
-    return marts.merchant_facts(frame(spark, "ledger", list(sales)), AS_OF)
+    return marts.member_facts(frame(spark, "ledger", list(sales)), AS_OF)
 
 
 def group_of(spark, *members):

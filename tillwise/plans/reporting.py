@@ -68,7 +68,7 @@ class _Refresh:
         self.draft.notes["as_of"] = self.run.as_of.isoformat()
 
     def _member_tables(self) -> None:
-        fresh = self._facts("merchant", marts.merchant_facts(self.transactions, self.run.as_of))
+        fresh = self._facts("merchant", marts.member_facts(self.transactions, self.run.as_of))
         side_by_side(
             self.draft.spark,
             lambda: self._marts("merchant", fresh),

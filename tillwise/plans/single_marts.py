@@ -18,7 +18,7 @@ from tillwise.sources.store import TableStore
 
 
 def _facts(transactions: DataFrame, grain: str, run: ReportingRun) -> DataFrame:
-    facts = marts.merchant_facts(transactions, run.as_of)
+    facts = marts.member_facts(transactions, run.as_of)
     return facts if grain == "merchant" else marts.roll_up_facts(facts, GRAINS[grain])
 
 

@@ -146,7 +146,7 @@ def spend_concentration(transactions: DataFrame) -> DataFrame:
 
 def run_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales measures with all their subtotals in one table."""
-    return sales_rollup(marts.merchant_facts(read_ledger(spark, data_dir), LEDGER_CLOSE.as_of))
+    return sales_rollup(marts.member_facts(read_ledger(spark, data_dir), LEDGER_CLOSE.as_of))
 
 
 def run_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
