@@ -29,6 +29,19 @@ def test_the_stages_run_together_or_apart(spark, tmp_path, data, capsys):
         assert rows_of(recency.select("merchant_name", "median_recency")) == [("Corner", 3), ("Moss", 3)]
 
 
+def test_a_warehouse_is_seeded_once_compacted_and_exposed_to_sql(spark, tmp_path, data, capsys):
+    deliver(tmp_path / "data", ledger=[sale(on="2025-07-02", amount=5)])
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    cli.main(["seed", *data, *warehouse])
+    cli.main(["ingest", *data, *warehouse, "--flow-version", "0", "--merge-share", "50"])
+    cli.main(["compact", *warehouse])
+    assert "months rewritten: 1" in capsys.readouterr().out
+    cli.main(["marts", *warehouse, "--database", "default"])
+    assert spark.sql("SELECT sum(total_transaction_amount) FROM monthly_sales_affiliation").first()[0] == 305
+    with pytest.raises(SystemExit, match="already holds"):
+        cli.main(["seed", *data, *warehouse])
+
+
 def test_a_job_takes_parameters_and_writes_its_result(spark, tmp_path, data):
     cli.main(["job", "purchase_gaps", *data, "--set", "as_of=2025-01-15", "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().recency == 5

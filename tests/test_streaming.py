@@ -10,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import rows_of
 from tests.rows import RULES, awkward_tables, deliver, frame, invoice, receipt, sale, stamp
 from tillwise.labels import OTHER, OWN_STORE
-from tillwise.operators.feeds import stream_sales
+from tillwise.operators.feeds import TRANSACTION_KEY, stream_sales
+from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.operators.rules import RuleList
 from tillwise.streaming import changes, matching, runner, spells, totals
+from tillwise.streaming.state import Arrivals
 
 TABLES = awkward_tables()
 AS_OF = date(2025, 12, 31)
@@ -221,3 +223,18 @@ def test_lost_progress_is_an_error_instead_of_skipped_batches(spark, store, tmp_
         draft.notes["last_batch.copy"] = 4
     with pytest.raises(RuntimeError, match="progress of flow copy is gone"):
         runner.drain(deliver(tmp_path, ledger=[sale()]).ledger.stream(spark), store, "copy", print)
+
+
+def test_stored_rows_of_quiet_months_are_narrowed_even_if_the_whole_batch_is_too_large(spark, configure):
+    configure({BROADCAST_SETTING: 100})
+    stored = [sale(on=day, number=number) for day in ("2025-06-01", "2025-07-01", None) for number in ("A", "B")]
+    batch = [sale(on="2025-06-01", number="A"), sale(on=None, number="B"), *(sale(on="2025-07-01") for _ in range(9))]
+    arrivals = Arrivals.of(frame(spark, "ledger", batch))
+    kept = arrivals.narrow(Arrivals.of(frame(spark, "ledger", stored)).rows, TRANSACTION_KEY)
+    june, july = date(2025, 6, 1), date(2025, 7, 1)
+    assert rows_of(kept.select("transaction_date", "transaction_id")) == [
+        (None, "B"),
+        (june, "A"),
+        (july, "A"),
+        (july, "B"),
+    ]

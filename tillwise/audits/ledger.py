@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MONTH, is_dated, month_number, month_of
+from tillwise.functions.keys import hash_first
 from tillwise.functions.numbers import MONEY, MONEY_TOTAL, leader, ratio
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.joins import join_lookup
@@ -19,7 +20,7 @@ def redated_transactions(transactions: DataFrame) -> DataFrame:
     day = F.col("transaction_date")
     sales = (
         transactions.where(F.isnotnull("transaction_id") & is_dated())
-        .groupBy("gid", "transaction_id")
+        .groupBy(*hash_first(["gid", "transaction_id"]))
         .agg(
             F.count("*").alias("date_count"),
             F.min(day).alias("first_date"),

@@ -67,12 +67,14 @@ def rule_coverage(invoices: DataFrame, rule_table: DataFrame) -> DataFrame:
     rules = RuleList.load(rule_table)
     hits = (F.when(found, order) for order, found in zip(rules.orders, rules.matches(), strict=True))
     matching = F.array_compact(F.array(*hits).cast("array<bigint>"))
+    # A plain explode would add a filter that Spark pushes down, searching every row instead of every name.
+    each_rule = F.explode_outer("matching").alias("rule_order")
     contests = (
         invoices.groupBy("place_name")
         .agg(F.count("*").alias("rows"))
         .groupBy(matching.alias("matching"))
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("places"))
-        .select(F.explode("matching").alias("rule_order"), F.array_min("matching").alias("winner"), "rows", "places")
+        .select(each_rule, F.array_min("matching").alias("winner"), "rows", "places")
         .groupBy("rule_order", "winner")
         .agg(F.sum("rows").alias("rows"), F.sum("places").alias("places"))
     )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import is_dated, month_of, utc_date
+from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.functions.numbers import money_total
 from tillwise.operators.feeds import TRANSACTION_KEY, is_receipt, read_sales
+from tillwise.operators.joins import join_lookup
 from tillwise.operators.quality import valid_rows
 from tillwise.operators.versions import greatest_per_key
 from tillwise.sources.readers import Sources
@@ -17,11 +19,16 @@ CLOSING_DAY = 8
 
 
 def upsert_conflicts(sales: DataFrame) -> DataFrame:
-    """Sales whose newest load holds different amounts or places, so that only the tie-break decides."""
-    version = [*TRANSACTION_KEY, "_ingest_dt"]
+    """Sales whose newest load holds different amounts or places, so that only the tie-break decides.
+
+    Few sales are delivered twice in one load. A count per hash finds those first, which spares all
+    others the three shuffles of the exact comparison.
+    """
+    valid = valid_rows(sales).withColumn(KEY_HASH, F.xxhash64(*TRANSACTION_KEY))
+    repeated = valid.groupBy(KEY_HASH, "_ingest_dt").count().where("count > 1").select(KEY_HASH).distinct()
     per_load = (
-        valid_rows(sales)
-        .groupBy(*version)
+        join_lookup(valid, repeated, [KEY_HASH], "left_semi")
+        .groupBy(*TRANSACTION_KEY, "_ingest_dt")
         .agg(
             F.count("*").alias("tied_rows"),
             F.count_distinct(F.struct("transaction_amount", "place_name")).alias("variant_count"),
@@ -73,7 +80,7 @@ def sales_restatement(sales: DataFrame) -> DataFrame:
     amounts = (
         valid_rows(sales)
         .where(is_dated())
-        .groupBy(*TRANSACTION_KEY)
+        .groupBy(*hash_first(TRANSACTION_KEY))
         .agg(
             F.max(F.when(utc_date("_ingest_dt") < closing_date, version))["amount"].alias("closing"),
             F.max(version)["amount"].alias("final"),

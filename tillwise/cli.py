@@ -11,41 +11,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillwise import audits, models, plans, reports
-from tillwise.operators.feeds import stream_sales
 from tillwise.operators.overrides import OverrideScope
-from tillwise.operators.rules import OWN_CHAIN, RuleList
+from tillwise.operators.rules import OWN_CHAIN
 from tillwise.parameters import ReportingRun
 from tillwise.plans.ingestion import Ingestion
-from tillwise.plans.reporting import refresh_changed_months
+from tillwise.plans.reporting import PUBLISHED_TABLES, refresh_changed_months
 from tillwise.plans.scheduled import INGESTED, MARTS, ingest_and_report
+from tillwise.plans.transactions import MERGE_SHARE, TRANSACTIONS, compact_transactions, seed_transactions
 from tillwise.session import build_session
+from tillwise.sources.catalog import expose_as_views
 from tillwise.sources.readers import Sources, rule_source
-from tillwise.sources.store import TableStore
-from tillwise.streaming import changes, matching, spells, totals
+from tillwise.sources.store import Snapshot, TableStore
+from tillwise.streaming.jobs import ALL_JOBS
 
 FEEDS = ("receipts", "invoices", "details")
-
-STREAMS: dict[str, Callable[[SparkSession, Sources, TableStore], DataFrame]] = {
-    "quality_counts": lambda spark, sources, store: totals.quality_counts(stream_sales(spark, sources), store),
-    "member_month_value": lambda spark, sources, store: totals.member_month_value(
-        stream_sales(spark, sources), store, ReportingRun.resolve().as_of
-    ),
-    "monthly_sales": lambda spark, sources, store: totals.monthly_sales(
-        stream_sales(spark, sources), store, RuleList.load(sources.rules.read(spark))
-    ),
-    "daily_sales": lambda spark, sources, store: totals.daily_sales(sources.receipts.stream(spark), store),
-    "change_feed": lambda spark, sources, store: changes.change_feed(stream_sales(spark, sources), store),
-    "drop_redeliveries": lambda spark, sources, store: changes.drop_redeliveries(
-        sources.invoices.stream(spark), store
-    ),
-    "override_match": lambda spark, sources, store: matching.override_match(
-        sources.invoices.stream(spark), sources.details.stream(spark), store
-    ),
-    "member_spells": lambda spark, sources, store: spells.member_spells(sources.ledger.stream(spark), store),
-}
+STREAMS = {job.__name__: job for job in ALL_JOBS}
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -88,6 +71,7 @@ def _ingestion(options: argparse.Namespace, warehouse: TableStore) -> Ingestion:
         options.override_scope,
         own_chain=OWN_CHAIN._replace(merchant_name=options.own_chain),
         files_per_batch=options.files_per_batch,
+        merge_share=options.merge_share,
     )
 
 
@@ -97,21 +81,38 @@ def _ingest(options: argparse.Namespace) -> None:
     print(f"rows failed per quality rule: {job.quality_counts()['failed']}")
 
 
+def _seed(options: argparse.Namespace) -> None:
+    store = TableStore(build_session(), options.warehouse).child(INGESTED)
+    if TRANSACTIONS in store.snapshot():
+        raise SystemExit("the warehouse already holds transactions")
+    ledger = Sources.under(options.data).ledger
+    seed_transactions(store, replace(ledger, location=options.ledger or ledger.location).read(store.spark))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    months = compact_transactions(TableStore(build_session(), options.warehouse).child(INGESTED))
+    print(f"months rewritten: {len(months)}")
+
+
+def _expose(options: argparse.Namespace, tables: Snapshot) -> None:
+    if options.database:
+        expose_as_views(tables, PUBLISHED_TABLES, options.database)
+
+
 def _marts(options: argparse.Namespace) -> None:
     run = ReportingRun.resolve(options.as_of, options.stamp)
     warehouse = TableStore(build_session(), options.warehouse)
-    refresh_changed_months(warehouse.child(INGESTED), warehouse.child(MARTS), run)
+    _expose(options, refresh_changed_months(warehouse.child(INGESTED), warehouse.child(MARTS), run))
 
 
 def _run(options: argparse.Namespace) -> None:
     run = ReportingRun.resolve(options.as_of, options.stamp)
     warehouse = TableStore(build_session(), options.warehouse)
-    ingest_and_report(_ingestion(options, warehouse), warehouse.child(MARTS), run)
+    _expose(options, ingest_and_report(_ingestion(options, warehouse), warehouse.child(MARTS), run))
 
 
 def _stream(options: argparse.Namespace) -> None:
-    spark = build_session()
-    STREAMS[options.name](spark, Sources.under(options.data), TableStore(spark, options.store))
+    STREAMS[options.name](Sources.under(options.data), TableStore(build_session(), options.store))
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -144,8 +145,12 @@ def _parser() -> argparse.ArgumentParser:
     ingestion.add_argument("--override-scope", choices=list(OverrideScope), default=OverrideScope.LATEST_LOAD)
     ingestion.add_argument("--own-chain", default=OWN_CHAIN.merchant_name, help="merchant of all receipts")
     ingestion.add_argument("--files-per-batch", type=int, help="most files of each feed per micro-batch")
+    ingestion.add_argument(
+        "--merge-share", type=float, default=MERGE_SHARE, help="share of changes at which a month is rewritten"
+    )
     reporting.add_argument("--as-of", help="day that recency counts to; blank means today in Asia/Taipei")
     reporting.add_argument("--stamp", help="run stamp in epoch seconds; blank means now")
+    reporting.add_argument("--database", help="catalog database in which to keep a view of each fact and mart")
 
     parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -159,6 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "ingest new loads", data, warehouse, ingestion)
     ingest.add_argument("--full-refresh", action="store_true", help="empty the table and reread the feeds")
     command("marts", _marts, "refresh the marts from the ingested transactions", warehouse, reporting)
+    seed = command("seed", _seed, "start a new warehouse from an existing ledger", data, warehouse)
+    seed.add_argument("--ledger", help="another location for the ledger: a path or table:NAME")
+    command("compact", _compact, "merge the pending changes of the transaction table", warehouse)
     stream = command("stream", _stream, "bring a streaming job up to date", data)
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--store", required=True, help="folder of this job's tables and progress")

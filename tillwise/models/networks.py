@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import is_dated
+from tillwise.functions.keys import hash_first
 from tillwise.functions.numbers import leader
 from tillwise.operators.feeds import is_receipt, read_sales
 from tillwise.operators.graphs import connected_components, page_rank
@@ -56,10 +57,11 @@ def shop_moves(visits: DataFrame) -> DataFrame:
 
     A member has one main shop per day, so the calendar bounds the window even for the house card.
     """
+    day = ["gid", "transaction_date"]
     daily = (
-        visits.groupBy("gid", "transaction_date", "place_name")
+        visits.groupBy(*day, "place_name")
         .agg(F.sum("transaction_amount").alias("amount"))
-        .groupBy("gid", "transaction_date")
+        .groupBy(*hash_first(day))
         .agg(leader("place_name", "amount").alias("target"))
     )
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
@@ -20,6 +20,7 @@ MAX_SALTS = 4096
 SALT = "_salt"
 
 _FIELD_BYTES = 16
+_HASH_ENTRY_BYTES = 32
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -27,6 +28,11 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
 
+def keys_fit_broadcast(spark: SparkSession, count: int) -> bool:
+    """Whether the hashes of ``count`` keys may be broadcast."""
+    return fits_broadcast(spark, count * _HASH_ENTRY_BYTES)
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     """The uncompressed size of rows whose fields are scalars, text, or arrays of fixed-width values."""
     size = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
@@ -78,9 +84,10 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> Lookup:
-        """Compute ``rows`` once and measure them."""
-        stored = checkpointed(rows)
-        return cls(stored, key, stored.agg(_total_bytes(stored)).first()[0])
+        """Compute ``rows`` once, and measure them on the way."""
+        measured = Observation()
+        stored = checkpointed(rows.observe(measured, _total_bytes(rows).alias("size")))
+        return cls(stored, key, measured.get["size"])
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti equi-join: by broadcast if the lookup fits, else salted."""
@@ -93,3 +100,18 @@ class Lookup:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """:meth:`Lookup.join_to` for a lookup that is used once."""
     return Lookup.of(lookup, on).join_to(rows, how)
+
+
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], at_most: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may share their key with one of ``others``, and the rest, without a shuffle.
+
+    ``at_most`` bounds the number of ``others``. If that many key hashes are too large to broadcast,
+    every row counts as one that may.
+    """
+    if not keys_fit_broadcast(rows.sparkSession, at_most):
+        return rows, rows.limit(0)
+    hashes = F.broadcast(others.select(F.xxhash64(*key).alias("_key_hash")))
+    listed = F.xxhash64(*key) == F.col("_key_hash")
+    return rows.join(hashes, listed, "left_semi"), rows.join(hashes, listed, "left_anti")

@@ -22,5 +22,5 @@ def by_month_and_member(transactions: DataFrame) -> DataFrame:
     Each file then covers a narrow range of members, so a read by member skips most row groups. The
     ranges go down to the transaction, so the house card is spread over as many tasks as it needs.
     """
-    order = [MONTH, *TRANSACTION_KEY]
-    return transactions.withColumn(MONTH, month_of()).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = transactions.withColumn(MONTH, month_of()).repartitionByRange(MONTH, *TRANSACTION_KEY)
+    return ranges.sortWithinPartitions(MONTH, "gid")

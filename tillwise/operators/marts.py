@@ -39,6 +39,16 @@ def roll_up_facts(facts: DataFrame, grain: Sequence[str] = AFFILIATION_GRAIN) ->
     return facts.groupBy("gid", *grain).agg(*(how(metric).alias(metric) for metric, how in combine.items()))
 
 
+def _sales_measures(members: Column, transactions: Column, amount: Column) -> list[Column]:
+    return [
+        members.alias("unique_member_count"),
+        transactions.alias("total_transaction_count"),
+        amount.alias("total_transaction_amount"),
+        whole_quotient(amount, transactions).alias("avg_transaction_amount"),
+        whole_quotient(amount, members).alias("avg_member_amount"),
+    ]
+
+
 def sales_mart(facts: DataFrame, grain: Sequence[str], one_row_per_member: bool = False) -> DataFrame:
     """Members, transactions, amount and the two truncated averages of each group.
 
@@ -46,14 +56,7 @@ def sales_mart(facts: DataFrame, grain: Sequence[str], one_row_per_member: bool
     shuffled, and only one partial result per task and group leaves the scan.
     """
     members = F.count("*") if one_row_per_member else F.count_distinct("gid")
-    transactions, amount = F.sum("frequency"), F.sum("monetary")
-    return facts.groupBy(*grain).agg(
-        members.alias("unique_member_count"),
-        transactions.alias("total_transaction_count"),
-        amount.alias("total_transaction_amount"),
-        whole_quotient(amount, transactions).alias("avg_transaction_amount"),
-        whole_quotient(amount, members).alias("avg_member_amount"),
-    )
+    return facts.groupBy(*grain).agg(*_sales_measures(members, F.sum("frequency"), F.sum("monetary")))
 
 
 def summarise(facts: DataFrame, grain: Sequence[str], metrics: Iterable[str] = METRIC_TYPES) -> DataFrame:
@@ -86,6 +89,14 @@ def statistics_mart(summary: DataFrame, grain: Sequence[str], metric: str) -> Da
     )
 
 
+def summarised_sales_mart(summary: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """:func:`sales_mart` from the sums that a summary already holds, without another pass over the facts."""
+    frequency, monetary = (
+        F.max(F.when(F.col("metric") == metric, F.col("sum"))) for metric in ("frequency", "monetary")
+    )
+    return summary.groupBy(*grain).agg(*_sales_measures(F.max("unique_member_count"), frequency, monetary))
+
+
 def date_range_mart(transactions: DataFrame) -> DataFrame:
     """The first and last day with a transaction in each month."""
     day = F.col("transaction_date")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.labels import FIRST_LINE, IN_GROUP, INVOICE_FEED
-from tillwise.operators.joins import join_lookup
+from tillwise.operators.joins import Lookup
 
 
 class OverrideScope(StrEnum):
@@ -48,22 +48,23 @@ def same_load_marks(details: DataFrame, invoices: DataFrame) -> DataFrame:
     return first_lines(details).where(F.col("_ingest_dt").between(*bounds)).distinct()
 
 
-def apply_override(labelled: DataFrame, marks: DataFrame) -> DataFrame:
-    """Put the rows that equal a mark in all its columns into the group, and add ``overridden``.
+def as_lookup(marks: DataFrame) -> Lookup:
+    """Distinct marks, computed once and ready to be joined on all their columns."""
+    return Lookup.of(marks.withColumn("overridden", F.lit(True)), marks.columns)
 
-    Marks are distinct, so no row is dropped or multiplied.
-    """
-    joined = join_lookup(labelled, marks.withColumn("overridden", F.lit(True)), marks.columns)
+
+def as_sales_lookup(marks: DataFrame) -> Lookup:
+    """:func:`as_lookup` for sales in the common layout, among which only invoices can be marked."""
+    renamed = marks.withColumnRenamed("invoice_number", "transaction_id")
+    return as_lookup(renamed.withColumn("source_feed", F.lit(INVOICE_FEED)))
+
+
+def apply_override(labelled: DataFrame, marks: Lookup) -> DataFrame:
+    """Put the marked rows into the group, and add ``overridden``. No row is dropped or multiplied."""
     marked = F.isnotnull("overridden")
-    return joined.withColumns(
-        {
-            "affiliation_type": F.when(marked, IN_GROUP).otherwise(F.col("affiliation_type")),
-            "overridden": marked,
-        }
-    ).select(*labelled.columns, "overridden")
-
-
-def override_sales(labelled: DataFrame, marks: DataFrame) -> DataFrame:
-    """:func:`apply_override` to the invoices among sales in the common layout."""
-    as_sales = marks.withColumnRenamed("invoice_number", "transaction_id")
-    return apply_override(labelled, as_sales.withColumn("source_feed", F.lit(INVOICE_FEED)))
+    affiliation = F.when(marked, IN_GROUP).otherwise(F.col("affiliation_type"))
+    return (
+        marks.join_to(labelled)
+        .withColumn("affiliation_type", affiliation)
+        .select(*labelled.columns, marked.alias("overridden"))
+    )

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import side_by_side
 from tillwise.functions.text import has_pattern
 from tillwise.labels import CONVENIENCE_STORE, IN_GROUP, OFFLINE, OTHER, OUT_OF_GROUP, OWN_STORE
 from tillwise.operators.feeds import is_receipt
@@ -92,10 +93,14 @@ class RuleList:
     def load(cls, rules: DataFrame) -> RuleList:
         """Read a rule table; fail if it is too long, a rule lacks a field or a pattern does not compile."""
         listed = rules.coalesce(1)
-        _refuse_faults(listed)
         namesakes = Window.partitionBy("merchant_name").orderBy("rule_order")
         merchant = F.first(F.struct(*MERCHANT_COLUMNS)).over(namesakes).alias("merchant")
-        effective = sorted(effective_rules(listed).select("rule_order", "place_pattern", merchant).collect())
+        _, effective = side_by_side(
+            rules.sparkSession,
+            lambda: _refuse_faults(listed),
+            lambda: effective_rules(listed).select("rule_order", "place_pattern", merchant).take(MAX_RULES),
+        )
+        effective.sort()
         return cls(
             orders=tuple(rule.rule_order for rule in effective),
             patterns=tuple(rule.place_pattern for rule in effective),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.keys import hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
 
 # The newest load wins. The other columns settle ties, so that arrival order never matters.
@@ -19,7 +20,7 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     Spark plans "first row of a window" with a partial limit before the shuffle, so each task sends at
     most one row per key, however many copies a key has.
     """
-    ranking = Window.partitionBy(*key).orderBy(*(F.desc(column) for column in order))
+    ranking = Window.partitionBy(*hash_first(key)).orderBy(*(F.desc(column) for column in order))
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 

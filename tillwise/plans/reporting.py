@@ -46,6 +46,7 @@ CONTROL_TOTALS = {
     **{statistics_table(metric, grain): f"avg_{metric}" for grain in GRAINS for metric in marts.METRIC_TYPES},
     DATE_RANGE: "datediff(end_date, start_date)",
 }
+PUBLISHED_TABLES = tuple(CONTROL_TOTALS)
 
 
 def stamped(rows: DataFrame, run: ReportingRun) -> DataFrame:
@@ -83,28 +84,21 @@ class _Refresh:
         return self.draft.read(name, self.draft.partitions(name) - set(self.carried))
 
     def _marts(self, grain: str, fresh_facts: DataFrame) -> None:
-        side_by_side(
-            self.draft.spark,
-            partial(self._sales, grain, fresh_facts),
-            partial(self._statistics, grain, fresh_facts),
-        )
-
-    def _sales(self, grain: str, fresh_facts: DataFrame) -> None:
-        name = sales_table(grain)
-        fresh = marts.sales_mart(fresh_facts, GRAINS[grain], one_row_per_member=True)
-        self.draft.replace(name, stamped(self._with_carried(name, fresh), self.run))
-
-    def _statistics(self, grain: str, fresh_facts: DataFrame) -> None:
-        """Scan a fact once into a small summary, of which the grain's three statistics are projections."""
+        """Scan a fact once into a small summary, from which the grain's four marts follow."""
         columns, name = GRAINS[grain], f"summary_{grain}"
         fresh = marts.summarise(fresh_facts, columns)
         summary = self.draft.replace(name, self._with_carried(name, fresh, marts.age_summary))
 
-        def write(metric: str) -> None:
+        def write_sales() -> None:
+            rows = marts.summarised_sales_mart(summary, columns)
+            self.draft.replace(sales_table(grain), stamped(rows, self.run))
+
+        def write_statistics(metric: str) -> None:
             rows = marts.statistics_mart(summary, columns, metric)
             self.draft.replace(statistics_table(metric, grain), stamped(rows, self.run))
 
-        side_by_side(self.draft.spark, *(partial(write, metric) for metric in marts.METRIC_TYPES))
+        each_metric = (partial(write_statistics, metric) for metric in marts.METRIC_TYPES)
+        side_by_side(self.draft.spark, write_sales, *each_metric)
 
     def _date_range(self) -> None:
         self.draft.replace(DATE_RANGE, self._with_carried(DATE_RANGE, marts.date_range_mart(self.transactions)))

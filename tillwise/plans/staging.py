@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import side_by_side
+from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.operators import overrides, quality
 from tillwise.operators.feeds import TRANSACTION_KEY, read_sales, sales_of
 from tillwise.operators.rules import MERCHANT_COLUMNS, RuleList, label_sales, merchant_lookup
@@ -22,22 +24,26 @@ def classify_places(invoices: DataFrame, rules: RuleList) -> DataFrame:
 
 def enrich_invoices(invoices: DataFrame, details: DataFrame, rules: RuleList) -> DataFrame:
     """Every raw invoice with its merchant and the override of the latest load."""
-    return overrides.apply_override(rules.label(invoices), overrides.latest_load_marks(details, invoices))
+    marks = overrides.as_lookup(overrides.latest_load_marks(details, invoices))
+    return overrides.apply_override(rules.label(invoices), marks)
 
 
 def unify_transactions(receipts: DataFrame, invoices: DataFrame, details: DataFrame, rules: RuleList) -> DataFrame:
     """The transaction table that one ingestion run over the whole feeds would store."""
     labelled = label_sales(winning_sales(quality.valid_rows(sales_of(receipts, invoices))), rules)
-    marks = overrides.latest_load_marks(details, invoices)
-    return overrides.override_sales(labelled, marks).select(*schemas.TRANSACTIONS.names)
+    marks = overrides.as_sales_lookup(overrides.latest_load_marks(details, invoices))
+    return overrides.apply_override(labelled, marks).select(*schemas.TRANSACTIONS.names)
 
 
 def quarantine(sales: DataFrame, store: TableStore, rules: quality.QualityRules = quality.SALE_RULES) -> Snapshot:
     """Publish the tables ``accepted`` and ``quarantined``, and their ``rule_counts``."""
     with store.update() as draft:
-        draft.replace("accepted", quality.valid_rows(sales, rules))
-        draft.replace("quarantined", quality.rejected_rows(sales, rules))
-        draft.replace("rule_counts", quality.rule_counts(sales, rules=rules))
+        side_by_side(
+            store.spark,
+            lambda: draft.replace("accepted", quality.valid_rows(sales, rules)),
+            lambda: draft.replace("quarantined", quality.rejected_rows(sales, rules)),
+            lambda: draft.replace("rule_counts", quality.rule_counts(sales, rules=rules)),
+        )
     return store.snapshot()
 
 
@@ -49,10 +55,10 @@ def transaction_history(sales: DataFrame) -> DataFrame:
     """
     per_load = (
         quality.valid_rows(sales)
-        .groupBy(*TRANSACTION_KEY, F.col("_ingest_dt").alias("valid_from"))
+        .groupBy(*hash_first(TRANSACTION_KEY), F.col("_ingest_dt").alias("valid_from"))
         .agg(F.max(F.struct("transaction_amount", "place_name")).alias("state"))
     )
-    in_load_order = Window.partitionBy(*TRANSACTION_KEY).orderBy("valid_from")
+    in_load_order = Window.partitionBy(KEY_HASH, *TRANSACTION_KEY).orderBy("valid_from")
     is_change = ~F.col("state").eqNullSafe(F.lag("state").over(in_load_order))
     return (
         per_load.withColumn("is_change", is_change)

@@ -8,16 +8,24 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location with its file system and full path, which means the same to every client."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at ``location``."""
     system, path = _locate(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file rather than a folder."""
     system, path = _locate(spark, location)
     return system.isFile(path)
 
@@ -32,6 +40,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small UTF-8 file."""
     system, path = _locate(spark, location)
     stream = system.open(path)
     try:

@@ -56,22 +56,39 @@ class Snapshot:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return self._scan(name, folders)
 
+    def additions(self, name: str, partitions: Collection[Partition]) -> DataFrame:
+        """The rows that were added to some partitions after the write that began each of them."""
+        folders = self.folders(name)
+        first = {_partition_of(folder): folder for folder in reversed(folders)}
+        later = [folder for folder in folders if folder not in first.values()]
+        return self._scan(name, [folder for folder in later if _partition_of(folder) in partitions])
+
     def folders(self, name: str) -> list[str]:
-        if name not in self.tables:
-            raise LookupError(f"no table {name} has been published in {self.root}")
-        return self.tables[name]["folders"]
+        """The folders that make up a table, oldest first and relative to ``<root>/<table>``."""
+        return self._entry(name)["folders"]
+
+    def schema(self, name: str) -> StructType:
+        """The columns of a table, which it has even without rows."""
+        return StructType.fromJson(self._entry(name)["schema"])
 
     def partitions(self, name: str) -> set[Partition]:
+        """The partitions of a table that hold rows; None stands for the rows without a date."""
         return set(map(_partition_of, self.folders(name)))
 
     def partitions_changed_since(self, name: str, earlier_folders: Collection[str]) -> set[Partition]:
         """The partitions written or dropped since the table consisted of ``earlier_folders``."""
         return set(map(_partition_of, set(self.folders(name)) ^ set(earlier_folders)))
 
+    def _entry(self, name: str) -> dict:
+        if name not in self.tables:
+            raise LookupError(f"no table {name} has been published in {self.root}")
+        return self.tables[name]
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        schema = self.schema(name)
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            no_row = F.lit(None).cast(schema.toNullable()).alias("row")
+            return self.spark.range(1).limit(0).select(no_row).select("row.*")
         base = f"{self.root}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
@@ -87,7 +104,10 @@ class Draft(Snapshot):
         partition_by: str | None = None,
         only: Collection[Partition] | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the contents of a table, or of ``only`` some partitions, and read them back."""
+        """Store ``rows`` in place of a table, or in place of ``only`` some partitions, and read them back.
+
+        In the second case all other partitions keep their rows, and gain any that fall into them.
+        """
         kept = []
         if only is not None and name in self:
             kept = [folder for folder in self.folders(name) if _partition_of(folder) not in only]
@@ -117,7 +137,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or new_folder(spark, "tables")).rstrip("/")
+        self.root = files.absolute(spark, str(root or new_folder(spark, "tables")))
 
     def child(self, name: str) -> TableStore:
         """A separately published store in a subfolder."""
@@ -129,6 +149,7 @@ class TableStore:
         return self._load(published[-1]) if published else Snapshot(self.spark, self.root)
 
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """A table, or some partitions of it, as last published."""
         return self.snapshot().read(name, partitions)
 
     @contextmanager

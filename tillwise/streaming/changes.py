@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MONTH
+from tillwise.functions.keys import hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.layout import in_even_files
 from tillwise.operators.quality import valid_rows
@@ -50,7 +51,7 @@ def _log_changes(batch: DataFrame, draft: Draft) -> None:
     if CHANGE_LOG in draft:
         logged = draft.read(CHANGE_LOG, arrivals.months).select(*entry, "new_amount")
         amounts = amounts.unionByName(arrivals.narrow(logged, TRANSACTION_KEY).withColumn("is_logged", F.lit(True)))
-    in_load_order = Window.partitionBy(*TRANSACTION_KEY).orderBy("_ingest_dt")
+    in_load_order = Window.partitionBy(*hash_first(TRANSACTION_KEY)).orderBy("_ingest_dt")
     changes = (
         amounts.withColumn("old_amount", F.lag("new_amount").over(in_load_order))
         .where("NOT is_logged AND old_amount IS DISTINCT FROM new_amount")

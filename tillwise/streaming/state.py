@@ -13,16 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import MONTH, month_of
+from tillwise.functions.dates import MONTH, in_months, month_of
+from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
-from tillwise.operators.joins import fits_broadcast
+from tillwise.operators.joins import keys_fit_broadcast, split_by_keys
 from tillwise.operators.layout import in_even_files
 from tillwise.sources.store import Draft, Partition
 
 VERSION_LOG = "version_log"
 
-_FINGERPRINT_BYTES = 32
-
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -33,18 +32,25 @@ class Arrivals:
 
     @classmethod
     def of(cls, batch: DataFrame, day: str = "transaction_date") -> Arrivals:
+        """Count a batch by the month of its ``day`` column."""
         rows = batch.withColumn(MONTH, month_of(day))
         return cls(rows, dict(rows.groupBy(MONTH).count().collect()))
 
     def narrow(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        """At least those ``stored`` rows whose key has arrived again.
+        """At least those ``stored`` rows whose key has arrived again, so that few others are shuffled.
 
-        For a batch small enough to broadcast its key hashes, the others are dropped before the shuffle.
+        Most months get only a few late rows. Their keys are broadcast even if the whole batch's are too many.
         """
-        if not fits_broadcast(stored.sparkSession, sum(self.months.values()) * _FINGERPRINT_BYTES):
-            return stored
-        arrived = F.broadcast(self.rows.select(F.xxhash64(*key).alias("_arrived")))
-        return stored.join(arrived, F.xxhash64(*key) == F.col("_arrived"), "left_semi")
+        quiet, arrived = set(), 0
+        for month, count in sorted(self.months.items(), key=lambda entry: entry[1]):
+            if keys_fit_broadcast(stored.sparkSession, arrived + count):
+                quiet.add(month)
+                arrived += count
+        if quiet == self.months.keys():
+            return split_by_keys(stored, self.rows, key, arrived)[0]
+        is_quiet = in_months(quiet)
+        matching, _ = split_by_keys(stored.where(is_quiet), self.rows.where(is_quiet), key, arrived)
+        return matching.unionByName(stored.where(in_months(self.months.keys() - quiet)))
 
 
 def advance_versions(draft: Draft, arrivals: Arrivals, version: Sequence[str]) -> DataFrame:
@@ -59,10 +65,10 @@ def advance_versions(draft: Draft, arrivals: Arrivals, version: Sequence[str]) -
     if VERSION_LOG in draft:
         logged = draft.read(VERSION_LOG, arrivals.months).select(*key, "after", F.lit(True).alias("is_logged"))
         candidates = candidates.unionByName(arrivals.narrow(logged, TRANSACTION_KEY))
-    standings = candidates.groupBy(*key).agg(
+    standings = candidates.groupBy(*hash_first(key)).agg(
         F.max(F.when(F.col("is_logged"), F.col("after"))).alias("before"), F.max("after").alias("after")
     )
-    moves = standings.where(~F.col("after").eqNullSafe(F.col("before")))
+    moves = standings.where(~F.col("after").eqNullSafe(F.col("before"))).drop(KEY_HASH)
     return draft.append(VERSION_LOG, in_even_files(moves, MONTH), MONTH)
 
 
