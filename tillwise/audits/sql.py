@@ -6,6 +6,7 @@ from tillwise.operators.sql import (
     IS_VALID_SQL,
     MONTH_SQL,
     NEWEST_FIRST_SQL,
+    SALES_SQL,
     VALID_SALES_SQL,
     classified_places_sql,
     effective_rules_sql,
@@ -259,3 +260,28 @@ FROM (
 )
 GROUP BY transaction_month
 """
+
+UNAPPLIED_VOIDS_SQL = f"""
+SELECT s.gid, s.transaction_id, s.transaction_date, s.transaction_amount AS stored_amount,
+       s._ingest_dt AS stored_at, max(v._ingest_dt) AS voided_at
+FROM ({winners_sql(VALID_SALES_SQL)}) s
+JOIN ({SALES_SQL}) v ON s.gid = v.gid AND s.transaction_id IS NOT DISTINCT FROM v.transaction_id
+ AND s.transaction_date IS NOT DISTINCT FROM v.transaction_date
+WHERE v.transaction_amount <= 0 AND v._ingest_dt > s._ingest_dt
+GROUP BY ALL
+"""
+
+ID_VARIANTS_SQL = f"""
+WITH spellings AS (
+    SELECT gid, count(*) AS row_count, length(gid) IN (17, 32) AS is_valid,
+           lower(array_to_string(
+               [if(c BETWEEN '！' AND '～', chr(unicode(c) - 65248), c) FOR c IN string_split(trim(gid, ' '), '')],
+               '')) AS plain
+    FROM (SELECT gid FROM ({SALES_SQL}) UNION ALL SELECT gid FROM txn_ledger) GROUP BY gid
+), mains AS (
+    SELECT plain, gid AS main_gid FROM spellings WHERE is_valid
+    QUALIFY row_number() OVER (PARTITION BY plain ORDER BY row_count DESC, gid) = 1
+)
+SELECT gid, main_gid, if(is_valid, 'split', 'dropped') AS effect, row_count
+FROM spellings JOIN mains USING (plain) WHERE gid <> main_gid
+"""

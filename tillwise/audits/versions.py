@@ -1,4 +1,4 @@
-"""Where the versions of a sale disagree: within a load, between the feeds, and after month close."""
+"""Where the versions of a sale disagree: within a load, between the feeds, after a void or month close."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.functions.numbers import money_total
 from tillwise.operators.feeds import TRANSACTION_KEY, is_receipt, read_sales
 from tillwise.operators.joins import join_lookup
-from tillwise.operators.quality import valid_rows
+from tillwise.operators.quality import passes_all, valid_rows
 from tillwise.operators.versions import greatest_per_key
 from tillwise.sources.readers import Sources
 
@@ -73,6 +73,26 @@ def match_feeds(sales: DataFrame) -> DataFrame:
     )
 
 
+def unapplied_voids(sales: DataFrame) -> DataFrame:
+    """Sales that stay stored although a later load sent them again with a zero or negative amount.
+
+    Such a void breaks the amount rule, so ingestion drops it and the marts go on counting the sale.
+    """
+    amount = F.col("transaction_amount")
+    stored = F.max(F.when(passes_all(), F.struct("_ingest_dt", amount)))
+    return (
+        sales.where(passes_all() | (amount <= 0))
+        .groupBy(*hash_first(TRANSACTION_KEY))
+        .agg(
+            stored["transaction_amount"].alias("stored_amount"),
+            stored["_ingest_dt"].alias("stored_at"),
+            F.max(F.when(amount <= 0, F.col("_ingest_dt"))).alias("voided_at"),
+        )
+        .where("voided_at > stored_at")
+        .drop(KEY_HASH)
+    )
+
+
 def sales_restatement(sales: DataFrame) -> DataFrame:
     """Each month's sales as known at its close, and the late arrivals and corrections since."""
     closing_date = F.date_add(F.last_day("transaction_date"), CLOSING_DAY)
@@ -107,6 +127,11 @@ def run_cross_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_feeds(read_sales(spark, Sources.under(data_dir)))
 
 
+def run_unapplied_voids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cancelled sales that the marts still count."""
+    return unapplied_voids(read_sales(spark, Sources.under(data_dir)))
+
+
 def run_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the difference between the closing and the final figures of each month."""
     return sales_restatement(read_sales(spark, Sources.under(data_dir)))

@@ -58,6 +58,11 @@ SELECT gid, transaction_id, transaction_date, CAST(row_number() OVER sale AS INT
 FROM starts WINDOW sale AS (PARTITION BY gid, transaction_id, transaction_date ORDER BY _ingest_dt)
 """
 
+PAST_TRANSACTIONS_SQL = f"""
+SELECT * FROM ({TRANSACTION_HISTORY_SQL}) WHERE valid_from < TIMESTAMPTZ '2025-10-01 00:00:00+00'
+QUALIFY version_no = max(version_no) OVER (PARTITION BY gid, transaction_id, transaction_date)
+"""
+
 
 def labelled_sales_sql(rules: str = "merchant_rules", mark_stamp: str = _LATEST_LOAD) -> str:
     """Every valid sale ``s`` with its labels, overridden by first lines that carry ``mark_stamp``."""
@@ -94,12 +99,19 @@ FROM (
 QUALIFY row_number() OVER ({NEWEST_FIRST_SQL}, is_stored DESC) = 1
 """
 
-MONTH_CHECKSUMS_SQL = f"""
-SELECT {MONTH_SQL} AS transaction_month, count(*) AS row_count, count(DISTINCT gid) AS member_count,
-       sum(transaction_amount) AS total_amount, count(*) - count(place_name) AS null_places,
-       CAST(coalesce(sum(length(place_name)), 0) AS BIGINT) AS place_characters
-FROM txn_ledger GROUP BY ALL
-"""
+
+def _month_checksums(transactions: str) -> str:
+    return f"""
+    SELECT {MONTH_SQL} AS transaction_month, count(*) AS row_count, count(DISTINCT gid) AS member_count,
+           sum(transaction_amount) AS total_amount, count(*) - count(place_name) AS null_places,
+           CAST(coalesce(sum(length(place_name)), 0) AS BIGINT) AS place_characters
+    FROM {transactions} GROUP BY ALL
+    """
+
+
+MONTH_CHECKSUMS_SQL = _month_checksums("txn_ledger")
+
+MERGED_CHECKSUMS_SQL = _month_checksums(f"({MERGED_LEDGER_SQL})")
 
 RELABELLED_TRANSACTIONS_SQL = f"""
 SELECT l.* REPLACE (

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import side_by_side
-from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.operators import overrides, quality
-from tillwise.operators.feeds import TRANSACTION_KEY, read_sales, sales_of
+from tillwise.operators.feeds import read_sales, sales_of
 from tillwise.operators.rules import MERCHANT_COLUMNS, RuleList, label_sales, merchant_lookup
 from tillwise.operators.versions import winning_sales
 from tillwise.sources import schemas
@@ -47,32 +46,6 @@ def quarantine(sales: DataFrame, store: TableStore, rules: quality.QualityRules
     return store.snapshot()
 
 
-def transaction_history(sales: DataFrame) -> DataFrame:
-    """One row per state that a sale has had, valid from the load that brought it until the next.
-
-    Copies are reduced to one row per sale and load before the shuffle, so the window over a sale is
-    bounded by the number of loads.
-    """
-    per_load = (
-        quality.valid_rows(sales)
-        .groupBy(*hash_first(TRANSACTION_KEY), F.col("_ingest_dt").alias("valid_from"))
-        .agg(F.max(F.struct("transaction_amount", "place_name")).alias("state"))
-    )
-    in_load_order = Window.partitionBy(KEY_HASH, *TRANSACTION_KEY).orderBy("valid_from")
-    is_change = ~F.col("state").eqNullSafe(F.lag("state").over(in_load_order))
-    return (
-        per_load.withColumn("is_change", is_change)
-        .where("is_change")
-        .select(
-            *TRANSACTION_KEY,
-            F.row_number().over(in_load_order).alias("version_no"),
-            "state.*",
-            "valid_from",
-            F.lead("valid_from").over(in_load_order).alias("valid_to"),
-        )
-    )
-
-
 def run_feeds_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both feeds' schemas and put every version of every sale in one layout."""
     return read_sales(spark, Sources.under(data_dir))
@@ -118,9 +91,3 @@ def run_quality_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     """Store accepted and rejected sales apart, and return the rejected with the rules they break."""
     sales = read_sales(spark, Sources.under(data_dir))
     return quarantine(sales, TableStore(spark, output_dir)).read("quarantined")
-
-
-def run_transaction_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store every state of every sale, so that the transactions can be read as of any load."""
-    history = transaction_history(read_sales(spark, Sources.under(data_dir)))
-    return TableStore(spark, output_dir).publish("transaction_history", history)

@@ -1,15 +1,16 @@
-"""Rewriting stored transactions: a new physical layout, or new labels."""
+"""Rewriting stored transactions: a new physical layout, compaction, or new labels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import MONTH
+from tillwise.functions.dates import MONTH, month_of
 from tillwise.functions.numbers import count_total, money_total
 from tillwise.labels import IN_GROUP, OWN_STORE
 from tillwise.operators.rules import MERCHANT_COLUMNS, RuleList, with_merchant
-from tillwise.plans.transactions import TRANSACTIONS, seed_transactions
+from tillwise.plans import ingestion
+from tillwise.plans.transactions import TRANSACTIONS, compact_transactions, read_transactions, seed_transactions
 from tillwise.sources.readers import Sources, read_ledger
 from tillwise.sources.store import TableStore
 
@@ -48,6 +49,18 @@ def run_ledger_month_layout(spark: SparkSession, data_dir: str, output_dir: str
     return month_checksums(store.read(TRANSACTIONS))
 
 
+def run_ledger_compaction(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the pending changes of the transaction table in ``store_dir``, and return its checksums.
+
+    If the store holds no table yet, the feeds are first merged into a copy of the ledger.
+    """
+    store = TableStore(spark, store_dir)
+    if TRANSACTIONS not in store.snapshot():
+        ingestion.run_ingest_merge_into_ledger(spark, data_dir, store.root)
+    compact_transactions(store)
+    return month_checksums(read_transactions(store).withColumn(MONTH, month_of()))
+
+
 def run_ledger_reclassify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the whole ledger under the rule list in force, and return the rows whose labels changed.
 
