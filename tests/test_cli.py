@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -29,7 +30,7 @@ def test_the_stages_run_together_or_apart(spark, tmp_path, data, capsys):
         assert rows_of(recency.select("merchant_name", "median_recency")) == [("Corner", 3), ("Moss", 3)]
 
 
-def test_a_warehouse_is_seeded_once_compacted_and_exposed_to_sql(spark, tmp_path, data, capsys):
+def test_a_warehouse_is_seeded_once_compacted_exposed_to_sql_and_reported_on(spark, tmp_path, data, capsys):
     deliver(tmp_path / "data", ledger=[sale(on="2025-07-02", amount=5)])
     warehouse = ["--warehouse", str(tmp_path / "warehouse")]
     cli.main(["seed", *data, *warehouse])
@@ -38,6 +39,8 @@ def test_a_warehouse_is_seeded_once_compacted_and_exposed_to_sql(spark, tmp_path
     assert "months rewritten: 1" in capsys.readouterr().out
     cli.main(["marts", *warehouse, "--database", "default"])
     assert spark.sql("SELECT sum(total_transaction_amount) FROM monthly_sales_affiliation").first()[0] == 305
+    cli.main(["job", "sales_growth", "--data", warehouse[1], "--out", str(tmp_path / "growth")])
+    assert spark.read.parquet(str(tmp_path / "growth")).groupBy().sum("total_amount").first()[0] == 305
     with pytest.raises(SystemExit, match="already holds"):
         cli.main(["seed", *data, *warehouse])
 
@@ -48,9 +51,18 @@ def test_a_job_takes_parameters_and_writes_its_result(spark, tmp_path, data):
 
 
 @pytest.mark.parametrize("name", cli.STREAMS)
-def test_every_stream_can_be_started(data, store, name):
-    cli.main(["stream", name, *data, "--store", store.root])
-    assert store.snapshot().tables
+def test_every_stream_can_be_started_before_its_first_load(spark, tmp_path, store, name):
+    def stored_rows() -> list[int]:
+        cli.main(["stream", name, "--data", str(tmp_path), "--store", store.root])
+        return [store.read(table).count() for table in store.snapshot().tables]
+
+    feeds = {"receipts": [receipt()], "invoices": [invoice()], "details": [detail()], "ledger": [sale()]}
+    sources = deliver(tmp_path, rules=RULES)
+    for feed in feeds:
+        Path(getattr(sources, feed).location).mkdir()
+    assert set(stored_rows()) == {0}
+    deliver(tmp_path, **feeds)
+    assert sum(stored_rows()) > 0
 
 
 def test_job_parameters_are_typed_and_checked():
@@ -66,3 +78,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == sorted(cli.batch_jobs())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in (*cli.batch_jobs(), *cli.STREAMS) if f"| `{name}` |" not in catalogue] == []

@@ -93,7 +93,8 @@ def test_audience_overlap_of_more_members_than_the_sketches_hold(spark):
         spark.range(*span).selectExpr(f"'{name}' AS merchant_name", "string(id) AS gid") for name, span in spans.items()
     )
     found = rows_of(sketches.audience_overlap(a.union(b).union(c)))
-    for (*_, either, both), (union, shared) in zip(found, [(400_000, 100_000), (300_010, 0), (200_010, 0)], strict=True):
+    expected = [(400_000, 100_000), (300_010, 0), (200_010, 0)]
+    for (*_, either, both), (union, shared) in zip(found, expected, strict=True):
         assert is_close(either, union, union) and is_close(both, shared, union)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, query, rows_of
 from tests.rows import BOB, frame, member, sale
 from tillwise.models import demand, quarters, repeat_buying, similarity
+from tillwise.plans.transactions import read_ledger
 from tillwise.reports.sql import MEMBER_SCORES_SQL
-from tillwise.sources.readers import read_ledger
 
 CUTOFF, AS_OF = quarters.BACKTEST_CUTOFF, date(2025, 6, 30)
 KNOWN = "transaction_date <= DATE '2025-03-31'"
@@ -31,7 +31,9 @@ def any_dir(request) -> str:
 
 
 def test_lookalikes_are_nearly_the_true_nearest(spark, any_dir):
-    spend = query(any_dir, "SELECT gid, merchant_name, sum(transaction_amount)::DOUBLE AS x FROM txn_ledger GROUP BY ALL")
+    spend = query(
+        any_dir, "SELECT gid, merchant_name, sum(transaction_amount)::DOUBLE AS x FROM txn_ledger GROUP BY ALL"
+    )
     profiles = spend.to_pandas().pivot(index="gid", columns="merchant_name", values="x").fillna(0)
     unit = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
     fifth_best = np.array([np.partition(unit @ row, -6)[-6] for row in unit])

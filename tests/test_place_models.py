@@ -78,7 +78,8 @@ def test_only_unlisted_chains_are_suggested(spark):
 def test_suggestions_cover_the_chains_that_the_next_list_adds(spark, large_sample_dir):
     found = places.run_rule_suggestions(spark, large_sample_dir).collect()
     assert {"蒲鳶量販", "Tivvik Fuel", "螢渚咖啡", "螢渚珈琲"} <= {row.merchant_name for row in found}
-    unmatched = [name for name, merchant in sample_places(large_sample_dir, "merchant_name").items() if merchant == OTHER]
+    merchants = sample_places(large_sample_dir, "merchant_name")
+    unmatched = [name for name, merchant in merchants.items() if merchant == OTHER]
     for row in found:
         assert row.place_count == sum(bool(re.search(row.place_pattern, name)) for name in unmatched) >= 20
 

@@ -1,3 +1,5 @@
+import os
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -45,6 +47,16 @@ def test_a_catalog_table_can_be_read_and_streamed(spark, tmp_path, store):
     assert rows_of(store.read("copy")) == rows_of(source.read(spark))
 
 
+def test_a_load_that_was_written_long_before_it_lands_is_not_skipped(spark, tmp_path, store):
+    source = deliver(tmp_path, details=[detail("prompt")]).details
+    drain(source.stream(spark), store, "copy", lambda batch, draft: draft.append("copy", batch))
+    (delayed,) = Path(deliver(tmp_path / "elsewhere", details=[detail("delayed")]).details.location).iterdir()
+    os.utime(delayed, (86_400, 86_400))
+    delayed.rename(Path(source.location) / delayed.name)
+    drain(source.stream(spark), store, "copy", lambda batch, draft: draft.append("copy", batch))
+    assert rows_of(store.read("copy").select("invoice_number")) == [("delayed",), ("prompt",)]
+
+
 def test_working_folders_are_distinct_and_lie_in_the_shared_folder(spark):
     first, second = new_folder(spark, "work"), new_folder(spark, "work")
     assert first != second

@@ -11,7 +11,7 @@ from tillwise.functions.numbers import MONEY, MONEY_TOTAL, leader, ratio
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.ranks import MEDIAN, histogram, quantiles, rank_values, rank_whole_numbers
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 from tillwise.sources.scratch import checkpointed
 
 

@@ -11,7 +11,7 @@ from tillwise.functions.dates import MONTH, month_of
 from tillwise.functions.numbers import MONEY_TOTAL, count_total, money_total
 from tillwise.parameters import LEDGER_CLOSE
 from tillwise.plans.reporting import DATE_RANGE, GRAINS, fact_table, refresh_marts, sales_table
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 from tillwise.sources.store import Snapshot, TableStore
 
 # The tables that carry totals, with their columns for transactions and for money.

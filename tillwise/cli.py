@@ -19,8 +19,8 @@ from tillwise.operators.rules import OWN_CHAIN
 from tillwise.parameters import ReportingRun
 from tillwise.plans.ingestion import Ingestion
 from tillwise.plans.reporting import PUBLISHED_TABLES, refresh_changed_months
-from tillwise.plans.scheduled import INGESTED, MARTS, ingest_and_report
-from tillwise.plans.transactions import MERGE_SHARE, TRANSACTIONS, compact_transactions, seed_transactions
+from tillwise.plans.scheduled import MARTS, ingest_and_report
+from tillwise.plans.transactions import INGESTED, MERGE_SHARE, TRANSACTIONS, compact_transactions, seed_transactions
 from tillwise.session import build_session
 from tillwise.sources.catalog import expose_as_views
 from tillwise.sources.readers import Sources, rule_source
@@ -137,7 +137,7 @@ def _unused(options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     data, warehouse, ingestion, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    data.add_argument("--data", default=".", help="folder that holds the source tables under their usual names")
+    data.add_argument("--data", default=".", help="folder of the source tables; for a report, also a warehouse")
     warehouse.add_argument("--warehouse", required=True, help="folder of the transaction table and the marts")
     for source in (*FEEDS, "rules"):
         ingestion.add_argument(f"--{source}", help="another location for this source: a path or table:NAME")
@@ -182,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; by default that of the command line."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 
 # One month before the ledger's close, so that the forecast can be checked against the ledger.
 FORECAST_CUTOFF = date(2025, 5, 31)

@@ -12,7 +12,8 @@ from tillwise.operators.feeds import is_receipt, read_sales
 from tillwise.operators.graphs import connected_components, page_rank
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.quality import valid_rows
-from tillwise.sources.readers import Sources, read_ledger
+from tillwise.plans.transactions import read_ledger
+from tillwise.sources.readers import Sources
 from tillwise.sources.scratch import checkpointed
 
 
@@ -75,7 +76,7 @@ def shop_moves(visits: DataFrame) -> DataFrame:
 def place_flow_rank(transactions: DataFrame, iterations: int = 20) -> DataFrame:
     """Each shop's incoming moves and its PageRank over :func:`shop_moves`."""
     visits = transactions.where(is_dated() & F.isnotnull("place_name"))
-    shops = checkpointed(visits.select(F.col("place_name").alias("node")).distinct())
+    shops = visits.select(F.col("place_name").alias("node"))
     moves = checkpointed(shop_moves(visits))
     inflows = moves.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("inflow"))
     return (

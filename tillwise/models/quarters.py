@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import logistic, money_total
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 from tillwise.sources.scratch import checkpointed
 
 # One quarter before the ledger's close, so that predictions can be checked against the ledger.

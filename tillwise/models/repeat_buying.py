@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import dated_by, days_until
 from tillwise.functions.numbers import logistic
 from tillwise.parameters import LEDGER_CLOSE
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 from tillwise.sources.scratch import checkpointed
 
 MAX_STEPS = 60
@@ -31,6 +31,8 @@ _LOG_LIMIT = 16.0
 
 
 class Parameters(NamedTuple):
+    """The gamma distribution of daily buying rates, and the beta distribution of the chance to leave."""
+
     r: float
     alpha: float
     a: float

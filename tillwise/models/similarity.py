@@ -15,8 +15,8 @@ from tillwise.operators.baskets import at_named_merchants, baskets, co_occurrenc
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.neighbours import nearest_neighbours
 from tillwise.parameters import LEDGER_CLOSE
+from tillwise.plans.transactions import read_ledger
 from tillwise.reports.segments import member_values
-from tillwise.sources.readers import read_ledger
 from tillwise.sources.scratch import checkpointed
 
 

@@ -22,6 +22,7 @@ SALE_COLUMNS = (
 
 
 def is_receipt() -> Column:
+    """True for rows of the common layout that come from a till."""
     return F.col("source_feed") == RECEIPT_FEED
 
 

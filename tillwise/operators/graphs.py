@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import SALT, Lookup, Salting, fits_broadcast, join_lookup
+from tillwise.operators.joins import SALT, Lookup, Salting, join_lookup, keys_fit_broadcast
 from tillwise.sources.scratch import checkpointed, written
 
-# The key of the stand-in node that carries the rank which all nodes get alike.
-_EVERYONE = ""
+# The id of the stand-in node that carries the rank which all nodes get alike.
+_EVERYONE = -1
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -55,44 +55,52 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
     ``edges`` carry a ``weight``. A node without outgoing edges passes its rank to all nodes evenly.
     That even part is tracked as the value of one stand-in node, which makes each step a single join and
-    aggregation, with no total to compute and feed back in between.
+    aggregation, with no total to compute and feed back in between. Nodes are numbered first, so the
+    steps move no text.
     """
-    count = nodes.count()
-    if not count:
+    senders = nodes.unionByName(edges.selectExpr("source AS node", "weight"), allowMissingColumns=True)
+    outflows = senders.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    numbered = Lookup.of(outflows.withColumn("id", F.monotonically_increasing_id()), ["node"])
+    if not numbered.count:
         return nodes.withColumn("rank", F.lit(0.0))
-    keyed = nodes.withColumn("source", F.concat(F.lit("+"), "node"))
-    links = edges.withColumns({end: F.concat(F.lit("+"), end) for end in ("source", "target")})
-    senders = keyed.select("source").unionByName(links.select("source", "weight"), allowMissingColumns=True)
-    outflows = Lookup.of(senders.groupBy("source").agg(F.sum("weight").alias("outflow")), ["source"])
 
-    start = nodes.sparkSession.range(1).select(F.lit(_EVERYONE).alias("source"), F.lit(1 / count).alias("value"))
-    values = _multiply(_transitions(links, outflows, count, damping), start, iterations, outflows.size)
+    start = nodes.sparkSession.range(_EVERYONE, 0).toDF("source").withColumn("value", F.lit(1 / numbered.count))
+    values = _multiply(_transitions(edges, numbered, damping), start, iterations, numbered.count + 1)
     even_part = values.where(F.col("source") == _EVERYONE).first().value
     rank = F.coalesce("value", F.lit(0.0)) + even_part
-    return keyed.join(values, "source", "left").select("node", rank.alias("rank"))
+    return numbered.rows.join(values.toDF("id", "value"), "id", "left").select("node", rank.alias("rank"))
 
 
-def _transitions(links: DataFrame, outflows: Lookup, count: int, damping: float) -> DataFrame:
-    """The ``share`` of its value that each node hands to each other in one step."""
-    followed = outflows.join_to(links).select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+def _transitions(edges: DataFrame, numbered: Lookup, damping: float) -> DataFrame:
+    """The ``share`` of its value that each node hands to each other in one step, by id."""
+    leaving = numbered.join_to(edges.withColumnRenamed("source", "node")).select(
+        F.col("id").alias("source"),
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
     )
-    rest = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping) / count
-    shares = followed.union(outflows.rows.select("source", F.lit(_EVERYONE), rest))
+    followed = numbered.join_to(leaving).selectExpr("source", "id AS target", "share")
+    rest = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping) / numbered.count
+    shares = followed.union(numbered.rows.select("id", F.lit(_EVERYONE), rest))
     # The even part sits on every node, so it moves on as all nodes' values do together.
     pooled = shares.groupBy("target").agg(F.sum("share").alias("share"))
     return checkpointed(shares.unionByName(pooled.withColumn("source", F.lit(_EVERYONE))))
 
 
-def _multiply(matrix: DataFrame, values: DataFrame, times: int, vector_bytes: int) -> DataFrame:
-    """Apply a sparse matrix to a vector repeatedly. The matrix is shuffled once at most."""
-    if fits_broadcast(matrix.sparkSession, vector_bytes):
+def _multiply(matrix: DataFrame, values: DataFrame, times: int, size: int) -> DataFrame:
+    """Apply a sparse matrix repeatedly to a vector of at most ``size`` values. Only the vector moves.
+
+    If it can be broadcast, the matrix is partitioned by target and a step needs no shuffle at all; no
+    target then has more entries than the vector. Otherwise it is partitioned by salted source.
+    """
+    if keys_fit_broadcast(matrix.sparkSession, size):
         key, prepare = ["source"], F.broadcast
+        matrix = matrix.repartition("target")
     else:
         salting = Salting.of(matrix, ["source"])
         key, prepare = ["source", SALT], salting.replicate
         matrix = salting.spread(matrix).repartition(*key).sortWithinPartitions(*key)
-    matrix.persist()
+    # Spark only plans with the partitioning of a cached table once that is filled.
+    matrix.persist().count()
     try:
         for step in range(1, times + 1):
             values = (

@@ -76,18 +76,19 @@ class Salting:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A computed table with one row per ``key``, and its measured size in bytes."""
+    """A computed table with one row per ``key``, with its measured ``count`` of rows and ``size`` in bytes."""
 
     rows: DataFrame
     key: Sequence[str]
+    count: int
     size: int
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> Lookup:
         """Compute ``rows`` once, and measure them on the way."""
         measured = Observation()
-        stored = checkpointed(rows.observe(measured, _total_bytes(rows).alias("size")))
-        return cls(stored, key, measured.get["size"])
+        stored = checkpointed(rows.observe(measured, F.count("*").alias("count"), _total_bytes(rows).alias("size")))
+        return cls(stored, key, **measured.get)
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti equi-join: by broadcast if the lookup fits, else salted."""
@@ -100,18 +101,3 @@ class Lookup:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """:meth:`Lookup.join_to` for a lookup that is used once."""
     return Lookup.of(lookup, on).join_to(rows, how)
-
-
-def split_by_keys(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], at_most: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` that may share their key with one of ``others``, and the rest, without a shuffle.
-
-    ``at_most`` bounds the number of ``others``. If that many key hashes are too large to broadcast,
-    every row counts as one that may.
-    """
-    if not keys_fit_broadcast(rows.sparkSession, at_most):
-        return rows, rows.limit(0)
-    hashes = F.broadcast(others.select(F.xxhash64(*key).alias("_key_hash")))
-    listed = F.xxhash64(*key) == F.col("_key_hash")
-    return rows.join(hashes, listed, "left_semi"), rows.join(hashes, listed, "left_anti")

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame
 from tillwise.functions.dates import MONTH, month_of
 from tillwise.operators.feeds import TRANSACTION_KEY
 
+# Enough that two dates seldom share a shuffle partition, yet under the 2,000 up to which Spark knows the
+# size of every block and can tell a large month from a small one.
+_DATE_PARTITIONS = 1024
+
 
 def in_even_files(rows: DataFrame, partition: str, *order: str) -> DataFrame:
     """Gather each partition into a few sorted files.
 
     Unlike a repartition on the same column, a rebalance splits a large partition over many tasks.
     """
-    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+    return rows.hint("rebalance", _DATE_PARTITIONS, partition).sortWithinPartitions(partition, *order)
 
 
 def by_month_and_member(transactions: DataFrame) -> DataFrame:

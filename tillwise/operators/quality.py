@@ -23,6 +23,7 @@ def passes_all(rules: QualityRules = SALE_RULES) -> Column:
 
 
 def valid_rows(sales: DataFrame, rules: QualityRules = SALE_RULES) -> DataFrame:
+    """The rows that pass every rule."""
     return sales.where(passes_all(rules))
 
 

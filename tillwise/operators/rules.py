@@ -20,6 +20,8 @@ MAX_RULES = 10_000
 
 
 class Merchant(NamedTuple):
+    """A merchant's name and the three labels that go with it."""
+
     merchant_name: str
     affiliation_type: str
     merchant_category: str
@@ -133,10 +135,15 @@ class RuleList:
         return with_merchant(rows, self.merchant_of(place))
 
 
-def label_sales(sales: DataFrame, rules: RuleList, own_chain: Merchant = OWN_CHAIN) -> DataFrame:
-    """Add the merchant columns: receipts belong to the own chain, invoices go through the rules."""
+def sale_merchant(rules: RuleList, own_chain: Merchant = OWN_CHAIN) -> Column:
+    """The merchant struct of a sale: receipts belong to the own chain, invoices go through the rules."""
     own = F.struct(*(F.lit(value).alias(name) for name, value in own_chain._asdict().items()))
-    return with_merchant(sales, F.when(is_receipt(), own).otherwise(rules.merchant_of()))
+    return F.when(is_receipt(), own).otherwise(rules.merchant_of())
+
+
+def label_sales(sales: DataFrame, rules: RuleList, own_chain: Merchant = OWN_CHAIN) -> DataFrame:
+    """Add the four merchant columns to sales in the common layout."""
+    return with_merchant(sales, sale_merchant(rules, own_chain))
 
 
 def with_merchant(rows: DataFrame, merchant: Column) -> DataFrame:

@@ -40,6 +40,7 @@ def winners_sql(sales: str) -> str:
 
 
 def effective_rules_sql(rules: str) -> str:
+    """One rule per pattern, at its first position and with its last values."""
     return f"""
     SELECT * REPLACE (min(rule_order) OVER (PARTITION BY place_pattern) AS rule_order)
     FROM {rules} AS listed
@@ -48,6 +49,7 @@ def effective_rules_sql(rules: str) -> str:
 
 
 def merchant_lookup_sql(rules: str) -> str:
+    """The labels of each merchant of a rule list, the fallback included."""
     return f"""
     SELECT merchant_name, affiliation_type, merchant_category, sales_channel
     FROM (

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.keys import hash_first
+from tillwise.functions.dates import in_months
+from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
+from tillwise.operators.joins import keys_fit_broadcast
 
 # The newest load wins. The other columns settle ties, so that arrival order never matters.
 VERSION_ORDER = ("_ingest_dt", "transaction_amount", "place_name", "_source_file")
@@ -27,3 +31,23 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 def winning_sales(sales: DataFrame) -> DataFrame:
     """The standing version of each sale. In a full tie the receipt wins, as 'pos' > 'einvoice'."""
     return greatest_per_key(sales, TRANSACTION_KEY, [*VERSION_ORDER, "source_feed"])
+
+
+def split_contested(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], counts: Mapping[date | None, int]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows that may share their key with one of ``changes``, and the rest, without a shuffle.
+
+    Both tables lie within the months of ``counts``, which bounds the changes per ``transaction_month``.
+    Key hashes are broadcast for as many months as fit, those with the fewest changes first. In the
+    remaining months every row counts as contested.
+    """
+    by_count = sorted(counts, key=counts.get)
+    totals = zip(by_count, accumulate(counts[month] for month in by_count), strict=True)
+    busy = {month for month, total in totals if not keys_fit_broadcast(stored.sparkSession, total)}
+    is_quiet = in_months(counts.keys() - busy)
+
+    hashes = F.broadcast(changes.where(is_quiet).select(F.xxhash64(*key).alias(KEY_HASH)))
+    quiet, is_listed = stored.where(is_quiet), F.xxhash64(*key) == F.col(KEY_HASH)
+    contested = quiet.join(hashes, is_listed, "left_semi").unionByName(stored.where(in_months(busy)))
+    return contested, quiet.join(hashes, is_listed, "left_anti")

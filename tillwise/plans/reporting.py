@@ -17,8 +17,8 @@ from tillwise.operators import marts
 from tillwise.operators.layout import in_even_files
 from tillwise.parameters import LEDGER_CLOSE, ReportingRun
 from tillwise.plans.transactions import TRANSACTIONS, read_transactions
+from tillwise.plans.transactions import read_ledger
 from tillwise.sources import schemas
-from tillwise.sources.readers import read_ledger
 from tillwise.sources.store import Draft, Partition, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -28,14 +28,17 @@ DATE_RANGE = "month_date_range"
 
 
 def fact_table(grain: str) -> str:
+    """The name of a grain's member facts."""
     return f"member_month_{grain}"
 
 
 def sales_table(grain: str) -> str:
+    """The name of a grain's sales mart."""
     return f"monthly_sales_{grain}"
 
 
 def statistics_table(metric: str, grain: str) -> str:
+    """The name of a grain's statistics mart for one metric."""
     return f"{metric}_stats_{grain}"
 
 
@@ -56,11 +59,16 @@ def stamped(rows: DataFrame, run: ReportingRun) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Refresh:
-    """Writes all tables from ``transactions`` plus the stored results of the ``carried`` months."""
+    """Writes all tables from ``transactions`` plus the stored results of the ``carried`` months.
+
+    ``dates`` is any table with the same transaction dates. All versions of a sale share theirs, so it
+    spares the date range the choice between them.
+    """
 
     draft: Draft
     run: ReportingRun
     transactions: DataFrame
+    dates: DataFrame
     carried: Collection[Partition] = ()
 
     def write(self) -> None:
@@ -101,7 +109,7 @@ class _Refresh:
         side_by_side(self.draft.spark, write_sales, *each_metric)
 
     def _date_range(self) -> None:
-        self.draft.replace(DATE_RANGE, self._with_carried(DATE_RANGE, marts.date_range_mart(self.transactions)))
+        self.draft.replace(DATE_RANGE, self._with_carried(DATE_RANGE, marts.date_range_mart(self.dates)))
 
     def _with_carried(
         self, name: str, fresh: DataFrame, age: Callable[[DataFrame, int], DataFrame] | None = None
@@ -118,7 +126,7 @@ class _Refresh:
 def refresh_marts(transactions: DataFrame, store: TableStore, run: ReportingRun) -> Snapshot:
     """Rebuild all eleven tables from any table of transactions."""
     with store.update() as draft:
-        _Refresh(draft, run, transactions).write()
+        _Refresh(draft, run, transactions, dates=transactions).write()
         draft.notes.pop("built_from", None)
     return store.snapshot()
 
@@ -135,7 +143,7 @@ def refresh_changed_months(source: TableStore, store: TableStore, run: Reporting
         changed = current.partitions_changed_since(TRANSACTIONS, draft.notes.get("built_from", ()))
         carried = current.partitions(TRANSACTIONS) - changed
         log.info("aggregating %d months, carrying over %d", len(changed), len(carried))
-        _Refresh(draft, run, read_transactions(current, changed), carried).write()
+        _Refresh(draft, run, read_transactions(current, changed), current.read(TRANSACTIONS, changed), carried).write()
         draft.notes["built_from"] = current.folders(TRANSACTIONS)
     return store.snapshot()
 

@@ -11,12 +11,11 @@ from tillwise.operators.marts import MERCHANT_GRAIN, METRIC_TYPES
 from tillwise.parameters import FEEDS_CLOSE, LEDGER_CLOSE, ReportingRun
 from tillwise.plans import reporting
 from tillwise.plans.ingestion import Ingestion
-from tillwise.plans.transactions import TRANSACTIONS, seed_transactions
+from tillwise.plans.transactions import INGESTED, TRANSACTIONS, seed_transactions
 from tillwise.sources.readers import Sources
 from tillwise.sources.store import Snapshot, TableStore
 
-# The two stores of a warehouse folder.
-INGESTED = "ingested"
+# The store within a warehouse folder that holds the facts and marts.
 MARTS = "marts"
 
 

@@ -13,7 +13,7 @@ from tillwise.operators import marts
 from tillwise.operators.layout import in_even_files
 from tillwise.parameters import LEDGER_CLOSE, ReportingRun
 from tillwise.plans.reporting import DATE_RANGE, GRAINS, fact_table, sales_table, stamped, statistics_table
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 from tillwise.sources.store import TableStore
 
 

@@ -10,20 +10,23 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
 
 from tillwise.functions.dates import MONTH, month_of
 from tillwise.operators.feeds import TRANSACTION_KEY
-from tillwise.operators.joins import split_by_keys
 from tillwise.operators.layout import by_month_and_member, in_even_files
-from tillwise.operators.versions import VERSION_ORDER, greatest_per_key
+from tillwise.operators.versions import VERSION_ORDER, greatest_per_key, split_contested
 from tillwise.sources import schemas
+from tillwise.sources.readers import Sources
 from tillwise.sources.store import Draft, Partition, Snapshot, TableStore
 
 TRANSACTIONS = "transactions"
 
+# The store within a warehouse folder that holds the table.
+INGESTED = "ingested"
+
 # A month is rewritten when its pending versions reach this share of its merged rows.
 MERGE_SHARE = 0.1
 
@@ -54,11 +57,17 @@ def read_transactions(tables: TableStore | Snapshot, months: Collection[Partitio
     rows = tables.read(TRANSACTIONS, wanted - pending.keys())
     if pending:
         versions, additions = tables.read(TRANSACTIONS, pending), tables.additions(TRANSACTIONS, pending)
-        contested, alone = split_by_keys(versions, additions, TRANSACTION_KEY, sum(pending.values()))
+        contested, alone = split_contested(versions, additions, TRANSACTION_KEY, pending)
         rows = rows.unionByName(alone).unionByName(_standing(contested))
     return rows.drop(MONTH, PRECEDENCE)
 
 
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions to report on: a warehouse folder's ingested table, or else a data folder's ledger."""
+    ingested = TableStore(spark, f"{folder}/{INGESTED}").snapshot()
+    return read_transactions(ingested) if TRANSACTIONS in ingested else Sources.under(folder).ledger.read(spark)
+
+
 def clear_transactions(draft: Draft, columns: StructType) -> None:
     """Make the table empty, with the given columns."""
     draft.declare(TRANSACTIONS, StructType(list(columns)).add(PRECEDENCE, IntegerType()).add(MONTH, DateType()))

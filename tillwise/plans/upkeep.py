@@ -10,8 +10,14 @@ from tillwise.functions.numbers import count_total, money_total
 from tillwise.labels import IN_GROUP, OWN_STORE
 from tillwise.operators.rules import MERCHANT_COLUMNS, RuleList, with_merchant
 from tillwise.plans import ingestion
-from tillwise.plans.transactions import TRANSACTIONS, compact_transactions, read_transactions, seed_transactions
-from tillwise.sources.readers import Sources, read_ledger
+from tillwise.plans.transactions import (
+    TRANSACTIONS,
+    compact_transactions,
+    read_ledger,
+    read_transactions,
+    seed_transactions,
+)
+from tillwise.sources.readers import Sources
 from tillwise.sources.store import TableStore
 
 

@@ -24,7 +24,7 @@ from tillwise.functions.numbers import MONEY_TOTAL, leader, money_total, positio
 from tillwise.labels import IN_GROUP, OTHER
 from tillwise.operators.ranks import MEDIAN
 from tillwise.parameters import LEDGER_CLOSE
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 
 # Shopping days in the group that make a member a regular of a category.
 REGULAR_DAYS = 3

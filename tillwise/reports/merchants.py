@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import MONTH, is_dated, month_of
 from tillwise.functions.numbers import leader, money_total, ratio
 from tillwise.operators.baskets import at_named_merchants, baskets, co_occurrence, merchant_names
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 from tillwise.sources.scratch import checkpointed
 
 
@@ -57,7 +57,7 @@ def frequent_merchant_sets(
     monthly = checkpointed(baskets(purchases, month_of()).select("merchants"))
     total = monthly.count()
     needed = max(math.ceil(min_share * total), min_baskets)
-    # The miner rounds support times total up; aiming half a basket low keeps float error out of it.
+    # The miner takes the ceiling of support times total; aiming half a basket low keeps float error out of it.
     support = min(1.0, (needed - 0.5) / max(total, 1))
     found = FPGrowth(itemsCol="merchants", minSupport=support).fit(monthly).freqItemsets
     return found.where(F.col("freq") >= needed).select(

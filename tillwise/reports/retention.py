@@ -18,7 +18,7 @@ from tillwise.functions.dates import (
 )
 from tillwise.functions.numbers import MONEY_TOTAL, money_total, ratio
 from tillwise.parameters import LEDGER_CLOSE
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 
 ACTIVITY_SPANS = (1, 7, 30)
 

@@ -12,7 +12,7 @@ from tillwise.functions.numbers import MONEY_TOTAL, money_total, position_at, ra
 from tillwise.operators import marts
 from tillwise.operators.ranks import histogram, rank_values
 from tillwise.parameters import LEDGER_CLOSE
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 
 ROLLUP_GRAINS = {
     "total": (),

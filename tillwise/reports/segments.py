@@ -14,7 +14,7 @@ from tillwise.labels import IN_GROUP
 from tillwise.operators.marts import METRIC_TYPES, value_metrics
 from tillwise.operators.ranks import histogram, quantiles, rank_values, rank_whole_numbers
 from tillwise.parameters import LEDGER_CLOSE
-from tillwise.sources.readers import read_ledger
+from tillwise.plans.transactions import read_ledger
 from tillwise.sources.scratch import checkpointed
 from tillwise.sources.store import TableStore
 

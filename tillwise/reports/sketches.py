@@ -9,7 +9,8 @@ from tillwise.functions.dates import MONTH, is_dated, month_of
 from tillwise.functions.numbers import money_total
 from tillwise.operators.baskets import at_named_merchants, merchant_names
 from tillwise.operators.feeds import invoice_rows, receipt_rows
-from tillwise.sources.readers import Sources, read_ledger
+from tillwise.plans.transactions import read_ledger
+from tillwise.sources.readers import Sources
 from tillwise.sources.scratch import checkpointed
 from tillwise.sources.store import TableStore
 

@@ -16,6 +16,9 @@ CATALOG_PREFIX = "table:"
 # The keys of one entry in a rule file, in the order of the rule table's columns.
 RULE_FILE_KEYS = ("pattern", "name", "affiliation_type", "merchant_category", "sales_channel")
 
+# By default a file stream silently skips files that were written a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -36,7 +39,7 @@ class Source:
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """The table as an append-only stream, after the same check as :meth:`read`."""
         self.read(spark)
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self.location.startswith(CATALOG_PREFIX):
@@ -111,8 +114,3 @@ class Sources:
             next_rules=rule_source(f"{data_dir}/merchant_rules_next.parquet"),
             rule_drafts=Source(f"{data_dir}/rule_drafts.parquet", schemas.RULE_DRAFTS),
         )
-
-
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored transactions of a data folder."""
-    return Sources.under(data_dir).ledger.read(spark)

@@ -36,6 +36,11 @@ def _partition_of(folder: str) -> Partition:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows in the given columns, in a form that the optimizer removes from unions and joins."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*")
+
+
 @dataclass
 class Snapshot:
     """One consistent state of all tables in a store, with the notes that its writer keeps."""
@@ -87,8 +92,7 @@ class Snapshot:
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = self.schema(name)
         if not folders:
-            no_row = F.lit(None).cast(schema.toNullable()).alias("row")
-            return self.spark.range(1).limit(0).select(no_row).select("row.*")
+            return empty_table(self.spark, schema)
         base = f"{self.root}/{name}"
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)

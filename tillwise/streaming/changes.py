@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import side_by_side
 from tillwise.functions.dates import MONTH
 from tillwise.functions.keys import hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
@@ -42,8 +43,7 @@ def _require_newer_loads(batch: DataFrame, draft: Draft) -> None:
 
 
 def _log_changes(batch: DataFrame, draft: Draft) -> None:
-    _require_newer_loads(batch, draft)
-    arrivals = Arrivals.of(batch)
+    _, arrivals = side_by_side(draft.spark, lambda: _require_newer_loads(batch, draft), lambda: Arrivals.of(batch))
     entry = [*TRANSACTION_KEY, MONTH, "_ingest_dt"]
     amounts = arrivals.rows.groupBy(*entry).agg(
         F.max("transaction_amount").alias("new_amount"), F.lit(False).alias("is_logged")

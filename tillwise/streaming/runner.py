@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillwise.sources import files
-from tillwise.sources.store import Draft, TableStore
+from tillwise.sources.store import Draft, TableStore, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -55,3 +55,7 @@ def drain(
         query.awaitTermination()
     finally:
         query.stop()
+    if not store.snapshot().tables:
+        # Before the first load Spark runs no batch, but readers should find empty tables rather than none.
+        with store.update() as draft:
+            step(empty_table(store.spark, stream.schema), draft)

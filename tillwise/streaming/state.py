@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import MONTH, in_months, month_of
+from tillwise.functions.dates import MONTH, month_of
 from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
-from tillwise.operators.joins import keys_fit_broadcast, split_by_keys
 from tillwise.operators.layout import in_even_files
+from tillwise.operators.versions import split_contested
 from tillwise.sources.store import Draft, Partition
 
 VERSION_LOG = "version_log"
@@ -37,26 +37,15 @@ class Arrivals:
         return cls(rows, dict(rows.groupBy(MONTH).count().collect()))
 
     def narrow(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-        """At least those ``stored`` rows whose key has arrived again, so that few others are shuffled.
-
-        Most months get only a few late rows. Their keys are broadcast even if the whole batch's are too many.
-        """
-        quiet, arrived = set(), 0
-        for month, count in sorted(self.months.items(), key=lambda entry: entry[1]):
-            if keys_fit_broadcast(stored.sparkSession, arrived + count):
-                quiet.add(month)
-                arrived += count
-        if quiet == self.months.keys():
-            return split_by_keys(stored, self.rows, key, arrived)[0]
-        is_quiet = in_months(quiet)
-        matching, _ = split_by_keys(stored.where(is_quiet), self.rows.where(is_quiet), key, arrived)
-        return matching.unionByName(stored.where(in_months(self.months.keys() - quiet)))
-
-
-def advance_versions(draft: Draft, arrivals: Arrivals, version: Sequence[str]) -> DataFrame:
+        """At least those ``stored`` rows whose key has arrived again, so that few others are shuffled."""
+        contested, _ = split_contested(stored, self.rows, key, self.months)
+        return contested
+
+
+def advance_versions(draft: Draft, arrivals: Arrivals, version: Sequence[Column | str]) -> DataFrame:
     """Log and return the sales whose standing version the batch changes.
 
-    ``version`` names the columns of a version, in the order in which they decide. The result holds the
+    ``version`` lists the columns of a version, in the order in which they decide. The result holds the
     key, the month and the structs ``before``, null for a new sale, and ``after``. The log is only
     appended to, so a batch writes no more rows than it brought.
     """

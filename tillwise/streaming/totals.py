@@ -8,16 +8,18 @@ never aggregated again.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.concurrency import side_by_side
 from tillwise.functions.dates import MONTH, days_until, is_dated, month_of, utc_date
 from tillwise.functions.numbers import count_total, money_total
 from tillwise.operators import quality
 from tillwise.operators.feeds import is_sale, receipt_rows
 from tillwise.operators.layout import in_even_files
-from tillwise.operators.rules import RuleList, label_sales
+from tillwise.operators.rules import RuleList, sale_merchant
 from tillwise.operators.versions import VERSION_ORDER
 from tillwise.sources.store import Draft, TableStore
 from tillwise.streaming.runner import drain
@@ -90,14 +92,14 @@ def monthly_sales(sales: DataFrame, store: TableStore, rules: RuleList) -> DataF
     A correction may move a sale to another merchant. Sales are therefore also counted per member, who
     leaves a merchant's member count with their last sale there.
     """
-    labelled = label_sales(quality.valid_rows(sales), rules)
-    drain(labelled, store, MONTHLY_SALES, _add_to_monthly_sales)
+    merchant = sale_merchant(rules)["merchant_name"].alias("merchant_name")
+    drain(quality.valid_rows(sales), store, MONTHLY_SALES, partial(_add_to_monthly_sales, merchant))
     return store.read(MONTHLY_SALES)
 
 
-def _add_to_monthly_sales(batch: DataFrame, draft: Draft) -> None:
+def _add_to_monthly_sales(merchant: Column, batch: DataFrame, draft: Draft) -> None:
     arrivals = Arrivals.of(batch)
-    moves = advance_versions(draft, arrivals, [*VERSION_ORDER, "source_feed", "merchant_name"])
+    moves = advance_versions(draft, arrivals, [*VERSION_ORDER, "source_feed", merchant])
     postings = moves.selectExpr("*", "stack(2, -1, before, 1, after) AS (sign, sale)").where("sale IS NOT NULL")
     sign = F.col("sign")
     changes = postings.select(
@@ -142,11 +144,14 @@ def daily_sales(receipts: DataFrame, store: TableStore) -> DataFrame:
 def _add_to_daily_sales(batch: DataFrame, draft: Draft) -> None:
     arrivals = Arrivals.of(batch)
     is_late = F.datediff(utc_date("_ingest_dt"), "transaction_date") > CUTOFF_DAYS
-    draft.append(LATE_RECEIPTS, in_even_files(arrivals.rows.where(is_late), MONTH), MONTH)
+    _, moves = side_by_side(
+        draft.spark,
+        lambda: draft.append(LATE_RECEIPTS, in_even_files(arrivals.rows.where(is_late), MONTH), MONTH),
+        lambda: advance_versions(draft, Arrivals(arrivals.rows.where(~is_late), arrivals.months), _NEWEST_AMOUNT),
+    )
 
     member_day = ["transaction_date", MONTH, "gid"]
-    timely = Arrivals(arrivals.rows.where(~is_late), arrivals.months)
-    changes = advance_versions(draft, timely, _NEWEST_AMOUNT).select(
+    changes = moves.select(
         *member_day, F.isnull("before").cast("bigint").alias("receipts"), amount_change().alias("amount")
     )
     members = (
