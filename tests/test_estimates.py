@@ -7,9 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.compare import query, rows_of
-from tillwise.operators.sql import DATED_LEDGER_SQL, FEED_ROWS_SQL
-from tillwise.reports import segments, sketches
-from tillwise.reports.sql import SEGMENTED_MEMBERS_SQL
+from tillwise.reports import segments, sketches, sql
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir"])
@@ -22,28 +20,14 @@ def is_close(estimate: int, exact: int, scale: int) -> bool:
 
 
 def test_member_reach(spark, data_dir):
-    exact = query(
-        data_dir,
-        f"""
-        SELECT kind, CAST(date_trunc(kind, transaction_date) AS DATE) AS start, merchant_name,
-               count(*), count(DISTINCT gid)
-        FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS kind FROM ({DATED_LEDGER_SQL}))
-        GROUP BY kind, start, ROLLUP (merchant_name)
-        """,
-    )
+    exact = query(data_dir, sql.EXACT_MEMBER_REACH_SQL)
     for got, wanted in zip(rows_of(sketches.run_approx_member_reach(spark, data_dir)), rows_of(exact), strict=True):
         assert got[:4] == wanted[:4]
         assert is_close(got[4], wanted[4], wanted[4])
 
 
 def test_value_quantiles(spark, data_dir):
-    spends = f"""
-    SELECT transaction_month, merchant_category, list(spend ORDER BY spend)
-    FROM (SELECT transaction_month, merchant_category, gid, sum(transaction_amount) AS spend
-          FROM ({DATED_LEDGER_SQL}) GROUP BY ALL)
-    GROUP BY ALL
-    """
-    groups = {row[:2]: row[2] for row in rows_of(query(data_dir, spends))}
+    groups = {row[:2]: row[2] for row in rows_of(query(data_dir, sql.SORTED_SPENDS_SQL))}
     found = rows_of(sketches.run_approx_value_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(*group, level) for group in groups for level in sketches.PERCENT_LEVELS]
     for month, category, level, members, value in found:
@@ -54,11 +38,7 @@ def test_value_quantiles(spark, data_dir):
 
 
 def test_heavy_members(spark, data_dir):
-    counts = f"""
-    SELECT source_feed, _ingest_dt, gid, sum(count(*)) OVER (PARTITION BY source_feed, _ingest_dt)::BIGINT, count(*)
-    FROM ({FEED_ROWS_SQL}) WHERE gid IS NOT NULL GROUP BY 1, 2, 3
-    """
-    exact = {row[:3]: row[3:] for row in rows_of(query(data_dir, counts))}
+    exact = {row[:3]: row[3:] for row in rows_of(query(data_dir, sql.MEMBER_ROWS_PER_LOAD_SQL))}
     found = {row[:3]: row[3:] for row in rows_of(sketches.run_approx_heavy_members(spark, data_dir))}
     assert {key for key, (size, rows) in exact.items() if rows >= 0.01 * size} <= set(found)
     for key, (size, estimate) in found.items():
@@ -78,8 +58,7 @@ def test_heavy_members_among_more_ids_than_the_sketch_holds(spark):
 
 
 def test_audience_overlap(spark, data_dir):
-    lists = "SELECT merchant_name, list(DISTINCT gid) FROM txn_ledger WHERE merchant_name <> '其他' GROUP BY 1"
-    audiences = {name: set(gids) for name, gids in rows_of(query(data_dir, lists))}
+    audiences = {name: set(gids) for name, gids in rows_of(query(data_dir, sql.AUDIENCES_SQL))}
     found = rows_of(sketches.run_approx_merchant_overlap(spark, data_dir))
     assert [row[:2] for row in found] == list(combinations(sorted(audiences), 2))
     for a, b, either, both in found:
@@ -100,7 +79,8 @@ def test_audience_overlap_of_more_members_than_the_sketches_hold(spark):
 
 def test_the_control_group_is_a_tenth_of_every_segment(spark, data_dir):
     found = rows_of(segments.run_member_control_sample(spark, data_dir))
-    assert [row[:2] for row in found] == rows_of(query(data_dir, f"SELECT gid, segment FROM ({SEGMENTED_MEMBERS_SQL})"))
+    segmented = query(data_dir, sql.SEGMENTED_MEMBERS_SQL).select(["gid", "segment"])
+    assert [row[:2] for row in found] == rows_of(segmented)
     sizes, chosen = Counter(row[1] for row in found), Counter(row[1] for row in found if row[2])
     assert chosen == {segment: math.ceil(size / 10) for segment, size in sizes.items()}
 

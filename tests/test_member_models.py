@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, query, rows_of
 from tests.rows import BOB, frame, member, sale
-from tillwise.models import demand, quarters, repeat_buying, similarity
+from tillwise.models import demand, quarters, repeat_buying, similarity, sql
 from tillwise.plans.transactions import read_ledger
 from tillwise.reports.sql import MEMBER_SCORES_SQL
 
 CUTOFF, AS_OF = quarters.BACKTEST_CUTOFF, date(2025, 6, 30)
-KNOWN = "transaction_date <= DATE '2025-03-31'"
-LAST_QUARTER = "transaction_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"
-NEXT_QUARTER = "transaction_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'"
 
 
 @pytest.fixture(params=["sample_dir", "large_sample_dir"])
@@ -31,10 +28,8 @@ def any_dir(request) -> str:
 
 
 def test_lookalikes_are_nearly_the_true_nearest(spark, any_dir):
-    spend = query(
-        any_dir, "SELECT gid, merchant_name, sum(transaction_amount)::DOUBLE AS x FROM txn_ledger GROUP BY ALL"
-    )
-    profiles = spend.to_pandas().pivot(index="gid", columns="merchant_name", values="x").fillna(0)
+    spend = query(any_dir, sql.SPEND_PROFILES_SQL)
+    profiles = spend.to_pandas().pivot(index="gid", columns="merchant_name", values="spend").fillna(0)
     unit = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
     fifth_best = np.array([np.partition(unit @ row, -6)[-6] for row in unit])
 
@@ -70,20 +65,7 @@ def test_few_distinct_points_each_get_a_cluster(spark, distinct):
 
 
 def test_recommendations_are_new_active_merchants_and_beat_chance(spark, any_dir, awkward_dir):
-    candidates = query(
-        any_dir,
-        f"""
-        WITH named AS (FROM txn_ledger WHERE merchant_name <> '其他'),
-        offers AS (
-            SELECT DISTINCT gid, unnest((SELECT list(DISTINCT merchant_name) FROM named WHERE {LAST_QUARTER}))
-                AS merchant_name
-            FROM (SELECT DISTINCT gid FROM named WHERE {KNOWN})
-            EXCEPT SELECT gid, merchant_name FROM named WHERE {KNOWN}
-        )
-        SELECT *, (gid, merchant_name) IN (SELECT (gid, merchant_name) FROM named WHERE {NEXT_QUARTER}) AS hit
-        FROM offers
-        """,
-    ).to_pandas()
+    candidates = query(any_dir, sql.CANDIDATE_OFFERS_SQL).to_pandas()
     found = similarity.run_merchant_recommendations(spark, any_dir).toPandas().sort_values(["gid", "offer_rank"])
     per_member = candidates.groupby("gid").hit.agg(["size", "mean"])
     offers = per_member["size"].clip(upper=3)
@@ -102,12 +84,7 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def test_lapse_chances_beat_recency_alone_and_any_constant(spark, data_dir):
     result = quarters.run_lapse_prediction(spark, data_dir)
-    facts = f"""
-    SELECT gid, CAST(DATE '2025-03-31' - max(transaction_date) FILTER ({KNOWN}) AS INT) AS recency,
-           NOT bool_or({NEXT_QUARTER}) AS lapsed
-    FROM txn_ledger GROUP BY gid HAVING recency IS NOT NULL
-    """
-    assert_matches_sql(result.drop("lapse_probability"), data_dir, facts)
+    assert_matches_sql(result.drop("lapse_probability"), data_dir, sql.OBSERVED_LAPSES_SQL)
     found = result.toPandas()
     assert found.lapse_probability.between(0, 1).all()
     assert area_under_roc(found.lapse_probability, found.lapsed) >= area_under_roc(found.recency, found.lapsed)
@@ -116,12 +93,7 @@ def test_lapse_chances_beat_recency_alone_and_any_constant(spark, data_dir):
 
 def test_predicted_spend_beats_repeating_the_last_quarter(spark, data_dir):
     result = quarters.run_next_quarter_spend(spark, data_dir)
-    facts = f"""
-    SELECT gid, sum(if({LAST_QUARTER}, transaction_amount, 0)) AS previous_amount,
-           sum(if({NEXT_QUARTER}, transaction_amount, 0)) AS actual_amount
-    FROM txn_ledger GROUP BY gid HAVING bool_or({KNOWN})
-    """
-    assert_matches_sql(result.drop("predicted_amount"), data_dir, facts)
+    assert_matches_sql(result.drop("predicted_amount"), data_dir, sql.OBSERVED_SPEND_SQL)
     previous, actual, predicted = result.drop("gid").toPandas().to_numpy(float).T
     assert (predicted >= 0).all()
     assert np.abs(predicted - actual).mean() <= np.abs(previous - actual).mean()
@@ -129,14 +101,7 @@ def test_predicted_spend_beats_repeating_the_last_quarter(spark, data_dir):
 
 def test_the_demand_forecast_beats_repeating_the_last_week(spark, data_dir):
     result = demand.run_category_demand_forecast(spark, data_dir)
-    facts = """
-    SELECT merchant_category, DATE '2025-06-01' + step::INT AS forecast_date,
-           count(*) FILTER (transaction_date = DATE '2025-06-01' + step::INT) AS actual_count,
-           count(*) FILTER (transaction_date = DATE '2025-05-25' + (step % 7)::INT) AS baseline_count
-    FROM (SELECT *, unnest(range(30)) AS step FROM txn_ledger)
-    GROUP BY merchant_category, step HAVING min(transaction_date) <= DATE '2025-05-31'
-    """
-    assert_matches_sql(result.drop("forecast_count"), data_dir, facts)
+    assert_matches_sql(result.drop("forecast_count"), data_dir, sql.OBSERVED_DEMAND_SQL)
     actual, baseline, forecast = result.select(result.columns[2:]).toPandas().to_numpy(float).T
     assert (forecast >= 0).all()
     assert np.abs(forecast - actual).sum() <= 0.9 * np.abs(baseline - actual).sum()
@@ -189,13 +154,7 @@ def textbook_log_likelihood(histories: list[tuple], r: float, alpha: float, a: f
 
 def test_the_repeat_buying_fit_is_a_maximum_and_its_chances_follow_from_it(spark, any_dir):
     result = repeat_buying.run_member_alive_model(spark, any_dir)
-    facts = """
-    SELECT gid, count(DISTINCT transaction_date) - 1 AS repeat_days,
-           CAST(max(transaction_date) - min(transaction_date) AS INT) AS last_offset,
-           CAST(DATE '2025-06-30' - min(transaction_date) AS INT) AS age_days
-    FROM txn_ledger WHERE transaction_date <= DATE '2025-06-30' GROUP BY gid
-    """
-    assert_matches_sql(result.select(result.columns[:4]), any_dir, facts)
+    assert_matches_sql(result.select(result.columns[:4]), any_dir, sql.PURCHASE_HISTORIES_SQL)
     found = rows_of(result)
     ((r, alpha, a, b),) = {row[4:8] for row in found}
     histories = [row[1:4] for row in found]

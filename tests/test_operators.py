@@ -91,8 +91,8 @@ def test_page_rank_equals_the_dense_iteration(spark, iterations):
 
 
 def profiles_of(spark, vectors: list[dict]):
-    rows = [(str(index), list(vector), list(vector.values())) for index, vector in enumerate(vectors)]
-    return spark.createDataFrame(rows, "id string, features array<bigint>, weights array<double>")
+    rows = [(str(index), *entry) for index, vector in enumerate(vectors) for entry in vector.items()]
+    return spark.createDataFrame(rows, "id string, feature bigint, weight double")
 
 
 @pytest.mark.parametrize("size", [0, 1, 3])

@@ -53,6 +53,7 @@ def test_misspelt_sample_names(spark, sample_dir):
 
 
 def test_misspelt_names_in_a_crowded_alphabet_and_of_any_length(spark):
+    # Random and deliberately corrupted names, made up for the test.
     rng = random.Random(0)
     letters = ["a", "a", "a", "A", "ａ", "b", "b", "𠮷", " ", "　", "é", "é"]
     merchants = {"".join(rng.choices(letters, k=rng.randint(5, 9))): rng.choice(["M", OTHER]) for _ in range(1500)}
@@ -64,6 +65,7 @@ def test_misspelt_names_in_a_crowded_alphabet_and_of_any_length(spark):
 
 
 def test_only_unlisted_chains_are_suggested(spark):
+    # The chains, shops and their misspellings are made up for the test.
     towns = ["North", "East", "South", "West", "Hill", "Bay"]
     chains = [f"Reed+ Fuel {town}" for town in towns] * 5 + [f"蘆洲量販股份有限公司{town}" for town in towns] * 3
     misspelt_chains = [f"Rxed+ Fuel {town}" for town in towns] + [f"Mxss Tea {town}" for town in towns]

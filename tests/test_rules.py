@@ -7,6 +7,7 @@ from tillwise.labels import IN_GROUP, OFFLINE, OTHER, OUT_OF_GROUP
 from tillwise.operators.rules import MERCHANT_COLUMNS, UNRECOGNISED, InvalidRuleList, RuleList, merchant_lookup
 from tillwise.sources.readers import rule_source
 
+# All shops and rules in this file, the faulty ones included, are made up for the tests.
 SHAPES = [
     rule(1, "苔丘", "substring"),
     rule(2, "Moss|Fern", "alternatives"),

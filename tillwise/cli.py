@@ -17,7 +17,7 @@ from tillwise import audits, models, plans, reports
 from tillwise.operators.overrides import OverrideScope
 from tillwise.operators.rules import OWN_CHAIN
 from tillwise.parameters import ReportingRun
-from tillwise.plans.ingestion import Ingestion
+from tillwise.plans.ingestion import STANDARD_COLUMNS, Ingestion
 from tillwise.plans.reporting import PUBLISHED_TABLES, refresh_changed_months
 from tillwise.plans.scheduled import MARTS, ingest_and_report
 from tillwise.plans.transactions import INGESTED, MERGE_SHARE, TRANSACTIONS, compact_transactions, seed_transactions
@@ -69,6 +69,7 @@ def _ingestion(options: argparse.Namespace, warehouse: TableStore) -> Ingestion:
         warehouse.child(INGESTED),
         options.flow_version,
         options.override_scope,
+        columns=tuple(options.columns),
         own_chain=OWN_CHAIN._replace(merchant_name=options.own_chain),
         files_per_batch=options.files_per_batch,
         merge_share=options.merge_share,
@@ -143,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         ingestion.add_argument(f"--{source}", help="another location for this source: a path or table:NAME")
     ingestion.add_argument("--flow-version", required=True, help="raise it to reread the feeds")
     ingestion.add_argument("--override-scope", choices=list(OverrideScope), default=OverrideScope.LATEST_LOAD)
+    ingestion.add_argument("--columns", nargs="+", default=STANDARD_COLUMNS, help="columns of the transaction table")
     ingestion.add_argument("--own-chain", default=OWN_CHAIN.merchant_name, help="merchant of all receipts")
     ingestion.add_argument("--files-per-batch", type=int, help="most files of each feed per micro-batch")
     ingestion.add_argument(

@@ -22,15 +22,12 @@ from tillwise.sources.scratch import checkpointed
 
 def lookalike_members(transactions: DataFrame, count: int = 5) -> DataFrame:
     """For each member, ``count`` others whose spend is spread over merchants most alike, by cosine."""
-    spend = F.struct(F.xxhash64("merchant_name").alias("feature"), F.col("amount").cast("double").alias("weight"))
-    profiles = (
+    spend = (
         transactions.groupBy("gid", "merchant_name")
         .agg(F.sum("transaction_amount").alias("amount"))
-        .groupBy("gid")
-        .agg(F.collect_list(spend).alias("spend"))
-        .selectExpr("gid AS id", "spend.feature AS features", "spend.weight AS weights")
+        .selectExpr("gid AS id", "xxhash64(merchant_name) AS feature", "double(amount) AS weight")
     )
-    return nearest_neighbours(profiles, count).toDF("gid", "neighbour_rank", "neighbour_gid", "similarity")
+    return nearest_neighbours(spend, count).toDF("gid", "neighbour_rank", "neighbour_gid", "similarity")
 
 
 def cluster_members(values: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:

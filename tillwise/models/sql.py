@@ -1,4 +1,4 @@
-"""What the two graph jobs return, in DuckDB SQL that the tests compare them with."""
+"""What the graph jobs return, and the observed columns of the fitted models, in DuckDB SQL for the tests."""
 
 from tillwise.operators.sql import DATED_LEDGER_SQL, VALID_SALES_SQL
 
@@ -46,3 +46,47 @@ daily AS (
 SELECT place_name, CAST(coalesce(sum(weight), 0) AS BIGINT) AS inflow, flow_rank
 FROM ranks LEFT JOIN moves USING (place_name) WHERE step = 20 GROUP BY place_name, flow_rank
 """
+
+_KNOWN = "transaction_date <= DATE '2025-03-31'"
+_LAST_QUARTER = "transaction_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"
+_NEXT_QUARTER = "transaction_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'"
+
+SPEND_PROFILES_SQL = "SELECT gid, merchant_name, sum(transaction_amount)::DOUBLE AS spend FROM txn_ledger GROUP BY ALL"
+
+CANDIDATE_OFFERS_SQL = f"""
+WITH named AS (FROM txn_ledger WHERE merchant_name <> '其他'),
+offers AS (
+    SELECT DISTINCT gid, unnest((SELECT list(DISTINCT merchant_name) FROM named WHERE {_LAST_QUARTER})) AS merchant_name
+    FROM (SELECT DISTINCT gid FROM named WHERE {_KNOWN})
+    EXCEPT SELECT gid, merchant_name FROM named WHERE {_KNOWN}
+)
+SELECT *, (gid, merchant_name) IN (SELECT (gid, merchant_name) FROM named WHERE {_NEXT_QUARTER}) AS hit
+FROM offers
+"""
+
+OBSERVED_LAPSES_SQL = f"""
+SELECT gid, CAST(DATE '2025-03-31' - max(transaction_date) FILTER ({_KNOWN}) AS INT) AS recency,
+       NOT bool_or({_NEXT_QUARTER}) AS lapsed
+FROM txn_ledger GROUP BY gid HAVING recency IS NOT NULL
+"""
+
+OBSERVED_SPEND_SQL = f"""
+SELECT gid, sum(if({_LAST_QUARTER}, transaction_amount, 0)) AS previous_amount,
+       sum(if({_NEXT_QUARTER}, transaction_amount, 0)) AS actual_amount
+FROM txn_ledger GROUP BY gid HAVING bool_or({_KNOWN})
+"""
+
+OBSERVED_DEMAND_SQL = """
+SELECT merchant_category, DATE '2025-06-01' + step::INT AS forecast_date,
+       count(*) FILTER (transaction_date = DATE '2025-06-01' + step::INT) AS actual_count,
+       count(*) FILTER (transaction_date = DATE '2025-05-25' + (step % 7)::INT) AS baseline_count
+FROM (SELECT *, unnest(range(30)) AS step FROM txn_ledger)
+GROUP BY merchant_category, step HAVING min(transaction_date) <= DATE '2025-05-31'
+"""
+
+PURCHASE_HISTORIES_SQL = """
+SELECT gid, count(DISTINCT transaction_date) - 1 AS repeat_days,
+       CAST(max(transaction_date) - min(transaction_date) AS INT) AS last_offset,
+       CAST(DATE '2025-06-30' - min(transaction_date) AS INT) AS age_days
+FROM txn_ledger WHERE transaction_date <= DATE '2025-06-30' GROUP BY gid
+"""

@@ -15,22 +15,32 @@ _SIGNATURE_LENGTH = 12
 _MAX_BLOCKS_PER_TASK = 1000
 
 
-def nearest_neighbours(profiles: DataFrame, count: int, orderings: int = 3, block_size: int = 1024) -> DataFrame:
-    """The ``count`` most similar other rows for each row: ``id, rank, neighbour, similarity``.
-
-    A profile has an ``id`` and the parallel arrays ``features`` (bigint) and ``weights``. Profiles are
-    sorted by a weighted MinHash signature, which puts similar ones close together, and each is compared
-    within its block of consecutive rows. Several independent orderings make up for block borders.
-    Blocks have a fixed size, so the work is linear and a crowd of equal profiles is split like any
-    other. Similarities are exact.
+def nearest_neighbours(entries: DataFrame, count: int, orderings: int = 3, block_size: int = 1024) -> DataFrame:
+    """The ``count`` most similar other profiles for each profile: ``id, rank, neighbour, similarity``.
+
+    ``entries`` has one ``weight`` per ``id`` and ``feature`` (bigint), out of a bounded set of features.
+    Profiles are sorted by a weighted MinHash signature, which puts similar ones close together, and each
+    is compared within its block of consecutive rows. Several independent orderings make up for block
+    borders. Blocks have a fixed size, so the work is linear and a crowd of equal profiles is split like
+    any other. Similarities are exact.
     """
+    signatures = F.array(*(_signature(ordering) for ordering in range(1, orderings + 1)))
+    # Gathering entries first keeps the many partial draws of each profile out of the shuffle.
+    profiles = (
+        entries.repartition("id")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("feature", "weight")).alias("entries"), signatures.alias("signatures"))
+    )
     sorted_copies = checkpointed(
-        profiles.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings)))).withColumn(
-            "signature", _signature()
+        profiles.selectExpr(
+            "id",
+            "entries.feature AS features",
+            "entries.weight AS weights",
+            "posexplode(signatures) AS (ordering, signature)",
         )
     )
     blocks = sorted_copies.count() // block_size
-    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    cores = entries.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(blocks // 2, cores), blocks // _MAX_BLOCKS_PER_TASK)
     order = ["ordering", "signature", "id"]
     candidates = (
@@ -50,20 +60,17 @@ def nearest_neighbours(profiles: DataFrame, count: int, orderings: int = 3, bloc
     )
 
 
-def _signature() -> Column:
-    """Repeated draws of one feature, each with the chance of its squared weight.
+def _signature(ordering: int) -> Column:
+    """Repeated draws of one of a profile's features, each with the chance of its squared weight.
 
     The draws are an exponential race on hashes of the feature, so similar profiles draw alike.
     """
 
-    def draw(position: Column) -> Column:
-        def entrant(feature: Column, weight: Column) -> Column:
-            uniform = (F.shiftrightunsigned(F.xxhash64("ordering", position, feature), 12) + 0.5) / 2.0**52
-            return F.struct(weight * weight / -F.log(uniform), feature.alias("feature"))
-
-        return F.hash(F.array_max(F.zip_with("features", "weights", entrant))["feature"])
+    def draw(position: int) -> Column:
+        uniform = f"(shiftrightunsigned(xxhash64({ordering}, {position}, feature), 12) + 0.5D) / pow(2, 52)"
+        return F.expr(f"max_by(hash(feature), weight * weight / -ln({uniform}))")
 
-    return F.transform(F.sequence(F.lit(1), F.lit(_SIGNATURE_LENGTH)), draw)
+    return F.array(*map(draw, range(1, _SIGNATURE_LENGTH + 1)))
 
 
 def _block_search(count: int, block_size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -78,10 +85,13 @@ def _block_search(count: int, block_size: int) -> Callable[[Iterator[pd.DataFram
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
         cosines = vectors @ vectors.T
         cosines[rows, rows] = -np.inf
+        found = []
         for _ in range(min(count, len(block) - 1)):
             best = cosines.argmax(axis=1)
-            yield pd.DataFrame({"id": ids, "neighbour": ids[best], "similarity": cosines[rows, best].clip(max=1)})
+            found.append((ids, ids[best], cosines[rows, best].clip(max=1)))
             cosines[rows, best] = -np.inf
+        if found:
+            yield pd.DataFrame(dict(zip(("id", "neighbour", "similarity"), map(np.concatenate, zip(*found)))))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None

@@ -23,7 +23,10 @@ from tillwise.sources.store import Draft, Partition, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-GRAINS = {"merchant": marts.MERCHANT_GRAIN, "affiliation": marts.AFFILIATION_GRAIN}
+# Each grain gets a member fact, a sales mart and three statistics marts. A further one needs only an entry
+# here, with the month and any other columns of the finest.
+FINEST_GRAIN = "merchant"
+GRAINS = {FINEST_GRAIN: marts.MERCHANT_GRAIN, "affiliation": marts.AFFILIATION_GRAIN}
 DATE_RANGE = "month_date_range"
 
 
@@ -77,12 +80,13 @@ class _Refresh:
         self.draft.notes["as_of"] = self.run.as_of.isoformat()
 
     def _member_tables(self) -> None:
-        fresh = self._facts("merchant", marts.member_facts(self.transactions, self.run.as_of))
-        side_by_side(
-            self.draft.spark,
-            lambda: self._marts("merchant", fresh),
-            lambda: self._marts("affiliation", self._facts("affiliation", marts.roll_up_facts(fresh))),
-        )
+        finest = self._facts(FINEST_GRAIN, marts.member_facts(self.transactions, self.run.as_of))
+
+        def write_grain(grain: str) -> None:
+            facts = finest if grain == FINEST_GRAIN else self._facts(grain, marts.roll_up_facts(finest, GRAINS[grain]))
+            self._marts(grain, facts)
+
+        side_by_side(self.draft.spark, *(partial(write_grain, grain) for grain in GRAINS))
 
     def _facts(self, grain: str, fresh: DataFrame) -> DataFrame:
         """Store a fact table and read back its fresh months. Carried rows are copied without a shuffle."""
@@ -140,7 +144,9 @@ def refresh_changed_months(source: TableStore, store: TableStore, run: Reporting
     """
     current = source.snapshot()
     with store.update() as draft:
-        changed = current.partitions_changed_since(TRANSACTIONS, draft.notes.get("built_from", ()))
+        has_all_grains = all(fact_table(grain) in draft for grain in GRAINS)
+        built_from = draft.notes.get("built_from", ()) if has_all_grains else ()
+        changed = current.partitions_changed_since(TRANSACTIONS, built_from)
         carried = current.partitions(TRANSACTIONS) - changed
         log.info("aggregating %d months, carrying over %d", len(changed), len(carried))
         _Refresh(draft, run, read_transactions(current, changed), current.read(TRANSACTIONS, changed), carried).write()

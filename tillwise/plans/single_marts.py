@@ -12,14 +12,22 @@ from tillwise.functions.dates import MONTH
 from tillwise.operators import marts
 from tillwise.operators.layout import in_even_files
 from tillwise.parameters import LEDGER_CLOSE, ReportingRun
-from tillwise.plans.reporting import DATE_RANGE, GRAINS, fact_table, sales_table, stamped, statistics_table
+from tillwise.plans.reporting import (
+    DATE_RANGE,
+    FINEST_GRAIN,
+    GRAINS,
+    fact_table,
+    sales_table,
+    stamped,
+    statistics_table,
+)
 from tillwise.plans.transactions import read_ledger
 from tillwise.sources.store import TableStore
 
 
 def _facts(transactions: DataFrame, grain: str, run: ReportingRun) -> DataFrame:
     facts = marts.member_facts(transactions, run.as_of)
-    return facts if grain == "merchant" else marts.roll_up_facts(facts, GRAINS[grain])
+    return facts if grain == FINEST_GRAIN else marts.roll_up_facts(facts, GRAINS[grain])
 
 
 def publish_facts(transactions: DataFrame, store: TableStore, run: ReportingRun, grain: str) -> DataFrame:

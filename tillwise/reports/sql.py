@@ -1,6 +1,6 @@
-"""What the exact reports return, in DuckDB SQL that the tests compare them with."""
+"""What the reports return or estimate, in DuckDB SQL that the tests compare them with."""
 
-from tillwise.operators.sql import CLOSED_LEDGER_SQL, DATED_LEDGER_SQL
+from tillwise.operators.sql import CLOSED_LEDGER_SQL, DATED_LEDGER_SQL, FEED_ROWS_SQL
 from tillwise.plans.sql import MERCHANT_FACTS_SQL
 
 
@@ -282,3 +282,25 @@ SELECT later.transaction_month, merchant_category, earlier.merchant_name AS from
 FROM main earlier JOIN main later USING (gid, merchant_category)
 WHERE later.transaction_month = earlier.transaction_month + INTERVAL 1 MONTH GROUP BY ALL
 """
+
+EXACT_MEMBER_REACH_SQL = f"""
+SELECT period_kind, CAST(date_trunc(period_kind, transaction_date) AS DATE) AS period_start, merchant_name,
+       count(*) AS row_count, count(DISTINCT gid) AS members
+FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS period_kind FROM ({DATED_LEDGER_SQL}))
+GROUP BY period_kind, period_start, ROLLUP (merchant_name)
+"""
+
+SORTED_SPENDS_SQL = f"""
+SELECT transaction_month, merchant_category, list(spend ORDER BY spend) AS spends
+FROM (SELECT transaction_month, merchant_category, gid, sum(transaction_amount) AS spend
+      FROM ({DATED_LEDGER_SQL}) GROUP BY ALL)
+GROUP BY ALL
+"""
+
+MEMBER_ROWS_PER_LOAD_SQL = f"""
+SELECT source_feed, _ingest_dt, gid,
+       CAST(sum(count(*)) OVER (PARTITION BY source_feed, _ingest_dt) AS BIGINT) AS load_rows, count(*) AS member_rows
+FROM ({FEED_ROWS_SQL}) WHERE gid IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+AUDIENCES_SQL = "SELECT merchant_name, list(DISTINCT gid) FROM txn_ledger WHERE merchant_name <> '其他' GROUP BY 1"
