@@ -73,6 +73,15 @@ def test_job_parameters_are_typed_and_checked():
         cli.job_arguments(job, ["colour=red"])
 
 
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [(["--set", "as_of"], "NAME=VALUE"), (["--set", "as_of=soon"], "soon"), (["--data", "/none"], "no source table")],
+)
+def test_faulty_input_ends_with_a_plain_message(spark, arguments, message):
+    with pytest.raises(SystemExit, match=message):
+        cli.main(["job", "purchase_gaps", *arguments])
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import rows_of
-from tests.rows import RULES, awkward_tables, deliver, frame, invoice, receipt, sale, stamp
+from tests.rows import ANN, BOB, RULES, awkward_tables, deliver, frame, invoice, receipt, sale, stamp
 from tillwise.labels import OTHER, OWN_STORE
 from tillwise.operators.feeds import TRANSACTION_KEY, stream_sales
 from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.operators.rules import RuleList
-from tillwise.streaming import changes, matching, runner, spells, totals
+from tillwise.streaming import changes, jobs, matching, runner, spells, totals
 from tillwise.streaming.state import Arrivals
 
 TABLES = awkward_tables()
@@ -135,6 +135,28 @@ def test_a_merchant_that_loses_its_last_sale_disappears(spark, store, tmp_path):
     assert rows_of(result) == [(date(2025, 7, 1), "Fern", 1, 1, 60)]
 
 
+def test_a_small_correction_reaches_the_totals_without_rewriting_its_month(spark, store, tmp_path):
+    def run_all() -> list[list[tuple]]:
+        return [
+            rows_of(jobs.monthly_sales(sources, store.child("sales")).drop("transaction_month")),
+            rows_of(jobs.member_month_value(sources, store.child("value"), AS_OF).select("gid", "monetary")),
+            rows_of(jobs.daily_sales(sources, store.child("days")).drop("data_date")),
+        ]
+
+    regular = [receipt(f"R{index}", BOB, amount=1) for index in range(100)]
+    sources = deliver(tmp_path, receipts=regular, invoices=[invoice(), invoice(on=None, amount=3)], rules=RULES)
+    run_all()
+    first_folders = store.child("sales").snapshot().folders("merchant_members")
+    deliver(tmp_path, receipts=[receipt("R0", BOB, amount=6, load=1)])
+    deliver(tmp_path, invoices=[invoice(place="Fern", amount=60, load=1)])
+    assert run_all() == [
+        [("Fern", 1, 1, 60), ("Moss", 1, 1, 3), (OWN_STORE, 1, 100, 105)],
+        [(ANN, 3), (ANN, 60), (BOB, 105)],
+        [(100, 1, 105, 0)],
+    ]
+    assert set(first_folders) < set(store.child("sales").snapshot().folders("merchant_members"))
+
+
 def test_daily_sales(spark, store, run_through):
     expected = Counter()
     for day, rows in grouped([row for row in VALID if row.feed == "pos" and row.day], lambda row: row.day).items():

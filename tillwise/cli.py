@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
 import importlib
 import inspect
 import logging
 import pkgutil
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame
 
 from tillwise import audits, models, plans, reports
 from tillwise.operators.overrides import OverrideScope
-from tillwise.operators.rules import OWN_CHAIN
-from tillwise.parameters import ReportingRun
+from tillwise.operators.rules import OWN_CHAIN, InvalidRuleList
+from tillwise.operators.upserts import MERGE_SHARE
+from tillwise.parameters import ReportingRun, parse_flow_version
 from tillwise.plans.ingestion import STANDARD_COLUMNS, Ingestion
 from tillwise.plans.reporting import PUBLISHED_TABLES, refresh_changed_months
 from tillwise.plans.scheduled import MARTS, ingest_and_report
-from tillwise.plans.transactions import INGESTED, MERGE_SHARE, TRANSACTIONS, compact_transactions, seed_transactions
+from tillwise.plans.transactions import INGESTED, TRANSACTIONS, compact_transactions, seed_transactions
 from tillwise.session import build_session
 from tillwise.sources.catalog import expose_as_views
 from tillwise.sources.readers import Sources, rule_source
+from tillwise.sources.schemas import SchemaMismatch
 from tillwise.sources.store import Snapshot, TableStore
 from tillwise.streaming.jobs import ALL_JOBS
 
@@ -46,6 +48,8 @@ def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
 
     A job that takes a reporting ``run`` is given one through ``as_of`` and ``stamp``.
     """
+    if malformed := [assignment for assignment in assignments if "=" not in assignment]:
+        raise ValueError(f"a parameter is given as NAME=VALUE, not as {malformed[0]}")
     texts = dict(assignment.split("=", 1) for assignment in assignments)
     defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
     arguments: dict[str, object] = {}
@@ -59,7 +63,7 @@ def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
     return arguments
 
 
-def _ingestion(options: argparse.Namespace, warehouse: TableStore) -> Ingestion:
+def _ingestion(options: Namespace, warehouse: TableStore) -> Ingestion:
     sources = Sources.under(options.data)
     moved = {feed: replace(getattr(sources, feed), location=at) for feed in FEEDS if (at := getattr(options, feed))}
     if options.rules:
@@ -76,49 +80,52 @@ def _ingestion(options: argparse.Namespace, warehouse: TableStore) -> Ingestion:
     )
 
 
-def _ingest(options: argparse.Namespace) -> None:
+def _ingest(options: Namespace) -> None:
     job = _ingestion(options, TableStore(build_session(), options.warehouse))
     job.run(options.full_refresh)
     print(f"rows failed per quality rule: {job.quality_counts()['failed']}")
 
 
-def _seed(options: argparse.Namespace) -> None:
+def _seed(options: Namespace) -> None:
     store = TableStore(build_session(), options.warehouse).child(INGESTED)
     if TRANSACTIONS in store.snapshot():
-        raise SystemExit("the warehouse already holds transactions")
+        raise SystemExit("tillwise: the warehouse already holds transactions")
     ledger = Sources.under(options.data).ledger
     seed_transactions(store, replace(ledger, location=options.ledger or ledger.location).read(store.spark))
 
 
-def _compact(options: argparse.Namespace) -> None:
+def _compact(options: Namespace) -> None:
     months = compact_transactions(TableStore(build_session(), options.warehouse).child(INGESTED))
     print(f"months rewritten: {len(months)}")
 
 
-def _expose(options: argparse.Namespace, tables: Snapshot) -> None:
+def _expose(options: Namespace, tables: Snapshot) -> None:
     if options.database:
         expose_as_views(tables, PUBLISHED_TABLES, options.database)
 
 
-def _marts(options: argparse.Namespace) -> None:
+def _marts(options: Namespace) -> None:
     run = ReportingRun.resolve(options.as_of, options.stamp)
     warehouse = TableStore(build_session(), options.warehouse)
     _expose(options, refresh_changed_months(warehouse.child(INGESTED), warehouse.child(MARTS), run))
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(options: Namespace) -> None:
     run = ReportingRun.resolve(options.as_of, options.stamp)
     warehouse = TableStore(build_session(), options.warehouse)
     _expose(options, ingest_and_report(_ingestion(options, warehouse), warehouse.child(MARTS), run))
 
 
-def _stream(options: argparse.Namespace) -> None:
+def _stream(options: Namespace) -> None:
     STREAMS[options.name](Sources.under(options.data), TableStore(build_session(), options.store))
 
 
-def _job(options: argparse.Namespace) -> None:
+def _job(options: Namespace) -> None:
     job = batch_jobs()[options.name]
-    arguments = job_arguments(job, options.set)
+    try:
+        arguments = job_arguments(job, options.set)
+    except ValueError as error:
+        raise SystemExit(f"tillwise: {error}") from error
     result = job(build_session(), options.data, **arguments)
     if options.out:
         result.write.parquet(options.out)
@@ -126,66 +133,89 @@ def _job(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _list(options: argparse.Namespace) -> None:
+def _list(options: Namespace) -> None:
     for name, job in sorted(batch_jobs().items()):
         print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _unused(options: argparse.Namespace) -> None:
+def _unused(options: Namespace) -> None:
     for folder in TableStore(build_session(), options.store).superseded_folders(options.keep):
         print(folder)
 
 
-def _parser() -> argparse.ArgumentParser:
-    data, warehouse, ingestion, reporting = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    data.add_argument("--data", default=".", help="folder of the source tables; for a report, also a warehouse")
-    warehouse.add_argument("--warehouse", required=True, help="folder of the transaction table and the marts")
+def _data_option(command: ArgumentParser) -> None:
+    command.add_argument("--data", default=".", help="folder of the source tables; for a report, also a warehouse")
+
+
+def _warehouse_option(command: ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="folder of the transaction table and the marts")
+
+
+def _ingestion_options(command: ArgumentParser) -> None:
+    add = command.add_argument
     for source in (*FEEDS, "rules"):
-        ingestion.add_argument(f"--{source}", help="another location for this source: a path or table:NAME")
-    ingestion.add_argument("--flow-version", required=True, help="raise it to reread the feeds")
-    ingestion.add_argument("--override-scope", choices=list(OverrideScope), default=OverrideScope.LATEST_LOAD)
-    ingestion.add_argument("--columns", nargs="+", default=STANDARD_COLUMNS, help="columns of the transaction table")
-    ingestion.add_argument("--own-chain", default=OWN_CHAIN.merchant_name, help="merchant of all receipts")
-    ingestion.add_argument("--files-per-batch", type=int, help="most files of each feed per micro-batch")
-    ingestion.add_argument(
-        "--merge-share", type=float, default=MERGE_SHARE, help="share of changes at which a month is rewritten"
-    )
-    reporting.add_argument("--as-of", help="day that recency counts to; blank means today in Asia/Taipei")
-    reporting.add_argument("--stamp", help="run stamp in epoch seconds; blank means now")
-    reporting.add_argument("--database", help="catalog database in which to keep a view of each fact and mart")
+        add(f"--{source}", help="another location for this source: a path or table:NAME")
+    add("--flow-version", type=parse_flow_version, required=True, help="a number from 0; raise it to reread the feeds")
+    add("--override-scope", choices=list(OverrideScope), default=OverrideScope.LATEST_LOAD)
+    add("--columns", nargs="+", default=STANDARD_COLUMNS, help="columns of the transaction table")
+    add("--own-chain", default=OWN_CHAIN.merchant_name, help="merchant of all receipts")
+    add("--files-per-batch", type=int, help="most files of each feed per micro-batch")
+    add("--merge-share", type=float, default=MERGE_SHARE, help="share of changes at which a month is rewritten")
+
+
+def _reporting_options(command: ArgumentParser) -> None:
+    command.add_argument("--as-of", help="day that recency counts to; blank means today in Asia/Taipei")
+    command.add_argument("--stamp", help="run stamp in epoch seconds; blank means now")
+    command.add_argument("--database", help="catalog database in which to keep a view of each fact and mart")
+
 
-    parser = argparse.ArgumentParser(prog="tillwise", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillwise", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action: Callable, summary: str, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=summary, parents=parents)
+    def command(name: str, action: Callable, summary: str, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
+        for add_options in shared:
+            add_options(added)
         return added
 
-    command("run", _run, "ingest new loads, then refresh the marts", data, warehouse, ingestion, reporting)
-    ingest = command("ingest", _ingest, "ingest new loads", data, warehouse, ingestion)
+    ingesting = _data_option, _warehouse_option, _ingestion_options
+    command("run", _run, "ingest new loads, then refresh the marts", *ingesting, _reporting_options)
+
+    ingest = command("ingest", _ingest, "ingest new loads", *ingesting)
     ingest.add_argument("--full-refresh", action="store_true", help="empty the table and reread the feeds")
-    command("marts", _marts, "refresh the marts from the ingested transactions", warehouse, reporting)
-    seed = command("seed", _seed, "start a new warehouse from an existing ledger", data, warehouse)
+
+    command("marts", _marts, "refresh the marts from the ingested transactions", _warehouse_option, _reporting_options)
+
+    seed = command("seed", _seed, "start a new warehouse from an existing ledger", _data_option, _warehouse_option)
     seed.add_argument("--ledger", help="another location for the ledger: a path or table:NAME")
-    command("compact", _compact, "merge the pending changes of the transaction table", warehouse)
-    stream = command("stream", _stream, "bring a streaming job up to date", data)
+
+    command("compact", _compact, "merge the pending changes of the transaction table", _warehouse_option)
+
+    stream = command("stream", _stream, "bring a streaming job up to date", _data_option)
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--store", required=True, help="folder of this job's tables and progress")
-    job = command("job", _job, "run a report, audit or model", data)
+
+    job = command("job", _job, "run a report, audit or model", _data_option)
     job.add_argument("name", choices=sorted(batch_jobs()), metavar="name", help="see the list command")
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     job.add_argument("--out", help="new folder for the result; without it the first rows are shown")
+
     command("list", _list, "list the jobs")
+
     unused = command("unused", _unused, "list the folders that a retention job may delete")
-    unused.add_argument("--store", required=True)
+    unused.add_argument("--store", required=True, help="a store, such as a warehouse's subfolder ingested or marts")
     unused.add_argument("--keep", type=int, default=2, help="snapshots that must stay readable")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command; by default that of the command line."""
+    """Run one command; by default that of the command line. Faulty input ends it with a one-line message."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillwise").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.action(options)
+    try:
+        options.action(options)
+    except (FileNotFoundError, InvalidRuleList, SchemaMismatch) as error:
+        raise SystemExit(f"tillwise: {error}") from error

@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         parents = Lookup.of(_lowest_neighbours(edges, seed=len(levels)), ["source"])
         levels.append(parents.rows)
-        for _ in range(2):
-            edges = parents.join_to(edges).selectExpr("target AS source", "parent AS target")
+        half_merged = parents.join_to(edges).selectExpr("target AS source", "parent AS target")
+        targets = edges.selectExpr("target AS source")
+        edges = parents.join_to(half_merged, keys=targets).selectExpr("parent AS source", "target")
 
     labels = levels.pop() if levels else edges
     for level in reversed(levels):

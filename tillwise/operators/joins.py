@@ -90,11 +90,14 @@ class Lookup:
         stored = checkpointed(rows.observe(measured, F.count("*").alias("count"), _total_bytes(rows).alias("size")))
         return cls(stored, key, **measured.get)
 
-    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti equi-join: by broadcast if the lookup fits, else salted."""
+    def join_to(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
+        """An inner, left, semi or anti equi-join: by broadcast if the lookup fits, else salted.
+
+        Hot keys are sought in a pass over ``rows``, or over ``keys`` if that is a cheaper source of the same.
+        """
         if fits_broadcast(rows.sparkSession, self.size):
             return rows.join(F.broadcast(self.rows), list(self.key), how)
-        salting = Salting.of(rows, self.key)
+        salting = Salting.of(rows if keys is None else keys, self.key)
         return salting.spread(rows).join(salting.replicate(self.rows), [*self.key, SALT], how).drop(SALT)
 
 

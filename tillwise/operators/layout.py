@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from tillwise.functions.dates import MONTH, month_of
 from tillwise.operators.feeds import TRANSACTION_KEY
 
-# Enough that two dates seldom share a shuffle partition, yet under the 2,000 up to which Spark knows the
-# size of every block and can tell a large month from a small one.
-_DATE_PARTITIONS = 1024
+# Enough that two dates seldom share a shuffle partition, and well under the 2,000 up to which Spark knows
+# the size of every block and can tell a large month from a small one.
+_DATE_PARTITIONS = 128
 
 
 def in_even_files(rows: DataFrame, partition: str, *order: str) -> DataFrame:

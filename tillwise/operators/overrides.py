@@ -59,12 +59,15 @@ def as_sales_lookup(marks: DataFrame) -> Lookup:
     return as_lookup(renamed.withColumn("source_feed", F.lit(INVOICE_FEED)))
 
 
-def apply_override(labelled: DataFrame, marks: Lookup) -> DataFrame:
-    """Put the marked rows into the group, and add ``overridden``. No row is dropped or multiplied."""
+def apply_override(labelled: DataFrame, marks: Lookup, raw: DataFrame | None = None) -> DataFrame:
+    """Put the marked rows into the group, and add ``overridden``. No row is dropped or multiplied.
+
+    ``raw`` may give the rows before they were labelled, in which hot invoice numbers are cheaper to find.
+    """
     marked = F.isnotnull("overridden")
     affiliation = F.when(marked, IN_GROUP).otherwise(F.col("affiliation_type"))
     return (
-        marks.join_to(labelled)
+        marks.join_to(labelled, keys=raw)
         .withColumn("affiliation_type", affiliation)
         .select(*labelled.columns, marked.alias("overridden"))
     )

@@ -1,14 +1,12 @@
 """The stored transaction table: one row per sale, partitioned by month and sorted by member.
 
-The date is part of a sale's key, so a sale never leaves its month. A weekly load mostly falls into one
-month, but brings a few late rows and corrections for half a dozen others. Rewriting all of those would
-cost many times the load. Their changes are therefore stored next to them as *pending* versions, which
-readers resolve, and a month is only rewritten once enough of them have gathered.
+The date is part of a sale's key, so a sale never leaves its month and an upsert leaves all others alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +14,9 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 
 from tillwise.functions.dates import MONTH, month_of
 from tillwise.operators.feeds import TRANSACTION_KEY
-from tillwise.operators.layout import by_month_and_member, in_even_files
-from tillwise.operators.versions import VERSION_ORDER, greatest_per_key, split_contested
+from tillwise.operators.layout import by_month_and_member
+from tillwise.operators.upserts import MERGE_SHARE, KeyedTable
+from tillwise.operators.versions import VERSION_ORDER, greatest_per_key
 from tillwise.sources import schemas
 from tillwise.sources.readers import Sources
 from tillwise.sources.store import Draft, Partition, Snapshot, TableStore
@@ -27,39 +26,23 @@ TRANSACTIONS = "transactions"
 # The store within a warehouse folder that holds the table.
 INGESTED = "ingested"
 
-# A month is rewritten when its pending versions reach this share of its merged rows.
-MERGE_SHARE = 0.1
-
 # The last tie-break between versions. It is stored with each row, hidden from readers, so that a tie
 # ends the same way whether or not both versions arrive in one batch.
 PRECEDENCE = "_precedence"
 FROM_INVOICE, FROM_RECEIPT, FROM_LEDGER = range(3)
 
-# Notes published with the table: upper bounds of each month's merged rows and pending versions.
-_MERGED, _PENDING = "merged_rows", "pending_rows"
-
-
-def pending_versions(tables: Snapshot) -> dict[Partition, int]:
-    """The months that have pending versions, and how many at most."""
-    pending = tables.notes.get(_PENDING, {})
-    return {month: pending[str(month)] for month in tables.partitions(TRANSACTIONS) if str(month) in pending}
+_TABLE = KeyedTable(
+    TRANSACTIONS,
+    TRANSACTION_KEY,
+    merge=partial(greatest_per_key, key=TRANSACTION_KEY, order=[*VERSION_ORDER, PRECEDENCE]),
+    order=["gid"],
+)
 
 
 def read_transactions(tables: TableStore | Snapshot, months: Collection[Partition] | None = None) -> DataFrame:
-    """The standing version of every stored sale, or of those in some ``months``.
-
-    Months without pending versions are a plain scan. In the others, only rows that may have a rival
-    version are shuffled.
-    """
-    tables = tables.snapshot() if isinstance(tables, TableStore) else tables
-    wanted = tables.partitions(TRANSACTIONS) if months is None else set(months)
-    pending = {month: count for month, count in pending_versions(tables).items() if month in wanted}
-    rows = tables.read(TRANSACTIONS, wanted - pending.keys())
-    if pending:
-        versions, additions = tables.read(TRANSACTIONS, pending), tables.additions(TRANSACTIONS, pending)
-        contested, alone = split_contested(versions, additions, TRANSACTION_KEY, pending)
-        rows = rows.unionByName(alone).unionByName(_standing(contested))
-    return rows.drop(MONTH, PRECEDENCE)
+    """The standing version of every stored sale, or of those in some ``months``."""
+    snapshot = tables.snapshot() if isinstance(tables, TableStore) else tables
+    return _TABLE.read(snapshot, months).drop(MONTH, PRECEDENCE)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,10 +51,15 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_transactions(ingested) if TRANSACTIONS in ingested else Sources.under(folder).ledger.read(spark)
 
 
+def pending_versions(tables: Snapshot) -> dict[Partition, int]:
+    """The months that hold versions which are not merged yet, and how many at most."""
+    return _TABLE.pending(tables)
+
+
 def clear_transactions(draft: Draft, columns: StructType) -> None:
     """Make the table empty, with the given columns."""
     draft.declare(TRANSACTIONS, StructType(list(columns)).add(PRECEDENCE, IntegerType()).add(MONTH, DateType()))
-    draft.notes.update({_MERGED: {}, _PENDING: {}})
+    _TABLE.restart(draft, {})
 
 
 def seed_transactions(store: TableStore, ledger: DataFrame) -> None:
@@ -80,8 +68,7 @@ def seed_transactions(store: TableStore, ledger: DataFrame) -> None:
     rows = ledger.select(*schemas.TRANSACTIONS.names, F.lit(FROM_LEDGER).alias(PRECEDENCE))
     with store.update() as draft:
         stored = draft.replace(TRANSACTIONS, by_month_and_member(rows), MONTH)
-        sizes = {str(month): count for month, count in stored.groupBy(MONTH).count().collect()}
-        draft.notes.update({_MERGED: sizes, _PENDING: {}})
+        _TABLE.restart(draft, dict(stored.groupBy(MONTH).count().collect()))
 
 
 def upsert_transactions(
@@ -89,33 +76,15 @@ def upsert_transactions(
 ) -> None:
     """Insert new sales and replace stored ones by greater versions; stale changes have no effect.
 
-    ``arrived`` counts the ``changes`` per month. Stored rows are read and rewritten only in months where
-    the pending versions reach ``merge_share``; 0 merges every change at once.
+    ``arrived`` counts the ``changes`` per month.
     """
-    merged, pending = draft.notes[_MERGED], draft.notes[_PENDING]
-    for month, count in arrived.items():
-        pending[str(month)] = pending.get(str(month), 0) + count
-    due = {month for month in arrived if pending[str(month)] >= merge_share * merged.get(str(month), 0)}
-    versions = draft.read(TRANSACTIONS, due).unionByName(changes.withColumn(MONTH, month_of()))
-    _store_merged(draft, in_even_files(_standing(versions), MONTH, "gid"), due)
+    _TABLE.upsert(draft, changes.withColumn(MONTH, month_of()), arrived, merge_share)
 
 
 def compact_transactions(store: TableStore) -> set[Partition]:
-    """Merge all pending versions now, so that every read is a plain scan. Returns the months rewritten."""
+    """Merge all pending versions, and return the months that this rewrote."""
     months = set(pending_versions(store.snapshot()))
     if months:
         with store.update() as draft:
-            _store_merged(draft, by_month_and_member(_standing(draft.read(TRANSACTIONS, months))), months)
+            _TABLE.compact(draft)
     return months
-
-
-def _standing(versions: DataFrame) -> DataFrame:
-    return greatest_per_key(versions, TRANSACTION_KEY, [*VERSION_ORDER, PRECEDENCE])
-
-
-def _store_merged(draft: Draft, rows: DataFrame, months: Collection[Partition]) -> None:
-    """Let ``rows`` replace the given months. Rows of any other month are added to it as pending."""
-    draft.replace(TRANSACTIONS, rows, MONTH, only=months)
-    merged, pending = draft.notes[_MERGED], draft.notes[_PENDING]
-    for month in map(str, months):
-        merged[month] = merged.get(month, 0) + pending.pop(month)

@@ -7,16 +7,17 @@ it touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import MONTH, month_of
+from tillwise.functions.dates import MONTH, in_months, month_of
 from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.layout import in_even_files
+from tillwise.operators.upserts import KeyedTable
 from tillwise.operators.versions import split_contested
 from tillwise.sources.store import Draft, Partition
 
@@ -66,13 +67,18 @@ def amount_change() -> Column:
     return F.col("after.transaction_amount") - F.coalesce("before.transaction_amount", F.lit(0))
 
 
-def with_stored(draft: Draft, table: str, changes: DataFrame, arrivals: Arrivals) -> DataFrame:
-    """``changes`` together with the rows that ``table`` already holds for the batch's months."""
-    if table not in draft:
-        return changes
-    return changes.unionByName(draft.read(table, arrivals.months))
+def running_totals(name: str, key: Sequence[str], **measures: Callable[[str], Column]) -> KeyedTable:
+    """A table in which each change is folded into its key's row, by one aggregate function per measure."""
 
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*(fold(measure).alias(measure) for measure, fold in measures.items()))
 
-def replace_months(draft: Draft, table: str, rows: DataFrame, arrivals: Arrivals) -> DataFrame:
-    """Store ``rows`` in place of the batch's months of ``table``, and read them back."""
-    return draft.replace(table, in_even_files(rows, MONTH), MONTH, only=arrivals.months)
+    return KeyedTable(name, key, merge)
+
+
+def replace_months(draft: Draft, table: str, rows: DataFrame, arrivals: Arrivals) -> None:
+    """Store ``rows`` in place of the batch's months, in a table that is too small to be partitioned."""
+    if table in draft:
+        is_replaced = in_months(arrivals.months).eqNullSafe(True)
+        rows = rows.unionByName(draft.read(table).where(~is_replaced))
+    draft.replace(table, rows.hint("rebalance"))

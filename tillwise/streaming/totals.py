@@ -23,13 +23,11 @@ from tillwise.operators.rules import RuleList, sale_merchant
 from tillwise.operators.versions import VERSION_ORDER
 from tillwise.sources.store import Draft, TableStore
 from tillwise.streaming.runner import drain
-from tillwise.streaming.state import Arrivals, advance_versions, amount_change, replace_months, with_stored
+from tillwise.streaming.state import Arrivals, advance_versions, amount_change, replace_months, running_totals
 
 QUALITY_COUNTS = "quality_counts"
 MEMBER_MONTHS = "member_months"
-MERCHANT_MEMBERS = "merchant_members"
 MONTHLY_SALES = "monthly_sales"
-DAY_MEMBERS = "day_members"
 DAILY_SALES = "daily_sales"
 LATE_RECEIPTS = "late_receipts"
 
@@ -38,6 +36,12 @@ CUTOFF_DAYS = 14
 
 _NEWEST_AMOUNT = ("_ingest_dt", "transaction_amount")
 
+_MEMBER_MONTHS = running_totals(MEMBER_MONTHS, ["gid", MONTH], last_date=F.max, frequency=F.sum, amount=money_total)
+_MERCHANT_MEMBERS = running_totals(
+    "merchant_members", [MONTH, "merchant_name", "gid"], sales=F.sum, numbered_sales=count_total, amount=money_total
+)
+_DAY_MEMBERS = running_totals("day_members", ["transaction_date", MONTH, "gid"], receipts=F.sum, amount=money_total)
+
 
 def quality_counts(sales: DataFrame, store: TableStore) -> DataFrame:
     """Rows passed and failed per feed, load and quality rule.
@@ -56,7 +60,7 @@ def member_month_value(sales: DataFrame, store: TableStore, as_of: date) -> Data
     The table keeps the last date and the exact amount, so it stays right on any later ``as_of``.
     """
     drain(quality.valid_rows(sales), store, MEMBER_MONTHS, _add_to_member_months)
-    return store.read(MEMBER_MONTHS).select(
+    return _MEMBER_MONTHS.read(store.snapshot()).select(
         "gid",
         MONTH,
         days_until(as_of, "last_date").alias("recency"),
@@ -74,16 +78,7 @@ def _add_to_member_months(batch: DataFrame, draft: Draft) -> None:
         (F.isnull("before") & F.isnotnull("transaction_id")).cast("bigint").alias("frequency"),
         amount_change().alias("amount"),
     )
-    totals = (
-        with_stored(draft, MEMBER_MONTHS, changes, arrivals)
-        .groupBy("gid", MONTH)
-        .agg(
-            F.max("last_date").alias("last_date"),
-            F.sum("frequency").alias("frequency"),
-            money_total("amount").alias("amount"),
-        )
-    )
-    replace_months(draft, MEMBER_MONTHS, totals, arrivals)
+    _MEMBER_MONTHS.upsert(draft, changes, arrivals.months)
 
 
 def monthly_sales(sales: DataFrame, store: TableStore, rules: RuleList) -> DataFrame:
@@ -100,6 +95,7 @@ def monthly_sales(sales: DataFrame, store: TableStore, rules: RuleList) -> DataF
 def _add_to_monthly_sales(merchant: Column, batch: DataFrame, draft: Draft) -> None:
     arrivals = Arrivals.of(batch)
     moves = advance_versions(draft, arrivals, [*VERSION_ORDER, "source_feed", merchant])
+    # Each move is up to two postings: the old version leaves its merchant and the new one joins its own.
     postings = moves.selectExpr("*", "stack(2, -1, before, 1, after) AS (sign, sale)").where("sale IS NOT NULL")
     sign = F.col("sign")
     changes = postings.select(
@@ -110,17 +106,10 @@ def _add_to_monthly_sales(merchant: Column, batch: DataFrame, draft: Draft) -> N
         F.when(F.isnotnull("transaction_id"), sign).alias("numbered_sales"),
         (sign * F.col("sale.transaction_amount")).alias("amount"),
     )
-    members = (
-        with_stored(draft, MERCHANT_MEMBERS, changes, arrivals)
-        .groupBy(MONTH, "merchant_name", "gid")
-        .agg(
-            F.sum("sales").alias("sales"),
-            count_total("numbered_sales").alias("numbered_sales"),
-            money_total("amount").alias("amount"),
-        )
-    )
+    _MERCHANT_MEMBERS.upsert(draft, changes, {month: 2 * count for month, count in arrivals.months.items()})
     merchants = (
-        replace_months(draft, MERCHANT_MEMBERS, members.where("sales > 0"), arrivals)
+        _MERCHANT_MEMBERS.read(draft, arrivals.months)
+        .where("sales > 0")
         .groupBy(MONTH, "merchant_name")
         .agg(
             F.count("*").alias("member_count"),
@@ -150,19 +139,14 @@ def _add_to_daily_sales(batch: DataFrame, draft: Draft) -> None:
         lambda: advance_versions(draft, Arrivals(arrivals.rows.where(~is_late), arrivals.months), _NEWEST_AMOUNT),
     )
 
-    member_day = ["transaction_date", MONTH, "gid"]
     changes = moves.select(
-        *member_day, F.isnull("before").cast("bigint").alias("receipts"), amount_change().alias("amount")
-    )
-    members = (
-        with_stored(draft, DAY_MEMBERS, changes, arrivals)
-        .groupBy(*member_day)
-        .agg(F.sum("receipts").alias("receipts"), money_total("amount").alias("amount"))
+        *_DAY_MEMBERS.key, F.isnull("before").cast("bigint").alias("receipts"), amount_change().alias("amount")
     )
+    _DAY_MEMBERS.upsert(draft, changes, arrivals.months)
 
     late = draft.read(LATE_RECEIPTS, arrivals.months).select("transaction_date", F.lit(True).alias("is_late"))
     days = (
-        replace_months(draft, DAY_MEMBERS, members, arrivals)
+        _DAY_MEMBERS.read(draft, arrivals.months)
         .unionByName(late, allowMissingColumns=True)
         .groupBy(F.col("transaction_date").alias("data_date"))
         .agg(
