@@ -49,6 +49,11 @@ def is_dated() -> Column:
     return F.col("transaction_date").isNotNull()
 
 
+def instant(micros: int | None) -> Column:
+    """A timestamp literal from epoch microseconds; null for None."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def utc_date(stamp: Column | str) -> Column:
     """The calendar day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(stamp) / SECONDS_PER_DAY).cast("int"))

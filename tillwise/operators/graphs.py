@@ -79,7 +79,8 @@ def _transitions(edges: DataFrame, numbered: Lookup, damping: float) -> DataFram
         F.col("target").alias("node"),
         (damping * F.col("weight") / F.col("outflow")).alias("share"),
     )
-    followed = numbered.join_to(leaving).selectExpr("source", "id AS target", "share")
+    targets = edges.selectExpr("target AS node")
+    followed = numbered.join_to(leaving, keys=targets).selectExpr("source", "id AS target", "share")
     rest = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping) / numbered.count
     shares = followed.union(numbered.rows.select("id", F.lit(_EVERYONE), rest))
     # The even part sits on every node, so it moves on as all nodes' values do together.

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import instant
 from tillwise.labels import FIRST_LINE, IN_GROUP, INVOICE_FEED
 from tillwise.operators.joins import Lookup
 
@@ -29,23 +30,29 @@ def first_lines(details: DataFrame) -> DataFrame:
     return details.where(marks).select("invoice_number", "_ingest_dt")
 
 
-def latest_stamp(feed: DataFrame) -> Column:
-    """The stamp of a feed's newest load as a literal, which scans can filter by; null if it is empty."""
-    micros = feed.agg(F.unix_micros(F.max("_ingest_dt"))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+def newest_load(feed: DataFrame, known: int | None = None) -> int | None:
+    """The stamp of a feed's newest load in epoch microseconds; None if the feed is empty.
+
+    Given the stamp of a load that is ``known`` to be there, the scan skips the row groups of older ones.
+    """
+    recent = feed if known is None else feed.where(F.col("_ingest_dt") >= instant(known))
+    return recent.agg(F.unix_micros(F.max("_ingest_dt"))).first()[0]
+
+
+def load_marks(details: DataFrame, stamp: int | None) -> DataFrame:
+    """The distinct numbers marked in one load. The stamp is a literal, so the scan can filter by it."""
+    return first_lines(details).where(F.col("_ingest_dt") == instant(stamp)).select("invoice_number").distinct()
 
 
 def latest_load_marks(details: DataFrame, invoices: DataFrame) -> DataFrame:
     """The distinct numbers marked in the newest invoice load."""
-    newest = first_lines(details).where(F.col("_ingest_dt") == latest_stamp(invoices))
-    return newest.select("invoice_number").distinct()
+    return load_marks(details, newest_load(invoices))
 
 
 def same_load_marks(details: DataFrame, invoices: DataFrame) -> DataFrame:
     """The distinct numbers and stamps marked within the span of loads that ``invoices`` covers."""
     span = invoices.agg(F.unix_micros(F.min("_ingest_dt")), F.unix_micros(F.max("_ingest_dt"))).first()
-    bounds = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
-    return first_lines(details).where(F.col("_ingest_dt").between(*bounds)).distinct()
+    return first_lines(details).where(F.col("_ingest_dt").between(*map(instant, span))).distinct()
 
 
 def as_lookup(marks: DataFrame) -> Lookup:
