@@ -19,7 +19,7 @@ from tillwise.operators.upserts import MERGE_SHARE, KeyedTable
 from tillwise.operators.versions import VERSION_ORDER, greatest_per_key
 from tillwise.sources import schemas
 from tillwise.sources.readers import Sources
-from tillwise.sources.store import Draft, Partition, Snapshot, TableStore
+from tillwise.sources.store import Draft, Partition, Snapshot, TableStore, empty_table
 
 TRANSACTIONS = "transactions"
 
@@ -56,19 +56,28 @@ def pending_versions(tables: Snapshot) -> dict[Partition, int]:
     return _TABLE.pending(tables)
 
 
-def clear_transactions(draft: Draft, columns: StructType) -> None:
-    """Make the table empty, with the given columns."""
-    draft.declare(TRANSACTIONS, StructType(list(columns)).add(PRECEDENCE, IntegerType()).add(MONTH, DateType()))
-    _TABLE.restart(draft, {})
-
-
 def seed_transactions(store: TableStore, ledger: DataFrame) -> None:
     """Make a copy of an existing ledger, which has one row per key, the table's whole contents."""
     schemas.check_schema(ledger.schema, schemas.TRANSACTIONS, "the ledger")
-    rows = ledger.select(*schemas.TRANSACTIONS.names, F.lit(FROM_LEDGER).alias(PRECEDENCE))
     with store.update() as draft:
-        stored = draft.replace(TRANSACTIONS, by_month_and_member(rows), MONTH)
-        _TABLE.restart(draft, dict(stored.groupBy(MONTH).count().collect()))
+        _replace_all(draft, ledger.select(*schemas.TRANSACTIONS.names, F.lit(FROM_LEDGER).alias(PRECEDENCE)))
+        draft.notes["seeded"] = True
+
+
+def reset_transactions(draft: Draft, columns: StructType) -> None:
+    """Remove every row that came from the feeds, and give the table these ``columns``.
+
+    Seeded rows that no correction has replaced stay, because rereading the feeds cannot bring them back.
+    They are null in any new column.
+    """
+    layout = StructType(list(columns)).add(PRECEDENCE, IntegerType()).add(MONTH, DateType())
+    if draft.notes.get("seeded"):
+        seeded = draft.read(TRANSACTIONS).where(F.col(PRECEDENCE) == FROM_LEDGER)
+        widened = seeded.unionByName(empty_table(draft.spark, layout), allowMissingColumns=True)
+        _replace_all(draft, widened.select(*layout.names))
+    else:
+        draft.declare(TRANSACTIONS, layout)
+        _TABLE.restart(draft, {})
 
 
 def upsert_transactions(
@@ -88,3 +97,8 @@ def compact_transactions(store: TableStore) -> set[Partition]:
         with store.update() as draft:
             _TABLE.compact(draft)
     return months
+
+
+def _replace_all(draft: Draft, rows: DataFrame) -> None:
+    stored = draft.replace(TRANSACTIONS, by_month_and_member(rows), MONTH)
+    _TABLE.restart(draft, dict(stored.groupBy(MONTH).count().collect()))
