@@ -21,6 +21,7 @@ SALT = "_salt"
 
 _FIELD_BYTES = 16
 _HASH_ENTRY_BYTES = 32
+_LEAST_ROWS_PER_SALT = 64
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -104,3 +105,21 @@ class Lookup:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """:meth:`Lookup.join_to` for a lookup that is used once."""
     return Lookup.of(lookup, on).join_to(rows, how)
+
+
+def join_back(rows: DataFrame, groups: DataFrame, on: str) -> DataFrame:
+    """Give rows the columns of their group; rows whose key has no group are left out.
+
+    ``groups`` has one row per key, with its number of ``members`` among the rows. A key with more members
+    than a task's fair share gets salts in proportion. There cannot be more such keys than tasks, which
+    bounds the only table that is broadcast.
+    """
+    groups = checkpointed(groups)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = max(_LEAST_ROWS_PER_SALT, (groups.agg(F.sum("members")).first()[0] or 0) // tasks)
+    salts = F.ceil(F.col("members") / fair_share)
+    hot = groups.select(on, salts.alias("_salts")).where("_salts > 1")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.coalesce("_salts", F.lit(1)))
+    spread = rows.join(F.broadcast(hot), on, "left").withColumn(SALT, salt)
+    replicated = groups.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(replicated.hint("merge"), [on, SALT]).drop(SALT, "_salts")

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import position_at
+from tillwise.sources.scratch import checkpointed
 
 MEDIAN = Fraction(1, 2)
 
@@ -79,3 +80,22 @@ def value_at(fraction: Fraction) -> Column:
 def quantiles(ranked: DataFrame, by: Sequence[str], fractions: Mapping[str, Fraction]) -> DataFrame:
     """One row per group of ranked values, with a column for each named quantile."""
     return ranked.groupBy(*by).agg(*(value_at(fraction).alias(name) for name, fraction in fractions.items()))
+
+
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Add, under the name of each amount, its sum over the earlier rows of the group. Keys must not be null.
+
+    The rows are dealt into ranges of about equal size. Sums run within a range and over the totals of the
+    ranges, so a group may have any size. Without ``by``, all rows form one group.
+    """
+    ranged = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    part = [*by, "_range"]
+
+    def earlier(amount: Column | str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    ranges, within = Window.partitionBy(*by).orderBy("_range"), Window.partitionBy(*part).orderBy(*order)
+    totals = ranged.groupBy(*part).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    offsets = totals.select(*part, *(earlier(name, ranges).alias(name) for name in amounts))
+    sums = ((F.col(name) + earlier(amount, within)).alias(name) for name, amount in amounts.items())
+    return ranged.join(offsets, part).select(*rows.columns, *sums)

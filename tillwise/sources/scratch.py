@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one on the session's file system."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwise-"))
+        context.setCheckpointDir(configured or _default_folder(spark))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+def _default_folder(spark: SparkSession) -> str:
+    """A folder on the default file system, which must be one that the executors share."""
+    context = spark.sparkContext
+    folder = files.absolute(spark, f"/tmp/tillwise-{context.sparkUser()}")
+    if folder.startswith("file:") and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
