@@ -33,3 +33,22 @@ def prose(seed: object, words: int) -> str:
         draw.choice(common) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=draw.randint(1, 4)))
         for _ in range(words)
     )
+
+
+def classes_by_brute_force(values: dict, is_linked) -> dict:
+    """For each id, the smallest id that it reaches when all pairs of ``values`` are compared."""
+    smallest = {}
+    for start in sorted(values):
+        reached = [] if start in smallest else [start]
+        smallest.setdefault(start, start)
+        for member in reached:
+            found = [other for other in values if other not in smallest and is_linked(values[member], values[other])]
+            smallest |= dict.fromkeys(found, start)
+            reached += found
+    return smallest
+
+
+def runs_python(rows: DataFrame) -> bool:
+    """Whether the plan of a DataFrame calls Python on the executors."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return any(name in plan for name in ("EvalPython", "InPandas", "InArrow"))
