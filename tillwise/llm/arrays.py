@@ -7,6 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# Just under the largest block by which glibc's allocator adapts its thresholds.
+_HEAP_HINT_BYTES = 31 << 20
+
+
+def reuse_freed_memory() -> None:
+    """Let this process recycle the memory of temporary arrays, instead of faulting in new pages for each.
+
+    glibc returns free memory to the system once it exceeds twice the largest block freed so far.
+    """
+    np.empty(_HEAP_HINT_BYTES, np.uint8)
+
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some consecutive items starts, followed by where the last one ends."""

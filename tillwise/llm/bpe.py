@@ -10,7 +10,6 @@ import heapq
 import os
 from base64 import b64decode
 from collections.abc import Iterator, Mapping
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import byte_lengths, flat_bytes, offsets_of, portions
+from tillwise.llm.arrays import byte_lengths, flat_bytes, offsets_of, portions, reuse_freed_memory
 from tillwise.llm.columns import or_empty
 from tillwise.llm.documents import read_table
 
@@ -105,10 +104,12 @@ class Tokenizer:
         return rows.mapInArrow(lambda batches: self._decode(batches), layout)
 
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for batch in batches:
             for part in portions(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
-                pieces = [self.pattern.findall(text, concurrent=False) for text in batch["text"][part].to_pylist()]
-                coded = pa.array(list(chain.from_iterable(pieces)), pa.string()).dictionary_encode()
+                matches = (self.pattern.findall(text.as_py(), concurrent=False) for text in batch["text"][part])
+                pieces = [pa.array(of_text, pa.string()) for of_text in matches]
+                coded = pa.concat_arrays(pieces).dictionary_encode()
                 ids = self._encode_pieces(coded.dictionary.cast(pa.binary())).take(coded.indices)
                 offsets = ids.offsets.take(offsets_of([len(of_text) for of_text in pieces]))
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": _lists(offsets, ids.values)})

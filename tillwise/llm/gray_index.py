@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.arrays import reuse_freed_memory
 from tillwise.operators.ranks import running_totals
 from tillwise.sources.scratch import written
 
@@ -75,6 +76,7 @@ def _close_blocks(blocks: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _link_blocks(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    reuse_freed_memory()
     for batch in batches:
         for sides in zip(batch["probes"], batch["members"], strict=True):
             probes, members = (side.values.to_numpy().view(np.uint64) for side in sides)

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import byte_lengths, changes, offsets_of, portions
+from tillwise.llm.arrays import byte_lengths, changes, offsets_of, portions, reuse_freed_memory
 from tillwise.llm.columns import in_fold
 from tillwise.llm.documents import read_table
 from tillwise.llm.word_scores import GRAM_BITS, OTHER_SCRIPT, Words, viterbi
@@ -29,7 +29,7 @@ _GRAMS = 1 << GRAM_BITS
 _COUNTERS = _GRAMS + OTHER_SCRIPT + 1
 _LEAST_SCRIPT_SHARE = 0.02
 _SMOOTHING = 0.05
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +63,7 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reuse_freed_memory()
     counts = defaultdict(lambda: np.zeros(_COUNTERS, np.int64))
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
@@ -88,6 +89,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     texts = documents.select("doc_id", F.when(is_readable, F.col("text")).otherwise("").alias("text"))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for batch in batches:
             # Texts of similar length waste the fewest steps when they are searched together.
             lengths = byte_lengths(batch["text"])
