@@ -65,7 +65,7 @@ def test_crowded_homes_are_parted_without_loss(spark, no_broadcasts):
 
     rows = [(number, noise() + passage[draw.randint(0, 40) :] + noise()) for number in range(150)]
     rows += [(1000 + number, rows[0][1]) for number in range(100)]
-    assert found(RepeatSearch(window=36, group_bytes=1500), table(spark, rows)) == Counter(by_brute_force(rows, 36))
+    assert found(RepeatSearch(window=36, group_bytes=180), table(spark, rows)) == Counter(by_brute_force(rows, 36))
 
 
 def test_an_empty_table(spark):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +12,25 @@ from tillwise.operators.graphs import connected_components
 from tillwise.operators.joins import join_back
 from tillwise.sources.scratch import checkpointed
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the corpus by its name in the data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its result is stored, not at some later garbage collection."""
+    former = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, former)
+
+
 def pick_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Whole rows of ``documents``: one for each time that ``wanted`` lists their ``key``.
 

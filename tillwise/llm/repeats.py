@@ -26,10 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import bwt
-from tillwise.llm.arrays import changes, flat_bytes, offsets_of, true_runs
+from tillwise.llm.arrays import changes, flat_bytes, offsets_of, reuse_freed_memory, true_runs
 from tillwise.llm.columns import or_empty, row_key
-from tillwise.llm.documents import read_table
-from tillwise.operators.joins import join_back, join_lookup
+from tillwise.llm.documents import freeing_shuffles, read_table
+from tillwise.operators.joins import Lookup, join_back
 from tillwise.sources.scratch import checkpointed, written
 
 # No piece has more windows than a section of its text.
@@ -37,6 +37,8 @@ _SECTION = 8192
 # An anchor with more occurrences than this is a home of its own.
 _RARE = 64
 _SHARDS_PER_GROUP = 4
+# A home is crowded if its different pieces would fill more groups than this.
+_GROUPS_PER_HOME = 8
 # Odd multipliers of the rolling hash and of its final mixing.
 _BASE, _MIXER = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
@@ -51,7 +53,7 @@ class RepeatSearch:
     """
 
     window: int = 200
-    group_bytes: int = 1 << 19
+    group_bytes: int = 1 << 18
 
     def remove(self, documents: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the bytes that are ``kept``.
@@ -61,11 +63,12 @@ class RepeatSearch:
         content = or_empty("text").cast("binary").alias("content")
         texts = documents.select(row_key().alias("id"), content, F.lit(1).alias("copies"))
         anchor_lengths = sorted({-(-self.window // 5), self.window - self.window // 12, self.window})
-        starts = self._repeated_starts(texts, anchor_lengths)
+        with freeing_shuffles(documents.sparkSession):
+            starts = self._repeated_starts(texts, anchor_lengths)
         covered = _united(starts.withColumn("end", F.col("end") + self.window - 1), ["id"])
         spans = F.sort_array(F.collect_list(F.struct("start", "end")))
         found = covered.groupBy("id").agg(spans.alias("spans"))
-        marked = join_lookup(texts, found, ["id"]).withColumn("spans", F.coalesce("spans", F.array()))
+        marked = texts.join(found.hint("merge"), "id", "left").withColumn("spans", F.coalesce("spans", F.array()))
         n_bytes = F.length("content").cast("bigint").alias("n_bytes")
         return marked.select("id.doc_id", n_bytes, "spans", _without_spans("content", "spans").alias("kept"))
 
@@ -73,20 +76,16 @@ class RepeatSearch:
         """The ranges from ``start`` up to ``end`` in which the repeated windows of each text ``id`` begin."""
         cuts = written(self._cut(texts, anchor_lengths[0]))
         sizes = cuts.select("home", "piece", F.length("content").alias("size")).distinct()
-        homes = checkpointed(sizes.groupBy("home").agg(F.sum("size").alias("size"), F.count("*").alias("members")))
-        is_crowded = (F.col("size") > self.group_bytes) & F.lit(len(anchor_lengths) > 1)
+        homes = checkpointed(sizes.groupBy("home").agg(F.sum("size").alias("size")))
+        is_crowded = (F.col("size") > _GROUPS_PER_HOME * self.group_bytes) & F.lit(len(anchor_lengths) > 1)
         roomy_bytes, any_crowded = homes.agg(F.sum(F.when(~is_crowded, F.col("size"))), F.bool_or(is_crowded)).first()
-
-        copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
-        pieces = cuts.groupBy("home", F.col("piece").alias("id"), "content").agg(copies)
         groups = (roomy_bytes or 0) // self.group_bytes + 1
         if any_crowded:
-            pieces = written(join_back(pieces, homes, "home"))
-            crowded = pieces.where(is_crowded).select("id", "content", "copies")
-            found = self._merge_groups(pieces.where(~is_crowded), groups)
-            found = found.unionByName(self._repeated_starts(crowded, anchor_lengths[1:]))
+            crowded = Lookup.of(homes.where(is_crowded).select("home"), ["home"])
+            parted = self._repeated_starts(checkpointed(_pieces(crowded.join_to(cuts, "left_semi"))), anchor_lengths[1:])
+            found = self._merge_groups(_pieces(crowded.join_to(cuts, "left_anti")), groups).unionByName(parted)
         else:
-            found = self._merge_groups(pieces, groups)
+            found = self._merge_groups(_pieces(cuts), groups)
 
         ranges = found.groupBy(F.col("id").alias("piece")).agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         uses = cuts.groupBy("piece").agg(F.count("*").alias("members"))
@@ -118,7 +117,7 @@ class RepeatSearch:
         wanted = stretches.agg(F.collect_list(F.struct("home", "start", "end")).alias("stretches"))
         content = F.expr(f"substring(content, stretch.start + 1, stretch.end - stretch.start + {self.window - 1})")
         return (
-            join_lookup(texts, wanted, ["id"], "inner")
+            texts.join(wanted.hint("merge"), "id")
             .withColumn("stretch", F.explode("stretches"))
             .select("id", "copies", "stretch.home", F.col("stretch.start").alias("offset"), content.alias("content"))
             .withColumn("piece", F.unhex(F.sha2("content", 256)))
@@ -141,12 +140,19 @@ class RepeatSearch:
         )
 
 
+def _pieces(cuts: DataFrame) -> DataFrame:
+    """Each different piece once, with its digest as ``id`` and its ``copies`` counted up to two."""
+    copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+    return cuts.groupBy("home", F.col("piece").alias("id"), "content").agg(copies)
+
+
 def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int, length: int) -> Iterator[pa.RecordBatch]:
     """The runs of consecutive windows with one anchor.
 
     A run ``is_multiple`` if it may hold a repeat all by itself: its text has copies, or its anchor
     occurs more than once in it.
     """
+    reuse_freed_memory()
     powers, inverses = (
         np.cumprod(np.full(_SECTION + window, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64))
     )
@@ -181,6 +187,7 @@ def _least_hashes(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
 
 
 def _transform_shard(pieces: pa.Table) -> pa.Table:
+    reuse_freed_memory()
     data, offsets = flat_bytes(pieces["content"].combine_chunks())
     shard = {
         "group": pieces["group"][:1],
@@ -194,6 +201,7 @@ def _transform_shard(pieces: pa.Table) -> pa.Table:
 
 def _merge_shards(shards: pa.Table, window: int) -> pa.Table:
     """A window is repeated if its interval of the merged order has two rows, or one that stands for two."""
+    reuse_freed_memory()
     ids, lengths, copies = (pc.list_flatten(shards[name]) for name in ("ids", "lengths", "copies"))
     lengths = lengths.to_numpy()
     index = bwt.Shards.of([np.frombuffer(value.as_buffer(), bwt.SYMBOL) for value in shards["transform"]])
