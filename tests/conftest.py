@@ -6,20 +6,30 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.compare import rows_of
 from tests.rows import awkward_tables, deliver
 from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.session import build_session
 from tillwise.sources.store import TableStore
 
+# The tests run thousands of tiny queries, for which the optimising compiler costs more than it gains.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:+UseParallelGC",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.ui.enabled": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -70,3 +80,14 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def result(spark, tmp_path) -> Callable[..., list[tuple]]:
+    """Run a job on a data folder that holds just the given tables, and return its rows in order."""
+
+    def run(job: Callable, *arguments, **tables: list[tuple]) -> list[tuple]:
+        deliver(tmp_path, **tables)
+        return rows_of(job(spark, str(tmp_path), *arguments))
+
+    return run

@@ -146,4 +146,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "rules": rules,
         "next_rules": next_rules,
         "rule_drafts": [*drafts, (3, *rule(1, "[", ""))],
+        "erasure_requests": [
+            *((number, gid, stamp(1)) for number, gid in enumerate([BOB, BOB, None, "", ANN.upper(), member(3)])),
+            (6, member(6), datetime(2026, 1, 6, tzinfo=UTC)),
+            (7, ANN, datetime(2026, 1, 6, 0, 0, 1, tzinfo=UTC)),
+        ],
     }

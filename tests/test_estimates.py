@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.compare import query, rows_of
+from tests.rows import frame, money, sale
 from tillwise.reports import segments, sketches, sql
 
 
@@ -91,3 +92,10 @@ def test_the_control_group_depends_on_the_seed_and_not_on_partitioning(spark):
     assert rows_of(segments.control_sample(members.repartition(5), seed=1)) == first
     overlap = sum(a[2] and b[2] for a, b in zip(first, rows_of(segments.control_sample(members, seed=2))))
     assert 5 <= overlap <= 40
+
+
+def test_a_spend_of_any_size_comes_back_unchanged(spark):
+    spends = {"large": money("1234567890123456.78"), "middle": money("9999999999999.99"), "small": money("0.07")}
+    ledger = frame(spark, "ledger", [sale(amount=amount, category=name) for name, amount in spends.items()])
+    found = sketches.value_quantiles(ledger).select("merchant_category", "spend_value")
+    assert rows_of(found) == sorted(list(spends.items()) * len(sketches.PERCENT_LEVELS))

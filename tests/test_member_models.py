@@ -181,3 +181,9 @@ def test_the_repeat_buying_fit_recovers_the_parameters_of_simulated_members(spar
 def test_a_daily_shopper_long_gone_has_no_chance_rather_than_an_overflow(spark):
     gone = spark.range(1).selectExpr("100000L AS repeat_days", "100000 AS last_offset", "900000 AS age_days")
     assert gone.select(repeat_buying.alive_probability(repeat_buying.START)).first()[0] == 0
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(repeat_buying, "MAX_STEPS", 1)
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        repeat_buying.run_member_alive_model(spark, sample_dir)

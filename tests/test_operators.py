@@ -3,7 +3,9 @@
 import math
 import random
 from collections import Counter
+from datetime import date
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,9 +14,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tillwise.models.similarity import recommend_merchants
 from tillwise.operators import baskets, graphs, ranks
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.neighbours import nearest_neighbours
+from tillwise.reports.merchants import merchant_overlap
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -52,12 +56,23 @@ def test_a_salted_join_spreads_identical_rows_over_tasks(spark, no_broadcasts, c
     assert max(row["count"] for row in per_task) < 30_000 / 3
 
 
-def test_co_occurrence_counts_shared_baskets_beyond_one_block_of_tallies(spark):
+def test_co_occurrence_counts_shared_baskets_beyond_one_part(spark):
     rng = random.Random(0)
-    names = [f"m{index:02}" for index in range(baskets.TALLY_WIDTH * 2 + 3)]
+    names = [f"m{index:03}" for index in range(baskets.PART_SIZE * 2 + 3)]
     sets = [sorted(rng.sample(names, rng.randint(1, 6))) for _ in range(150)] * 2 + [names]
-    matrix = baskets.co_occurrence(spark.createDataFrame([(held,) for held in sets], "merchants array<string>"), names)
-    assert dict(matrix.collect()) == {a: [sum(a in held and b in held for held in sets) for b in names] for a in names}
+    pairs = baskets.co_occurrence(spark.createDataFrame([(held,) for held in sets], "merchants array<string>"))
+    assert rows_of(pairs) == [(a, b, sum(a in held and b in held for held in sets)) for a, b in combinations(names, 2)]
+
+
+def test_overlaps_and_offers_among_twenty_thousand_sparse_merchants(spark):
+    purchases = spark.range(40_000).selectExpr(
+        "string(id div 2) AS gid",
+        "string((id + 1) div 2 % 20000) AS merchant_name",
+        "DATE '2025-01-10' AS transaction_date",
+    )
+    overlap = merchant_overlap(purchases).groupBy("members_a", "members_b", "shared_members").count()
+    assert overlap.collect() == [(2, 2, 1, 20_000)]
+    assert recommend_merchants(purchases, date(2025, 3, 31)).count() == 3 * 20_000
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
@@ -108,3 +123,13 @@ def test_a_crowd_of_equal_profiles_spans_blocks_and_finds_itself(spark):
     assert Counter(row.id for row in found) == dict.fromkeys(map(str, range(501)), 5)
     assert len({(row.id, row.neighbour) for row in found if row.id != row.neighbour}) == len(found)
     assert all(row.similarity == pytest.approx(float(row.id != "500")) for row in found)
+
+
+def test_neighbours_do_not_depend_on_the_partitioning(spark, configure):
+    rng = random.Random(4)
+    profiles = profiles_of(spark, [{feature: rng.random() for feature in rng.sample(range(9), 3)} for _ in range(700)])
+    found = []
+    for tasks in (2, 7):
+        configure({"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        found.append(rows_of(nearest_neighbours(profiles.repartition(tasks), 5, block_size=32)))
+    assert found[0] == found[1]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter on large data, and that results cannot reveal."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 from tests.rows import HOUSE_CARD
 from tillwise.audits import rules
 from tillwise.functions.dates import MONTH, month_of
-from tillwise.operators import layout, marts
+from tillwise.operators import layout, marts, overrides, upserts
+from tillwise.operators.feeds import read_sales
 from tillwise.operators.joins import BROADCAST_SETTING, Lookup
 from tillwise.parameters import LEDGER_CLOSE
 from tillwise.plans import staging
-from tillwise.plans.transactions import read_ledger
-from tillwise.reports import sales
+from tillwise.plans.transactions import TRANSACTION_TABLE, TRANSACTIONS, read_ledger
+from tillwise.reports import sales, segments
+from tillwise.sources.readers import Sources
 
 
 @pytest.fixture
@@ -86,3 +89,30 @@ def test_one_member_on_one_day_is_written_by_many_tasks(spark, store, configure,
     )
     stored = store.publish("hot", arrange(store.publish("source", rows)), MONTH)
     assert max(row["count"] for row in stored.groupBy(F.input_file_name()).count().collect()) < 80_000 / 4
+
+
+def test_only_invoices_that_pass_the_filter_of_marks_are_shuffled(spark, sample_dir, no_broadcasts, plan_of):
+    marks = overrides.as_sales_lookup(staging.run_override_marks(spark, sample_dir))
+    labelled = read_sales(spark, Sources.under(sample_dir)).withColumn("affiliation_type", F.lit("any"))
+    plan = plan_of(overrides.apply_override(labelled, marks))
+    _, shuffled_sales, _ = plan.split("Exchange hashpartitioning")
+    assert "pos_receipts" in plan and "pos_receipts" not in shuffled_sales
+    assert "einvoices" in shuffled_sales and "BroadcastHashJoin [_word" in shuffled_sales
+
+
+def test_the_files_of_a_large_merged_month_cover_separate_members(spark, store, sample_dir, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(upserts, "ROWS_PER_FILE", 1000)
+    undated = {name: F.lit(None).cast("date") for name in ("transaction_date", MONTH)}
+    changes = read_ledger(spark, sample_dir).withColumns({**undated, "_precedence": F.lit(0)})
+    with store.update() as draft:
+        TRANSACTION_TABLE.upsert(draft, changes, {None: changes.count()})
+    per_file = store.read(TRANSACTIONS).groupBy(F.input_file_name().alias("file")).agg(F.min("gid"), F.max("gid"))
+    ranges = sorted(per_file.drop("file").collect())
+    assert len(ranges) > 4 and all(one[1] <= other[0] for one, other in pairwise(ranges))
+
+
+def test_no_window_holds_all_values_of_a_metric(spark, sample_dir, plan_of):
+    values = segments.member_values(read_ledger(spark, sample_dir), LEDGER_CLOSE.as_of)
+    windows = re.findall(r"windowspecdefinition\(([^(]*value#)", plan_of(segments.merit_quintiles(values)))
+    assert windows and all("band#" in window for window in windows)

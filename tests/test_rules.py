@@ -5,7 +5,7 @@ from tests.rows import frame, invoice, rule
 from tillwise.audits.rules import refused_drafts, rule_faults
 from tillwise.labels import IN_GROUP, OFFLINE, OTHER, OUT_OF_GROUP
 from tillwise.operators.rules import MERCHANT_COLUMNS, UNRECOGNISED, InvalidRuleList, RuleList, merchant_lookup
-from tillwise.sources.readers import rule_source
+from tillwise.sources.readers import Sources, rule_source
 
 # All shops and rules in this file, the faulty ones included, are made up for the tests.
 SHAPES = [
@@ -68,9 +68,20 @@ def test_an_empty_list_recognises_nothing(spark):
     assert rows_of(merchant_lookup(frame(spark, "rules", []))) == [UNRECOGNISED]
 
 
-def test_a_long_list_still_runs(spark):
-    rules = [rule(order, f"^shop {order}( .+)?$", f"M{order}") for order in range(600)]
-    assert labels_of(spark, rules, ["shop 599 west"])["shop 599 west"][0] == "M599"
+def test_a_list_of_any_length_runs(spark):
+    rules = [rule(order, f"^shop {order}( .+)?$", f"M{order}") for order in range(600)] + [rule(600, "shop", "Any")]
+    names = {f"shop {order} west": f"M{order}" for order in range(0, 600, 7)} | {"shop": "Any", "": OTHER, None: OTHER}
+    assert {place: labels[0] for place, labels in labels_of(spark, rules, list(names)).items()} == names
+    longer = frame(spark, "rules", [rule(order, f"shop {order}", "Any") for order in range(10_050)])
+    assert len(RuleList.load(longer).patterns) == 10_050
+
+
+def test_labelling_per_name_in_blocks_equals_labelling_per_row(spark, sample_dir, monkeypatch, no_broadcasts):
+    sources = Sources.under(sample_dir)
+    rules, invoices = RuleList.load(sources.next_rules.read(spark)), sources.invoices.read(spark)
+    per_row = rows_of(rules.label(invoices))
+    monkeypatch.setattr("tillwise.operators.rules.RULES_PER_BLOCK", 4)
+    assert rows_of(rules.label(invoices)) == per_row
 
 
 def test_a_repeated_pattern_keeps_its_first_position_and_last_values(spark):

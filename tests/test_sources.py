@@ -2,14 +2,17 @@ import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.rows import deliver, detail, frame, receipt
-from tillwise.sources import schemas
-from tillwise.sources.readers import Source
+from tests.rows import RULES, deliver, detail, frame, invoice, receipt
+from tillwise.plans.ingestion import Ingestion
+from tillwise.sources import files, schemas
+from tillwise.sources.readers import Source, Sources
 from tillwise.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
+from tillwise.streaming import jobs
 from tillwise.streaming.runner import drain
 
 
@@ -63,7 +66,39 @@ def test_working_folders_are_distinct_and_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_file_system_must_name_its_shared_folder(spark, master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, sparkUser=lambda: "user")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc))
+
+
+@pytest.mark.parametrize("feed", ["receipts", "invoices", "details"])
+def test_every_later_file_is_checked_before_anything_is_published(spark, store, tmp_path, feed):
+    rows = {"receipts": [receipt()], "invoices": [invoice()], "details": [detail()]}
+    source = getattr(deliver(tmp_path, rules=RULES, **rows), feed)
+
+    def ingest():
+        return Ingestion(Sources.under(str(tmp_path)), store, 0).run()
+
+    ingest()
+    published, later = store.snapshot().number, f"{source.location}/z later.parquet"
+    good = frame(spark, feed, [("later", *rows[feed][0][1:])]).toArrow()
+    number = good.column_names[0]
+    for faulty in (good.drop_columns(number), good.rename_columns({number: "no"}), good.set_column(0, number, [[1]])):
+        pq.write_table(faulty, later)
+        for attempt in (lambda: source.read(spark), lambda: source.stream(spark), ingest):
+            with pytest.raises(schemas.SchemaMismatch, match=f"z later.parquet: column {number} is"):
+                attempt()
+    assert store.snapshot().number == published
+    pq.write_table(good, later)
+    assert ingest().count() == 2 + (feed != "details")
+
+
+def test_a_later_run_opens_only_the_footers_of_new_files(store, tmp_path, monkeypatch):
+    deliver(tmp_path, invoices=[invoice("A")])
+    jobs.drop_redeliveries(deliver(tmp_path, invoices=[invoice("B")]), store)
+    opened = []
+    monkeypatch.setattr(files, "parquet_layout", lambda spark, uri: opened.append(uri))
+    assert jobs.drop_redeliveries(deliver(tmp_path, invoices=[invoice("C")]), store).count() == 3
+    assert len(opened) == 1

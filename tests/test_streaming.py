@@ -188,11 +188,13 @@ def test_change_feed(spark, store, run_through):
     )
 
 
-def test_the_change_feed_refuses_to_go_back_in_time(spark, store, tmp_path):
-    changes.change_feed(stream_sales(spark, deliver(tmp_path, receipts=[receipt(load=1)], invoices=[])), store)
-    with pytest.raises(StreamingQueryException, match="out of stamp order"):
-        changes.change_feed(stream_sales(spark, deliver(tmp_path, receipts=[receipt(amount=5)])), store)
-    assert store.read(changes.CHANGE_LOG).count() == 1
+def test_the_change_feed_sets_a_late_load_aside_and_goes_on(spark, store, tmp_path):
+    jobs.change_feed(deliver(tmp_path, receipts=[receipt(load=1)], invoices=[]), store)
+    jobs.change_feed(deliver(tmp_path, receipts=[receipt(amount=5)], invoices=[invoice(load=1)]), store)
+    log = jobs.change_feed(deliver(tmp_path, receipts=[receipt(amount=7, load=2), receipt("R2", load=1)]), store)
+    assert rows_of(log.select("transaction_id", "old_amount", "new_amount")) == [("R1", None, 100), ("R1", 100, 7)]
+    assert rows_of(store.read(changes.OUT_OF_ORDER).select("transaction_id")) == [("I1",), ("R1",), ("R2",)]
+    assert store.snapshot().notes[changes.OUT_OF_ORDER] == 3
 
 
 def test_drop_redeliveries(spark, store, run_through):
@@ -260,3 +262,16 @@ def test_stored_rows_of_quiet_months_are_narrowed_even_if_the_whole_batch_is_too
         (july, "A"),
         (july, "B"),
     ]
+
+
+def test_one_late_row_reads_a_small_part_of_a_large_month(spark, store, configure):
+    day = "date_add(DATE '2025-07-01', int(id % 30)) AS transaction_date"
+    july = Arrivals.of(spark.range(600_000).selectExpr("string(id % 9973) AS gid", "string(id) AS transaction_id", day))
+    with store.update() as draft:
+        draft.append("log", july.in_state_order(july.rows), "transaction_month")
+        configure({"spark.sql.adaptive.enabled": "false"})
+        recalled = Arrivals.of(july.rows.where("transaction_id = '45'")).recall(draft, "log", TRANSACTION_KEY)
+        assert [row.transaction_id for row in recalled.collect()] == ["45"]
+    leaves = recalled._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    assert scan.metrics().apply("numOutputRows").value() <= 600_000 / 15

@@ -102,9 +102,9 @@ def standing_invoices(invoices: DataFrame) -> DataFrame:
 
 def top_unmatched_places(invoices: DataFrame, rules: RuleList, count: int = 100) -> DataFrame:
     """The ``count`` seller names with most spend that no pattern matches."""
+    standing, position = rules.first_match(standing_invoices(invoices))
     places = (
-        standing_invoices(invoices)
-        .where(F.isnotnull("place_name") & (rules.first_match() == 0))
+        standing.where(F.isnotnull("place_name") & (position == 0))
         .groupBy("place_name")
         .agg(
             money_total().alias("total_amount"),
@@ -121,11 +121,9 @@ def rule_change_impact(invoices: DataFrame, old: RuleList, new: RuleList) -> Dat
     """The invoices, places, members and money that each change of merchant or label would move."""
     fields = ("merchant", "affiliation", "category", "channel")
     before, after = ([f"{side}_{field}" for field in fields] for side in ("old", "new"))
-    labelled = (
-        standing_invoices(invoices)
-        .select("*", F.inline_outer(F.array(old.merchant_of())).alias(*before))
-        .select("*", F.inline_outer(F.array(new.merchant_of())).alias(*after))
-    )
+    labelled = standing_invoices(invoices)
+    for rules, names in ((old, before), (new, after)):
+        labelled = rules.label(labelled).toDF(*labelled.columns, *names)
     return (
         labelled.where(F.array(*before) != F.array(*after))
         .groupBy(*before, *after)
@@ -190,7 +188,9 @@ def run_rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_change_impact(sources.invoices.read(spark), old, new)
 
 
-def run_ledger_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of the ledger carries labels that the list in force would no longer give."""
-    sources = Sources.under(data_dir)
-    return label_drift(sources.ledger.read(spark), sources.rules.read(spark))
+def run_ledger_label_drift(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Show how much of the ledger carries labels that the list in force would no longer give.
+
+    ``ledger`` names other transactions than the data folder's: a warehouse folder, or ``table:NAME``.
+    """
+    return label_drift(read_ledger(spark, ledger or data_dir), Sources.under(data_dir).rules.read(spark))

@@ -14,22 +14,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillwise import audits, models, plans, reports
+from tillwise.labels import INVOICE_FEED, RECEIPT_FEED
+from tillwise.operators.exclusions import Load
 from tillwise.operators.overrides import OverrideScope
-from tillwise.operators.rules import OWN_CHAIN, InvalidRuleList
+from tillwise.operators.rules import OWN_CHAIN, InvalidRuleList, RuleList
 from tillwise.operators.upserts import MERGE_SHARE
 from tillwise.parameters import ReportingRun, parse_flow_version
+from tillwise.plans.erasure import due_members, erase_members
 from tillwise.plans.ingestion import STANDARD_COLUMNS, Ingestion
-from tillwise.plans.reporting import PUBLISHED_TABLES, refresh_changed_months
-from tillwise.plans.scheduled import MARTS, ingest_and_report
+from tillwise.plans.reporting import refresh_from_catalog
+from tillwise.plans.scheduled import MARTS, report
 from tillwise.plans.transactions import INGESTED, TRANSACTIONS, compact_transactions, seed_transactions
+from tillwise.plans.upkeep import relabel_stored
+from tillwise.plans.withdrawal import withdraw_load
 from tillwise.session import build_session
-from tillwise.sources.catalog import expose_as_views
-from tillwise.sources.readers import Sources, rule_source
+from tillwise.sources.readers import FEEDS, Sources, rule_source
 from tillwise.sources.schemas import SchemaMismatch
-from tillwise.sources.store import Snapshot, TableStore
+from tillwise.sources.store import TableStore
 from tillwise.streaming.jobs import ALL_JOBS
 
-FEEDS = ("receipts", "invoices", "details")
 STREAMS = {job.__name__: job for job in ALL_JOBS}
 
 
@@ -77,6 +80,7 @@ def _ingestion(options: Namespace, warehouse: TableStore) -> Ingestion:
         own_chain=OWN_CHAIN._replace(merchant_name=options.own_chain),
         files_per_batch=options.files_per_batch,
         merge_share=options.merge_share,
+        table_name=options.table,
     )
 
 
@@ -99,21 +103,43 @@ def _compact(options: Namespace) -> None:
     print(f"months rewritten: {len(months)}")
 
 
-def _expose(options: Namespace, tables: Snapshot) -> None:
-    if options.database:
-        expose_as_views(tables, PUBLISHED_TABLES, options.database)
-
-
 def _marts(options: Namespace) -> None:
     run = ReportingRun.resolve(options.as_of, options.stamp)
     warehouse = TableStore(build_session(), options.warehouse)
-    _expose(options, refresh_changed_months(warehouse.child(INGESTED), warehouse.child(MARTS), run))
+    if options.source:
+        refresh_from_catalog(options.source, warehouse.child(MARTS), run, options.database)
+    else:
+        report(warehouse.child(INGESTED), warehouse.child(MARTS), run, options.database)
 
 
 def _run(options: Namespace) -> None:
     run = ReportingRun.resolve(options.as_of, options.stamp)
     warehouse = TableStore(build_session(), options.warehouse)
-    _expose(options, ingest_and_report(_ingestion(options, warehouse), warehouse.child(MARTS), run))
+    _ingestion(options, warehouse).run()
+    report(warehouse.child(INGESTED), warehouse.child(MARTS), run, options.database)
+
+
+def _relabel(options: Namespace) -> None:
+    store = TableStore(build_session(), options.warehouse).child(INGESTED)
+    source = rule_source(options.rules) if options.rules else Sources.under(options.data).rules
+    changed = relabel_stored(store, RuleList.load(source.read(store.spark)), options.own_chain)
+    print(f"rows relabelled: {changed.count()}")
+
+
+def _withdraw(options: Namespace) -> None:
+    run = ReportingRun.resolve(options.as_of, options.stamp)
+    warehouse = TableStore(build_session(), options.warehouse)
+    changed = withdraw_load(_ingestion(options, warehouse), Load(options.feed, options.day))
+    report(warehouse.child(INGESTED), warehouse.child(MARTS), run, options.database)
+    print(f"sales per outcome: {dict(changed.groupBy('outcome').count().collect())}")
+
+
+def _erase(options: Namespace) -> None:
+    run, spark = ReportingRun.resolve(options.as_of, options.stamp), build_session()
+    warehouse, streams = TableStore(spark, options.warehouse), [TableStore(spark, root) for root in options.stream]
+    members = due_members(Sources.under(options.data).erasure_requests.read(spark), run.stamp)
+    for folder in erase_members(members, warehouse.child(INGESTED), warehouse.child(MARTS), run, streams):
+        print(folder)
 
 
 def _stream(options: Namespace) -> None:
@@ -151,14 +177,19 @@ def _warehouse_option(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="folder of the transaction table and the marts")
 
 
+def _labelling_options(command: ArgumentParser) -> None:
+    command.add_argument("--rules", help="another location for the rule list: a path, a .toml file or table:NAME")
+    command.add_argument("--own-chain", default=OWN_CHAIN.merchant_name, help="merchant of all receipts")
+
+
 def _ingestion_options(command: ArgumentParser) -> None:
     add = command.add_argument
-    for source in (*FEEDS, "rules"):
+    for source in FEEDS:
         add(f"--{source}", help="another location for this source: a path or table:NAME")
     add("--flow-version", type=parse_flow_version, required=True, help="a number from 0; raise it to reread the feeds")
     add("--override-scope", choices=list(OverrideScope), default=OverrideScope.LATEST_LOAD)
     add("--columns", nargs="+", default=STANDARD_COLUMNS, help="columns of the transaction table")
-    add("--own-chain", default=OWN_CHAIN.merchant_name, help="merchant of all receipts")
+    add("--table", help="catalog name under which to keep a view of the transaction table")
     add("--files-per-batch", type=int, help="most files of each feed per micro-batch")
     add("--merge-share", type=float, default=MERGE_SHARE, help="share of changes at which a month is rewritten")
 
@@ -166,6 +197,9 @@ def _ingestion_options(command: ArgumentParser) -> None:
 def _reporting_options(command: ArgumentParser) -> None:
     command.add_argument("--as-of", help="day that recency counts to; blank means today in Asia/Taipei")
     command.add_argument("--stamp", help="run stamp in epoch seconds; blank means now")
+
+
+def _database_option(command: ArgumentParser) -> None:
     command.add_argument("--database", help="catalog database in which to keep a view of each fact and mart")
 
 
@@ -180,13 +214,26 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    ingesting = _data_option, _warehouse_option, _ingestion_options
-    command("run", _run, "ingest new loads, then refresh the marts", *ingesting, _reporting_options)
+    ingesting = _data_option, _warehouse_option, _labelling_options, _ingestion_options
+    reporting = _reporting_options, _database_option
+    command("run", _run, "ingest new loads, then refresh the marts", *ingesting, *reporting)
 
     ingest = command("ingest", _ingest, "ingest new loads", *ingesting)
     ingest.add_argument("--full-refresh", action="store_true", help="empty the table and reread the feeds")
 
-    command("marts", _marts, "refresh the marts from the ingested transactions", _warehouse_option, _reporting_options)
+    marts = command("marts", _marts, "refresh the marts from the ingested transactions", _warehouse_option, *reporting)
+    marts.add_argument("--source", help="catalog name of a transaction table or view to build them from instead")
+
+    relabelling = _data_option, _warehouse_option, _labelling_options
+    command("relabel", _relabel, "give all stored transactions the labels of the rule list", *relabelling)
+
+    withdraw = command("withdraw", _withdraw, "take a faulty load back out", *ingesting, *reporting)
+    withdraw.add_argument("--feed", choices=[RECEIPT_FEED, INVOICE_FEED], required=True)
+    withdraw.add_argument("--day", type=date.fromisoformat, required=True, help="day of the load's stamp in UTC")
+
+    erasing = _data_option, _warehouse_option, _reporting_options
+    erase = command("erase", _erase, "erase members on request, and list the old folders to delete", *erasing)
+    erase.add_argument("--stream", action="append", default=[], help="store of a member_month_value stream")
 
     seed = command("seed", _seed, "start a new warehouse from an existing ledger", _data_option, _warehouse_option)
     seed.add_argument("--ledger", help="another location for the ledger: a path or table:NAME")

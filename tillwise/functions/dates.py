@@ -17,10 +17,16 @@ def month_of(day: Column | str = "transaction_date") -> Column:
     return F.trunc(day, "month").alias(MONTH)
 
 
+def in_days(column: str, days: Collection[date | None]) -> Column:
+    """True where a column holds one of ``days``, in which None stands for no date."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(day for day in days if day))
+    is_listed = F.expr(f"{column} IN ({listed})" if listed else "false")
+    return is_listed | F.isnull(column) if None in days else is_listed
+
+
 def in_months(months: Collection[date | None]) -> Column:
     """True where ``transaction_month`` is one of ``months``, in which None stands for the null month."""
-    listed = F.col(MONTH).isin(sorted(month for month in months if month))
-    return listed | F.isnull(MONTH) if None in months else listed
+    return in_days(MONTH, months)
 
 
 def month_number(day: Column | str) -> Column:

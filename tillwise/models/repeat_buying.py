@@ -6,6 +6,7 @@ beta(a, b) distributed chance. The four parameters are fitted by maximum likelih
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterator
 from datetime import date
 from itertools import combinations_with_replacement
@@ -101,12 +102,16 @@ def _maximise(evaluate: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -
         move = step * radius / max(radius, np.linalg.norm(step))
         trial = (best + move).clip(-_LOG_LIMIT, _LOG_LIMIT)
         if slope @ (trial - best) < TOLERANCE:
-            break
+            return best
+    warnings.warn(f"the repeat-buying model did not converge in {MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
     return best
 
 
 def fit(histories: DataFrame) -> Parameters:
-    """The most likely parameters. Equal histories are counted once, so the calendar bounds each pass."""
+    """The most likely parameters, or the best found with a warning if the fit does not converge.
+
+    Equal histories are counted once, so the calendar bounds each pass.
+    """
     cases = checkpointed(histories.groupBy("repeat_days", "last_offset", "age_days").count())
     logs = _maximise(lambda points: mean_log_likelihoods(cases, np.exp(points)), np.log(START))
     return Parameters(*np.exp(logs).tolist())

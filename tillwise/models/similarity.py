@@ -6,28 +6,34 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import dated_by
 from tillwise.models.quarters import BACKTEST_CUTOFF, in_quarter
-from tillwise.operators.baskets import at_named_merchants, baskets, co_occurrence, merchant_names
-from tillwise.operators.joins import join_lookup
-from tillwise.operators.neighbours import nearest_neighbours
+from tillwise.operators.baskets import at_named_merchants, baskets, co_occurrence
+from tillwise.operators.joins import Lookup, join_lookup
+from tillwise.operators.neighbours import BLOCK_SIZE, ORDERINGS, nearest_neighbours
+from tillwise.operators.ranks import running_totals
 from tillwise.parameters import LEDGER_CLOSE
 from tillwise.plans.transactions import read_ledger
 from tillwise.reports.segments import member_values
 from tillwise.sources.scratch import checkpointed
 
+_POPULAR_VOTE = 0.01
 
-def lookalike_members(transactions: DataFrame, count: int = 5) -> DataFrame:
+
+def lookalike_members(
+    transactions: DataFrame, count: int = 5, orderings: int = ORDERINGS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For each member, ``count`` others whose spend is spread over merchants most alike, by cosine."""
     spend = (
         transactions.groupBy("gid", "merchant_name")
         .agg(F.sum("transaction_amount").alias("amount"))
         .selectExpr("gid AS id", "xxhash64(merchant_name) AS feature", "double(amount) AS weight")
     )
-    return nearest_neighbours(spend, count).toDF("gid", "neighbour_rank", "neighbour_gid", "similarity")
+    found = nearest_neighbours(spend, count, orderings, block_size)
+    return found.toDF("gid", "neighbour_rank", "neighbour_gid", "similarity")
 
 
 def cluster_members(values: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -45,12 +51,13 @@ def cluster_members(values: DataFrame, clusters: int = 5, seed: int = 0) -> Data
     return values.withColumn("cluster_id", nearest.cast("int"))
 
 
-def recommend_merchants(transactions: DataFrame, cutoff: date, count: int = 3) -> DataFrame:
+def recommend_merchants(transactions: DataFrame, cutoff: date, count: int = 3, companions: int = 30) -> DataFrame:
     """The ``count`` best offers per member among merchants that are active but new to them.
 
-    A merchant's score is the share of another merchant's members who also use it, averaged over the
-    member's own merchants. Only purchases up to ``cutoff`` are learned from; ``bought_later`` tells
-    whether the member went there in the following quarter.
+    This is an item-based neighbourhood model. Each of a member's merchants votes for its closest
+    ``companions`` with the share of its members who also use them. The most popular merchants get a smaller
+    vote from everybody, so no member runs out of offers. Only purchases up to ``cutoff`` are learned from;
+    ``bought_later`` tells whether the member went there in the following quarter.
     """
     usage = checkpointed(
         at_named_merchants(transactions)
@@ -59,46 +66,48 @@ def recommend_merchants(transactions: DataFrame, cutoff: date, count: int = 3) -
         .agg(F.bool_or(dated_by(cutoff)).alias("used"), F.bool_or(in_quarter(cutoff, 0)).alias("used_lately"))
     )
     history = usage.where("used")
-    offers = merchant_names(usage.where("used_lately"))
-    # One imagined member who does and one who does not keep a tiny merchant's shares away from 0 and 1.
-    chances = F.transform("shared", lambda shared: (shared + 1) / (F.col("count") + 2))
-    affinities = (
-        co_occurrence(baskets(history), offers)
-        .join(history.groupBy("merchant_name").count(), "merchant_name")
-        .select("merchant_name", chances.alias("chances"))
-    )
-
-    used, name = F.col("used"), F.col("merchant_name")
-    members = (
-        join_lookup(usage.repartition("gid"), affinities, ["merchant_name"])
-        .groupBy("gid")
-        .agg(
-            F.collect_list(F.when(used, name)).alias("known"),
-            F.collect_list(F.when(~used, name)).alias("discovered"),
-            F.sort_array(F.collect_list(F.when(used, F.col("chances")))).alias("chances"),
-        )
-        .where(F.size("known") > 0)
-    )
-    scores = F.aggregate(
-        "chances",
-        F.array_repeat(F.lit(0.0), len(offers)),
-        lambda total, row: F.zip_with(total, row, lambda so_far, chance: so_far + chance / F.size("known")),
+    audiences = checkpointed(
+        history.groupBy("merchant_name").agg(F.count("*").alias("members"), F.bool_or("used_lately").alias("is_offer"))
     )
-    scored = F.arrays_zip(scores.alias("score"), F.lit(offers).cast("array<string>").alias("name"))
-    new = F.filter(scored, lambda offer: ~F.array_contains("known", offer["name"]))
-    best = F.posexplode(F.slice(F.sort_array(new, asc=False), 1, count)).alias("position", "offer")
-    return members.select("gid", "discovered", best).select(
-        "gid",
-        (F.col("position") + 1).alias("offer_rank"),
-        F.col("offer.name").alias("merchant_name"),
-        "offer.score",
-        F.array_contains("discovered", F.col("offer.name")).alias("bought_later"),
+    learned = join_lookup(history, _companions(history, audiences, companions), ["merchant_name"], "inner")
+    votes = learned.select("gid", F.inline("companions")).unionByName(_popular_offers(history, audiences, count))
+    candidates = (
+        votes.unionByName(usage.drop("used_lately"), allowMissingColumns=True)
+        .groupBy("gid", "merchant_name")
+        .agg(F.sum(F.col("vote").cast("decimal(18,15)")).cast("double").alias("score"), F.bool_or("used").alias("used"))
+        .where("score IS NOT NULL AND used IS NOT TRUE")
     )
-
-
-def run_lookalike_members(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("gid").orderBy(F.desc("score"), "merchant_name")).alias("offer_rank")
+    ranked = candidates.select("gid", rank, "merchant_name", "score", F.isnotnull("used").alias("bought_later"))
+    return ranked.where(F.col("offer_rank") <= count)
+
+
+def _companions(history: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
+    """For each merchant, the ``companions``: the offers that most of its members also use, each with that share."""
+    both_ways = "stack(2, merchant_a, merchant_b, merchant_b, merchant_a) AS (voter, merchant_name)"
+    sizes = Lookup.of(audiences, ["merchant_name"])
+    pairs = sizes.join_to(checkpointed(co_occurrence(baskets(history)).selectExpr(both_ways, "shared")))
+    place = F.row_number().over(Window.partitionBy("voter").orderBy(F.desc("shared"), "merchant_name"))
+    closest = pairs.where("is_offer").withColumn("place", place).where(F.col("place") <= count)
+    voters = sizes.join_to(closest.selectExpr("voter AS merchant_name", "merchant_name AS offer", "shared"))
+    # Two imagined members who use nothing else keep a tiny merchant from voting with certainty.
+    companion = F.struct(F.col("offer").alias("merchant_name"), F.expr("shared / (members + 2)").alias("vote"))
+    return voters.groupBy("merchant_name").agg(F.collect_list(companion).alias("companions"))
+
+
+def _popular_offers(history: DataFrame, audiences: DataFrame, count: int) -> DataFrame:
+    """A small ``vote`` from each member for so many of the most popular offers that ``count`` must be new."""
+    offers = running_totals(audiences.where("is_offer"), [], [F.desc("members"), "merchant_name"], place=F.lit(1))
+    wanted = history.groupBy("gid").count().selectExpr("gid", f"explode(sequence(0, count + {count - 1})) AS place")
+    votes = join_lookup(wanted, offers.select("place", "merchant_name"), ["place"], "inner")
+    return votes.select("gid", "merchant_name", (_POPULAR_VOTE / (F.col("place") + 1)).alias("vote"))
+
+
+def run_lookalike_members(
+    spark: SparkSession, data_dir: str, count: int = 5, orderings: int = ORDERINGS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Find each member's lookalikes, to widen a campaign's audience."""
-    return lookalike_members(read_ledger(spark, data_dir), count)
+    return lookalike_members(read_ledger(spark, data_dir), count, orderings, block_size)
 
 
 def run_member_clusters(

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.labels import OTHER
-from tillwise.operators.rules import MAX_RULES
 
-# Companion merchants are tallied in this many columns at a time, which keeps generated code small.
-TALLY_WIDTH = 32
+# A basket is cut into parts of this many merchants, so that many tasks share the pairs of a very large one.
+PART_SIZE = 64
 
 
 def at_named_merchants(transactions: DataFrame) -> DataFrame:
@@ -19,38 +18,29 @@ def at_named_merchants(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("merchant_name") != OTHER)
 
 
-def merchant_names(rows: DataFrame) -> list[str]:
-    """The distinct merchants in code point order. They come from rule lists, which bounds their number."""
-    names = rows.select("merchant_name").distinct().orderBy("merchant_name").limit(MAX_RULES + 1).collect()
-    if len(names) > MAX_RULES:
-        raise ValueError(f"found over {MAX_RULES} merchants, more than a rule list can name")
-    return [row.merchant_name for row in names]
-
-
 def baskets(transactions: DataFrame, *by: Column | str) -> DataFrame:
     """The sorted distinct ``merchants`` of each member and group; no longer than the merchant list."""
     merchants = F.sort_array(F.collect_set("merchant_name"))
     return transactions.groupBy("gid", *by).agg(merchants.alias("merchants"))
 
 
-def co_occurrence(member_baskets: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row of the co-occurrence matrix per group and ``merchant_name``.
+def co_occurrence(member_baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """How many baskets are ``shared`` by ``merchant_a`` and a later ``merchant_b``, for the pairs that occur.
 
-    ``shared[i]`` counts the baskets that hold both this merchant and ``names[i]``. Equal baskets are
-    counted first, and each then adds to a row of tallies per merchant in it, so no basket is expanded
-    into its pairs.
+    Equal baskets are counted first, and pairs are summed in the task that forms them. The work follows
+    the pairs that exist, not the number of merchants.
     """
-    blocks = [list(names[start : start + TALLY_WIDTH]) for start in range(0, len(names), TALLY_WIDTH)]
-    width = min(len(names), TALLY_WIDTH)
-    distinct = member_baskets.groupBy(*by, "merchants").agg(F.count("*").alias("weight"))
-    spread = distinct.select("*", F.explode("merchants").alias("merchant_name")).select(
-        "*", F.posexplode(F.lit(blocks).cast("array<array<string>>")).alias("block", "companions")
+    distinct = member_baskets.where(F.size("merchants") > 1).groupBy(*by, "merchants").count()
+    parts = (
+        distinct.selectExpr("*", f"explode(sequence(1, size(merchants), {PART_SIZE})) AS a")
+        .selectExpr("*", f"explode(sequence(a, size(merchants), {PART_SIZE})) AS b")
+        .select(*by, "count", *(F.slice("merchants", F.col(side), PART_SIZE).alias(side) for side in "ab"))
+        .repartition("a", "b")
     )
-    tallies = [
-        F.expr(f"sum(if(array_contains(merchants, get(companions, {slot})), weight, 0))") for slot in range(width)
-    ]
-    per_block = spread.groupBy(*by, "merchant_name", "block").agg(
-        F.array(*tallies).cast("array<bigint>").alias("tallies")
+    return (
+        parts.withColumn("merchant_a", F.explode("a"))
+        .withColumn("merchant_b", F.explode("b"))
+        .where("merchant_a < merchant_b")
+        .groupBy(*by, "merchant_a", "merchant_b")
+        .agg(F.sum("count").alias("shared"))
     )
-    row = F.flatten(F.sort_array(F.collect_list(F.struct("block", "tallies")))["tallies"])
-    return per_block.groupBy(*by, "merchant_name").agg(F.slice(row, 1, len(names)).alias("shared"))

@@ -22,6 +22,8 @@ SALT = "_salt"
 _FIELD_BYTES = 16
 _HASH_ENTRY_BYTES = 32
 _LEAST_ROWS_PER_SALT = 64
+# A key filter has at most this many words of 64 bits, which is 16 MiB as a broadcast table.
+_FILTER_WORDS = 1 << 19
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -35,13 +37,14 @@ def keys_fit_broadcast(spark: SparkSession, count: int) -> bool:
 
 
 def _total_bytes(rows: DataFrame) -> Column:
-    """The uncompressed size of rows whose fields are scalars, text, or arrays of fixed-width values."""
+    """The uncompressed size of rows whose fields are scalars, text, or arrays of anything."""
     size = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _FIELD_BYTES
+            elements = F.array_size(field.name) * _FIELD_BYTES + F.octet_length(F.to_json(field.name))
+            size += F.coalesce(elements, F.lit(0))
     return F.coalesce(F.sum(size), F.lit(0))
 
 
@@ -101,6 +104,24 @@ class Lookup:
         salting = Salting.of(rows if keys is None else keys, self.key)
         return salting.spread(rows).join(salting.replicate(self.rows), [*self.key, SALT], how).drop(SALT)
 
+    def join_to_few(self, rows: DataFrame, may_match: Column, keys: DataFrame | None = None) -> DataFrame:
+        """A left join in which few rows find a partner, and only those for which ``may_match`` holds.
+
+        Where the lookup is too large to broadcast, a Bloom filter of fixed size is broadcast instead. The rows
+        that it or ``may_match`` rules out are not shuffled.
+        """
+        if fits_broadcast(rows.sparkSession, self.size):
+            return self.join_to(rows)
+        hashed = f"xxhash64({', '.join(self.key)})"
+        word = F.expr(f"shiftrightunsigned({hashed}, 18) % {_FILTER_WORDS}").alias("_word")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+        words = checkpointed(self.rows.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+        probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+        passes = may_match.eqNullSafe(True) & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        likely, ruled_out = (probed.where(wanted).select(*rows.columns) for wanted in (passes, ~passes))
+        joined = self.join_to(likely, keys=(rows if keys is None else keys).where(may_match))
+        return joined.unionByName(ruled_out, allowMissingColumns=True)
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """:meth:`Lookup.join_to` for a lookup that is used once."""

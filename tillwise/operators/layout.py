@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillwise.functions.dates import MONTH, month_of
@@ -20,11 +22,15 @@ def in_even_files(rows: DataFrame, partition: str, *order: str) -> DataFrame:
     return rows.hint("rebalance", _DATE_PARTITIONS, partition).sortWithinPartitions(partition, *order)
 
 
+def in_key_ranges(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """Cut the rows into ranges of ``transaction_month`` and ``key``, each sorted by ``order``."""
+    return rows.repartitionByRange(MONTH, *key).sortWithinPartitions(MONTH, *order)
+
+
 def by_month_and_member(transactions: DataFrame) -> DataFrame:
     """Add ``transaction_month`` and cut the rows into sorted ranges of month and transaction key.
 
     Each file then covers a narrow range of members, so a read by member skips most row groups. The
     ranges go down to the transaction, so the house card is spread over as many tasks as it needs.
     """
-    ranges = transactions.withColumn(MONTH, month_of()).repartitionByRange(MONTH, *TRANSACTION_KEY)
-    return ranges.sortWithinPartitions(MONTH, "gid")
+    return in_key_ranges(transactions.withColumn(MONTH, month_of()), TRANSACTION_KEY, "gid")

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.ranks import running_totals
 from tillwise.sources.scratch import checkpointed
 
+ORDERINGS = 3
+BLOCK_SIZE = 1024
+
 _SIGNATURE_LENGTH = 12
-_MAX_BLOCKS_PER_TASK = 1000
 
 
-def nearest_neighbours(entries: DataFrame, count: int, orderings: int = 3, block_size: int = 1024) -> DataFrame:
+def nearest_neighbours(
+    entries: DataFrame, count: int, orderings: int = ORDERINGS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """The ``count`` most similar other profiles for each profile: ``id, rank, neighbour, similarity``.
 
     ``entries`` has one ``weight`` per ``id`` and ``feature`` (bigint), out of a bounded set of features.
     Profiles are sorted by a weighted MinHash signature, which puts similar ones close together, and each
     is compared within its block of consecutive rows. Several independent orderings make up for block
     borders. Blocks have a fixed size, so the work is linear and a crowd of equal profiles is split like
-    any other. Similarities are exact.
+    any other. Their borders follow from the order alone, so any cluster gives the same answer. Similarities
+    are exact; more or larger blocks find better neighbours.
     """
     signatures = F.array(*(_signature(ordering) for ordering in range(1, orderings + 1)))
     # Gathering entries first keeps the many partial draws of each profile out of the shuffle.
@@ -39,15 +45,13 @@ def nearest_neighbours(entries: DataFrame, count: int, orderings: int = 3, block
             "posexplode(signatures) AS (ordering, signature)",
         )
     )
-    blocks = sorted_copies.count() // block_size
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(blocks // 2, cores), blocks // _MAX_BLOCKS_PER_TASK)
-    order = ["ordering", "signature", "id"]
+    # The rows after the last full block join it, so that no block is a short one.
+    last_block = max(0, sorted_copies.count() // orderings // block_size - 1)
     candidates = (
-        sorted_copies.repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .select("id", "features", "weights")
-        .mapInPandas(_block_search(count, block_size), "id string, neighbour string, similarity double")
+        running_totals(sorted_copies, ["ordering"], ["signature", "id"], place=F.lit(1))
+        .selectExpr("ordering", f"least(place div {block_size}, {last_block}) AS block", "id", "features", "weights")
+        .groupBy("ordering", "block")
+        .applyInPandas(_block_search(count), "id string, neighbour string, similarity double")
     )
     best_first = F.sort_array(F.collect_list(F.struct("similarity", "neighbour")), asc=False)
     found = candidates.groupBy("id").agg(best_first.alias("found"))
@@ -73,11 +77,11 @@ def _signature(ordering: int) -> Column:
     return F.array(*map(draw, range(1, _SIGNATURE_LENGTH + 1)))
 
 
-def _block_search(count: int, block_size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The search within one task. It is a closure, so executors need not have this package installed."""
+def _block_search(count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The search within one block. It is a closure, so executors need not have this package installed."""
 
-    def best_in(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        block = block.drop_duplicates("id")
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("id")
         ids, rows = block["id"].to_numpy(), np.arange(len(block))
         features, columns = np.unique(np.concatenate(block["features"].to_list()), return_inverse=True)
         vectors = np.zeros((len(block), len(features)))
@@ -90,18 +94,6 @@ def _block_search(count: int, block_size: int) -> Callable[[Iterator[pd.DataFram
             best = cosines.argmax(axis=1)
             found.append((ids, ids[best], cosines[rows, best].clip(max=1)))
             cosines[rows, best] = -np.inf
-        if found:
-            yield pd.DataFrame(dict(zip(("id", "neighbour", "similarity"), map(np.concatenate, zip(*found)))))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = None
-        for batch in batches:
-            pending = pd.concat([pending, batch])
-            # A block's worth stays behind, so that the task's last block is never a short one.
-            while len(pending) >= 2 * block_size:
-                yield from best_in(pending[:block_size])
-                pending = pending[block_size:]
-        if pending is not None:
-            yield from best_in(pending)
+        return pd.DataFrame(dict(zip(("id", "neighbour", "similarity"), map(np.concatenate, zip(*found)))))
 
     return search

@@ -73,8 +73,9 @@ def apply_override(labelled: DataFrame, marks: Lookup, raw: DataFrame | None = N
     """
     marked = F.isnotnull("overridden")
     affiliation = F.when(marked, IN_GROUP).otherwise(F.col("affiliation_type"))
+    is_invoice = F.col("source_feed") == INVOICE_FEED if "source_feed" in marks.key else F.lit(True)
     return (
-        marks.join_to(labelled, keys=raw)
+        marks.join_to_few(labelled, is_invoice, keys=raw)
         .withColumn("affiliation_type", affiliation)
         .select(*labelled.columns, marked.alias("overridden"))
     )

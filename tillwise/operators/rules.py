@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,13 @@ from tillwise.concurrency import side_by_side
 from tillwise.functions.text import has_pattern
 from tillwise.labels import CONVENIENCE_STORE, IN_GROUP, OFFLINE, OTHER, OUT_OF_GROUP, OWN_STORE
 from tillwise.operators.feeds import is_receipt
+from tillwise.operators.joins import join_lookup
+from tillwise.sources.scratch import checkpointed
 
-# A rule list is written by people and becomes one expression, which has to stay plannable.
-MAX_RULES = 10_000
+# The most patterns in one expression. The code of a much longer one is too large for the JVM to compile.
+RULES_PER_BLOCK = 64
+
+_POSITION = "_rule_position"
 
 
 class Merchant(NamedTuple):
@@ -83,8 +88,8 @@ def merchant_lookup(rules: DataFrame) -> DataFrame:
 class RuleList:
     """A checked rule list, ready to be applied as a column expression.
 
-    A merchant's labels are those of the first rule that names it. Labelling needs neither a join nor a
-    shuffle, so it also runs on streams and no popular shop can skew it.
+    A merchant's labels are those of the first rule that names it. A short list labels row by row, with neither
+    a join nor a shuffle. A long one is searched once per distinct name, a block of rules at a time.
     """
 
     orders: tuple[int, ...]
@@ -93,14 +98,14 @@ class RuleList:
 
     @classmethod
     def load(cls, rules: DataFrame) -> RuleList:
-        """Read a rule table; fail if it is too long, a rule lacks a field or a pattern does not compile."""
+        """Read a rule table; fail if a rule lacks a field or a pattern does not compile."""
         listed = rules.coalesce(1)
         namesakes = Window.partitionBy("merchant_name").orderBy("rule_order")
         merchant = F.first(F.struct(*MERCHANT_COLUMNS)).over(namesakes).alias("merchant")
         _, effective = side_by_side(
             rules.sparkSession,
             lambda: _refuse_faults(listed),
-            lambda: effective_rules(listed).select("rule_order", "place_pattern", merchant).take(MAX_RULES),
+            lambda: effective_rules(listed).select("rule_order", "place_pattern", merchant).collect(),
         )
         effective.sort()
         return cls(
@@ -119,31 +124,31 @@ class RuleList:
         name = F.col(place)
         return [has_pattern(name, pattern) for pattern in self.patterns]
 
-    def first_match(self, place: str = "place_name") -> Column:
-        """The position of the first rule that matches, from 1; 0 if none does."""
-        hits = (F.when(found, position) for position, found in enumerate(self.matches(place), 1))
-        return F.coalesce(*hits, F.lit(0))
-
-    def merchant_of(self, place: str = "place_name") -> Column:
-        """A struct of the merchant's name and labels, none of them null."""
+    def first_match(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """The rows, and over them the position from 1 of the first rule that matches ``place_name``, or else 0."""
+        hits = [F.when(found, position) for position, found in enumerate(self.matches(), 1)]
+        if len(hits) <= RULES_PER_BLOCK:
+            return rows, F.coalesce(*hits, F.lit(0))
+        names = checkpointed(rows.select("place_name").distinct())
+        blocks = (hits[start : start + RULES_PER_BLOCK] for start in range(0, len(hits), RULES_PER_BLOCK))
+        found = (names.select("place_name", F.coalesce(*block).alias(_POSITION)) for block in blocks)
+        first = reduce(DataFrame.union, found).groupBy("place_name").agg(F.min(_POSITION).alias(_POSITION))
+        return join_lookup(rows, first.dropna(), ["place_name"]), F.coalesce(_POSITION, F.lit(0))
+
+    def label(self, rows: DataFrame, exempt: Column | None = None) -> DataFrame:
+        """Add the four merchant columns. Rows for which the struct ``exempt`` is not null get that merchant."""
         table = json.dumps([merchant._asdict() for merchant in (self.fallback, *self.merchants)])
         fields = ", ".join(f"{name}: string" for name in MERCHANT_COLUMNS)
-        return F.from_json(F.lit(table), f"array<struct<{fields}>>")[self.first_match(place)]
-
-    def label(self, rows: DataFrame, place: str = "place_name") -> DataFrame:
-        """Add the four merchant columns."""
-        return with_merchant(rows, self.merchant_of(place))
-
-
-def sale_merchant(rules: RuleList, own_chain: Merchant = OWN_CHAIN) -> Column:
-    """The merchant struct of a sale: receipts belong to the own chain, invoices go through the rules."""
-    own = F.struct(*(F.lit(value).alias(name) for name, value in own_chain._asdict().items()))
-    return F.when(is_receipt(), own).otherwise(rules.merchant_of())
+        searched, position = self.first_match(rows)
+        merchant = F.from_json(F.lit(table), f"array<struct<{fields}>>")[position]
+        labelled = with_merchant(searched, merchant if exempt is None else F.coalesce(exempt, merchant))
+        return labelled if searched is rows else labelled.select(*rows.columns, *MERCHANT_COLUMNS)
 
 
 def label_sales(sales: DataFrame, rules: RuleList, own_chain: Merchant = OWN_CHAIN) -> DataFrame:
-    """Add the four merchant columns to sales in the common layout."""
-    return with_merchant(sales, sale_merchant(rules, own_chain))
+    """Add the four merchant columns to sales: receipts belong to the own chain, invoices go through the rules."""
+    own = F.struct(*(F.lit(value).alias(name) for name, value in own_chain._asdict().items()))
+    return rules.label(sales, exempt=F.when(is_receipt(), own))
 
 
 def with_merchant(rows: DataFrame, merchant: Column) -> DataFrame:
@@ -162,8 +167,6 @@ def _refuse_faults(rules: DataFrame) -> None:
         .when(F.size(lacking) > 0, F.concat(F.lit("lacks "), F.array_join(lacking, ", ")))
         .when(has_bad_pattern(), F.concat(F.lit("has the invalid pattern "), "place_pattern"))
     )
-    checked = rules.select("rule_order", fault.alias("fault")).take(MAX_RULES + 1)
-    if len(checked) > MAX_RULES:
-        raise InvalidRuleList(f"a rule list may hold at most {MAX_RULES} rules")
-    if faults := [f"rule {rule.rule_order} {rule.fault}" for rule in checked if rule.fault]:
+    faulty = rules.select("rule_order", fault.alias("fault")).where("fault IS NOT NULL").collect()
+    if faults := [f"rule {rule.rule_order} {rule.fault}" for rule in faulty]:
         raise InvalidRuleList("; ".join(faults))

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillwise.functions.dates import MONTH
-from tillwise.operators.layout import in_even_files
+from tillwise.operators.layout import in_even_files, in_key_ranges
 from tillwise.operators.versions import split_contested
 from tillwise.sources.store import Draft, Partition, Snapshot
 
 # A month is rewritten when its pending changes reach this share of those that were merged into it.
 MERGE_SHARE = 0.1
+# A month of more rows than this is likely to fill several files, so it is cut into ranges of its key.
+ROWS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -69,23 +71,26 @@ class KeyedTable:
         for month, count in arrived.items():
             pending[str(month)] = pending.get(str(month), 0) + count
         due = {month for month in arrived if pending[str(month)] >= merge_share * merged.get(str(month), 0)}
-        self._write(draft, draft.read(self.name, due).unionByName(changes) if self.name in draft else changes, due)
+        rows = draft.read(self.name, due).unionByName(changes) if self.name in draft else changes
+        self.rewrite(draft, self.merge(rows), due)
 
     def compact(self, draft: Draft) -> None:
         """Merge all pending changes now, so that every read is a plain scan."""
         months = self.pending(draft)
-        self._write(draft, draft.read(self.name, months), months)
+        self.rewrite(draft, self.merge(draft.read(self.name, months)), months)
 
     def restart(self, draft: Draft, sizes: Mapping[Partition, int]) -> None:
         """Record that the table was replaced as a whole, and how many rows each month now has."""
         draft.notes[self.name] = {"merged": {str(month): size for month, size in sizes.items()}}
 
-    def _write(self, draft: Draft, rows: DataFrame, months: Collection[Partition]) -> None:
-        """Let ``rows`` replace the given months. Those of any other month are added to it."""
-        draft.replace(self.name, in_even_files(self.merge(rows), MONTH, *self.order), MONTH, only=months)
+    def rewrite(self, draft: Draft, rows: DataFrame, months: Collection[Partition]) -> None:
+        """Let ``rows``, one per key, replace the given months. Those of any other month are added to it."""
         merged, pending = self._counts(draft, "merged"), self._counts(draft, "pending")
         for month in map(str, months):
-            merged[month] = merged.get(month, 0) + pending.pop(month)
+            merged[month] = merged.get(month, 0) + pending.pop(month, 0)
+        is_large = any(merged[str(month)] > ROWS_PER_FILE for month in months)
+        arranged = in_key_ranges(rows, self.key, *self.order) if is_large else in_even_files(rows, MONTH, *self.order)
+        draft.replace(self.name, arranged, MONTH, only=months)
 
     def _counts(self, tables: Snapshot, kind: str) -> dict[str, int]:
         """The merged or the pending changes per month, in the notes that are published with the table."""

@@ -16,9 +16,10 @@ from tillwise.functions.dates import MONTH, in_months
 from tillwise.operators import marts
 from tillwise.operators.layout import in_even_files
 from tillwise.parameters import LEDGER_CLOSE, ReportingRun
-from tillwise.plans.transactions import TRANSACTIONS, read_transactions
-from tillwise.plans.transactions import read_ledger
+from tillwise.plans.transactions import TRANSACTIONS, read_ledger, read_transactions
 from tillwise.sources import schemas
+from tillwise.sources.catalog import expose_as_views
+from tillwise.sources.readers import CATALOG_PREFIX, Source
 from tillwise.sources.store import Draft, Partition, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -77,7 +78,7 @@ class _Refresh:
     def write(self) -> None:
         schemas.check_schema(self.transactions.schema, schemas.REPORTED_TRANSACTIONS, "the transaction table")
         side_by_side(self.draft.spark, self._member_tables, self._date_range)
-        self.draft.notes["as_of"] = self.run.as_of.isoformat()
+        self.draft.notes.update(as_of=self.run.as_of.isoformat(), stamp=self.run.stamp.isoformat())
 
     def _member_tables(self) -> None:
         finest = self._facts(FINEST_GRAIN, marts.member_facts(self.transactions, self.run.as_of))
@@ -142,9 +143,12 @@ def refresh_changed_months(source: TableStore, store: TableStore, run: Reporting
     have changed since, over any number of ingestion runs, are aggregated again. For the others,
     recency is moved to the new as-of date, which needs no transactions.
     """
-    current = source.snapshot()
+    current, built = source.snapshot(), store.snapshot()
+    wanted = current.folders(TRANSACTIONS), run.as_of.isoformat(), run.stamp.isoformat()
+    has_all_grains = all(fact_table(grain) in built for grain in GRAINS)
+    if has_all_grains and tuple(map(built.notes.get, ("built_from", "as_of", "stamp"))) == wanted:
+        return built
     with store.update() as draft:
-        has_all_grains = all(fact_table(grain) in draft for grain in GRAINS)
         built_from = draft.notes.get("built_from", ()) if has_all_grains else ()
         changed = current.partitions_changed_since(TRANSACTIONS, built_from)
         carried = current.partitions(TRANSACTIONS) - changed
@@ -154,6 +158,22 @@ def refresh_changed_months(source: TableStore, store: TableStore, run: Reporting
     return store.snapshot()
 
 
+def publish_marts(store: TableStore, database: str | None = None) -> None:
+    """Show all eleven tables as views in a catalog ``database``; by default in the one they were given before."""
+    tables = store.snapshot()
+    if target := database or tables.notes.get("database"):
+        expose_as_views(tables, PUBLISHED_TABLES, target)
+    if target != tables.notes.get("database"):
+        with store.update() as draft:
+            draft.notes["database"] = target
+
+
+def refresh_from_catalog(source: str, store: TableStore, run: ReportingRun, database: str | None = None) -> None:
+    """Rebuild and publish all eleven tables from the transactions in the table or view named ``source``."""
+    refresh_marts(Source(CATALOG_PREFIX + source, schemas.REPORTED_TRANSACTIONS).read(store.spark), store, run)
+    publish_marts(store, database)
+
+
 def control_totals(tables: Snapshot) -> DataFrame:
     """Rows, a control total and the run stamp per stored table and month, to sign off a run."""
     measures = []

@@ -26,7 +26,14 @@ def ingest_and_report(ingestion: Ingestion, marts: TableStore, run: ReportingRun
     started again.
     """
     ingestion.run()
-    return reporting.refresh_changed_months(ingestion.store, marts, run)
+    return report(ingestion.store, marts, run)
+
+
+def report(transactions: TableStore, marts: TableStore, run: ReportingRun, database: str | None = None) -> Snapshot:
+    """Bring the marts, and their catalog views if they have any, up to date with the transaction table."""
+    tables = reporting.refresh_changed_months(transactions, marts, run)
+    reporting.publish_marts(marts, database)
+    return tables
 
 
 def _attach(rows: DataFrame, other: DataFrame, on: Sequence[str], *columns: str) -> DataFrame:

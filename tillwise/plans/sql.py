@@ -1,5 +1,6 @@
 """What the ingestion, reporting and upkeep jobs return, in DuckDB SQL that the tests compare them with."""
 
+from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.sql import (
     MONTH_SQL,
     NEWEST_FIRST_SQL,
@@ -140,6 +141,14 @@ def _merchant_facts(transactions: str, as_of: str, stamp: str) -> str:
     """
 
 
+def _affiliation_facts(merchant_facts: str) -> str:
+    return f"""
+    SELECT gid, {_AFFILIATION}, min(recency) AS recency, CAST(sum(frequency) AS BIGINT) AS frequency,
+           CAST(sum(monetary) AS BIGINT) AS monetary, _ingest_dt
+    FROM ({merchant_facts}) GROUP BY ALL
+    """
+
+
 def _sales(facts: str, grain: str) -> str:
     return f"""
     SELECT {grain}, count(DISTINCT gid) AS unique_member_count,
@@ -171,13 +180,7 @@ def _date_ranges(transactions: str) -> str:
 
 
 MERCHANT_FACTS_SQL = _merchant_facts("txn_ledger", "2025-06-30", "2025-08-01")
-
-AFFILIATION_FACTS_SQL = f"""
-SELECT gid, {_AFFILIATION}, min(recency) AS recency, CAST(sum(frequency) AS BIGINT) AS frequency,
-       CAST(sum(monetary) AS BIGINT) AS monetary, _ingest_dt
-FROM ({MERCHANT_FACTS_SQL}) GROUP BY ALL
-"""
-
+AFFILIATION_FACTS_SQL = _affiliation_facts(MERCHANT_FACTS_SQL)
 MERCHANT_SALES_SQL = _sales(MERCHANT_FACTS_SQL, _MERCHANT)
 AFFILIATION_SALES_SQL = _sales(MERCHANT_FACTS_SQL, _AFFILIATION)
 MERCHANT_RECENCY_SQL = _statistics(MERCHANT_FACTS_SQL, _MERCHANT, "recency")
@@ -197,21 +200,19 @@ def _control(mart: str, table: str, total: str, stamp: str = "_ingest_dt") -> st
     """
 
 
-CONTROL_TOTALS_SQL = "UNION ALL".join(
-    [
-        _control("member_month_merchant", MERCHANT_FACTS_SQL, "monetary"),
-        _control("member_month_affiliation", AFFILIATION_FACTS_SQL, "monetary"),
-        _control("monthly_sales_merchant", MERCHANT_SALES_SQL, "total_transaction_amount"),
-        _control("monthly_sales_affiliation", AFFILIATION_SALES_SQL, "total_transaction_amount"),
-        _control("recency_stats_merchant", MERCHANT_RECENCY_SQL, "avg_recency"),
-        _control("frequency_stats_merchant", MERCHANT_FREQUENCY_SQL, "avg_frequency"),
-        _control("monetary_stats_merchant", MERCHANT_MONETARY_SQL, "avg_monetary"),
-        _control("recency_stats_affiliation", AFFILIATION_RECENCY_SQL, "avg_recency"),
-        _control("frequency_stats_affiliation", AFFILIATION_FREQUENCY_SQL, "avg_frequency"),
-        _control("monetary_stats_affiliation", AFFILIATION_MONETARY_SQL, "avg_monetary"),
-        _control("month_date_range", MONTH_DATE_RANGES_SQL, "end_date - start_date", "NULL::TIMESTAMPTZ"),
-    ]
-)
+def _control_totals(transactions: str, as_of: str, stamp: str) -> str:
+    finest = _merchant_facts(transactions, as_of, stamp)
+    grains = {"merchant": (_MERCHANT, finest), "affiliation": (_AFFILIATION, _affiliation_facts(finest))}
+    totals = [_control("month_date_range", _date_ranges(transactions), "end_date - start_date", "NULL::TIMESTAMPTZ")]
+    for name, (grain, facts) in grains.items():
+        totals.append(_control(f"member_month_{name}", facts, "monetary"))
+        totals.append(_control(f"monthly_sales_{name}", _sales(facts, grain), "total_transaction_amount"))
+        for metric in ("recency", "frequency", "monetary"):
+            totals.append(_control(f"{metric}_stats_{name}", _statistics(facts, grain, metric), f"avg_{metric}"))
+    return "UNION ALL".join(totals)
+
+
+CONTROL_TOTALS_SQL = _control_totals("txn_ledger", "2025-06-30", "2025-08-01")
 
 MERGED_MERCHANT_FACTS_SQL = _merchant_facts(f"({MERGED_LEDGER_SQL})", "2025-12-31", "2026-01-06")
 
@@ -231,3 +232,46 @@ JOIN averages a ON s.transaction_month IS NOT DISTINCT FROM a.transaction_month
  AND s.merchant_name = a.merchant_name
 JOIN ({_date_ranges("ingested")}) r ON s.transaction_month IS NOT DISTINCT FROM r.transaction_month
 """
+
+_SAME_SALE = " AND ".join(f"a.{name} IS NOT DISTINCT FROM b.{name}" for name in TRANSACTION_KEY)
+
+SALES_AROUND_RELABELLING_SQL = f"""
+WITH changed AS (SELECT * EXCLUDE (old_merchant_name, old_affiliation_type) FROM ({RELABELLED_TRANSACTIONS_SQL})),
+relabelled AS (FROM changed UNION ALL BY NAME SELECT a.* FROM txn_ledger a ANTI JOIN changed b ON {_SAME_SALE})
+SELECT 1 AS refresh_no, * EXCLUDE (_ingest_dt) FROM ({MERCHANT_SALES_SQL})
+UNION ALL
+SELECT 2, * EXCLUDE (_ingest_dt) FROM ({_sales(_merchant_facts("relabelled", "2025-06-30", "2025-08-01"), _MERCHANT)})
+"""
+
+WITHDRAWN_SALES_SQL = f"""
+WITH with_load AS ({MERGED_LEDGER_SQL}),
+other_loads AS (FROM einvoices WHERE CAST(_ingest_dt AT TIME ZONE 'UTC' AS DATE) <> DATE '2025-07-14'),
+without_load AS (WITH einvoices AS (FROM other_loads) {MERGED_LEDGER_SQL})
+SELECT a.gid, a.transaction_id, a.transaction_date, if(b.gid IS NULL, 'removed', 'restored') AS outcome,
+       a.transaction_amount AS withdrawn_amount, b.* EXCLUDE (gid, transaction_id, transaction_date)
+FROM (FROM with_load EXCEPT FROM without_load) a LEFT JOIN without_load b ON {_SAME_SALE}
+"""
+
+
+def _stored_figures(transactions: str, streamed: str) -> str:
+    return f"""
+    SELECT mart, transaction_month, row_count, CAST(control_total AS DECIMAL(38, 2)) AS control_total
+    FROM ({_control_totals(transactions, "2025-12-31", "2026-01-06")})
+    UNION ALL SELECT 'transactions', {MONTH_SQL}, count(*), sum(transaction_amount) FROM {transactions} GROUP BY 2
+    UNION ALL SELECT 'stream_member_month_value', transaction_month, count(*), sum(monetary) FROM (
+        SELECT gid, {MONTH_SQL} AS transaction_month, CAST(trunc(sum(transaction_amount)) AS BIGINT) AS monetary
+        FROM {streamed} GROUP BY ALL
+    ) GROUP BY 2
+    """
+
+
+ERASURE_FIGURES_SQL = f"""
+WITH due AS (SELECT gid FROM erasure_requests WHERE requested_at <= TIMESTAMPTZ '2026-01-06 00:00:00+00'),
+merged AS MATERIALIZED ({MERGED_LEDGER_SQL}), merged_rest AS MATERIALIZED (FROM merged ANTI JOIN due USING (gid)),
+streamed AS MATERIALIZED ({winners_sql(VALID_SALES_SQL)}), streamed_rest AS (FROM streamed ANTI JOIN due USING (gid))
+SELECT a.mart AS table_name, a.transaction_month, a.row_count AS rows_before, coalesce(b.row_count, 0) AS rows_after,
+       b.control_total
+FROM ({_stored_figures("merged", "streamed")}) a
+LEFT JOIN ({_stored_figures("merged_rest", "streamed_rest")}) b
+  ON a.mart = b.mart AND a.transaction_month IS NOT DISTINCT FROM b.transaction_month
+"""

@@ -1,11 +1,13 @@
 """The stored transaction table: one row per sale, partitioned by month and sorted by member.
 
 The date is part of a sale's key, so a sale never leaves its month and an upsert leaves all others alone.
+A ledger that the table started from is also kept as its *seed*, because no feed can bring those rows back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from copy import deepcopy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,12 @@ from tillwise.operators.layout import by_month_and_member
 from tillwise.operators.upserts import MERGE_SHARE, KeyedTable
 from tillwise.operators.versions import VERSION_ORDER, greatest_per_key
 from tillwise.sources import schemas
-from tillwise.sources.readers import Sources
+from tillwise.sources.catalog import define_view, select_from_folders
+from tillwise.sources.readers import CATALOG_PREFIX, Source, Sources
 from tillwise.sources.store import Draft, Partition, Snapshot, TableStore, empty_table
 
 TRANSACTIONS = "transactions"
+SEED = "seed"
 
 # The store within a warehouse folder that holds the table.
 INGESTED = "ingested"
@@ -31,7 +35,7 @@ INGESTED = "ingested"
 PRECEDENCE = "_precedence"
 FROM_INVOICE, FROM_RECEIPT, FROM_LEDGER = range(3)
 
-_TABLE = KeyedTable(
+TRANSACTION_TABLE = KeyedTable(
     TRANSACTIONS,
     TRANSACTION_KEY,
     merge=partial(greatest_per_key, key=TRANSACTION_KEY, order=[*VERSION_ORDER, PRECEDENCE]),
@@ -42,18 +46,20 @@ _TABLE = KeyedTable(
 def read_transactions(tables: TableStore | Snapshot, months: Collection[Partition] | None = None) -> DataFrame:
     """The standing version of every stored sale, or of those in some ``months``."""
     snapshot = tables.snapshot() if isinstance(tables, TableStore) else tables
-    return _TABLE.read(snapshot, months).drop(MONTH, PRECEDENCE)
+    return TRANSACTION_TABLE.read(snapshot, months).drop(MONTH, PRECEDENCE)
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions to report on: a warehouse folder's ingested table, or else a data folder's ledger."""
+    """The transactions to report on: ``table:NAME``, a warehouse folder's ingested table, or a data folder's ledger."""
+    if folder.startswith(CATALOG_PREFIX):
+        return Source(folder, schemas.TRANSACTIONS).read(spark)
     ingested = TableStore(spark, f"{folder}/{INGESTED}").snapshot()
     return read_transactions(ingested) if TRANSACTIONS in ingested else Sources.under(folder).ledger.read(spark)
 
 
 def pending_versions(tables: Snapshot) -> dict[Partition, int]:
     """The months that hold versions which are not merged yet, and how many at most."""
-    return _TABLE.pending(tables)
+    return TRANSACTION_TABLE.pending(tables)
 
 
 def seed_transactions(store: TableStore, ledger: DataFrame) -> None:
@@ -61,23 +67,82 @@ def seed_transactions(store: TableStore, ledger: DataFrame) -> None:
     schemas.check_schema(ledger.schema, schemas.TRANSACTIONS, "the ledger")
     with store.update() as draft:
         _replace_all(draft, ledger.select(*schemas.TRANSACTIONS.names, F.lit(FROM_LEDGER).alias(PRECEDENCE)))
-        draft.notes["seeded"] = True
+        _keep_as_seed(draft)
 
 
-def reset_transactions(draft: Draft, columns: StructType) -> None:
-    """Remove every row that came from the feeds, and give the table these ``columns``.
+def _keep_as_seed(draft: Draft) -> None:
+    draft.share(SEED, TRANSACTIONS)
+    draft.notes[SEED] = deepcopy(draft.notes[TRANSACTIONS])
 
-    Seeded rows that no correction has replaced stay, because rereading the feeds cannot bring them back.
-    They are null in any new column.
-    """
+
+def reset_transactions(draft: Draft, columns: StructType) -> None:
+    """Start again from the whole seed, if there is one, with these ``columns``. Seeded rows are null in new ones."""
     layout = StructType(list(columns)).add(PRECEDENCE, IntegerType()).add(MONTH, DateType())
-    if draft.notes.get("seeded"):
-        seeded = draft.read(TRANSACTIONS).where(F.col(PRECEDENCE) == FROM_LEDGER)
-        widened = seeded.unionByName(empty_table(draft.spark, layout), allowMissingColumns=True)
-        _replace_all(draft, widened.select(*layout.names))
-    else:
+    if draft.notes.pop("seeded", False):
+        # A store from before seeds were kept apart has only the seeded rows that are still in the table.
+        _replace_all(draft, draft.read(TRANSACTIONS).where(F.col(PRECEDENCE) == FROM_LEDGER))
+        _keep_as_seed(draft)
+    if SEED not in draft:
         draft.declare(TRANSACTIONS, layout)
-        _TABLE.restart(draft, {})
+        TRANSACTION_TABLE.restart(draft, {})
+    elif draft.schema(SEED).names == layout.names:
+        draft.share(TRANSACTIONS, SEED)
+        draft.notes[TRANSACTIONS] = deepcopy(draft.notes[SEED])
+    else:
+        _replace_all(draft, read_seed(draft, layout))
+
+
+def read_seed(tables: Snapshot, layout: StructType, months: Collection[Partition] | None = None) -> DataFrame:
+    """The seeded rows, or those of some ``months``, in the given columns; none if the table has no seed."""
+    rows = empty_table(tables.spark, layout)
+    if SEED in tables:
+        rows = rows.unionByName(tables.read(SEED, months), allowMissingColumns=True)
+    return rows.select(*layout.names)
+
+
+def revise_transactions(draft: Draft, revise: Callable[[DataFrame], DataFrame], months: Collection[Partition]) -> None:
+    """Pass some ``months`` of the table through ``revise``, and the seed too, so that a replay does not undo it."""
+    is_as_seeded = SEED in draft and draft.folders(SEED) == draft.folders(TRANSACTIONS)
+    TRANSACTION_TABLE.rewrite(draft, revise(TRANSACTION_TABLE.read(draft, months)), months)
+    if is_as_seeded:
+        _keep_as_seed(draft)
+    elif SEED in draft:
+        draft.replace(SEED, by_month_and_member(revise(draft.read(SEED))), MONTH)
+
+
+def publish_transactions(store: TableStore, name: str | None = None) -> None:
+    """Show the table's current rows as the catalog view ``name``; by default as the one it was given before.
+
+    Every job that changes the table calls this when it has finished, so SQL users see only finished work.
+    """
+    tables = store.snapshot()
+    if view := name or tables.notes.get("view"):
+        define_view(store.spark, view, _current_rows_sql(tables))
+    if view != tables.notes.get("view"):
+        with store.update() as draft:
+            draft.notes["view"] = view
+
+
+def _current_rows_sql(tables: Snapshot) -> str:
+    """:func:`read_transactions` as SQL. Only the rows whose key has a pending version are ranked."""
+    select = partial(select_from_folders, tables, TRANSACTIONS, without=[MONTH])
+    columns = ", ".join(name for name in tables.schema(TRANSACTIONS).names if name not in (MONTH, PRECEDENCE))
+    pending = pending_versions(tables).keys()
+    settled = select(tables.folders(TRANSACTIONS, tables.partitions(TRANSACTIONS) - pending))
+    if not pending:
+        return f"SELECT {columns} FROM ({settled})"
+    key, order = ", ".join(TRANSACTION_KEY), ", ".join(f"{name} DESC" for name in (*VERSION_ORDER, PRECEDENCE))
+    return f"""
+        WITH stored AS ({select(tables.folders(TRANSACTIONS, pending))}),
+        changed AS (SELECT xxhash64({key}) AS key_hash FROM ({select(tables.added_folders(TRANSACTIONS, pending))})),
+        contested AS (
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS version_rank
+            FROM stored LEFT SEMI JOIN changed ON xxhash64({key}) = key_hash
+        )
+        SELECT {columns} FROM ({settled})
+        UNION ALL SELECT {columns} FROM stored LEFT ANTI JOIN changed ON xxhash64({key}) = key_hash
+        UNION ALL SELECT {columns} FROM contested WHERE version_rank = 1
+    """
 
 
 def upsert_transactions(
@@ -87,7 +152,7 @@ def upsert_transactions(
 
     ``arrived`` counts the ``changes`` per month.
     """
-    _TABLE.upsert(draft, changes.withColumn(MONTH, month_of()), arrived, merge_share)
+    TRANSACTION_TABLE.upsert(draft, changes.withColumn(MONTH, month_of()), arrived, merge_share)
 
 
 def compact_transactions(store: TableStore) -> set[Partition]:
@@ -95,10 +160,11 @@ def compact_transactions(store: TableStore) -> set[Partition]:
     months = set(pending_versions(store.snapshot()))
     if months:
         with store.update() as draft:
-            _TABLE.compact(draft)
+            TRANSACTION_TABLE.compact(draft)
+    publish_transactions(store)
     return months
 
 
 def _replace_all(draft: Draft, rows: DataFrame) -> None:
     stored = draft.replace(TRANSACTIONS, by_month_and_member(rows), MONTH)
-    _TABLE.restart(draft, dict(stored.groupBy(MONTH).count().collect()))
+    TRANSACTION_TABLE.restart(draft, dict(stored.groupBy(MONTH).count().collect()))

@@ -8,18 +8,28 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import MONTH, month_of
 from tillwise.functions.numbers import count_total, money_total
 from tillwise.labels import IN_GROUP, OWN_STORE
-from tillwise.operators.rules import MERCHANT_COLUMNS, RuleList, with_merchant
-from tillwise.plans import ingestion
+from tillwise.operators.layout import in_even_files
+from tillwise.operators.rules import MERCHANT_COLUMNS, RuleList
+from tillwise.parameters import LEDGER_CLOSE, ReportingRun
+from tillwise.plans import ingestion, reporting
+from tillwise.plans.scheduled import MARTS
 from tillwise.plans.transactions import (
+    INGESTED,
     TRANSACTIONS,
     compact_transactions,
+    publish_transactions,
     read_ledger,
     read_transactions,
+    revise_transactions,
     seed_transactions,
 )
+from tillwise.sources import schemas
+from tillwise.sources.catalog import new_database
 from tillwise.sources.readers import Sources
 from tillwise.sources.store import TableStore
 
+RELABELLED = "relabelled_transactions"
+
 
 def month_checksums(transactions: DataFrame) -> DataFrame:
     """Figures per ``transaction_month`` that change if a copy lost rows, money, nulls or text."""
@@ -39,15 +49,32 @@ def relabel(transactions: DataFrame, rules: RuleList, chain: str = OWN_STORE) ->
     there, because that may be an override whose detail lines are gone.
     """
     unlabelled = transactions.withColumn("old", F.struct(*MERCHANT_COLUMNS)).drop(*MERCHANT_COLUMNS)
-    merchant = F.when(F.col("place_name") == chain, F.col("old")).otherwise(rules.merchant_of())
     was_in_group = F.col("old.affiliation_type") == IN_GROUP
     return (
-        with_merchant(unlabelled, merchant)
+        rules.label(unlabelled, exempt=F.when(F.col("place_name") == chain, F.col("old")))
         .withColumn("affiliation_type", F.when(was_in_group, IN_GROUP).otherwise(F.col("affiliation_type")))
         .select(*transactions.columns, "old")
     )
 
 
+def relabel_stored(store: TableStore, rules: RuleList, chain: str = OWN_STORE) -> DataFrame:
+    """Relabel the stored transaction table and its seed, and return the rows whose labels changed.
+
+    These are also kept as an audit trail, with their former merchant and affiliation. Months without such
+    a row are not rewritten, so the next refresh of the marts passes them over.
+    """
+    with store.update() as draft:
+        stored = read_transactions(draft)
+        schemas.check_schema(stored.schema, schemas.TRANSACTIONS, "the transaction table")
+        changed = relabel(stored, rules, chain).where(~F.col("old").eqNullSafe(F.struct(*MERCHANT_COLUMNS)))
+        former = (F.col("old")[name].alias(f"old_{name}") for name in ("merchant_name", "affiliation_type"))
+        trail = in_even_files(changed.select(*stored.columns, *former, month_of()), MONTH)
+        trail = draft.replace(RELABELLED, trail, MONTH)
+        revise_transactions(draft, lambda rows: relabel(rows, rules, chain).drop("old"), draft.partitions(RELABELLED))
+    publish_transactions(store)
+    return trail.drop(MONTH)
+
+
 def run_ledger_month_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the ledger by month and member, and return checksums read back from the copy."""
     store = TableStore(spark, output_dir)
@@ -67,19 +94,44 @@ def run_ledger_compaction(spark: SparkSession, data_dir: str, store_dir: str | N
     return month_checksums(read_transactions(store).withColumn(MONTH, month_of()))
 
 
-def run_ledger_reclassify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the whole ledger under the rule list in force, and return the rows whose labels changed.
+def run_ledger_reclassify(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Relabel the transaction table in ``store_dir`` by the rule list in force, and return the rows that changed.
 
-    The stored table keeps the former merchant and affiliation of changed rows as an audit trail; both
-    are null in the others.
+    If the store holds no table yet, it first gets a copy of the ledger.
     """
-    sources = Sources.under(data_dir)
-    ledger = sources.ledger.read(spark)
-    former = F.when(~F.col("old").eqNullSafe(F.struct(*MERCHANT_COLUMNS)), F.col("old"))
-    relabelled = relabel(ledger, RuleList.load(sources.rules.read(spark))).select(
-        *ledger.columns,
-        former["merchant_name"].alias("old_merchant_name"),
-        former["affiliation_type"].alias("old_affiliation_type"),
-    )
-    stored = TableStore(spark, output_dir).publish("relabelled_transactions", relabelled)
-    return stored.where(F.isnotnull("old_merchant_name"))
+    sources, store = Sources.under(data_dir), TableStore(spark, store_dir)
+    rules = RuleList.load(sources.rules.read(spark))
+    if TRANSACTIONS not in store.snapshot():
+        seed_transactions(store, sources.ledger.read(spark))
+    return relabel_stored(store, rules)
+
+
+def run_catalog_marts(
+    spark: SparkSession,
+    data_dir: str,
+    table_name: str | None = None,
+    database: str | None = None,
+    output_dir: str | None = None,
+    run: ReportingRun = LEDGER_CLOSE,
+) -> DataFrame:
+    """Publish the marts of a named transaction table before and after relabelling it, and return both sales marts.
+
+    If the warehouse holds no transactions yet, it first gets a copy of the ledger. The table is published as
+    ``table_name`` and the marts in ``database``; by default both go to new databases.
+    """
+    sources, warehouse = Sources.under(data_dir), TableStore(spark, output_dir)
+    rules, store = RuleList.load(sources.rules.read(spark)), warehouse.child(INGESTED)
+    table_name = table_name or f"{new_database(spark, 'ledger')}.{TRANSACTIONS}"
+    database = database or new_database(spark, MARTS)
+    if TRANSACTIONS not in store.snapshot():
+        seed_transactions(store, sources.ledger.read(spark))
+    publish_transactions(store, table_name)
+
+    def refreshed(number: int) -> DataFrame:
+        reporting.refresh_from_catalog(table_name, warehouse.child(MARTS), run, database)
+        query = f"SELECT {number} AS refresh_no, * EXCEPT (_ingest_dt) FROM IDENTIFIER(:mart)"
+        return spark.sql(query, {"mart": f"{database}.{reporting.sales_table('merchant')}"})
+
+    before = refreshed(1)
+    relabel_stored(store, rules)
+    return before.unionByName(refreshed(2))

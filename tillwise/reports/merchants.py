@@ -11,41 +11,31 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MONTH, is_dated, month_of
 from tillwise.functions.numbers import leader, money_total, ratio
-from tillwise.operators.baskets import at_named_merchants, baskets, co_occurrence, merchant_names
+from tillwise.operators.baskets import at_named_merchants, baskets, co_occurrence
+from tillwise.operators.joins import Lookup
 from tillwise.plans.transactions import read_ledger
 from tillwise.sources.scratch import checkpointed
 
 
 def merchant_overlap(transactions: DataFrame) -> DataFrame:
     """For merchants that share members in a month: how many, and how that compares with chance."""
-    purchases = at_named_merchants(transactions.where(is_dated()))
-    names = merchant_names(purchases)
-    monthly = checkpointed(baskets(purchases, month_of()).drop("gid"))
-    partners = F.arrays_zip(
-        F.lit(names).cast("array<string>").alias("merchant_b"), F.col("shared").alias("shared_members")
-    )
-    cells = (
-        co_occurrence(monthly, names, [MONTH])
-        .select(MONTH, F.col("merchant_name").alias("merchant_a"), F.inline(partners))
-        .where("shared_members > 0")
-    )
-    shared = F.col("shared_members")
-    own_members = F.max(F.when(F.col("merchant_a") == F.col("merchant_b"), shared))
-    sizes = {f"members_{side}": own_members.over(Window.partitionBy(MONTH, f"merchant_{side}")) for side in "ab"}
-    members_a, members_b = map(F.col, sizes)
-    return (
-        cells.withColumns(sizes)
-        .where("merchant_a < merchant_b")
-        .join(monthly.groupBy(MONTH).agg(F.count("*").alias("all_members")), MONTH)
-        .select(
-            MONTH,
-            "merchant_a",
-            "merchant_b",
-            *sizes,
-            shared,
-            ratio(shared, members_a + members_b - shared).alias("jaccard"),
-            ratio(shared.cast("double") * F.col("all_members"), members_a.cast("double") * members_b).alias("lift"),
-        )
+    monthly = checkpointed(baskets(at_named_merchants(transactions.where(is_dated())), month_of()).drop("gid"))
+    audiences = monthly.select(MONTH, F.explode("merchants").alias("merchant")).groupBy(MONTH, "merchant").count()
+    everyone = monthly.groupBy(MONTH).agg(F.count("*").alias("all_members"))
+    sizes, pairs = Lookup.of(audiences, [MONTH, "merchant"]), checkpointed(co_occurrence(monthly, [MONTH]))
+    for side in "ab":
+        sized = sizes.join_to(pairs.withColumn("merchant", F.col(f"merchant_{side}")))
+        pairs = sized.withColumnRenamed("count", f"members_{side}")
+    shared, members_a, members_b = map(F.col, ("shared", "members_a", "members_b"))
+    return Lookup.of(everyone, [MONTH]).join_to(pairs).select(
+        MONTH,
+        "merchant_a",
+        "merchant_b",
+        members_a,
+        members_b,
+        shared.alias("shared_members"),
+        ratio(shared, members_a + members_b - shared).alias("jaccard"),
+        ratio(shared.cast("double") * F.col("all_members"), members_a.cast("double") * members_b).alias("lift"),
     )
 
 

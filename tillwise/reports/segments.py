@@ -12,7 +12,7 @@ from tillwise.functions.dates import dated_by
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.labels import IN_GROUP
 from tillwise.operators.marts import METRIC_TYPES, value_metrics
-from tillwise.operators.ranks import histogram, quantiles, rank_values, rank_whole_numbers
+from tillwise.operators.ranks import histogram, quantiles, rank_values
 from tillwise.parameters import LEDGER_CLOSE
 from tillwise.plans.transactions import read_ledger
 from tillwise.sources.scratch import checkpointed
@@ -45,6 +45,13 @@ def _segment() -> Column:
     )
 
 
+def merit_quintiles(values: DataFrame) -> DataFrame:
+    """The exact borders between the scores of each ``metric``, ranked in bands so that no task holds all values."""
+    merits = values.unpivot([], [_merit(metric).alias(metric) for metric in METRIC_TYPES], "metric", "merit")
+    steps = {f"step_{step}": Fraction(step, TOP_SCORE) for step in range(1, TOP_SCORE)}
+    return quantiles(rank_values(histogram(merits, ["metric"], "merit"), ["metric"]), ["metric"], steps)
+
+
 def score_members(values: DataFrame) -> DataFrame:
     """Add a score from 1 to 5 for each metric, and the ``segment``.
 
@@ -53,10 +60,7 @@ def score_members(values: DataFrame) -> DataFrame:
     neither sorted nor joined.
     """
     values = checkpointed(values)
-    merits = values.unpivot([], [_merit(metric).alias(metric) for metric in METRIC_TYPES], "metric", "merit")
-    steps = {f"step_{step}": Fraction(step, TOP_SCORE) for step in range(1, TOP_SCORE)}
-    ranked = rank_whole_numbers(histogram(merits, ["metric"], "merit"), ["metric"])
-    quintiles = {metric: bounds for metric, *bounds in quantiles(ranked, ["metric"], steps).collect()}
+    quintiles = {metric: bounds for metric, *bounds in merit_quintiles(values).collect()}
     scores = {
         score: sum(((_merit(metric) > bound).cast("int") for bound in quintiles.get(metric, ())), F.lit(1))
         for metric, score in zip(METRIC_TYPES, SCORE_COLUMNS, strict=True)

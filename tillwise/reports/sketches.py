@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MONTH, is_dated, month_of
-from tillwise.functions.numbers import money_total
-from tillwise.operators.baskets import at_named_merchants, merchant_names
+from tillwise.functions.numbers import MONEY_TOTAL, money_total
+from tillwise.operators.baskets import at_named_merchants
 from tillwise.operators.feeds import invoice_rows, receipt_rows
+from tillwise.operators.joins import join_lookup
+from tillwise.operators.ranks import running_totals
 from tillwise.plans.transactions import read_ledger
 from tillwise.sources.readers import Sources
 from tillwise.sources.scratch import checkpointed
@@ -16,9 +18,13 @@ from tillwise.sources.store import TableStore
 
 # 2**14 registers or samples give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
+# The pairs of two blocks of this many merchants are worked out together.
+_MERCHANTS_PER_BLOCK = 64
 
 PERIODS = ("month", "quarter", "year")
 PERCENT_LEVELS = (10, 25, 50, 75, 90, 99)
+# A double keeps every cent of an amount below this.
+_PRECISE_BELOW = 1e13
 
 # The frequent-items sketch counts to within 0.1% of a load. Reporting from 0.75% up therefore finds
 # every id that holds 1% and none that holds under 0.5%.
@@ -52,20 +58,29 @@ def member_reach(summaries: DataFrame) -> DataFrame:
 
 
 def value_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Percentiles of members' spend per month and category, off by one position per ``accuracy``."""
+    """Percentiles of members' spend per month and category, off by one position per ``accuracy``.
+
+    The sketch holds doubles, which round amounts of over fifteen digits. Only for groups with such an
+    estimate are the spends read again, to find the one that it stands for.
+    """
+    group = [MONTH, "merchant_category"]
     spends = (
         transactions.where(is_dated())
         .groupBy(month_of(), "merchant_category", "gid")
         .agg(money_total().alias("spend"))
     )
-    groups = spends.groupBy(MONTH, "merchant_category").agg(
-        F.count("*").alias("member_count"),
-        F.percentile_approx("spend", [level / 100 for level in PERCENT_LEVELS], accuracy).alias("spends"),
-    )
-    levels = F.arrays_zip(F.lit(list(PERCENT_LEVELS)).alias("percent_level"), F.col("spends").alias("spend_value"))
-    return groups.select("*", F.inline(levels)).select(
-        MONTH, "merchant_category", "percent_level", "member_count", "spend_value"
-    )
+    rounded = F.col("spend").cast("double")
+    estimates = F.percentile_approx(rounded, [level / 100 for level in PERCENT_LEVELS], accuracy)
+    groups = checkpointed(spends.groupBy(*group).agg(F.count("*").alias("member_count"), estimates.alias("estimates")))
+
+    is_precise = F.forall("estimates", lambda estimate: F.abs(estimate) < _PRECISE_BELOW)
+    found = groups.where(is_precise).select(*group, "member_count", F.col("estimates").cast(f"array<{MONEY_TOTAL}>"))
+    if not (imprecise := groups.where(~is_precise)).isEmpty():
+        reaches = (rounded >= F.col("estimates")[place] for place in range(len(PERCENT_LEVELS)))
+        real = F.array(*(F.min(F.when(reached, F.col("spend"))) for reached in reaches))
+        found = found.union(join_lookup(spends, imprecise, group, "inner").groupBy(*group, "member_count").agg(real))
+    levels = F.arrays_zip(F.lit(list(PERCENT_LEVELS)).alias("percent_level"), F.col("estimates").alias("spend_value"))
+    return found.select("*", F.inline(levels)).select(*group, "percent_level", "member_count", "spend_value")
 
 
 def heavy_members(feed_rows: DataFrame) -> DataFrame:
@@ -89,21 +104,24 @@ def heavy_members(feed_rows: DataFrame) -> DataFrame:
 def audience_overlap(transactions: DataFrame) -> DataFrame:
     """The joint and the shared audience of each two merchants, from one theta sketch per merchant.
 
-    The transactions are read once. What follows costs one step per result row, whatever their number.
+    The transactions are read once. What follows costs one step per result row, spread over the tasks in
+    pairs of blocks of merchants.
     """
     sketches = checkpointed(
         at_named_merchants(transactions)
         .groupBy("merchant_name")
         .agg(F.theta_sketch_agg("gid", SKETCH_BITS).alias("members"))
     )
-    names = F.lit(merchant_names(sketches)).cast("array<string>")
-    first, second = (sketches.toDF(f"merchant_{side}", f"members_{side}") for side in "ab")
-    later_names = F.filter(names, lambda name: name > F.col("merchant_a"))
+    numbered = running_totals(sketches, [], ["merchant_name"], place=F.lit(1))
+    blocks = numbered.selectExpr("merchant_name", "members", f"place div {_MERCHANTS_PER_BLOCK}")
+    first, second = (blocks.toDF(f"merchant_{side}", f"members_{side}", f"block_{side}") for side in "ab")
+    last_block, both_blocks = F.lit(sketches.count() // _MERCHANTS_PER_BLOCK), ["block_a", "block_b"]
     either = F.theta_sketch_estimate(F.theta_union("members_a", "members_b", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("members_a", "members_b"))
     return (
-        first.withColumn("merchant_b", F.explode(later_names))
-        .join(second, "merchant_b")
+        first.withColumn("block_b", F.explode(F.sequence("block_a", last_block)))
+        .join(second.withColumn("block_a", F.explode(F.sequence(F.lit(0), "block_b"))).hint("merge"), both_blocks)
+        .where("merchant_a < merchant_b")
         .select(
             "merchant_a",
             "merchant_b",

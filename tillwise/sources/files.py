@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,34 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def parquet_layout(spark: SparkSession, uri: str) -> str:
+    """The schema in a Parquet file's footer, as text that is equal for files with the same columns."""
+    java = spark._jvm
+    path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(uri))
+    schema_only = getattr(java, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    reader = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path, schema_only)
+    return footer.getFileMetaData().getSchema().toString()
+
+
+class OwnFolders:
+    """The folders that this run has written under fresh names. They are the only ones it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def record(self, folders: Iterable[str]) -> None:
+        """Remember folders that were just written."""
+        self._made.update(folders)
+
+    def remove(self, is_unwanted: Callable[[str], bool]) -> None:
+        """Remove those of the remembered folders that are no longer wanted."""
+        for folder in [folder for folder in self._made if is_unwanted(folder)]:
+            system, path = _locate(self._spark, folder)
+            system.delete(path, True)
+            self._made.remove(folder)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that must not be taken yet."""
     system, target_path = _locate(spark, target)

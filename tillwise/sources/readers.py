@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import partial
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +18,7 @@ from pyspark.sql.types import StructType
 from tillwise.sources import files, schemas
 
 CATALOG_PREFIX = "table:"
+FEEDS = ("receipts", "invoices", "details")
 
 # The keys of one entry in a rule file, in the order of the rule table's columns.
 RULE_FILE_KEYS = ("pattern", "name", "affiliation_type", "merchant_category", "sales_channel")
@@ -19,20 +26,25 @@ RULE_FILE_KEYS = ("pattern", "name", "affiliation_type", "merchant_category", "s
 # By default a file stream silently skips files that were written a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_FOOTERS_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class Source:
     """A table with a declared schema.
 
     ``location`` is a Parquet file or folder, or ``table:`` followed by a name in the session's catalog.
+    ``checked`` holds the files that are known to have the declared columns.
     """
 
     location: str
     schema: StructType
+    checked: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The declared columns as they are now; fails if one is missing or has another type."""
+        """The declared columns as they are now; fails if any file lacks one or holds it with another type."""
         rows = self._open(spark)
+        self._check_files(rows)
         schemas.check_schema(rows.schema, self.schema, self.location)
         return rows.selectExpr(*self.schema.names)
 
@@ -42,15 +54,43 @@ class Source:
         reader = spark.readStream.option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self.location.startswith(CATALOG_PREFIX):
-            rows = reader.table(self.location.removeprefix(CATALOG_PREFIX))
+        if self._table_name:
+            rows = reader.table(self._table_name)
         else:
             rows = reader.schema(self.schema).parquet(self._stream_path(spark))
         return rows.selectExpr(*self.schema.names)
 
+    def _check_files(self, rows: DataFrame) -> None:
+        """Compare the footers of all new files. Spark looks at one, and reads a column that another lacks as null."""
+        spark, present = rows.sparkSession, self._parquet_files(rows)
+        unchecked = sorted(set(present) - self.checked)
+        if not unchecked or (len(present) == 1 and not self._table_name):
+            return
+        with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+            examples = dict(zip(pool.map(partial(files.parquet_layout, spark), unchecked), unchecked, strict=True))
+        for path in map(unquote, examples.values()):
+            in_file = StructType([column for column in self.schema if f"/{column.name}=" not in path])
+            schemas.check_schema(spark.read.parquet(path).schema, in_file, path)
+        self.checked.update(unchecked)
+
+    def _parquet_files(self, rows: DataFrame) -> list[str]:
+        """The table's own files. Those under a view belong to other tables, with other columns."""
+        if not self._table_name:
+            return rows.inputFiles()
+        is_view = rows.sparkSession.catalog.getTable(self._table_name).tableType in ("VIEW", "TEMPORARY")
+        return [] if is_view else [path for path in rows.inputFiles() if path.endswith(".parquet")]
+
+    @property
+    def _table_name(self) -> str | None:
+        return self.location.removeprefix(CATALOG_PREFIX) if self.location.startswith(CATALOG_PREFIX) else None
+
     def _open(self, spark: SparkSession) -> DataFrame:
-        if self.location.startswith(CATALOG_PREFIX):
-            return spark.read.table(self.location.removeprefix(CATALOG_PREFIX))
+        if self._table_name:
+            if not spark.catalog.tableExists(self._table_name):
+                raise FileNotFoundError(f"no table or view named {self._table_name!r}")
+            # The catalog remembers a table's files, and would miss the loads that others have added since.
+            spark.catalog.refreshTable(self._table_name)
+            return spark.read.table(self._table_name)
         self._require_path(spark)
         try:
             return spark.read.parquet(self.location)
@@ -101,6 +141,7 @@ class Sources:
     rules: Source
     next_rules: Source
     rule_drafts: Source
+    erasure_requests: Source
 
     @classmethod
     def under(cls, data_dir: str) -> Sources:
@@ -113,4 +154,24 @@ class Sources:
             rules=rule_source(f"{data_dir}/merchant_rules.parquet"),
             next_rules=rule_source(f"{data_dir}/merchant_rules_next.parquet"),
             rule_drafts=Source(f"{data_dir}/rule_drafts.parquet", schemas.RULE_DRAFTS),
+            erasure_requests=Source(f"{data_dir}/erasure_requests.parquet", schemas.ERASURE_REQUESTS),
         )
+
+    @contextmanager
+    def checked_once(self, spark: SparkSession, root: str) -> Iterator[None]:
+        """Keep lists of the feeds' checked files under a store's ``root``, so that a run opens only new footers."""
+        feeds = {f"{root}/checked/{name}": getattr(self, name).checked for name in FEEDS}
+        listed = {
+            folder: {
+                path
+                for name in files.list_names(spark, folder)
+                for path in files.read_text(spark, f"{folder}/{name}").splitlines()
+            }
+            for folder in feeds
+        }
+        for folder, checked in feeds.items():
+            checked.update(listed[folder])
+        yield
+        for folder, checked in feeds.items():
+            if new := checked - listed[folder]:
+                files.create_text(spark, f"{folder}/{uuid4().hex}", "\n".join(sorted(new)))

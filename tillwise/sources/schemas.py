@@ -60,6 +60,8 @@ RULES = _schema(
 
 RULE_DRAFTS = StructType([StructField("draft_no", LongType()), *RULES])
 
+ERASURE_REQUESTS = _schema(request_no=LongType(), gid=_TEXT, requested_at=TimestampType())
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""

@@ -16,7 +16,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _default_folder(spark))
+        folder = configured or _default_folder(spark)
+        context.setCheckpointDir(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

@@ -6,7 +6,7 @@ folders that make up each table::
     <root>/<table>/write=<id>/[<date column>=<day>/]part-*.parquet
     <root>/snapshots/<number>.json
 
-Nothing is overwritten or deleted, so a failed job leaves the published tables as they were and a
+A change overwrites and deletes nothing, so a failed job leaves the published tables as they were and a
 running query keeps the files it started with. One job at a time may write to a store.
 """
 
@@ -56,21 +56,26 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table, or only some partitions of it; the files of the others are not even listed."""
-        folders = self.folders(name)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(name, folders)
+        return self._scan(name, self.folders(name, partitions))
 
     def additions(self, name: str, partitions: Collection[Partition]) -> DataFrame:
         """The rows that were added to some partitions after the write that began each of them."""
-        folders = self.folders(name)
+        return self._scan(name, self.added_folders(name, partitions))
+
+    def added_folders(self, name: str, partitions: Collection[Partition]) -> list[str]:
+        """The folders that hold the :meth:`additions`."""
+        folders = self.folders(name, partitions)
         first = {_partition_of(folder): folder for folder in reversed(folders)}
-        later = [folder for folder in folders if folder not in first.values()]
-        return self._scan(name, [folder for folder in later if _partition_of(folder) in partitions])
+        return [folder for folder in folders if folder not in first.values()]
+
+    def folders(self, name: str, partitions: Collection[Partition] | None = None) -> list[str]:
+        """The folders that make up a table or some partitions, oldest first and relative to its :meth:`home`."""
+        folders = self._entry(name)["folders"]
+        return folders if partitions is None else [folder for folder in folders if _partition_of(folder) in partitions]
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that make up a table, oldest first and relative to ``<root>/<table>``."""
-        return self._entry(name)["folders"]
+    def home(self, name: str) -> str:
+        """Where a table's folders lie. Tables that share files have one home."""
+        return f"{self.root}/{self.tables.get(name, {}).get('home', name)}"
 
     def schema(self, name: str) -> StructType:
         """The columns of a table, which it has even without rows."""
@@ -93,14 +98,17 @@ class Snapshot:
         schema = self.schema(name)
         if not folders:
             return empty_table(self.spark, schema)
-        base = f"{self.root}/{name}"
+        base = self.home(name)
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).selectExpr(*schema.names)
 
 
+@dataclass
 class Draft(Snapshot):
     """The next snapshot while it is written. Its own reads already see its changes."""
 
+    own_folders: files.OwnFolders = field(kw_only=True)
+
     def replace(
         self,
         name: str,
@@ -125,14 +133,19 @@ class Draft(Snapshot):
         """Make a table empty, with the given columns."""
         self.tables[name] = {"schema": schema.jsonValue(), "folders": []}
 
+    def share(self, name: str, source: str) -> None:
+        """Make a table equal to what ``source`` is now, without copying a file. Later changes affect only one."""
+        self.tables[name] = {"home": source, **self._entry(source)}
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None, kept: list[str]) -> DataFrame:
         folder = f"write=w{uuid4().hex}"
-        target = f"{self.root}/{name}/{folder}"
+        target = f"{self.home(name)}/{folder}"
         rows.write.parquet(target, partitionBy=partition_by)
         written = [folder]
         if partition_by:
             written = [f"{folder}/{child}" for child in files.list_names(self.spark, target)]
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": kept + written}
+        self.own_folders.record(f"{self.home(name)}/{made}" for made in written)
+        self.tables[name] = {**self.tables.get(name, {}), "schema": rows.schema.jsonValue(), "folders": kept + written}
         return self._scan(name, written)
 
 
@@ -142,6 +155,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(root or new_folder(spark, "tables")))
+        self._own_folders = files.OwnFolders(spark)
 
     def child(self, name: str) -> TableStore:
         """A separately published store in a subfolder."""
@@ -159,8 +173,8 @@ class TableStore:
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Publish all changes made to the draft together, or none of them if the block fails."""
-        current = self.snapshot()
-        draft = Draft(self.spark, self.root, current.number + 1, current.tables, current.notes)
+        last = self.snapshot()
+        draft = Draft(self.spark, self.root, last.number + 1, last.tables, last.notes, own_folders=self._own_folders)
         yield draft
         contents = json.dumps({"number": draft.number, "tables": draft.tables, "notes": draft.notes})
         files.create_text(self.spark, f"{self.root}/snapshots/{draft.number:012}.json", contents)
@@ -177,9 +191,27 @@ class TableStore:
         published = self._published()
         return sorted(self._folders_of(published[:-keep]) - self._folders_of(published[-keep:]))
 
+    def purge(self) -> list[str]:
+        """Remove the data that was written through this object and that the latest snapshot does not use.
+
+        Queries that are still reading it fail. Returns the unused folders that remain, because earlier or
+        failed runs wrote them; deleting those is left to the operator.
+        """
+        unused = self._unused_folders()
+        self._own_folders.remove(lambda folder: folder in unused)
+        return sorted(folder for folder in unused if files.exists(self.spark, folder))
+
+    def _unused_folders(self) -> set[str]:
+        latest, present = self.snapshot(), set()
+        for home in set(map(latest.home, latest.tables)):
+            for write in files.list_names(self.spark, home):
+                children = files.list_names(self.spark, f"{home}/{write}")
+                present |= {f"{home}/{write}/{child}" if "=" in child else f"{home}/{write}" for child in children}
+        return present - self._folders_of(self._published()[-1:])
+
     def _folders_of(self, published: list[str]) -> set[str]:
         return {
-            f"{self.root}/{name}/{folder}"
+            f"{snapshot.home(name)}/{folder}"
             for snapshot in map(self._load, published)
             for name in snapshot.tables
             for folder in snapshot.folders(name)

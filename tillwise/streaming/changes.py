@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.concurrency import side_by_side
-from tillwise.functions.dates import MONTH
+from tillwise.functions.dates import MONTH, instant, month_of
 from tillwise.functions.keys import hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.layout import in_even_files
@@ -15,7 +16,10 @@ from tillwise.sources.store import Draft, TableStore
 from tillwise.streaming.runner import drain
 from tillwise.streaming.state import Arrivals
 
+log = logging.getLogger(__name__)
+
 CHANGE_LOG = "change_log"
+OUT_OF_ORDER = "out_of_order_sales"
 DISTINCT_INVOICES = "distinct_invoices"
 
 # What makes two deliveries the same invoice record.
@@ -25,32 +29,37 @@ RECORD_COLUMNS = ("invoice_number", "gid", "place_name", "invoice_date", "amount
 def change_feed(sales: DataFrame, store: TableStore) -> DataFrame:
     """Log an insert for each new sale and an update for each load that changes its amount.
 
-    The log is its own state, as a sale's last entry holds its amount. Loads must arrive whole and in
-    stamp order. Published entries cannot be revised, so a batch that goes back in time is refused.
+    The log is its own state, as a sale's last entry holds its amount. Loads should arrive whole and in
+    stamp order. Published entries cannot be revised, so rows that are no newer than a published load go to
+    the table ``out_of_order_sales`` instead, and the store's note of that name counts them.
     """
     drain(valid_rows(sales), store, CHANGE_LOG, _log_changes)
     return store.read(CHANGE_LOG).drop(MONTH)
 
 
-def _require_newer_loads(batch: DataFrame, draft: Draft) -> None:
-    micros = F.unix_micros("_ingest_dt")
-    oldest, newest = batch.agg(F.min(micros), F.max(micros)).first()
-    if oldest is None:
-        return
-    if oldest <= draft.notes.get("newest_load_micros", oldest - 1):
-        raise ValueError("a load arrived out of stamp order; rebuild the change log in a new store")
+def _newer_loads(batch: DataFrame, draft: Draft) -> DataFrame:
+    """The rows of a batch that can still be published. The others are set aside."""
+    micros, published = F.unix_micros("_ingest_dt"), draft.notes.get("newest_load_micros")
+    oldest, newest = batch.agg(F.min(micros), F.greatest(F.max(micros), F.lit(published))).first()
     draft.notes["newest_load_micros"] = newest
+    if published is None or oldest is None or oldest > published:
+        return batch
+    is_late = F.col("_ingest_dt") <= instant(published)
+    late = draft.append(OUT_OF_ORDER, in_even_files(batch.where(is_late).withColumn(MONTH, month_of()), MONTH), MONTH)
+    draft.notes[OUT_OF_ORDER] = draft.notes.get(OUT_OF_ORDER, 0) + late.count()
+    log.warning("%d rows so far came out of stamp order and were set aside", draft.notes[OUT_OF_ORDER])
+    return batch.where(~is_late)
 
 
 def _log_changes(batch: DataFrame, draft: Draft) -> None:
-    _, arrivals = side_by_side(draft.spark, lambda: _require_newer_loads(batch, draft), lambda: Arrivals.of(batch))
+    arrivals = Arrivals.of(_newer_loads(batch, draft))
     entry = [*TRANSACTION_KEY, MONTH, "_ingest_dt"]
     amounts = arrivals.rows.groupBy(*entry).agg(
         F.max("transaction_amount").alias("new_amount"), F.lit(False).alias("is_logged")
     )
     if CHANGE_LOG in draft:
-        logged = draft.read(CHANGE_LOG, arrivals.months).select(*entry, "new_amount")
-        amounts = amounts.unionByName(arrivals.narrow(logged, TRANSACTION_KEY).withColumn("is_logged", F.lit(True)))
+        logged = arrivals.recall(draft, CHANGE_LOG, TRANSACTION_KEY)
+        amounts = amounts.unionByName(logged.select(*entry, "new_amount", F.lit(True).alias("is_logged")))
     in_load_order = Window.partitionBy(*hash_first(TRANSACTION_KEY)).orderBy("_ingest_dt")
     changes = (
         amounts.withColumn("old_amount", F.lag("new_amount").over(in_load_order))
@@ -58,7 +67,7 @@ def _log_changes(batch: DataFrame, draft: Draft) -> None:
         .withColumn("change_type", F.when(F.isnull("old_amount"), "insert").otherwise("update"))
         .select(*entry, "change_type", "old_amount", "new_amount")
     )
-    draft.append(CHANGE_LOG, in_even_files(changes, MONTH), MONTH)
+    draft.append(CHANGE_LOG, arrivals.in_state_order(changes), MONTH)
 
 
 def drop_redeliveries(invoices: DataFrame, store: TableStore) -> DataFrame:
@@ -75,13 +84,12 @@ def _append_unseen(batch: DataFrame, draft: Draft) -> None:
     arrivals = Arrivals.of(batch, "invoice_date")
     copies = arrivals.rows.withColumn("is_new", F.lit(True))
     if DISTINCT_INVOICES in draft:
-        passed = draft.read(DISTINCT_INVOICES, arrivals.months).select(*RECORD_COLUMNS, MONTH)
-        seen = arrivals.narrow(passed, RECORD_COLUMNS).withColumn("is_new", F.lit(False))
-        copies = copies.unionByName(seen, allowMissingColumns=True)
+        seen = arrivals.recall(draft, DISTINCT_INVOICES, RECORD_COLUMNS).select(*RECORD_COLUMNS, MONTH)
+        copies = copies.unionByName(seen.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
     unseen = (
         copies.groupBy(*RECORD_COLUMNS, MONTH)
         .agg(F.min(F.struct("is_new", "_ingest_dt", "_source_file")).alias("earliest"))
         .where("earliest.is_new")
         .select(*RECORD_COLUMNS, "earliest._source_file", "earliest._ingest_dt", MONTH)
     )
-    draft.append(DISTINCT_INVOICES, in_even_files(unseen, MONTH), MONTH)
+    draft.append(DISTINCT_INVOICES, arrivals.in_state_order(unseen), MONTH)

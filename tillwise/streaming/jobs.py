@@ -6,7 +6,9 @@ A job that was stopped, or died, is resumed by calling it again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
@@ -18,42 +20,61 @@ from tillwise.sources.store import TableStore
 from tillwise.streaming import changes, matching, spells, totals
 
 
+def _checking_new_files(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job remember in its store which of the feeds' files it has checked."""
+
+    @wraps(job)
+    def run(sources: Sources, store: TableStore, *arguments, **options) -> DataFrame:
+        with sources.checked_once(store.spark, store.root):
+            return job(sources, store, *arguments, **options)
+
+    return run
+
+
+@_checking_new_files
 def quality_counts(sources: Sources, store: TableStore) -> DataFrame:
     """Count the rows that pass and fail each quality rule, per feed and load."""
     return totals.quality_counts(stream_sales(store.spark, sources), store)
 
 
+@_checking_new_files
 def member_month_value(sources: Sources, store: TableStore, as_of: date | None = None) -> DataFrame:
     """Keep each member's monthly recency, frequency and spend current; ``as_of`` defaults to today."""
     return totals.member_month_value(stream_sales(store.spark, sources), store, ReportingRun.resolve(as_of).as_of)
 
 
+@_checking_new_files
 def monthly_sales(sources: Sources, store: TableStore) -> DataFrame:
     """Keep monthly merchant sales current, also when a correction moves a sale to another merchant."""
     rules = RuleList.load(sources.rules.read(store.spark))
     return totals.monthly_sales(stream_sales(store.spark, sources), store, rules)
 
 
+@_checking_new_files
 def daily_sales(sources: Sources, store: TableStore) -> DataFrame:
     """Keep daily till sales, closing each day after two weeks and setting later rows aside."""
     return totals.daily_sales(sources.receipts.stream(store.spark), store)
 
 
+@_checking_new_files
 def change_feed(sources: Sources, store: TableStore) -> DataFrame:
     """Publish each new sale and each changed amount exactly once."""
     return changes.change_feed(stream_sales(store.spark, sources), store)
 
 
+@_checking_new_files
 def drop_redeliveries(sources: Sources, store: TableStore) -> DataFrame:
     """Pass on each distinct invoice record once, however late it is sent again."""
     return changes.drop_redeliveries(sources.invoices.stream(store.spark), store)
 
 
+@_checking_new_files
 def override_match(sources: Sources, store: TableStore) -> DataFrame:
     """Match invoices with in-group marks that may come a load early or late."""
     return matching.override_match(sources.invoices.stream(store.spark), sources.details.stream(store.spark), store)
 
 
+@_checking_new_files
 def member_spells(sources: Sources, store: TableStore) -> DataFrame:
     """Track each member's spells of activity from the ledger."""
     return spells.member_spells(sources.ledger.stream(store.spark), store)

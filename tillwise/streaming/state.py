@@ -1,19 +1,21 @@
 """Keyed state for streams in which no row is ever too late.
 
 Without a watermark, state grows with the whole history. It is therefore kept in Parquet tables
-partitioned by month, published together with the job's results, and a batch reads only the months that
-it touches.
+partitioned by month and published together with the job's results. They are sorted by day or by member, and
+a batch pushes its days and members into the scan, so a few late rows read a few pages of their months.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import MONTH, in_months, month_of
+from tillwise.functions.dates import MONTH, in_days, in_months, month_of
 from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.layout import in_even_files
@@ -23,25 +25,54 @@ from tillwise.sources.store import Draft, Partition
 
 VERSION_LOG = "version_log"
 
+# The members of a month with at most this many arrivals are listed in the filter of a scan.
+FEW_ARRIVALS = 1000
+
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The rows of one batch with their ``transaction_month``, and how many fall into each month."""
+    """The rows of one batch with their ``transaction_month``, and how many fall on each of its ``days``."""
 
     rows: DataFrame
-    months: dict[Partition, int]
+    day: str
+    days: dict[Partition, int]
 
     @classmethod
     def of(cls, batch: DataFrame, day: str = "transaction_date") -> Arrivals:
-        """Count a batch by the month of its ``day`` column."""
-        rows = batch.withColumn(MONTH, month_of(day))
-        return cls(rows, dict(rows.groupBy(MONTH).count().collect()))
+        """Count a batch by its ``day`` column."""
+        return cls(batch.withColumn(MONTH, month_of(day)), day, dict(batch.groupBy(day).count().collect()))
+
+    @cached_property
+    def months(self) -> dict[Partition, int]:
+        """How many rows fall into each month."""
+        months = Counter()
+        for day, count in self.days.items():
+            months[day and day.replace(day=1)] += count
+        return dict(months)
+
+    def recall(self, draft: Draft, table: str, key: Sequence[str]) -> DataFrame:
+        """At least those rows of a table whose ``key``, which includes ``gid``, has arrived again.
+
+        Only the batch's months are opened. In quiet ones the scan looks for its members alone.
+        """
+        quiet = {month for month, count in self.months.items() if count <= FEW_ARRIVALS}
+        stored = draft.read(table, self.months.keys() - quiet)
+        if quiet & draft.partitions(table):
+            members = self.rows.where(in_months(quiet)).select(F.hex("gid")).dropna().distinct().collect()
+            listed = "".join(f", string(X'{gid}')" for (gid,) in members)
+            stored = stored.unionByName(draft.read(table, quiet).where(f"gid IS NULL OR gid IN (''{listed})"))
+        return self.narrow(stored, key)
 
     def narrow(self, stored: DataFrame, key: Sequence[str]) -> DataFrame:
         """At least those ``stored`` rows whose key has arrived again, so that few others are shuffled."""
-        contested, _ = split_contested(stored, self.rows, key, self.months)
+        on_same_days = stored.where(in_days(self.day, self.days)) if self.day in key else stored
+        contested, _ = split_contested(on_same_days, self.rows, key, self.months)
         return contested
 
+    def in_state_order(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for a log that :meth:`recall` reads."""
+        return in_even_files(rows, MONTH, self.day, "gid")
+
 
 def advance_versions(draft: Draft, arrivals: Arrivals, version: Sequence[Column | str]) -> DataFrame:
     """Log and return the sales whose standing version the batch changes.
@@ -53,13 +84,13 @@ def advance_versions(draft: Draft, arrivals: Arrivals, version: Sequence[Column
     key = [*TRANSACTION_KEY, MONTH]
     candidates = arrivals.rows.select(*key, F.struct(*version).alias("after"), F.lit(False).alias("is_logged"))
     if VERSION_LOG in draft:
-        logged = draft.read(VERSION_LOG, arrivals.months).select(*key, "after", F.lit(True).alias("is_logged"))
-        candidates = candidates.unionByName(arrivals.narrow(logged, TRANSACTION_KEY))
+        logged = arrivals.recall(draft, VERSION_LOG, TRANSACTION_KEY)
+        candidates = candidates.unionByName(logged.select(*key, "after", F.lit(True).alias("is_logged")))
     standings = candidates.groupBy(*hash_first(key)).agg(
         F.max(F.when(F.col("is_logged"), F.col("after"))).alias("before"), F.max("after").alias("after")
     )
     moves = standings.where(~F.col("after").eqNullSafe(F.col("before"))).drop(KEY_HASH)
-    return draft.append(VERSION_LOG, in_even_files(moves, MONTH), MONTH)
+    return draft.append(VERSION_LOG, arrivals.in_state_order(moves), MONTH)
 
 
 def amount_change() -> Column:
@@ -73,12 +104,25 @@ def running_totals(name: str, key: Sequence[str], **measures: Callable[[str], Co
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(*(fold(measure).alias(measure) for measure, fold in measures.items()))
 
-    return KeyedTable(name, key, merge)
+    return KeyedTable(name, key, merge, order=[column for column in key if column != MONTH])
 
 
-def replace_months(draft: Draft, table: str, rows: DataFrame, arrivals: Arrivals) -> None:
-    """Store ``rows`` in place of the batch's months, in a table that is too small to be partitioned."""
-    if table in draft:
-        is_replaced = in_months(arrivals.months).eqNullSafe(True)
-        rows = rows.unionByName(draft.read(table).where(~is_replaced))
-    draft.replace(table, rows.hint("rebalance"))
+def member_changes(draft: Draft, table: KeyedTable, arrivals: Arrivals, changes: DataFrame, count: str) -> DataFrame:
+    """The ``changes`` that are about to reach a table of running totals per member, summed per key.
+
+    ``members`` is 1 where they lift the measure ``count`` above zero, and -1 where they take it down to zero.
+    """
+    measures = [name for name in changes.columns if name not in table.key]
+    rows = changes.withColumn("had", F.lit(0))
+    if table.name in draft:
+        stored = arrivals.recall(draft, table.name, [name for name in table.key if name in TRANSACTION_KEY])
+        rows = rows.unionByName(stored.select(*table.key, F.col(count).alias("had")), allowMissingColumns=True)
+    summed = rows.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in (*measures, "had")))
+    return summed.where(F.isnotnull(count)).withColumn("members", F.expr(f"int(had + {count} > 0) - int(had > 0)"))
+
+
+def plus_stored(draft: Draft, table: str, changes: DataFrame, *key: str) -> DataFrame:
+    """The totals of a small table after ``changes``, which are differences in its own columns."""
+    rows = changes.unionByName(draft.read(table)) if table in draft else changes
+    measures = (name for name in changes.columns if name not in key)
+    return rows.groupBy(*key).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))

@@ -7,23 +7,32 @@ never aggregated again.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import side_by_side
-from tillwise.functions.dates import MONTH, days_until, is_dated, month_of, utc_date
+from tillwise.functions.dates import MONTH, days_until, is_dated, utc_date
 from tillwise.functions.numbers import count_total, money_total
 from tillwise.operators import quality
+from tillwise.operators.exclusions import without_erased
 from tillwise.operators.feeds import is_sale, receipt_rows
 from tillwise.operators.layout import in_even_files
-from tillwise.operators.rules import RuleList, sale_merchant
+from tillwise.operators.rules import RuleList, label_sales
 from tillwise.operators.versions import VERSION_ORDER
 from tillwise.sources.store import Draft, TableStore
 from tillwise.streaming.runner import drain
-from tillwise.streaming.state import Arrivals, advance_versions, amount_change, replace_months, running_totals
+from tillwise.streaming.state import (
+    Arrivals,
+    advance_versions,
+    amount_change,
+    member_changes,
+    plus_stored,
+    running_totals,
+)
 
 QUALITY_COUNTS = "quality_counts"
 MEMBER_MONTHS = "member_months"
@@ -36,9 +45,11 @@ CUTOFF_DAYS = 14
 
 _NEWEST_AMOUNT = ("_ingest_dt", "transaction_amount")
 
-_MEMBER_MONTHS = running_totals(MEMBER_MONTHS, ["gid", MONTH], last_date=F.max, frequency=F.sum, amount=money_total)
+MEMBER_MONTH_TOTALS = running_totals(
+    MEMBER_MONTHS, ["gid", MONTH], last_date=F.max, frequency=F.sum, amount=money_total
+)
 _MERCHANT_MEMBERS = running_totals(
-    "merchant_members", [MONTH, "merchant_name", "gid"], sales=F.sum, numbered_sales=count_total, amount=money_total
+    "merchant_members", [MONTH, "gid", "merchant_name"], sales=F.sum, numbered_sales=count_total, amount=money_total
 )
 _DAY_MEMBERS = running_totals("day_members", ["transaction_date", MONTH, "gid"], receipts=F.sum, amount=money_total)
 
@@ -57,10 +68,16 @@ def quality_counts(sales: DataFrame, store: TableStore) -> DataFrame:
 def member_month_value(sales: DataFrame, store: TableStore, as_of: date) -> DataFrame:
     """Recency, frequency and spend per member and month.
 
-    The table keeps the last date and the exact amount, so it stays right on any later ``as_of``.
+    The table keeps the last date and the exact amount, so it stays right on any later ``as_of``. Members who
+    were erased from the store are left out.
     """
     drain(quality.valid_rows(sales), store, MEMBER_MONTHS, _add_to_member_months)
-    return _MEMBER_MONTHS.read(store.snapshot()).select(
+    return stored_member_value(store, as_of)
+
+
+def stored_member_value(store: TableStore, as_of: date) -> DataFrame:
+    """The result of :func:`member_month_value` as it stands, without reading the feeds."""
+    return MEMBER_MONTH_TOTALS.read(store.snapshot()).select(
         "gid",
         MONTH,
         days_until(as_of, "last_date").alias("recency"),
@@ -70,7 +87,7 @@ def member_month_value(sales: DataFrame, store: TableStore, as_of: date) -> Data
 
 
 def _add_to_member_months(batch: DataFrame, draft: Draft) -> None:
-    arrivals = Arrivals.of(batch)
+    arrivals = Arrivals.of(without_erased(batch, draft))
     changes = advance_versions(draft, arrivals, _NEWEST_AMOUNT).select(
         "gid",
         MONTH,
@@ -78,7 +95,7 @@ def _add_to_member_months(batch: DataFrame, draft: Draft) -> None:
         (F.isnull("before") & F.isnotnull("transaction_id")).cast("bigint").alias("frequency"),
         amount_change().alias("amount"),
     )
-    _MEMBER_MONTHS.upsert(draft, changes, arrivals.months)
+    MEMBER_MONTH_TOTALS.upsert(draft, changes, arrivals.months)
 
 
 def monthly_sales(sales: DataFrame, store: TableStore, rules: RuleList) -> DataFrame:
@@ -87,14 +104,14 @@ def monthly_sales(sales: DataFrame, store: TableStore, rules: RuleList) -> DataF
     A correction may move a sale to another merchant. Sales are therefore also counted per member, who
     leaves a merchant's member count with their last sale there.
     """
-    merchant = sale_merchant(rules)["merchant_name"].alias("merchant_name")
-    drain(quality.valid_rows(sales), store, MONTHLY_SALES, partial(_add_to_monthly_sales, merchant))
+    drain(quality.valid_rows(sales), store, MONTHLY_SALES, partial(_add_to_monthly_sales, rules))
     return store.read(MONTHLY_SALES)
 
 
-def _add_to_monthly_sales(merchant: Column, batch: DataFrame, draft: Draft) -> None:
+def _add_to_monthly_sales(rules: RuleList, batch: DataFrame, draft: Draft) -> None:
     arrivals = Arrivals.of(batch)
-    moves = advance_versions(draft, arrivals, [*VERSION_ORDER, "source_feed", merchant])
+    labelled = replace(arrivals, rows=label_sales(arrivals.rows, rules))
+    moves = advance_versions(draft, labelled, [*VERSION_ORDER, "source_feed", "merchant_name"])
     # Each move is up to two postings: the old version leaves its merchant and the new one joins its own.
     postings = moves.selectExpr("*", "stack(2, -1, before, 1, after) AS (sign, sale)").where("sale IS NOT NULL")
     sign = F.col("sign")
@@ -106,18 +123,20 @@ def _add_to_monthly_sales(merchant: Column, batch: DataFrame, draft: Draft) -> N
         F.when(F.isnotnull("transaction_id"), sign).alias("numbered_sales"),
         (sign * F.col("sale.transaction_amount")).alias("amount"),
     )
-    _MERCHANT_MEMBERS.upsert(draft, changes, {month: 2 * count for month, count in arrivals.months.items()})
-    merchants = (
-        _MERCHANT_MEMBERS.read(draft, arrivals.months)
-        .where("sales > 0")
-        .groupBy(MONTH, "merchant_name")
-        .agg(
-            F.count("*").alias("member_count"),
-            F.sum("numbered_sales").alias("transaction_count"),
-            money_total("amount").alias("total_amount"),
-        )
+    differences = member_changes(draft, _MERCHANT_MEMBERS, arrivals, changes, "sales").selectExpr(
+        MONTH,
+        "merchant_name",
+        "members AS member_count",
+        "numbered_sales AS transaction_count",
+        "amount AS total_amount",
+    )
+    merchants = plus_stored(draft, MONTHLY_SALES, differences, MONTH, "merchant_name").where("member_count > 0")
+    most_postings = {month: 2 * count for month, count in arrivals.months.items()}
+    side_by_side(
+        draft.spark,
+        lambda: _MERCHANT_MEMBERS.upsert(draft, changes, most_postings),
+        lambda: draft.replace(MONTHLY_SALES, merchants),
     )
-    replace_months(draft, MONTHLY_SALES, merchants, arrivals)
 
 
 def daily_sales(receipts: DataFrame, store: TableStore) -> DataFrame:
@@ -133,27 +152,24 @@ def daily_sales(receipts: DataFrame, store: TableStore) -> DataFrame:
 def _add_to_daily_sales(batch: DataFrame, draft: Draft) -> None:
     arrivals = Arrivals.of(batch)
     is_late = F.datediff(utc_date("_ingest_dt"), "transaction_date") > CUTOFF_DAYS
-    _, moves = side_by_side(
+    late, moves = side_by_side(
         draft.spark,
         lambda: draft.append(LATE_RECEIPTS, in_even_files(arrivals.rows.where(is_late), MONTH), MONTH),
-        lambda: advance_versions(draft, Arrivals(arrivals.rows.where(~is_late), arrivals.months), _NEWEST_AMOUNT),
+        lambda: advance_versions(draft, replace(arrivals, rows=arrivals.rows.where(~is_late)), _NEWEST_AMOUNT),
     )
 
     changes = moves.select(
         *_DAY_MEMBERS.key, F.isnull("before").cast("bigint").alias("receipts"), amount_change().alias("amount")
     )
-    _DAY_MEMBERS.upsert(draft, changes, arrivals.months)
-
-    late = draft.read(LATE_RECEIPTS, arrivals.months).select("transaction_date", F.lit(True).alias("is_late"))
-    days = (
-        _DAY_MEMBERS.read(draft, arrivals.months)
-        .unionByName(late, allowMissingColumns=True)
-        .groupBy(F.col("transaction_date").alias("data_date"))
-        .agg(
-            count_total("receipts").alias("receipt_count"),
-            F.count("receipts").alias("member_count"),
-            money_total("amount").alias("total_amount"),
-            F.count("is_late").alias("late_rows"),
-        )
+    day = "transaction_date AS data_date", MONTH
+    differences = (
+        member_changes(draft, _DAY_MEMBERS, arrivals, changes, "receipts")
+        .selectExpr(*day, "receipts AS receipt_count", "members AS member_count", "amount AS total_amount")
+        .unionByName(late.selectExpr(*day, "1 AS late_rows"), allowMissingColumns=True)
+    )
+    days = plus_stored(draft, DAILY_SALES, differences, "data_date", MONTH)
+    side_by_side(
+        draft.spark,
+        lambda: _DAY_MEMBERS.upsert(draft, changes, arrivals.months),
+        lambda: draft.replace(DAILY_SALES, days),
     )
-    replace_months(draft, DAILY_SALES, days.withColumn(MONTH, month_of("data_date")), arrivals)
