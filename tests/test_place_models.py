@@ -10,7 +10,7 @@ import pytest
 from tests.compare import query, rows_of
 from tests.rows import RULES, frame, invoice
 from tillwise.labels import OTHER
-from tillwise.models import places
+from tillwise.models import chains, places
 from tillwise.operators.rules import RuleList
 from tillwise.plans.sql import CLASSIFIED_PLACES_SQL
 
@@ -67,23 +67,40 @@ def test_misspelt_names_in_a_crowded_alphabet_and_of_any_length(spark):
 def test_only_unlisted_chains_are_suggested(spark):
     # The chains, shops and their misspellings are made up for the test.
     towns = ["North", "East", "South", "West", "Hill", "Bay"]
-    chains = [f"Reed+ Fuel {town}" for town in towns] * 5 + [f"蘆洲量販股份有限公司{town}" for town in towns] * 3
+    unlisted = [f"Reed+ Fuel {town}" for town in towns] * 5 + [f"蘆洲量販股份有限公司{town}" for town in towns] * 3
     misspelt_chains = [f"Rxed+ Fuel {town}" for town in towns] + [f"Mxss Tea {town}" for town in towns]
     one_busy_shop = ["Sedge Bakery"] * 90 + [f"Sedge Baker{letter}" for letter in "abcdef"]
-    names = [*chains, *misspelt_chains, *one_busy_shop, *(f"Moss Tea {town}" for town in towns), "", " ", None]
-    assert rows_of(places.suggest_rules(named(spark, names))) == [
+    names = [*unlisted, *misspelt_chains, *one_busy_shop, *(f"Moss Tea {town}" for town in towns), "", " ", None]
+    assert rows_of(chains.suggest_rules(named(spark, names))) == [
         (r"^Reed\+ Fuel", "Reed+ Fuel", 6, 30, "Reed+ Fuel Bay"),
         ("^蘆洲量販", "蘆洲量販", 6, 18, "蘆洲量販股份有限公司Bay"),
     ]
 
 
+@pytest.mark.parametrize("volume", [1, 9])
+def test_chains_of_any_length_and_place_are_found_and_kept_apart(spark, volume):
+    forms = ["蘆屋{}", "葦洲屋{}", "{} Heron Books", "Goldfish Fuel {}", *["Golden Bakery {}"] * volume]
+    names = [form.format(town) for form in forms for town in ("North", "East", "South", "West", "Hill", "Bay")]
+    names += [f"Ibis Inn {number}" for number in range(1, 130)]
+    found = chains.suggest_rules(named(spark, names))
+    assert rows_of(found.select("place_pattern", "place_count", "invoice_rows")) == [
+        ("Heron Books", 6, 6),
+        ("^Golden Bakery", 6, 6 * volume),
+        ("^Goldfish Fuel", 6, 6),
+        ("^Ibis Inn", 129, 129),
+        ("^葦洲屋", 6, 6),
+        ("^蘆屋", 6, 6),
+    ]
+
+
 def test_suggestions_cover_the_chains_that_the_next_list_adds(spark, large_sample_dir):
-    found = places.run_rule_suggestions(spark, large_sample_dir).collect()
+    found = chains.run_rule_suggestions(spark, large_sample_dir).collect()
     assert {"蒲鳶量販", "Tivvik Fuel", "螢渚咖啡", "螢渚珈琲"} <= {row.merchant_name for row in found}
     merchants = sample_places(large_sample_dir, "merchant_name")
     unmatched = [name for name, merchant in merchants.items() if merchant == OTHER]
     for row in found:
-        assert row.place_count == sum(bool(re.search(row.place_pattern, name)) for name in unmatched) >= 20
+        assert row.place_count == sum(bool(re.search(row.place_pattern, name)) for name in unmatched) >= 20, found
+        assert not any(re.search(row.place_pattern, name) for name in merchants.keys() - set(unmatched))
 
 
 def test_categories_are_right_on_held_out_names(spark, sample_dir):

@@ -1,17 +1,15 @@
-"""Learning from seller names what the rules miss: misspellings, unlisted chains and categories."""
+"""Learning from seller names what the rules miss: misspellings and categories."""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import leader
 from tillwise.functions.text import folded
 from tillwise.labels import OTHER
-from tillwise.operators.joins import join_lookup
 from tillwise.operators.rules import RuleList
 from tillwise.operators.spelling import within_one_edit
 from tillwise.plans.staging import classify_places
@@ -21,13 +19,6 @@ from tillwise.sources.scratch import checkpointed
 # In a shorter name, one edit too easily leads to a different shop.
 MIN_FUZZY_LENGTH = 6
 
-# A chain's names agree in at least this many leading characters.
-MIN_STEM_LENGTH = 4
-# The stem goes on while this share of the invoices agrees on the next character.
-STEM_AGREEMENT = 0.8
-# Legal forms of companies, at which a chain's name ends.
-LEGAL_FORM = r"(股份有限公司|有限公司|\(股\)公司|企業社|工作室|商行)"
-
 _HASHED_FEATURES = 2**16
 
 
@@ -37,7 +28,7 @@ def named_places(invoices: DataFrame, rules: RuleList) -> DataFrame:
     return places.withColumn("is_known", F.col("merchant_name") != OTHER)
 
 
-def _numbered(names: DataFrame, name: str, *order: Column | str) -> DataFrame:
+def numbered_names(names: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Add the folded ``text`` and an ``id`` that rises in ``order``, so that joins carry numbers only."""
     ranked = names.orderBy(*order).withColumn("id", F.monotonically_increasing_id())
     return checkpointed(ranked.withColumn("text", folded(name)))
@@ -45,7 +36,7 @@ def _numbered(names: DataFrame, name: str, *order: Column | str) -> DataFrame:
 
 def misspelt_places(places: DataFrame) -> DataFrame:
     """Each unknown name that, once folded, is at most one edit from a known one, with the nearest."""
-    names = _numbered(places.select("place_name", "merchant_name", "is_known"), "place_name", "place_name")
+    names = numbered_names(places.select("place_name", "merchant_name", "is_known"), "place_name", "place_name")
     comparable = names.where(F.char_length("text") >= MIN_FUZZY_LENGTH)
     known, unknown = comparable.where("is_known"), comparable.where("NOT is_known")
     return (
@@ -59,67 +50,6 @@ def misspelt_places(places: DataFrame) -> DataFrame:
     )
 
 
-def _branches() -> Column:
-    """How many equally busy shops a group's invoices amount to. One shop's rare typos add almost nothing."""
-    rows = F.col("invoice_rows").cast("double")
-    return F.pow(F.sum(rows), 2) / F.sum(rows * rows)
-
-
-def _common_stems(names: DataFrame) -> DataFrame:
-    """For each ``opening``, the longest text that most of its invoices' names begin with.
-
-    The names vote on the character at every position, so they are counted but never gathered.
-    """
-    votes = (
-        names.select("opening", "invoice_rows", F.posexplode(F.split("place_name", "")).alias("position", "letter"))
-        .groupBy("opening", "position", "letter")
-        .agg(F.sum("invoice_rows").alias("votes"))
-        .groupBy("opening", "position")
-        .agg(leader("letter", "votes").alias("letter"), F.max("votes").alias("votes"))
-    )
-    so_far = Window.partitionBy("opening").orderBy("position")
-    agreed = F.min("votes").over(so_far) >= STEM_AGREEMENT * F.first("votes").over(so_far)
-    letters = F.sort_array(F.collect_list(F.struct("position", "letter")))["letter"]
-    return (
-        votes.withColumn("agreed", agreed)
-        .where("agreed")
-        .groupBy("opening")
-        .agg(F.array_join(letters, "").alias("stem"))
-    )
-
-
-def suggest_rules(places: DataFrame, min_branches: int = 4) -> DataFrame:
-    """A pattern and a merchant name for each group of unmatched names that looks like a chain.
-
-    Misspellings of known names are set aside. The rest are grouped by how they open, and a group with
-    enough branches is named after its common stem, unless that is a misspelling of a busier group's.
-    The counts say what the pattern would win.
-    """
-    places = checkpointed(places)
-    unmatched = places.where("NOT is_known").select(
-        "place_name", "invoice_rows", F.left("place_name", F.lit(MIN_STEM_LENGTH)).alias("opening")
-    )
-    novel = checkpointed(unmatched.join(misspelt_places(places), "place_name", "left_anti"))
-    crowded = novel.groupBy("opening").agg((_branches() >= min_branches).alias("is_chain")).where("is_chain")
-    chains = _common_stems(join_lookup(novel, crowded, ["opening"], "left_semi")).select(
-        "opening", F.regexp_replace("stem", rf"(?sU)\s*({LEGAL_FORM}.*)?$", "").alias("merchant_name")
-    )
-    pattern = F.concat(F.lit("^"), F.regexp_replace("merchant_name", r"[\\^$.|?*+()\[\]{}]", r"\\$0"))
-    drafts = (
-        join_lookup(unmatched, chains.where("merchant_name != ''"), ["opening"], "inner")
-        .where(F.startswith("place_name", "merchant_name"))
-        .groupBy(pattern.alias("place_pattern"), "merchant_name")
-        .agg(
-            F.count("*").alias("place_count"),
-            F.sum("invoice_rows").alias("invoice_rows"),
-            leader("place_name", "invoice_rows").alias("busiest_place"),
-        )
-    )
-    ranked = _numbered(drafts, "merchant_name", F.desc("invoice_rows"), "merchant_name")
-    variants = within_one_edit(ranked, ranked).where("known_id < id")
-    return ranked.join(variants, "id", "left_anti").select(*drafts.columns)
-
-
 def predict_categories(places: DataFrame) -> DataFrame:
     """A category for every name, from naive Bayes on the characters and character pairs of known names.
 
@@ -152,21 +82,17 @@ def predict_categories(places: DataFrame) -> DataFrame:
     )
 
 
-def _read_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`named_places` of a data folder under its rule list."""
     sources = Sources.under(data_dir)
     return named_places(sources.invoices.read(spark), RuleList.load(sources.rules.read(spark)))
 
 
 def run_place_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the merchant of misspelt seller names."""
-    return misspelt_places(_read_places(spark, data_dir))
-
-
-def run_rule_suggestions(spark: SparkSession, data_dir: str, min_branches: int = 4) -> DataFrame:
-    """Discover chains that the rule list lacks, and draft a rule for each."""
-    return suggest_rules(_read_places(spark, data_dir), min_branches)
+    return misspelt_places(read_places(spark, data_dir))
 
 
 def run_place_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a merchant category for every seller name that the rules miss."""
-    return predict_categories(_read_places(spark, data_dir))
+    return predict_categories(read_places(spark, data_dir))
