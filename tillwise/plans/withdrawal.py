@@ -82,16 +82,15 @@ def _decide_again(run: Run, draft: Draft, is_affected: Column) -> None:
     def versions(rows: DataFrame) -> DataFrame:
         return open_sales.join_to(_keyed(rows.where(in_months(months))), "left_semi").drop(_SALE)
 
-    invoices = job.sources.invoices.read(spark)
-    sales = sales_of(job.sources.receipts.read(spark), invoices, job.own_chain.merchant_name)
-    from_feeds = run.changes(run.admitted(versions(sales.withColumn(MONTH, month_of())), draft), draft, invoices)
+    sales = sales_of(job.sources.receipts.read(spark), job.sources.invoices.read(spark), job.own_chain.merchant_name)
+    from_feeds = run.changes(run.admitted(versions(sales.withColumn(MONTH, month_of())), draft), draft)
     seeded = versions(read_seed(draft, standing.schema, months))
     winners = TRANSACTION_TABLE.merge(seeded.unionByName(from_feeds.withColumn(MONTH, month_of())))
     TRANSACTION_TABLE.rewrite(draft, standing.where(~is_affected).unionByName(winners), months)
 
 
 def _differences(before: Snapshot, after: Snapshot, is_affected: Column) -> DataFrame:
-    """The sales whose stored row went or changed: the ``outcome``, the ``withdrawn_amount`` and the row as it is now."""
+    """The sales whose stored row went or changed: the ``outcome``, the ``withdrawn_amount`` and the present row."""
     months = after.partitions_changed_since(TRANSACTIONS, before.folders(TRANSACTIONS))
     old, new = TRANSACTION_TABLE.read(before, months).where(is_affected), read_transactions(after, months)
     values = F.struct(*(name for name in new.columns if name not in TRANSACTION_KEY))
