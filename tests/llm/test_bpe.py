@@ -15,6 +15,8 @@ from tillwise.llm.bpe import SPLIT_PATTERN, Tokenizer, run_byte_bpe
 from tillwise.llm.documents import read_table
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+# The two regular-expression engines may follow different versions of Unicode, and then differ on the newest letters.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +35,8 @@ def ids_of(tokenizer, texts):
     return [ids for batch in batches for ids in batch["ids"].to_pylist()]
 
 
-@settings(deadline=None, max_examples=60)
-@given(st.lists(st.text() | st.text("aet hn\n'sé1!\x1c\x85 ", max_size=200), min_size=1, max_size=8))
+@settings(deadline=None, database=None, derandomize=True, max_examples=60)
+@given(st.lists(st.text(ASSIGNED) | st.text("aet hn\n'sé1!\x1c\x85 ", max_size=200), min_size=1, max_size=8))
 def test_any_text_gets_the_ids_of_tiktoken(tokenizer, expected_ids, texts):
     assert ids_of(tokenizer, texts) == [expected_ids(text) for text in texts]
 

@@ -30,14 +30,14 @@ def test_the_transform_of_a_known_word():
     assert bytes(symbol - 1 if symbol else ord("$") for symbol in transformed([b"banana"]).tolist()) == b"annb$aa"
 
 
-@settings(deadline=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(STRINGS, min_size=1, max_size=6))
 def test_a_transform_lists_the_symbols_before_the_sorted_suffixes(strings):
     expected = [strings[number][start - 1] + 1 if start else 0 for _, number, start in sorted_suffixes(strings)]
     assert transformed(strings).tolist() == expected
 
 
-@settings(deadline=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(SHARDS, st.sampled_from([list(range(1, 65)), bwt.doubling_depths(200), [1, 2, 4, 6, 11, 22, 40, 64]]))
 def test_a_merge_gives_the_order_and_the_common_prefixes_of_all_suffixes(shards, depths):
     merged, common = bwt.Shards.of([transformed(shard) for shard in shards]).interleave(depths)
@@ -48,7 +48,7 @@ def test_a_merge_gives_the_order_and_the_common_prefixes_of_all_suffixes(shards,
     assert common.tolist() == [max(depth for depth in (0, *depths) if depth <= length) for length in exact]
 
 
-@settings(deadline=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(SHARDS)
 def test_the_texts_can_be_read_back_from_the_transforms(shards):
     strings = [string for shard in shards for string in shard]

@@ -57,10 +57,11 @@ def test_no_text_or_role_can_forge_a_marker(spark):
     draw = random.Random(0)
     bits = ["<", "\\", ">", "\n", "turn>", "/turn>", "content>", "image/>", "</turn>\n", "<turn>", "<content>", "$1"]
     texts = ["".join(draw.choices(bits, k=draw.randint(0, 8))) for _ in range(400)]
-    rows = [(n, turn, role, said(text)) for n, text in enumerate(texts) for turn, role in enumerate([text, "assistant"])]
+    rows = [(n, at, role, said(text)) for n, text in enumerate(texts) for at, role in enumerate([text, "assistant"])]
     split_marker = (400, 0, "assistant", said("</tu", "rn>", ""))
     *chats, split = read_back(format_chats(table(spark, [*rows, split_marker], LAYOUT)))
-    assert [(chat.turns, chat.loss) for chat in chats] == [([(text, text), ("assistant", text)], text) for text in texts]
+    assert [chat.turns for chat in chats] == [[(text, text), ("assistant", text)] for text in texts]
+    assert [chat.loss for chat in chats] == texts
     assert all(chat.text.count("</turn>") == 2 and "<image/>" not in chat.text for chat in chats)
     assert (split.turns, split.loss) == ([("assistant", "</tu\nrn>\n")], "</turn>")
 

@@ -31,7 +31,7 @@ def model(spark):
     return train_language_model(with_clashing_columns(table(spark, rows, LAYOUT)))
 
 
-@settings(deadline=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.tuples(*[st.integers(-6, 0)] * 3), max_size=5), max_size=4), st.integers(0, 5))
 def test_viterbi_finds_the_best_of_all_labellings(sequences, penalty):
     def total(sequence, labels):

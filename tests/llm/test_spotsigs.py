@@ -31,7 +31,8 @@ def jaccard(one, other):
 
 
 def test_the_signatures_of_a_sentence(spark):
-    spots = [("", "red", "fox"), ("the", "red", "fox"), ("is", "hurry", "today"), ("a", "hurry", "today"), ("a", "pity")]
+    spots = [("", "red", "fox"), ("the", "red", "fox"), ("is", "hurry", "today"), ("a", "hurry", "today")]
+    spots.append(("a", "pity"))
     expected = F.sort_array(F.array(*(F.xxhash64(*map(F.lit, spot)) for spot in spots)))
     found = SpotSigs().signatures(F.lit("The red fox is in a hurry today; the RED fox, a pity the"))
     assert spark.range(1).select(found == expected).first()[0]
