@@ -73,6 +73,8 @@ class Tokenizer:
 
     ``ranks`` give each token's id, and must hold all 256 single bytes. There are no special tokens: their
     strings are ordinary text. A null or empty text has no ids, and null or no ids decode to no bytes.
+    Repeated rows and those without an id pass like any other, other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:

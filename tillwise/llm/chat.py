@@ -115,6 +115,7 @@ def format_chats(
 
     A null role or text is empty, and null parts are none. Turns without a number come first, in a null
     segment. Turns with one number are all kept, ordered by role and content. Null ids form one conversation.
+    No text is shortened, other columns are ignored, and an empty table gives no rows.
     """
     is_trained = or_empty("role").isin(*trained_roles)
     pieces = F.transform(

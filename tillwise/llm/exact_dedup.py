@@ -39,7 +39,8 @@ def duplicate_groups(
 
     Of the rows whose texts are equal after ``normalise``, exactly one is kept: that with the smallest or
     the largest id. Null and empty texts form one group. A repeated row counts each time and is kept at most
-    once, and a null id is kept only if its group has no other.
+    once, and a null id is kept only if its group has no other. Texts of any length are compared whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     return _decide(documents, normalise, keep).select("key.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 

@@ -83,7 +83,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
 
     Each span has a ``lang`` and runs from ``start`` up to ``end`` in code points. ``lang_pred`` is the language
     with most letters, the first in the alphabet on a tie, and ``score`` is its share of them. A text that is
-    null or has no letter is ``und``, with the score 0 and no spans.
+    null or has no letter is ``und``, with the score 0 and no spans. Repeated rows and those without an id are
+    labelled like any other, other columns are ignored, and an empty table gives no rows.
     """
     is_readable = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
     texts = documents.select("doc_id", F.when(is_readable, F.col("text")).otherwise("").alias("text"))

@@ -53,6 +53,7 @@ class Mix:
     Weights come as a table of ``source`` and ``weight``. The null source is a source like any other; one
     without a positive weight gives nothing. Null and empty texts have no tokens and are never taken, and
     each repeated row is a document of its own. The result depends on the ``seed``, not on the partitioning.
+    Equal quotients favour the earlier source or shard. Other columns play no part, and no rows give no mix.
 
     Blocks have ``block_tokens`` tokens, or fewer where the smallest target needs finer ones. A source is
     split into shards of about ``shard_tokens``, so no task holds more of it than that.

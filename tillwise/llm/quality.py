@@ -69,7 +69,11 @@ class QualityClassifier:
         return assess(or_empty(text))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, ``score`` and ``attention``."""
+        """For every row: ``doc_id``, ``score`` and ``attention``.
+
+        Repeated rows and those without an id are scored like any other, and a text of any length is read whole.
+        Other columns are ignored, and an empty table gives no rows.
+        """
         return documents.select("doc_id", self.assess("text").alias("result")).select("doc_id", "result.*")
 
     def keep_good(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -154,7 +154,9 @@ class SecretScanner:
     def scan(self, documents: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
         """The secrets of all texts: ``doc_id``, ``path``, ``start``, ``length``, ``score`` and ``value_sha256``.
 
-        The report holds no secret itself; the digest shows where one was used twice.
+        The report holds no secret itself; the digest shows where one was used twice. Texts of any length are
+        searched whole, and a score equal to ``threshold`` counts. Null and empty texts, like an empty table, give
+        no rows; a null id is reported as it is, a repeated row once, and other columns are ignored.
         """
         secrets = self.score(find_candidates(documents, path)).where(F.col("score") >= threshold)
         length, digest = F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256")

@@ -52,7 +52,8 @@ def simhash_groups(
     """For every row: ``doc_id``, its ``fingerprint``, and the smallest id it is chained to as ``component_id``.
 
     Equal fingerprints are indexed once, so copies and repeated rows cost nothing extra and share a component.
-    Null and wordless texts are linked like any others. A component with only null ids has a null id.
+    Null and wordless texts are linked like any others. A component with only null ids has a null id. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _grouped(documents, shingle_words, max_distance).drop("key")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import let, or_empty
-from tillwise.llm.documents import read_table, with_classes
+from tillwise.llm.documents import freeing_shuffles, read_table, with_classes
 from tillwise.operators.graphs import connected_components
 from tillwise.operators.joins import join_back
 from tillwise.sources.scratch import checkpointed, written
@@ -110,17 +110,19 @@ def match_documents(documents: DataFrame, threshold: float = 0.8, scheme: SpotSi
     """For every row: ``doc_id``, ``n_signatures``, and as ``class_id`` the smallest id that it is chained to.
 
     Documents are linked if their signature sets are at least ``threshold`` alike, and no link is missed.
-    Equal sets are matched once, so repeated rows share a class, as do all null and empty texts.
+    Equal sets are matched once, so repeated rows share a class, as do all null and empty texts. A null id
+    names no class, other columns are ignored, and an empty table gives no rows.
 
     The sets of a bucket are first compared with one of them, which unites a crowd of near copies without
     forming its pairs. After that only sets outside the bucket's largest class are compared with the others.
     """
     signed = documents.select("doc_id", scheme.signatures("text").alias("signatures"))
     signed = written(signed.withColumns({"id": F.md5(as_text("signatures")), "size": F.size("signatures")}))
-    sets = signed.select("id", "size", "signatures").dropDuplicates(["id"])
-    postings = _postings(sets, threshold)
-    first_links = _verified(postings.selectExpr("id AS source", "leader AS target"), sets, threshold)
-    links = first_links.unionByName(_verified(_open_pairs(postings, first_links, threshold), sets, threshold))
+    with freeing_shuffles(documents.sparkSession):
+        sets = written(signed.select("id", "size", "signatures").dropDuplicates(["id"]))
+        postings = _postings(sets, threshold)
+        first_links = _verified(postings.selectExpr("id AS source", "leader AS target"), sets, threshold)
+        links = first_links.unionByName(_verified(_open_pairs(postings, first_links, threshold), sets, threshold))
     classes = with_classes(signed.select("doc_id", "id", "size"), "id", links, "class_id")
     return classes.select("doc_id", F.col("size").alias("n_signatures"), "class_id")
 
