@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter by quality, drop exact and near copies, mix, and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return rows of ``docs`` with all their
-columns. An empty table passes through as an empty table, and a null text counts as an empty one.
+columns, whatever those are called. An empty table passes through as an empty table, a null text counts as an
+empty one, and texts of any length are read whole. A repeated row is one more copy of its text, a null id loses
+to any real one, and the null source is a source of its own.
 """
 
 from __future__ import annotations
