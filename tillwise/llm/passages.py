@@ -7,7 +7,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from tillwise.llm.arrays import changes, flat_bytes, offsets_of
+from tillwise.llm.arrays import changes, flat_bytes, offsets_of, reuse_freed_memory
 
 PASSAGE_BYTES = 512
 
@@ -47,6 +47,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     features are the shares of transitions between character classes, of word lengths and of hashed words,
     three measures of repetition, and the passage's size.
     """
+    reuse_freed_memory()
     data, offsets = flat_bytes(texts)
     lengths = np.diff(offsets)
     counts = np.maximum(1, -(-lengths // PASSAGE_BYTES))
