@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import rows_of
-from tests.rows import RULES, deliver, detail, invoice, receipt, sale
+from tests.rows import BOB, RULES, deliver, detail, invoice, receipt, sale, stamp
 from tillwise import cli
 from tillwise.parameters import ReportingRun
 from tillwise.sources.store import TableStore
@@ -45,6 +45,20 @@ def test_a_warehouse_is_seeded_once_compacted_exposed_to_sql_and_reported_on(spa
         cli.main(["seed", *data, *warehouse])
 
 
+def test_a_named_table_follows_relabelling_withdrawal_and_erasure(spark, tmp_path, data, capsys):
+    deliver(tmp_path / "data", ledger=[sale(BOB, merchant="Retired")], erasure_requests=[(1, BOB, stamp(0))])
+    warehouse = [*data, "--warehouse", str(tmp_path / "warehouse")]
+    cli.main(["seed", *warehouse])
+    cli.main(["ingest", *warehouse, "--flow-version", "0", "--table", "default.named_sales"])
+    cli.main(["relabel", *warehouse])
+    cli.main(["withdraw", *warehouse, "--flow-version", "0", "--feed", "pos", "--day", "2025-07-07"])
+    assert "rows relabelled: 1\nsales per outcome: {'removed': 1}" in capsys.readouterr().out
+    cli.main(["erase", *warehouse])
+    assert "transaction_month=2025-01-01" in capsys.readouterr().out
+    cli.main(["marts", "--source", "named_sales", "--warehouse", str(tmp_path / "other"), "--database", "default"])
+    assert spark.sql("SELECT sum(total_transaction_amount) FROM monthly_sales_merchant").first()[0] == 200
+
+
 def test_a_job_takes_parameters_and_writes_its_result(spark, tmp_path, data):
     cli.main(["job", "purchase_gaps", *data, "--set", "as_of=2025-01-15", "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().recency == 5

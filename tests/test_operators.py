@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tillwise.models.similarity import recommend_merchants
 from tillwise.operators import baskets, graphs, ranks
-from tillwise.operators.joins import join_lookup
+from tillwise.operators.joins import join_back, join_lookup
 from tillwise.operators.neighbours import nearest_neighbours
 from tillwise.reports.merchants import merchant_overlap
 
@@ -133,3 +133,20 @@ def test_neighbours_do_not_depend_on_the_partitioning(spark, configure):
         configure({"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
         found.append(rows_of(nearest_neighbours(profiles.repartition(tasks), 5, block_size=32)))
     assert found[0] == found[1]
+
+
+def test_running_totals_span_the_ranges_of_a_large_group(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(1000).selectExpr("id", "if(id % 5 = 0, id % 3, -1) AS team")
+    found = ranks.running_totals(rows, ["team"], [F.desc("id")], place=F.lit(1), earlier=F.col("id"))
+    window = "OVER (PARTITION BY team ORDER BY id DESC)"
+    assert rows_of(found) == rows_of(rows.selectExpr("*", f"count(*) {window} - 1", f"sum(id) {window} - id"))
+
+
+def test_a_hot_group_is_joined_back_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 40})
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS team")
+    joined = join_back(rows, rows.groupBy("team").agg(F.count("*").alias("members")), "team")
+    expected = rows.selectExpr("id", "count(*) OVER (PARTITION BY team)")
+    assert rows_of(joined.select("id", "members")) == rows_of(expected)
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000

@@ -93,8 +93,8 @@ def test_one_member_on_one_day_is_written_by_many_tasks(spark, store, configure,
 
 def test_only_invoices_that_pass_the_filter_of_marks_are_shuffled(spark, sample_dir, no_broadcasts, plan_of):
     marks = overrides.as_sales_lookup(staging.run_override_marks(spark, sample_dir))
-    labelled = read_sales(spark, Sources.under(sample_dir)).withColumn("affiliation_type", F.lit("any"))
-    plan = plan_of(overrides.apply_override(labelled, marks))
+    feeds = read_sales(spark, Sources.under(sample_dir))
+    plan = plan_of(overrides.apply_override(feeds, marks, lambda rows: rows.selectExpr("*", "'' affiliation_type")))
     _, shuffled_sales, _ = plan.split("Exchange hashpartitioning")
     assert "pos_receipts" in plan and "pos_receipts" not in shuffled_sales
     assert "einvoices" in shuffled_sales and "BroadcastHashJoin [_word" in shuffled_sales

@@ -104,7 +104,7 @@ class Lookup:
         salting = Salting.of(rows if keys is None else keys, self.key)
         return salting.spread(rows).join(salting.replicate(self.rows), [*self.key, SALT], how).drop(SALT)
 
-    def join_to_few(self, rows: DataFrame, may_match: Column, keys: DataFrame | None = None) -> DataFrame:
+    def join_to_few(self, rows: DataFrame, may_match: Column) -> DataFrame:
         """A left join in which few rows find a partner, and only those for which ``may_match`` holds.
 
         Where the lookup is too large to broadcast, a Bloom filter of fixed size is broadcast instead. The rows
@@ -119,8 +119,7 @@ class Lookup:
         probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
         passes = may_match.eqNullSafe(True) & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
         likely, ruled_out = (probed.where(wanted).select(*rows.columns) for wanted in (passes, ~passes))
-        joined = self.join_to(likely, keys=(rows if keys is None else keys).where(may_match))
-        return joined.unionByName(ruled_out, allowMissingColumns=True)
+        return self.join_to(likely, keys=rows.where(may_match)).unionByName(ruled_out, allowMissingColumns=True)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -66,16 +67,14 @@ def as_sales_lookup(marks: DataFrame) -> Lookup:
     return as_lookup(renamed.withColumn("source_feed", F.lit(INVOICE_FEED)))
 
 
-def apply_override(labelled: DataFrame, marks: Lookup, raw: DataFrame | None = None) -> DataFrame:
-    """Put the marked rows into the group, and add ``overridden``. No row is dropped or multiplied.
+def apply_override(rows: DataFrame, marks: Lookup, label: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``label`` the rows, put the marked ones into the group, and add ``overridden``. None is dropped or multiplied.
 
-    ``raw`` may give the rows before they were labelled, in which hot invoice numbers are cheaper to find.
+    Labels are added after the join, so they are worked out once and never shuffled.
     """
+    is_invoice = F.col("source_feed") == INVOICE_FEED if "source_feed" in marks.key else F.lit(True)
+    labelled = label(marks.join_to_few(rows, is_invoice).select(*rows.columns, "overridden"))
     marked = F.isnotnull("overridden")
     affiliation = F.when(marked, IN_GROUP).otherwise(F.col("affiliation_type"))
-    is_invoice = F.col("source_feed") == INVOICE_FEED if "source_feed" in marks.key else F.lit(True)
-    return (
-        marks.join_to_few(labelled, is_invoice, keys=raw)
-        .withColumn("affiliation_type", affiliation)
-        .select(*labelled.columns, marked.alias("overridden"))
-    )
+    columns = (name for name in labelled.columns if name != "overridden")
+    return labelled.withColumn("affiliation_type", affiliation).select(*columns, marked.alias("overridden"))

@@ -24,15 +24,15 @@ def classify_places(invoices: DataFrame, rules: RuleList) -> DataFrame:
 def enrich_invoices(invoices: DataFrame, details: DataFrame, rules: RuleList) -> DataFrame:
     """Every raw invoice with its merchant and the override of the latest load."""
     marks = overrides.as_lookup(overrides.latest_load_marks(details, invoices))
-    return overrides.apply_override(rules.label(invoices), marks, invoices)
+    return overrides.apply_override(invoices, marks, rules.label)
 
 
 def unify_transactions(receipts: DataFrame, invoices: DataFrame, details: DataFrame, rules: RuleList) -> DataFrame:
     """The transaction table that one ingestion run over the whole feeds would store."""
     sales = quality.valid_rows(sales_of(receipts, invoices))
-    labelled = label_sales(winning_sales(sales), rules)
     marks = overrides.as_sales_lookup(overrides.latest_load_marks(details, invoices))
-    return overrides.apply_override(labelled, marks, sales).select(*schemas.TRANSACTIONS.names)
+    standing = overrides.apply_override(sales, marks, lambda marked: label_sales(winning_sales(marked), rules))
+    return standing.select(*schemas.TRANSACTIONS.names)
 
 
 def quarantine(sales: DataFrame, store: TableStore, rules: quality.QualityRules = quality.SALE_RULES) -> Snapshot:
