@@ -42,7 +42,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_folder):
     assert given - good == Counter(row[0] for row in junk)
     assert good - distinct == Counter([0, 1, None])
     assert distinct - unlike == Counter([301])
-    assert set(mixed) < set(unlike) and max(mixed.values()) == 3 and encoded == mixed
+    assert set(mixed) < set(unlike) and encoded == mixed
+    words = Counter()
+    for row in results[-2].collect():
+        words[row.source] += len(row.text.split())
+    assert (words["a"], words["b"]) == pytest.approx((23_000 * 5 / 8, 23_000 * 2 / 8), abs=150)
     texts = {row.doc_id: row.text for row in results[-2].collect()}
     assert all(row.decoded.decode() == texts[row.doc_id] for row in Tokenizer.load().decode(results[-1]).collect())
 
