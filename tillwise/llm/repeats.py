@@ -82,7 +82,8 @@ class RepeatSearch:
         groups = (roomy_bytes or 0) // self.group_bytes + 1
         if any_crowded:
             crowded = Lookup.of(homes.where(is_crowded).select("home"), ["home"])
-            parted = self._repeated_starts(checkpointed(_pieces(crowded.join_to(cuts, "left_semi"))), anchor_lengths[1:])
+            crowd = checkpointed(_pieces(crowded.join_to(cuts, "left_semi")))
+            parted = self._repeated_starts(crowd, anchor_lengths[1:])
             found = self._merge_groups(_pieces(crowded.join_to(cuts, "left_anti")), groups).unionByName(parted)
         else:
             found = self._merge_groups(_pieces(cuts), groups)
@@ -175,15 +176,19 @@ def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int, length: int) ->
 
 
 def _least_hashes(hashes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Runs of the sliding minimum over ``width`` hashes: their starts, lengths, whether it recurs, and values."""
-    least, covered = hashes, 1
+    """Runs of the sliding minimum over ``width`` hashes: their starts, lengths, whether it recurs, and values.
+
+    The low bits of each hash give way to its place, which tells its occurrences apart.
+    """
+    place_bits = (_SECTION + width).bit_length()
+    least, covered = hashes & (-1 << place_bits) | np.arange(len(hashes)), 1
     while covered < width:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    opens = np.flatnonzero(changes(least))
-    anchors, ordered = least[opens], np.sort(hashes)
-    recurs = np.searchsorted(ordered, anchors, side="right") - np.searchsorted(ordered, anchors) > 1
-    return opens, np.diff(opens, append=len(least)), recurs, anchors
+    moves = np.flatnonzero(changes(least))
+    firsts = np.append(np.flatnonzero(changes(least[moves] >> place_bits)), len(moves))
+    edges = np.append(moves, len(least))[firsts]
+    return edges[:-1], edges[1:] - edges[:-1], firsts[1:] - firsts[:-1] > 1, least[edges[:-1]] >> place_bits
 
 
 def _transform_shard(pieces: pa.Table) -> pa.Table:
