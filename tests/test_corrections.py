@@ -168,3 +168,9 @@ def test_folders_of_earlier_runs_are_listed_rather_than_removed(spark, job, stor
     listed = erase_members(members, reopened, store.child("marts"), FEEDS_CLOSE)
     assert read_transactions(reopened).isEmpty()
     assert {f"file:{path.parent}" for path in files_with(ANN, tmp_path / "store")} == set(listed) != set()
+
+
+def test_nothing_is_erased_if_a_stream_store_is_of_another_kind(spark, job, store):
+    with pytest.raises(FileNotFoundError, match="no member value stream"):
+        erase_members(spark.createDataFrame([(ANN,)], "gid string"), job.store, store, FEEDS_CLOSE, [job.store])
+    assert column_of(read_transactions(job.store)) == SEEDED

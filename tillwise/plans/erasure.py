@@ -54,6 +54,8 @@ def erase_members(
     that stopped is simply started again. Older versions that were written through these store objects are
     removed. Those of earlier runs are returned, and the erasure is complete once the operator has deleted them.
     """
+    if others := [stream.root for stream in streams if totals.MEMBER_MONTHS not in stream.snapshot()]:
+        raise FileNotFoundError(f"no member value stream in {', '.join(others)}")
     erase_from_store(transactions, members, [TRANSACTION_TABLE])
     publish_transactions(transactions)
     for stream in streams:
