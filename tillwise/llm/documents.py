@@ -36,6 +36,8 @@ def pick_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
 
     Rows with one key are first reduced to one, before the shuffle, and always to the same one.
     """
+    # With keys of exactly one type, the join can keep the window's partitioning and the texts move only once.
+    key = key.cast(wanted.schema["key"].dataType.simpleString())
     packed = documents.select(key.alias("key"), F.struct("*").alias("row"))
     labels = F.to_json(F.col("row").dropFields("text"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(labels))
