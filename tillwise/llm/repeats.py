@@ -80,13 +80,12 @@ class RepeatSearch:
         is_crowded = (F.col("size") > _GROUPS_PER_HOME * self.group_bytes) & F.lit(len(anchor_lengths) > 1)
         roomy_bytes, any_crowded = homes.agg(F.sum(F.when(~is_crowded, F.col("size"))), F.bool_or(is_crowded)).first()
         groups = (roomy_bytes or 0) // self.group_bytes + 1
+        large_homes = Lookup.of(homes.where(F.col("size") > self.group_bytes), ["home"])
+        sized = large_homes.join_to(cuts).fillna(self.group_bytes, "size")
+        found = self._merge_groups(_pieces(sized.where(~is_crowded)), groups)
         if any_crowded:
-            crowded = Lookup.of(homes.where(is_crowded).select("home"), ["home"])
-            crowd = checkpointed(_pieces(crowded.join_to(cuts, "left_semi")))
-            parted = self._repeated_starts(crowd, anchor_lengths[1:])
-            found = self._merge_groups(_pieces(crowded.join_to(cuts, "left_anti")), groups).unionByName(parted)
-        else:
-            found = self._merge_groups(_pieces(cuts), groups)
+            crowd = checkpointed(_pieces(sized.where(is_crowded)))
+            found = found.unionByName(self._repeated_starts(crowd, anchor_lengths[1:]))
 
         ranges = found.groupBy(F.col("id").alias("piece")).agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         uses = cuts.groupBy("piece").agg(F.count("*").alias("members"))
@@ -125,10 +124,14 @@ class RepeatSearch:
         )
 
     def _merge_groups(self, pieces: DataFrame, groups: int) -> DataFrame:
-        """Transform every shard, merge the shards of every group, and return the pieces' repeated starts."""
+        """Transform every shard, merge the shards of every group, and return the pieces' repeated starts.
+
+        A home of more than the usual ``size`` gets more shards rather than larger ones.
+        """
+        shards = F.ceil(F.col("size") / self.group_bytes * _SHARDS_PER_GROUP)
         sharded = pieces.select(
             F.pmod(F.xxhash64("home"), F.lit(groups)).alias("group"),
-            F.pmod(F.xxhash64("id"), F.lit(_SHARDS_PER_GROUP)).alias("shard"),
+            F.pmod(F.xxhash64("id"), shards).alias("shard"),
             "id",
             "content",
             "copies",
@@ -137,14 +140,14 @@ class RepeatSearch:
         transforms = sharded.groupBy("group", "shard").applyInArrow(_transform_shard, layout)
         window = self.window
         return transforms.groupBy("group").applyInArrow(
-            lambda shards: _merge_shards(shards, window), "id binary, start int, end int"
+            lambda group: _merge_shards(group, window), "id binary, start int, end int"
         )
 
 
 def _pieces(cuts: DataFrame) -> DataFrame:
     """Each different piece once, with its digest as ``id`` and its ``copies`` counted up to two."""
     copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
-    return cuts.groupBy("home", F.col("piece").alias("id"), "content").agg(copies)
+    return cuts.groupBy("home", "size", F.col("piece").alias("id"), "content").agg(copies)
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int, length: int) -> Iterator[pa.RecordBatch]:
