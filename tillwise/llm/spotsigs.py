@@ -113,7 +113,7 @@ def match_documents(documents: DataFrame, threshold: float = 0.8, scheme: SpotSi
     Equal sets are matched once, so repeated rows share a class, as do all null and empty texts. A null id
     names no class, other columns are ignored, and an empty table gives no rows.
 
-    The sets of a bucket are first compared with one of them, which unites a crowd of near copies without
+    The sets of a bucket are first compared with the most typical one, which unites a crowd of near copies without
     forming its pairs. After that only sets outside the bucket's largest class are compared with the others.
     """
     signed = documents.select("doc_id", scheme.signatures("text").alias("signatures"))
@@ -131,18 +131,22 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     """The inverted index: each set's ``id`` in the buckets, by signature and length partition, that it shares.
 
     Two sets that are alike enough must share one of their few rarest signatures, so only those are posted,
-    in the set's own partition and the next. ``rest`` counts the signatures from the posted one on.
+    in the set's own partition and the next. ``rest`` counts the signatures from the posted one on. A bucket's
+    ``leader`` is the set with the commonest signatures, which among near copies is the least edited.
     """
     entries = sets.select("id", "size", F.explode("signatures").alias("signature"))
     counts = entries.groupBy("signature").agg(F.count("*").alias("members")).where("members > 1")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("members"), "signature")
-    ranked = join_back(entries, counts, "signature").withColumn("rest", F.row_number().over(commonest_first))
+    commonness = F.sum("members").over(Window.partitionBy("id")) / F.col("size")
+    measures = {"rest": F.row_number().over(commonest_first), "commonness": commonness}
+    ranked = join_back(entries, counts, "signature").withColumns(measures)
     partition = length_partition(F.col("size"), threshold)
     bucket = F.explode(F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1)))
     rarest = ranked.where(F.col("rest") >= F.col("size") * threshold - _SLACK)
-    posted = checkpointed(rarest.select("id", "size", "rest", bucket.alias("bucket")))
-    buckets = posted.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("leader"))
-    return checkpointed(join_back(posted, buckets.where("members > 1"), "bucket"))
+    posted = checkpointed(rarest.select("id", "size", "rest", "commonness", bucket.alias("bucket")))
+    leader = F.max(F.struct("commonness", "id"))["id"]
+    buckets = posted.groupBy("bucket").agg(F.count("*").alias("members"), leader.alias("leader"))
+    return checkpointed(join_back(posted.drop("commonness"), buckets.where("members > 1"), "bucket"))
 
 
 def _open_pairs(postings: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
