@@ -6,16 +6,15 @@ prose, so menus, lists and other framing hardly affect a document's set of signa
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import let, or_empty
 from tillwise.llm.documents import freeing_shuffles, read_table, with_classes
-from tillwise.operators.graphs import connected_components
+from tillwise.llm.spot_index import CROWD_SIZE, index_sets, length_partition, open_pairs
 from tillwise.operators.joins import join_back
 from tillwise.sources.scratch import checkpointed, written
 
@@ -34,10 +33,6 @@ STOP_WORDS = (
     *"del al con por para y o no se".split(),
 )
 
-# Keeps rounding from pruning a pair that lies exactly on the threshold.
-_SLACK = 1e-9
-_TILE_ROWS = 256
-
 
 @dataclass(frozen=True)
 class SpotSigs:
@@ -88,11 +83,6 @@ def as_text(signatures: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
-def length_partition(size: Column, threshold: float) -> Column:
-    """A class of set sizes such that sets at least ``threshold`` alike fall in the same or neighbouring classes."""
-    return F.floor(F.log(F.greatest(size, F.lit(1))) / (_SLACK - math.log(threshold)))
-
-
 def pruned_jaccard(one: Column, other: Column, threshold: float) -> Column:
     """The Jaccard similarity of two sets if it reaches ``threshold``, which is above 0, and else 0.
 
@@ -112,58 +102,25 @@ def match_documents(documents: DataFrame, threshold: float = 0.8, scheme: SpotSi
     Documents are linked if their signature sets are at least ``threshold`` alike, and no link is missed.
     Equal sets are matched once, so repeated rows share a class, as do all null and empty texts. A null id
     names no class, other columns are ignored, and an empty table gives no rows.
-
-    The sets of a bucket are first compared with the most typical one, which unites a crowd of near copies without
-    forming its pairs. After that only sets outside the bucket's largest class are compared with the others.
     """
     signed = documents.select("doc_id", scheme.signatures("text").alias("signatures"))
     signed = written(signed.withColumns({"id": F.md5(as_text("signatures")), "size": F.size("signatures")}))
     with freeing_shuffles(documents.sparkSession):
-        sets = written(signed.select("id", "size", "signatures").dropDuplicates(["id"]))
-        postings = _postings(sets, threshold)
-        first_links = _verified(postings.selectExpr("id AS source", "leader AS target"), sets, threshold)
-        links = first_links.unionByName(_verified(_open_pairs(postings, first_links, threshold), sets, threshold))
+        links = link_sets(written(signed.select("id", "size", "signatures").dropDuplicates(["id"])), threshold)
     classes = with_classes(signed.select("doc_id", "id", "size"), "id", links, "class_id")
     return classes.select("doc_id", F.col("size").alias("n_signatures"), "class_id")
 
 
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """The inverted index: each set's ``id`` in the buckets, by signature and length partition, that it shares.
+def link_sets(sets: DataFrame, threshold: float, crowd_size: int = CROWD_SIZE) -> DataFrame:
+    """Links from ``source`` to ``target`` that connect any two sets which are at least ``threshold`` alike.
 
-    Two sets that are alike enough must share one of their few rarest signatures, so only those are posted,
-    in the set's own partition and the next. ``rest`` counts the signatures from the posted one on. A bucket's
-    ``leader`` is the set with the commonest signatures, which among near copies is the least edited.
+    The sets of a bucket are first compared with the most typical one, which unites near copies without forming
+    their pairs. After that only sets outside the bucket's largest class are compared with the others.
+    ``crowd_size`` shifts work between the index and the comparisons, and never changes what is connected.
     """
-    entries = sets.select("id", "size", F.explode("signatures").alias("signature"))
-    counts = entries.groupBy("signature").agg(F.count("*").alias("members")).where("members > 1")
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("members"), "signature")
-    commonness = F.sum("members").over(Window.partitionBy("id")) / F.col("size")
-    measures = {"rest": F.row_number().over(commonest_first), "commonness": commonness}
-    ranked = join_back(entries, counts, "signature").withColumns(measures)
-    partition = length_partition(F.col("size"), threshold)
-    bucket = F.explode(F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1)))
-    rarest = ranked.where(F.col("rest") >= F.col("size") * threshold - _SLACK)
-    posted = checkpointed(rarest.select("id", "size", "rest", "commonness", bucket.alias("bucket")))
-    leader = F.max(F.struct("commonness", "id"))["id"]
-    buckets = posted.groupBy("bucket").agg(F.count("*").alias("members"), leader.alias("leader"))
-    return checkpointed(join_back(posted.drop("commonness"), buckets.where("members > 1"), "bucket"))
-
-
-def _open_pairs(postings: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
-    """The pairs in a bucket that ``links`` do not connect yet, and whose remaining signatures could suffice."""
-    components = connected_components(links).toDF("id", "label")
-    labelled = checkpointed(postings.join(components, "id", "left").withColumn("label", F.coalesce("label", "id")))
-    classes = labelled.groupBy("bucket", "members", "label").count()
-    largest = classes.groupBy("bucket", "members").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-    outsiders = join_back(labelled.drop("members"), largest, "bucket").where("label != largest")
-
-    tiles = F.ceil(F.col("members") / _TILE_ROWS)
-    one = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("one")
-    other = labelled.withColumn("tile", F.pmod(F.xxhash64("id"), tiles)).alias("other")
-    most_shared = F.least("one.rest", "other.rest")
-    could_match = most_shared / (F.expr("one.size + other.size") - most_shared) >= threshold
-    pairs = one.join(other, ["bucket", "tile"]).where(F.expr("one.label != other.label") & could_match)
-    return pairs.selectExpr("least(one.id, other.id) AS source", "greatest(one.id, other.id) AS target")
+    postings, first_pairs = index_sets(sets, threshold, crowd_size)
+    first_links = _verified(first_pairs, sets, threshold)
+    return first_links.unionByName(_verified(open_pairs(postings, first_links), sets, threshold))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
