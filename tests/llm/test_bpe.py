@@ -15,8 +15,6 @@ from tillwise.llm.bpe import SPLIT_PATTERN, Tokenizer, run_byte_bpe
 from tillwise.llm.documents import read_table
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-# The two regular-expression engines may follow different versions of Unicode, and then differ on the newest letters.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +34,22 @@ def ids_of(tokenizer, texts):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=60)
-@given(st.lists(st.text(ASSIGNED) | st.text("aet hn\n'sé1!\x1c\x85 ", max_size=200), min_size=1, max_size=8))
+@given(st.lists(st.text() | st.text("aet hn\n'sé1!\x1c\x85 ", max_size=200), min_size=1, max_size=8))
 def test_any_text_gets_the_ids_of_tiktoken(tokenizer, expected_ids, texts):
     assert ids_of(tokenizer, texts) == [expected_ids(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_by_tiktoken():
+    # With these ranks, a byte merges with the letter, digit or symbol before it only if they share a piece.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = SINGLE_BYTES | {pair: 256 + number for number, pair in enumerate(pairs)}
+    encoding = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    probes = ["a{0}1{0}!{0}".format(chr(code)) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
+    found = zip(texts, ids_of(Tokenizer(ranks), texts), strict=True)
+    assert [ord(text[1]) for text, ids in found if ids != encoding.encode_ordinary(text)] == []
+
+
 def test_pieces_of_every_length_get_the_ids_of_tiktoken(tokenizer, expected_ids):
     letters = prose("letters", 1000).replace(" ", "")
     texts = [unit[:length] for unit in (letters, "a" * 600, " " * 600) for length in (*range(70), 511, 512, 513, 3000)]

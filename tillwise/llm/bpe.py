@@ -27,6 +27,16 @@ from tillwise.llm.documents import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The code points of the letters and digits that came after Unicode 16, the version by which texts are split.
+NEWER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_NEWER_LETTER = regex.sub("[0-9A-F]+", lambda code: chr(int(code[0], 16)), f"[{']|['.join(NEWER_LETTERS)}]")
+
 _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 # Fills the matrices, and is the rank of a pair that forms no token.
 _NONE = np.iinfo(np.int32).max
@@ -72,9 +82,9 @@ class Tokenizer:
     """Encodes and decodes whole texts, row by row and without a shuffle.
 
     ``ranks`` give each token's id, and must hold all 256 single bytes. There are no special tokens: their
-    strings are ordinary text. A null or empty text has no ids, and null or no ids decode to no bytes.
-    Repeated rows and those without an id pass like any other, other columns are ignored, and an empty table
-    gives no rows.
+    strings are ordinary text. Letters and digits are those of Unicode 16, as in tiktoken. A null or empty text
+    has no ids, and null or no ids decode to no bytes. Repeated rows and those without an id pass like any other,
+    other columns are ignored, and an empty table gives no rows.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -109,13 +119,21 @@ class Tokenizer:
         reuse_freed_memory()
         for batch in batches:
             for part in portions(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
-                matches = (self.pattern.findall(text.as_py(), concurrent=False) for text in batch["text"][part])
-                pieces = [pa.array(of_text, pa.string()) for of_text in matches]
+                pieces = [pa.array(of_text, pa.string()) for of_text in self._split(batch["text"][part])]
                 coded = pa.concat_arrays(pieces).dictionary_encode()
                 ids = self._encode_pieces(coded.dictionary.cast(pa.binary())).take(coded.indices)
                 offsets = ids.offsets.take(offsets_of([len(of_text) for of_text in pieces]))
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": _lists(offsets, ids.values)})
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        """The pieces of each text. The pattern is shown a symbol in place of each letter that Unicode 16 lacks."""
+        for text, shown in zip(texts, pc.replace_substring_regex(texts, _NEWER_LETTER, "\ufffd"), strict=True):
+            whole = text.as_py()
+            if text == shown:
+                yield self.pattern.findall(whole, concurrent=False)
+            else:
+                yield [whole[match.start() : match.end()] for match in self.pattern.finditer(shown.as_py())]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. A piece that is a token is that token, whether or not merges lead to it."""
         data, offsets = flat_bytes(pieces)
