@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import runs_python, table, with_clashing_columns
 from tillwise.llm.chat import PART_FIELDS, PartVisitor, format_chats, loss_text, read_turns
+from tillwise.operators.joins import BROADCAST_BYTES, BROADCAST_SETTING
 
 PART = ", ".join(f"{name}: {kind}" for name, kind in PART_FIELDS.items())
 LAYOUT = f"conv_id bigint, turn bigint, role string, parts array<struct<{PART}>>"
@@ -17,7 +19,7 @@ def said(*texts):
 
 def read_back(formatted):
     columns = {"turns": read_turns("text"), "loss": loss_text("text", "loss_spans")}
-    return formatted.withColumns(columns).orderBy("conv_id", "segment").collect()
+    return formatted.withColumns(columns).orderBy("conv_id", "segment", "portion").collect()
 
 
 def test_typed_parts_become_placeholders_with_references_and_token_counts(spark):
@@ -85,5 +87,32 @@ def test_a_long_conversation_comes_in_bounded_segments(spark):
     assert [int(turn.content) for segment in segments for turn in segment.turns] == list(range(-5, 25))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, -1])
+def test_turns_with_one_number_or_none_come_in_bounded_portions(spark, configure, broadcast_bytes):
+    configure({BROADCAST_SETTING: broadcast_bytes})
+    rows = [(None, None, "user", said(f"{number:02}")) for number in range(25)]
+    rows += [(1, 0, "user", said("first")), *[(1, 3, "assistant", said("again"))] * 21, (1, 10, "user", said("last"))]
+    rows += [(2, 0, "user", said("just fits"))] * 10
+    shuffled = with_clashing_columns(table(spark, random.Random(0).sample(rows, len(rows)), LAYOUT))
+    formatted = format_chats(shuffled, turns_per_segment=10)
+    portions = read_back(formatted)
+    assert [(of.conv_id, of.segment, of.portion, len(of.turns)) for of in portions] == [
+        *[(None, None, 0, 10), (None, None, 1, 10), (None, None, 2, 5)],
+        *[(1, 0, 0, 10), (1, 0, 1, 10), (1, 0, 2, 2), (1, 1, 0, 1)],
+        (2, 0, 0, 10),
+    ]
+    assert [turn for of in portions for turn in of.turns] == [(role, parts[0]["text"]) for *_, role, parts in rows]
+    assert "".join(of.loss for of in portions) == "again" * 21
+    assert not runs_python(formatted)
+
+
+def test_every_part_is_placed_however_many_a_turn_has(spark):
+    sizes = [*range(20), 20_000]
+    rows = [(size, 0, "assistant", said(*(f"é{number}" for number in range(size)))) for size in sizes]
+    chats = format_chats(table(spark, rows, LAYOUT)).collect()
+    masked = {of.conv_id: [of.text[start : start + length] for start, length in of.loss_spans] for of in chats}
+    assert masked == {size: [f"é{number}" for number in range(size)] for size in sizes}
+
+
 def test_an_empty_table(spark):
     assert format_chats(table(spark, [], LAYOUT)).collect() == []

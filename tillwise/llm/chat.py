@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.columns import or_empty, word_count
+from tillwise.llm.columns import or_empty, running_sum, word_count
+from tillwise.operators.joins import Lookup
+from tillwise.operators.ranks import running_totals
 
 # The fields of a content part. Its type is text, image, audio or document; fields that do not apply are null.
 PART_FIELDS = {
@@ -29,6 +31,7 @@ PART_FIELDS = {
 
 OPEN, CONTENT, CLOSE = "<turn>", "<content>", "</turn>\n"
 _MARKER_AHEAD = r"(?=\\*+(?:turn|content|/turn|image/|audio/|document/)>)"
+_TURN_ORDER = ("turn", "role", "pieces")
 
 
 def escape(text: Column) -> Column:
@@ -108,9 +111,10 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and an array of ``parts``.
 
-    The result has a row per ``conv_id`` and ``segment`` of turn numbers, so no conversation has to fit one
-    task; in order, the segments' ``text`` is the whole conversation. ``loss_spans`` mark the text parts of the
-    trained roles by ``start`` and ``length`` in code points. ``attachments`` lists the placeholders in order
+    The result has a row per ``conv_id``, ``segment`` of turn numbers and ``portion`` of that, which is 0 unless
+    repeated numbers overfill the segment. No row has more than ``turns_per_segment`` turns, so no conversation
+    has to fit one task; in order, the rows' ``text`` is the whole conversation. ``loss_spans`` mark the text parts
+    of the trained roles by ``start`` and ``length`` in code points. ``attachments`` lists the placeholders in order
     with ``type``, ``uri``, ``start`` and ``tokens``, and ``n_tokens`` is the size with all of them expanded.
 
     A null role or text is empty, and null parts are none. Turns without a number come first, in a null
@@ -122,10 +126,10 @@ def format_chats(
         _turn_pieces(visitor), lambda piece: piece.withField("in_loss", is_trained & (piece["type"] == "text"))
     )
     segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "pieces")))
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
     segments = (
-        turns.select("conv_id", segment, "turn", "role", pieces.alias("pieces"))
-        .groupBy("conv_id", "segment")
+        _in_portions(turns.select("conv_id", segment, "turn", "role", pieces.alias("pieces")), turns_per_segment)
+        .groupBy("conv_id", "segment", "portion")
         .agg(F.flatten(in_order["pieces"]).alias("pieces"))
         .withColumn("pieces", _with_starts(F.col("pieces")))
     )
@@ -137,6 +141,7 @@ def format_chats(
     return segments.select(
         "conv_id",
         "segment",
+        "portion",
         F.array_join("pieces.text", "").alias("text"),
         listed(lambda piece: piece["in_loss"], "start", "length").alias("loss_spans"),
         attachments.alias("attachments"),
@@ -144,6 +149,23 @@ def format_chats(
     )
 
 
+def _in_portions(turns: DataFrame, limit: int) -> DataFrame:
+    """Cut each segment into consecutive portions of at most ``limit`` turns, and add the number of the ``portion``.
+
+    Only the turns of overfull segments are ranked. Their input partition breaks ties, so that even copies of
+    one turn spread over tasks, and in the same way when a lost task runs again.
+    """
+    keyed = turns.withColumn("key", F.struct("conv_id", "segment"))
+    overfull = Lookup.of(keyed.groupBy("key").count().where(F.col("count") > limit).select("key"), ["key"])
+    first = F.lit(0).cast("bigint").alias("portion")
+    if not overfull.count:
+        return turns.select("*", first)
+    crowd = overfull.join_to(keyed, "left_semi").withColumn("origin", F.spark_partition_id())
+    ranked = running_totals(crowd, ["key"], [*_TURN_ORDER, "origin"], place=F.lit(1))
+    others = overfull.join_to(keyed, "left_anti").select(*turns.columns, first)
+    return others.union(ranked.select(*turns.columns, F.expr(f"place div {limit}")))
+
+
 def _turn_pieces(visitor: PartVisitor) -> Column:
     """A turn's pieces. Each of its markers, its role and each line break between parts is one token."""
     header = _piece(F.concat(F.lit(OPEN), escape(or_empty("role")), F.lit(CONTENT)), F.lit(3))
@@ -153,14 +175,13 @@ def _turn_pieces(visitor: PartVisitor) -> Column:
 
 
 def _with_starts(pieces: Column) -> Column:
-    def extended(starts: Column, piece: Column) -> Column:
-        return F.array_append(starts, F.element_at(starts, -1) + F.length(piece["text"]))
+    def length(piece: Column) -> Column:
+        return F.length(piece["text"])
 
-    def placed(piece: Column, start: Column) -> Column:
-        return piece.withField("start", start).withField("length", F.length(piece["text"]))
+    def placed(piece: Column, end: Column) -> Column:
+        return piece.withField("start", end - length(piece)).withField("length", length(piece))
 
-    starts = F.aggregate(pieces, F.array(F.lit(0)), extended)
-    return F.zip_with(pieces, F.slice(starts, 1, F.size(pieces)), placed)
+    return F.zip_with(pieces, running_sum(F.transform(pieces, length)), placed)
 
 
 def read_turns(text: Column | str) -> Column:

@@ -32,6 +32,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running_sum(numbers: Column) -> Column:
+    """Each number of an array plus all before it. Appending one sum at a time would copy the array for each."""
+
+    def doubled(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+
+    def summed(values: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
+        return F.aggregate(F.transform(passes, lambda bit: F.pow(F.lit(2), bit).cast("int")), values, doubled)
+
+    return let(numbers, summed)
+
+
 def row_key(*more: str) -> Column:
     """What identifies a document even where ids are null or used twice. The key itself is never null."""
     return F.struct(F.col("doc_id"), F.xxhash64(or_empty("text"), *more).alias("text_hash"))
