@@ -45,6 +45,21 @@ def test_viterbi_finds_the_best_of_all_labellings(sequences, penalty):
         assert total(sequence, [next(found) for _ in sequence]) == best
 
 
+@pytest.mark.parametrize("spread", [0, 0.01, 1, 30])
+@pytest.mark.parametrize("block_items", [1, 7, 64])
+def test_blocks_do_not_change_the_labels_however_slowly_paths_forget(spread, block_items):
+    counts = np.array([0, 300, 1, 64, 0, 65, 0])
+    scores = np.random.default_rng(0).normal(0, spread, (counts.sum(), 3)).astype(np.float32)
+    scores[::100, 0] = -np.inf
+    assert viterbi(scores, counts, 4, block_items).tolist() == viterbi(scores, counts, 4, counts.max()).tolist()
+
+
+@pytest.mark.parametrize("penalty", [-1, np.inf, np.nan])
+def test_a_senseless_penalty_is_refused(spark, model, penalty):
+    with pytest.raises(ValueError, match="penalty"):
+        identify_languages(table(spark, []), model, penalty)
+
+
 def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
     parts = [("aa", speech("aa", 30) + " pf " + speech("aa", 9)), ("cc", "да"), ("bb", speech("bb", 10).upper())]
     text = "😀 " + ", ".join(part for _, part in parts) + "."

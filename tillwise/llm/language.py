@@ -86,6 +86,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     null or has no letter is ``und``, with the score 0 and no spans. Repeated rows and those without an id are
     labelled like any other, other columns are ignored, and an empty table gives no rows.
     """
+    if not 0 <= penalty < np.inf:
+        raise ValueError("the penalty for switching languages must be finite and not negative")
     is_readable = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
     texts = documents.select("doc_id", F.when(is_readable, F.col("text")).otherwise("").alias("text"))
 

@@ -32,6 +32,7 @@ OTHER_SCRIPT = len(SCRIPTS) + 1
 GRAM_BITS = 16
 
 _MIXER = np.uint32(0x9E3779B1)
+_BLOCK_ITEMS = 512
 
 
 def _script(character: str) -> int:
@@ -89,23 +90,46 @@ class Words:
         return scores
 
 
-def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float, block_items: int = _BLOCK_ITEMS) -> np.ndarray:
     """The labels that maximise each sequence's total score less ``penalty`` for every change of label.
 
-    ``scores`` has a row per item, sequence after sequence, and ``counts`` the sequences' lengths. They all
-    advance together, one item per step. A tie keeps the label, or else goes to the first one.
+    ``scores`` has a row per item, sequence after sequence, and ``counts`` the sequences' lengths. The penalty is
+    not negative. A tie keeps the label, or else goes to the first one. ``block_items`` never changes the result.
     """
-    longest_first = np.argsort(-counts)
-    firsts = offsets_of(counts)[:-1][longest_first]
-    running = np.searchsorted(-counts[longest_first], -np.arange(counts.max(initial=0))).tolist()
-    behind, steps = np.zeros((len(counts), scores.shape[1]), np.float32), []
-    for step, count in enumerate(running):
-        totals = np.maximum(behind[:count], -penalty) + scores.take(firsts[:count] + step, axis=0)
-        behind = totals - totals.max(axis=1, keepdims=True)
-        steps.append((totals.argmax(axis=1), behind >= -penalty))
-
-    labels, later, lines = np.empty(len(scores), np.intp), np.empty(0, np.intp), np.arange(len(counts))
-    for step, (label, worth_keeping) in reversed(list(enumerate(steps))):
-        np.copyto(label[: len(later)], later, where=worth_keeping[lines[: len(later)], later])
-        labels[firsts[: len(label)] + step] = later = label
-    return labels
+    return _trace_back(_deficits(scores, counts, penalty, block_items), counts, penalty)
+
+
+def _deficits(scores: np.ndarray, counts: np.ndarray, penalty: float, block_items: int) -> np.ndarray:
+    """For each item and label, how far the best path that ends there lies behind the best of all.
+
+    The sequences are cut into blocks that advance together, one item per step. A block runs again whenever the
+    one before it ends otherwise than was supposed. Paths soon forget their start, so two passes mostly settle all.
+    """
+    places = np.arange(len(scores)) - np.repeat(offsets_of(counts)[:-1], counts)
+    firsts = np.flatnonzero(places % block_items == 0)
+    sizes, continues = np.diff(firsts, append=len(scores)), places[firsts, None] > 0
+    deficits, supposed, due = np.empty_like(scores), np.zeros_like(scores[firsts]), np.arange(len(firsts))
+    while len(due):
+        due = due[np.argsort(-sizes[due])]
+        starts, behind = firsts[due], supposed[due]
+        for step, running in enumerate(np.searchsorted(-sizes[due], -np.arange(sizes[due[0]])).tolist()):
+            items = starts[:running] + step
+            totals = scores.take(items, axis=0) - np.minimum(behind[:running], penalty)
+            deficits[items] = behind = totals.max(axis=1, keepdims=True) - totals
+        reached = np.where(continues, np.minimum(deficits[firsts - 1], penalty), 0)
+        due, supposed = np.flatnonzero((np.abs(reached - supposed) > 0).any(axis=1)), reached
+    return deficits
+
+
+def _trace_back(deficits: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
+    """Follow the best paths from their ends, a span at a time. A label holds until it is over a penalty behind."""
+    items = np.arange(len(deficits), dtype=np.int32)[:, None]
+    last_beaten = np.maximum.accumulate(np.where(deficits > penalty, items, -1))
+    offsets, span_labels = offsets_of(counts), np.full(len(deficits), -1)
+    firsts, lasts = offsets[:-1], offsets[1:] - 1
+    while (going := lasts >= firsts).any():
+        firsts, lasts = firsts[going], lasts[going]
+        span_labels[lasts] = deficits[lasts].argmin(axis=1)
+        lasts = last_beaten[lasts, span_labels[lasts]]
+    ends = np.flatnonzero(span_labels >= 0)
+    return np.repeat(span_labels[ends], np.diff(ends, prepend=-1))
