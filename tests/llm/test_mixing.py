@@ -3,6 +3,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import prose, table, with_clashing_columns
@@ -74,6 +75,18 @@ def test_the_mix_holds_the_planned_copies_however_the_input_is_partitioned(spark
     assert set(planned.values()) == {1, 2, 3} and len(planned) < len(rows)
 
 
+def test_a_much_repeated_row_meets_its_target_in_several_tasks(spark):
+    rows = [*[(None, "one and the same", "hot")] * 900, *((number, f"text {number}", "cold") for number in range(600))]
+    documents = with_clashing_columns(table(spark, rows, LAYOUT))
+    weights = table(spark, [("cold", 1), ("hot", 1)], "source string, weight int")
+    mixed = Mix(shard_tokens=400).apply(documents, weights)
+    assert mixed.dtypes == documents.dtypes
+    found = mixed.select("source", "text", F.spark_partition_id().alias("task")).collect()
+    words = Counter(row.source for row in found for _ in row.text.split())
+    assert words == pytest.approx({"hot": 2400, "cold": 2400}, rel=0.02)
+    assert len({row.task for row in found if row.source == "hot"}) > 2
+
+
 def test_an_empty_table(spark):
     documents = table(spark, [], LAYOUT)
     assert Mix().plan(documents, cycled_weights(documents)).collect() == []

@@ -6,7 +6,7 @@ from collections import Counter
 from itertools import groupby
 
 from tests.llm.corpus import prose, table, with_clashing_columns
-from tillwise.llm.documents import read_table
+from tillwise.llm.documents import REPEATS_PER_PORTION, read_table
 from tillwise.llm.repeats import RepeatSearch, run_suffix_dedup
 
 
@@ -79,3 +79,10 @@ def test_the_sample_corpus(spark, sample_dir):
         for doc_id, size, spans, kept in by_brute_force(rows, 200)
     ]
     assert sorted(map(tuple, run_suffix_dedup(spark, sample_dir).collect())) == sorted(expected)
+
+
+def test_every_portion_of_a_much_repeated_row_loses_all_its_text(spark):
+    times = 2 * REPEATS_PER_PORTION + 1
+    rows = [*[(1, "one and the same")] * times, (2, "not the same"), (3, "unlike any other")]
+    kept = RepeatSearch(window=8).remove(table(spark, rows)).select("doc_id", "kept").collect()
+    assert sorted(kept) == [*[(1, b"")] * times, (2, b"not"), (3, b"unlike any other")]

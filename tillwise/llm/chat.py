@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import or_empty, running_sum, word_count
-from tillwise.operators.joins import Lookup
-from tillwise.operators.ranks import running_totals
+from tillwise.llm.documents import in_portions
 
 # The fields of a content part. Its type is text, image, audio or document; fields that do not apply are null.
 PART_FIELDS = {
@@ -127,8 +126,9 @@ def format_chats(
     )
     segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+    visited = turns.select("conv_id", segment, "turn", "role", pieces.alias("pieces"))
     segments = (
-        _in_portions(turns.select("conv_id", segment, "turn", "role", pieces.alias("pieces")), turns_per_segment)
+        in_portions(visited.withColumn("key", F.struct("conv_id", "segment")), turns_per_segment, _TURN_ORDER)
         .groupBy("conv_id", "segment", "portion")
         .agg(F.flatten(in_order["pieces"]).alias("pieces"))
         .withColumn("pieces", _with_starts(F.col("pieces")))
@@ -149,23 +149,6 @@ def format_chats(
     )
 
 
-def _in_portions(turns: DataFrame, limit: int) -> DataFrame:
-    """Cut each segment into consecutive portions of at most ``limit`` turns, and add the number of the ``portion``.
-
-    Only the turns of overfull segments are ranked. Their input partition breaks ties, so that even copies of
-    one turn spread over tasks, and in the same way when a lost task runs again.
-    """
-    keyed = turns.withColumn("key", F.struct("conv_id", "segment"))
-    overfull = Lookup.of(keyed.groupBy("key").count().where(F.col("count") > limit).select("key"), ["key"])
-    first = F.lit(0).cast("bigint").alias("portion")
-    if not overfull.count:
-        return turns.select("*", first)
-    crowd = overfull.join_to(keyed, "left_semi").withColumn("origin", F.spark_partition_id())
-    ranked = running_totals(crowd, ["key"], [*_TURN_ORDER, "origin"], place=F.lit(1))
-    others = overfull.join_to(keyed, "left_anti").select(*turns.columns, first)
-    return others.union(ranked.select(*turns.columns, F.expr(f"place div {limit}")))
-
-
 def _turn_pieces(visitor: PartVisitor) -> Column:
     """A turn's pieces. Each of its markers, its role and each line break between parts is one token."""
     header = _piece(F.concat(F.lit(OPEN), escape(or_empty("role")), F.lit(CONTENT)), F.lit(3))

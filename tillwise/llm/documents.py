@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.graphs import connected_components
-from tillwise.operators.joins import join_back
+from tillwise.operators.joins import Lookup, join_back
+from tillwise.operators.ranks import running_totals
 from tillwise.sources.scratch import checkpointed
 
+# How many repeats of one row, id and all, stay together.
+REPEATS_PER_PORTION = 64
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,6 +35,22 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, former)
 
 
+def in_portions(rows: DataFrame, limit: int = REPEATS_PER_PORTION, order: Sequence[str] = ()) -> DataFrame:
+    """Cut the rows of each ``key``, in ``order``, into portions of at most ``limit``, and add the ``portion`` from 0.
+
+    Only the rows of overfull keys are ranked. Their input partition breaks ties, so that even identical rows
+    spread over tasks, and in the same way when a lost task runs again.
+    """
+    overfull = Lookup.of(rows.groupBy("key").count().where(F.col("count") > limit).select("key"), ["key"])
+    first = F.lit(0).cast("bigint").alias("portion")
+    if not overfull.count:
+        return rows.select("*", first)
+    crowd = overfull.join_to(rows, "left_semi").withColumn("origin", F.spark_partition_id())
+    ranked = running_totals(crowd, ["key"], [*order, "origin"], place=F.lit(1))
+    others = overfull.join_to(rows, "left_anti").select(*rows.columns, first)
+    return others.union(ranked.select(*rows.columns, F.expr(f"place div {limit}")))
+
+
 def pick_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Whole rows of ``documents``: one for each time that ``wanted`` lists their ``key``.
 

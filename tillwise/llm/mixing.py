@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.columns import row_key, word_count
-from tillwise.llm.documents import pick_rows, read_table
+from tillwise.llm.documents import in_portions, pick_rows, read_table
 from tillwise.operators.joins import join_back
 from tillwise.operators.ranks import running_totals
 from tillwise.sources.scratch import checkpointed, written
@@ -56,7 +56,8 @@ class Mix:
     Equal quotients favour the earlier source or shard. Other columns play no part, and no rows give no mix.
 
     Blocks have ``block_tokens`` tokens, or fewer where the smallest target needs finer ones. A source is
-    split into shards of about ``shard_tokens``, so no task holds more of it than that.
+    split into shards of about ``shard_tokens``, so no task holds more of it than that. The repeats of one row
+    are dealt to the shards in portions.
     """
 
     share: float = 1.0
@@ -77,16 +78,24 @@ class Mix:
 
     def apply(self, documents: DataFrame, weights: DataFrame) -> DataFrame:
         """The mix as whole rows: each document as many times as the plan has ``copies`` of it."""
-        plan = self._plan(documents, weights).where("copies > 0")
-        return pick_rows(documents, row_key("source"), plan.select("key", F.explode(F.sequence(F.lit(1), "copies"))))
+        plan, key = self._plan(documents, weights).where("copies > 0"), row_key("source")
+        wanted = checkpointed(plan.select("key", "portion", F.explode(F.sequence(F.lit(1), "copies"))))
+        mixed, further = pick_rows(documents, key, wanted.where("portion = 0")), wanted.where("portion > 0")
+        if not further.count():
+            return mixed
+        # A row with several portions is fetched once, and copied by many tasks.
+        uses = further.groupBy("key").agg(F.count("*").alias("members"))
+        originals = pick_rows(documents, key, uses).select(key.alias("key"), F.struct("*").alias("row"))
+        return mixed.union(join_back(further, originals.join(uses.hint("merge"), "key"), "key").select("row.*"))
 
     def _plan(self, documents: DataFrame, weights: DataFrame) -> DataFrame:
         size = F.coalesce(self.count_tokens(F.col("text")), F.lit(0)).cast("bigint")
         sized = written(documents.select(row_key("source").alias("key"), "source", _pool(), size.alias("size")))
-        shard = F.pmod(F.xxhash64(F.lit(self.seed), "key"), F.col("shards"))
-        sharded = checkpointed(join_back(sized, self._source_quotas(sized, weights), "pool").withColumn("shard", shard))
+        pooled = join_back(in_portions(sized), self._source_quotas(sized, weights), "pool")
+        first_shard = F.pmod(F.xxhash64(F.lit(self.seed), "key"), F.col("shards"))
+        sharded = checkpointed(pooled.withColumn("shard", (first_shard + F.col("portion")) % F.col("shards")))
 
-        ring = Window.partitionBy("pool", "shard").orderBy(F.xxhash64("key", F.lit(self.seed)), "key")
+        ring = Window.partitionBy("pool", "shard").orderBy(F.xxhash64("key", F.lit(self.seed)), "key", "portion")
         offset = F.sum("size").over(ring.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
         placed = sharded.join(self._selections(sharded).hint("merge"), ["pool", "shard"]).withColumn("offset", offset)
         taken = _selected(F.col("offset"), F.col("size"))

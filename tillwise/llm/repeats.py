@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import bwt
 from tillwise.llm.arrays import changes, flat_bytes, offsets_of, reuse_freed_memory, true_runs
 from tillwise.llm.columns import or_empty, row_key
-from tillwise.llm.documents import freeing_shuffles, read_table
+from tillwise.llm.documents import freeing_shuffles, in_portions, read_table
 from tillwise.operators.joins import Lookup, join_back
 from tillwise.sources.scratch import checkpointed, written
 
@@ -60,8 +60,10 @@ class RepeatSearch:
 
         Spans are maximal, and run from ``start`` up to ``end``. They may cut through a character.
         """
-        content = or_empty("text").cast("binary").alias("content")
-        texts = documents.select(row_key().alias("id"), content, F.lit(1).alias("copies"))
+        rows = in_portions(documents.select(row_key().alias("key"), or_empty("text").cast("binary").alias("content")))
+        # Each portion of a much repeated row passes as a text of its own, so that no id is hot.
+        own_id = F.struct("key.doc_id", F.expr("key.text_hash ^ portion").alias("text_hash"))
+        texts = rows.select(own_id.alias("id"), "content", F.lit(1).alias("copies"))
         anchor_lengths = sorted({-(-self.window // 5), self.window - self.window // 12, self.window})
         with freeing_shuffles(documents.sparkSession):
             starts = self._repeated_starts(texts, anchor_lengths)
