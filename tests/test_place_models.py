@@ -11,6 +11,7 @@ from tests.compare import query, rows_of
 from tests.rows import RULES, frame, invoice
 from tillwise.labels import OTHER
 from tillwise.models import chains, places
+from tillwise.operators.joins import Lookup
 from tillwise.operators.rules import RuleList
 from tillwise.plans.sql import CLASSIFIED_PLACES_SQL
 
@@ -93,6 +94,22 @@ def test_chains_of_any_length_and_place_are_found_and_kept_apart(spark, volume):
     ]
 
 
+def test_a_long_name_is_not_copied_for_each_of_its_stems(spark, monkeypatch):
+    # Names with a remark of random characters, made up for the test.
+    rng, sizes = random.Random(0), []
+    letters = [chr(0x4E00 + offset) for offset in range(30)]
+    names = [f"Reed Fuel {branch}" + "".join(rng.choices(letters, k=1000)) for branch in "abcdef"]
+
+    def measured(rows):
+        kept = Lookup.of(rows, [])
+        sizes.append(kept.size)
+        return kept.rows
+
+    monkeypatch.setattr(chains, "checkpointed", measured)
+    assert rows_of(chains.suggest_rules(named(spark, names))) == [("^Reed Fuel", "Reed Fuel", 6, 6, names[0])]
+    assert 0 < max(sizes) < 300 * sum(map(len, names))
+
+
 def test_suggestions_cover_the_chains_that_the_next_list_adds(spark, large_sample_dir):
     found = chains.run_rule_suggestions(spark, large_sample_dir).collect()
     assert {"蒲鳶量販", "Tivvik Fuel", "螢渚咖啡", "螢渚珈琲"} <= {row.merchant_name for row in found}

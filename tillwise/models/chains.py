@@ -12,10 +12,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import leader
+from tillwise.functions.numbers import count_total, leader
 from tillwise.models.places import misspelt_places, numbered_names, read_places
 from tillwise.operators.joins import Lookup, join_lookup
 from tillwise.operators.spelling import within_one_edit
+from tillwise.operators.tasks import task_count
 from tillwise.sources.scratch import checkpointed
 
 # Legal forms of companies, at which a company's name ends.
@@ -30,6 +31,7 @@ _LEGAL_FRAGMENT = "|".join(re.escape("".join(pair)) for form in LEGAL_FORMS for
 _LENGTH_STEP = 6
 # In a shorter name, one edit too easily leads to a different chain.
 _MIN_VARIANT_LENGTH = 4
+_STEMS_PER_TASK = 1_000_000
 
 
 def suggest_rules(places: DataFrame, min_branches: int = 4) -> DataFrame:
@@ -48,11 +50,12 @@ def suggest_rules(places: DataFrame, min_branches: int = 4) -> DataFrame:
         F.when(is_novel, F.col("invoice_rows")).alias("novel_rows"),
         F.when(F.col("is_known"), F.xxhash64("merchant_name")).alias("owner"),
     )
-    occurrences = _shared_stems(checkpointed(names), min_branches)
+    names = numbered_names(names, "place_name", "place_name").drop("text")
+    occurrences = _shared_stems(names, min_branches)
     held = checkpointed(join_lookup(occurrences, _chain_stems(occurrences, min_branches), ["stem"], "inner"))
 
     choice = F.max(F.struct("anchored", F.char_length("stem"), "stem"))["stem"]
-    chosen = held.join(held.groupBy("place_name").agg(choice.alias("choice")), "place_name")
+    chosen = held.join(held.groupBy("id").agg(choice.alias("choice")), "id")
     winners = chosen.groupBy("stem", "anchored").agg(_nearly_all("if(stem = choice, novel_rows, 0)").alias("wins"))
     name = F.regexp_replace("stem", r"(?U)^\s+|\s+$", "").alias("stem")
     named = winners.where("wins").groupBy(name).agg(F.bool_and("anchored").alias("anchored"))
@@ -65,8 +68,10 @@ def suggest_rules(places: DataFrame, min_branches: int = 4) -> DataFrame:
         .agg(
             F.count("*").alias("place_count"),
             F.sum("invoice_rows").alias("invoice_rows"),
-            leader("place_name", "invoice_rows").alias("busiest_place"),
+            leader("id", "invoice_rows").alias("id"),
         )
+        .join(names.selectExpr("id", "place_name AS busiest_place"), "id")
+        .drop("id")
     )
     ranked = numbered_names(drafts, "merchant_name", F.desc("invoice_rows"), "merchant_name")
     variants = within_one_edit(ranked, ranked.where(F.char_length("text") >= _MIN_VARIANT_LENGTH))
@@ -78,29 +83,55 @@ def _nearly_all(rows: str) -> Column:
 
 
 def _shared_stems(names: DataFrame, min_names: int) -> DataFrame:
-    """Each name with each ``stem`` in it that enough novel names hold, and whether the stem ``opens`` it.
+    """The :func:`_stems` of any length that enough novel names hold.
 
     A stem is shared only if its beginning is, so longer ones are sought only where shorter ones were found.
     """
-    tails = (
-        names.withColumn("part", F.explode(F.split("place_name", _LEGAL_FORM)))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.char_length("part"))))
-        .select(*names.columns, F.substr("part", F.col("start") + 1).alias("tail"))
-    )
     found, shortest, longest = [], 2, _LENGTH_STEP
-    while not found or not tails.isEmpty():
-        size = F.char_length("tail")
-        lengths = F.explode(F.sequence(F.lit(shortest), F.least(size, F.lit(longest))))
-        stems = tails.where(size >= shortest).withColumn("length", lengths)
-        goes_on = (F.col("length") == longest) & (size > longest)
-        stems = stems.withColumns({"stem": F.left("tail", "length"), "tail": F.when(goes_on, F.col("tail"))})
-        holders = stems.where("novel_rows IS NOT NULL").select("stem", "place_name").distinct()
-        shared = holders.groupBy("stem").count().where(F.col("count") >= min_names)
+    searched = names.withColumn("beginnings", F.lit(None).cast("array<string>"))
+    starts = names.agg(count_total(F.char_length("place_name"))).first()[0]
+    while not found or starts:
+        tasks = task_count(names.sparkSession, starts * (longest - shortest + 1), _STEMS_PER_TASK)
+        stems = _stems(searched.repartition(tasks, F.xxhash64("id")), shortest, longest)
+        holders = stems.where("novel_rows IS NOT NULL").groupBy("stem").count()
+        shared = holders.where(F.col("count") >= min_names).select("stem")
         found.append(checkpointed(join_lookup(stems, shared, ["stem"], "left_semi")))
-        tails = found[-1].where("tail IS NOT NULL").select(*tails.columns)
-        shortest, longest = longest + 1, longest * _LENGTH_STEP
-    occurrences = reduce(DataFrame.unionByName, found).select("stem", *names.columns).distinct()
-    return checkpointed(occurrences.withColumn("opens", F.startswith("place_name", "stem")))
+        beginnings = found[-1].where(F.char_length("stem") == longest)
+        searched = names.join(beginnings.groupBy("id").agg(F.collect_list("stem").alias("beginnings")), "id")
+        starts, shortest, longest = beginnings.count(), longest + 1, longest * _LENGTH_STEP
+    return reduce(DataFrame.unionByName, found)
+
+
+def _stems(names: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Each name once with each ``stem`` of these lengths that goes on from one of its ``beginnings``, if it has any.
+
+    A name has several stems per character, so carrying its text along would cost the square of its length.
+    A stem keeps only the name's ``id`` and figures, whether it ``opens`` or ``closes`` the name, and the legal
+    ``form`` of the company unless the stem is the company's whole name.
+    """
+    tails = f"transform(sequence(1, char_length(part)), start -> substr(part, start, {longest}))"
+    has_beginning = f"(beginnings IS NULL OR array_contains(beginnings, left(tail, {shortest - 1})))"
+    sought = f"filter({tails}, tail -> char_length(tail) >= {shortest} AND {has_beginning})"
+    lengths = f"sequence({shortest}, array_max(transform(tails, tail -> char_length(tail))))"
+    of_length = "transform(filter(tails, tail -> char_length(tail) >= length), tail -> left(tail, length))"
+    parts, form = F.split("place_name", _LEGAL_FORM), F.regexp_extract("place_name", _LEGAL_FORM, 0)
+    return (
+        names.withColumns({"parts": parts, "form": form})
+        .withColumn("company", F.col("parts")[0])
+        .withColumn("tails", F.expr(f"flatten(transform(parts, part -> {sought}))"))
+        .withColumn("length", F.explode(F.expr(lengths)))
+        .withColumn("stem", F.explode(F.array_distinct(F.expr(of_length))))
+        .select(
+            "stem",
+            "id",
+            "invoice_rows",
+            "novel_rows",
+            "owner",
+            F.startswith("place_name", "stem").alias("opens"),
+            F.endswith("place_name", "stem").alias("closes"),
+            F.expr("if(company = stem, '', form) AS form"),
+        )
+    )
 
 
 def _chain_stems(occurrences: DataFrame, min_branches: int) -> DataFrame:
@@ -134,12 +165,11 @@ def _stem_figures(occurrences: DataFrame) -> DataFrame:
     Branches are how many equally busy shops the invoices amount to, so one shop's rare typos add almost
     nothing. A town is whatever the names of several known merchants hold.
     """
-    company, form = F.split("place_name", _LEGAL_FORM)[0], F.regexp_extract("place_name", _LEGAL_FORM, 0)
     rows = F.col("novel_rows").cast("double")
-    per_form = occurrences.groupBy("stem", F.when(company == F.col("stem"), "").otherwise(form)).agg(
+    per_form = occurrences.groupBy("stem", "form").agg(
         F.sum(rows).alias("novel_rows"),
         F.expr("sum(if(opens, novel_rows, 0)) AS opening_rows"),
-        F.expr("sum(if(endswith(place_name, stem), novel_rows, 0)) AS closing_rows"),
+        F.expr("sum(if(closes, novel_rows, 0)) AS closing_rows"),
         F.sum(rows * rows).alias("squares"),
         F.min("owner").alias("first_owner"),
         F.max("owner").alias("last_owner"),
