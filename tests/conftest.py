@@ -1,16 +1,17 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import rows_of
 from tests.rows import awkward_tables, deliver
 from tillwise.operators.joins import BROADCAST_SETTING
 from tillwise.session import build_session
-from tillwise.sources.store import TableStore
+from tillwise.sources.store import Draft, TableStore
 
 # The tests run thousands of tiny queries, for which the optimising compiler costs more than it gains.
 JVM_OPTIONS = (
@@ -91,3 +92,28 @@ def result(spark, tmp_path) -> Callable[..., list[tuple]]:
         return rows_of(job(spark, str(tmp_path), *arguments))
 
     return run
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, list[DataFrame]]:
+    """The rows handed to each write of a stored table, by the table's name."""
+    plans, write = {}, Draft._write
+
+    def recorded(draft: Draft, name: str, rows: DataFrame, *arguments) -> DataFrame:
+        plans.setdefault(name, []).append(rows)
+        return write(draft, name, rows, *arguments)
+
+    monkeypatch.setattr(Draft, "_write", recorded)
+    return plans
+
+
+@pytest.fixture
+def shuffles(capsys) -> Callable[[DataFrame], list[set[str]]]:
+    """The columns that each shuffle of a plan moves."""
+
+    def of(rows: DataFrame) -> list[set[str]]:
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return of

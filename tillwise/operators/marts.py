@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MONTH, days_until, month_of
 from tillwise.functions.numbers import whole_quotient
+from tillwise.operators.layout import reduced_in_ranges
 from tillwise.operators.ranks import MEDIAN, histogram, rank_whole_numbers, value_at
 
 AFFILIATION_GRAIN = (MONTH, "affiliation_type")
@@ -18,6 +19,8 @@ MERCHANT_GRAIN = (*AFFILIATION_GRAIN, "merchant_category", "merchant_name")
 # Each member metric and the type of its statistics. Spend needs 64 bits: sums pass 32.
 METRIC_TYPES = {"recency": "int", "frequency": "int", "monetary": "bigint"}
 
+SALES_PER_TASK = 1_000_000
+
 
 def value_metrics(as_of: date) -> list[Column]:
     """Recency, frequency and spend of a group of transactions. Spend is summed exactly, then truncated."""
@@ -29,8 +32,21 @@ def value_metrics(as_of: date) -> list[Column]:
 
 
 def member_facts(transactions: DataFrame, as_of: date, grain: Sequence[str] = MERCHANT_GRAIN) -> DataFrame:
-    """The value metrics of each member per group of ``grain``; undated sales form a null month."""
-    return transactions.withColumn(MONTH, month_of()).groupBy("gid", *grain).agg(*value_metrics(as_of))
+    """The value metrics of each member per group of ``grain``; undated sales form a null month.
+
+    Transactions that have a ``transaction_month`` keep it, and with it any partitioning by that column.
+    """
+    monthly = transactions if MONTH in transactions.columns else transactions.withColumn(MONTH, month_of())
+    return monthly.groupBy("gid", *grain).agg(*value_metrics(as_of))
+
+
+def member_facts_in_ranges(transactions: DataFrame, as_of: date, sales_per_task: int = SALES_PER_TASK) -> DataFrame:
+    """:func:`member_facts` per merchant, cut into ranges of month and member by the shuffle that groups the sales."""
+    # Ids are only counted, so their text need not travel.
+    counted = F.when(F.isnotnull("transaction_id"), True).alias("transaction_id")
+    key = ["gid", *(name for name in MERCHANT_GRAIN if name != MONTH)]
+    sales = transactions.select(month_of(), *key, counted, "transaction_date", "transaction_amount")
+    return reduced_in_ranges(sales, key, lambda rows: member_facts(rows, as_of), sales_per_task)
 
 
 def roll_up_facts(facts: DataFrame, grain: Sequence[str] = AFFILIATION_GRAIN) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillwise.concurrency import side_by_side
 from tillwise.functions.dates import MONTH, in_months
 from tillwise.operators import marts
-from tillwise.operators.layout import in_even_files
 from tillwise.parameters import LEDGER_CLOSE, ReportingRun
 from tillwise.plans.transactions import TRANSACTIONS, read_ledger, read_transactions
 from tillwise.sources import schemas
@@ -81,10 +80,12 @@ class _Refresh:
         self.draft.notes.update(as_of=self.run.as_of.isoformat(), stamp=self.run.stamp.isoformat())
 
     def _member_tables(self) -> None:
-        finest = self._facts(FINEST_GRAIN, marts.member_facts(self.transactions, self.run.as_of))
+        finest = self._facts(FINEST_GRAIN, marts.member_facts_in_ranges(self.transactions, self.run.as_of))
+        # The merchant list bounds a member's month, so one shuffle can both group the facts and cut the files.
+        ranged = finest.repartitionByRange(MONTH, "gid")
 
         def write_grain(grain: str) -> None:
-            facts = finest if grain == FINEST_GRAIN else self._facts(grain, marts.roll_up_facts(finest, GRAINS[grain]))
+            facts = finest if grain == FINEST_GRAIN else self._facts(grain, marts.roll_up_facts(ranged, GRAINS[grain]))
             self._marts(grain, facts)
 
         side_by_side(self.draft.spark, *(partial(write_grain, grain) for grain in GRAINS))
@@ -92,7 +93,7 @@ class _Refresh:
     def _facts(self, grain: str, fresh: DataFrame) -> DataFrame:
         """Store a fact table and read back its fresh months. Carried rows are copied without a shuffle."""
         name = fact_table(grain)
-        rows = self._with_carried(name, in_even_files(fresh, MONTH, "gid"), marts.age_facts)
+        rows = self._with_carried(name, fresh, marts.age_facts)
         self.draft.replace(name, stamped(rows, self.run).sortWithinPartitions(MONTH, "gid"), MONTH)
         return self.draft.read(name, self.draft.partitions(name) - set(self.carried))
 

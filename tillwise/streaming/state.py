@@ -10,20 +10,21 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import MONTH, in_days, in_months, month_of
-from tillwise.functions.keys import KEY_HASH, hash_first
+from tillwise.functions.keys import hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
-from tillwise.operators.layout import in_even_files
-from tillwise.operators.upserts import KeyedTable
+from tillwise.operators.layout import in_even_files, reduced_in_ranges
+from tillwise.operators.upserts import ROWS_PER_FILE, KeyedTable
 from tillwise.operators.versions import split_contested
 from tillwise.sources.store import Draft, Partition
 
 VERSION_LOG = "version_log"
+_LOG_ORDER = ("transaction_date", "gid", "transaction_id")
 
 # The members of a month with at most this many arrivals are listed in the filter of a scan.
 FEW_ARRIVALS = 1000
@@ -86,11 +87,17 @@ def advance_versions(draft: Draft, arrivals: Arrivals, version: Sequence[Column
     if VERSION_LOG in draft:
         logged = arrivals.recall(draft, VERSION_LOG, TRANSACTION_KEY)
         candidates = candidates.unionByName(logged.select(*key, "after", F.lit(True).alias("is_logged")))
-    standings = candidates.groupBy(*hash_first(key)).agg(
+    if sum(arrivals.days.values()) <= ROWS_PER_FILE:
+        return draft.append(VERSION_LOG, arrivals.in_state_order(_moves(candidates, hash_first(key))), MONTH)
+    moves = reduced_in_ranges(candidates, _LOG_ORDER, partial(_moves, key=[MONTH, *_LOG_ORDER]), ROWS_PER_FILE)
+    return draft.append(VERSION_LOG, moves.sortWithinPartitions(MONTH, *_LOG_ORDER), MONTH)
+
+
+def _moves(candidates: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    standings = candidates.groupBy(*key).agg(
         F.max(F.when(F.col("is_logged"), F.col("after"))).alias("before"), F.max("after").alias("after")
     )
-    moves = standings.where(~F.col("after").eqNullSafe(F.col("before"))).drop(KEY_HASH)
-    return draft.append(VERSION_LOG, arrivals.in_state_order(moves), MONTH)
+    return standings.where("NOT after <=> before").select(*TRANSACTION_KEY, MONTH, "before", "after")
 
 
 def amount_change() -> Column:
