@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import HOUSE_CARD
+from tests.rows import HOUSE_CARD, deliver, member, sale
 from tillwise.audits import rules
 from tillwise.functions.dates import MONTH, month_of
 from tillwise.operators import layout, marts, overrides, upserts
@@ -116,3 +116,11 @@ def test_no_window_holds_all_values_of_a_metric(spark, sample_dir, plan_of):
     values = segments.member_values(read_ledger(spark, sample_dir), LEDGER_CLOSE.as_of)
     windows = re.findall(r"windowspecdefinition\(([^(]*value#)", plan_of(segments.merit_quintiles(values)))
     assert windows and all("band#" in window for window in windows)
+
+
+@pytest.mark.parametrize("members", [400, 800])
+def test_subtotals_get_more_tasks_as_the_ledger_grows(spark, tmp_path, plan_of, monkeypatch, members):
+    monkeypatch.setattr(sales, "ROLLUP_SALES_PER_TASK", 2, raising=False)
+    deliver(tmp_path, ledger=[sale(member(tag)) for tag in range(members)])
+    plan = plan_of(sales.run_sales_rollup(spark, str(tmp_path)))
+    assert re.search(rf"hashpartitioning\(gid#\d+, {members // 2}\), REPARTITION_BY_NUM", plan)

@@ -11,6 +11,7 @@ from tillwise.functions.dates import MONTH, is_dated, month_number, month_of
 from tillwise.functions.numbers import MONEY_TOTAL, money_total, position_at, ratio
 from tillwise.operators import marts
 from tillwise.operators.ranks import histogram, rank_values
+from tillwise.operators.tasks import task_count
 from tillwise.parameters import LEDGER_CLOSE
 from tillwise.plans.transactions import read_ledger
 
@@ -22,13 +23,16 @@ ROLLUP_GRAINS = {
     "month_category_merchant": (MONTH, "merchant_category", "merchant_name"),
     "category_merchant": ("merchant_category", "merchant_name"),
 }
+ROLLUP_SALES_PER_TASK = 250_000
 
 
-def sales_rollup(facts: DataFrame) -> DataFrame:
+def sales_rollup(facts: DataFrame, tasks: int | None = None) -> DataFrame:
     """The sales measures of merchant facts at six grains, each counting a member once.
 
     Facts are gathered by member first, which the calendar and merchant list bound. Their six copies
     then collapse within the task, whereas grouping sets with a distinct count would shuffle them all.
+    A task holds a group per member and subtotal, many times the bytes by which Spark would size it, so large
+    inputs should name their number of ``tasks``.
     """
     grain = ("grain", *marts.MERCHANT_GRAIN)
     groups = [
@@ -38,7 +42,8 @@ def sales_rollup(facts: DataFrame) -> DataFrame:
         )
         for name, kept in ROLLUP_GRAINS.items()
     ]
-    copies = facts.repartition("gid").select("gid", *marts.METRIC_TYPES, F.inline(F.array(*groups)))
+    by_member = facts.repartition(tasks, "gid") if tasks else facts.repartition("gid")
+    copies = by_member.select("gid", *marts.METRIC_TYPES, F.inline(F.array(*groups)))
     return marts.sales_mart(marts.roll_up_facts(copies, grain), grain, one_row_per_member=True)
 
 
@@ -146,7 +151,9 @@ def spend_concentration(transactions: DataFrame) -> DataFrame:
 
 def run_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales measures with all their subtotals in one table."""
-    return sales_rollup(marts.member_facts(read_ledger(spark, data_dir), LEDGER_CLOSE.as_of))
+    ledger = read_ledger(spark, data_dir)
+    tasks = task_count(spark, ledger.count(), ROLLUP_SALES_PER_TASK)
+    return sales_rollup(marts.member_facts_in_ranges(ledger, LEDGER_CLOSE.as_of), tasks)
 
 
 def run_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
