@@ -80,7 +80,7 @@ def _decide_again(run: Run, draft: Draft, is_affected: Column) -> None:
     open_sales = Lookup.of(_keyed(standing.where(is_affected)).select(_SALE), [_SALE])
 
     def versions(rows: DataFrame) -> DataFrame:
-        return open_sales.join_to(_keyed(rows.where(in_months(months))), "left_semi").drop(_SALE)
+        return open_sales.few_matches(_keyed(rows.where(in_months(months)))).drop(_SALE)
 
     sales = sales_of(job.sources.receipts.read(spark), job.sources.invoices.read(spark), job.own_chain.merchant_name)
     from_feeds = run.changes(run.admitted(versions(sales.withColumn(MONTH, month_of())), draft), draft)
@@ -95,7 +95,8 @@ def _differences(before: Snapshot, after: Snapshot, is_affected: Column) -> Data
     old, new = TRANSACTION_TABLE.read(before, months).where(is_affected), read_transactions(after, months)
     values = F.struct(*(name for name in new.columns if name not in TRANSACTION_KEY))
     both = _keyed(old).select(_SALE, *TRANSACTION_KEY, values.alias("old"))
-    both = both.join(_keyed(new).select(_SALE, values.alias("new")), _SALE, "left").where("NOT old <=> new")
+    remaining = Lookup.of(both.select(_SALE), [_SALE]).few_matches(_keyed(new))
+    both = both.join(remaining.select(_SALE, values.alias("new")), _SALE, "left").where("NOT old <=> new")
     outcome = F.when(F.isnull("new"), "removed").otherwise("restored").alias("outcome")
     return both.select(*TRANSACTION_KEY, outcome, F.col("old.transaction_amount").alias("withdrawn_amount"), "new.*")
 
