@@ -134,6 +134,13 @@ def test_new_labels_reach_the_marts_outlive_a_replay_and_are_given_once(spark, j
     assert relabel_stored(job.store, rules).isEmpty()
 
 
+def test_new_labels_are_stored_without_shuffling_the_table(spark, job, write_plans, shuffles):
+    seed_transactions(job.store, frame(spark, "ledger", [sale(merchant="Retired", number="A"), sale(BOB, number="B")]))
+    relabel_stored(job.store, RuleList.load(job.sources.rules.read(spark)))
+    assert shuffles(write_plans[TRANSACTIONS][-1]) == []
+    assert column_of(read_transactions(job.store), "merchant_name") == {"A": "Moss", "B": "Moss"}
+
+
 def files_with(gid: str, folder: Path) -> set[Path]:
     tables = {path: pq.ParquetFile(path).read() for path in folder.rglob("*.parquet")}
     return {path for path, table in tables.items() if "gid" in table.column_names and gid in table["gid"].to_pylist()}

@@ -119,6 +119,11 @@ class RuleList:
         """The merchant of unmatched names. A rule that bears its name decides its labels."""
         return next((merchant for merchant in self.merchants if merchant.merchant_name == OTHER), UNRECOGNISED)
 
+    @property
+    def is_short(self) -> bool:
+        """Whether the list labels row by row, which leaves the rows in their order."""
+        return len(self.patterns) <= RULES_PER_BLOCK
+
     def matches(self, place: str = "place_name") -> list[Column]:
         """For each rule, whether its pattern is found anywhere in the name; null for a null name."""
         name = F.col(place)
@@ -127,7 +132,7 @@ class RuleList:
     def first_match(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         """The rows, and over them the position from 1 of the first rule that matches ``place_name``, or else 0."""
         hits = [F.when(found, position) for position, found in enumerate(self.matches(), 1)]
-        if len(hits) <= RULES_PER_BLOCK:
+        if self.is_short:
             return rows, F.coalesce(*hits, F.lit(0))
         names = checkpointed(rows.select("place_name").distinct())
         blocks = (hits[start : start + RULES_PER_BLOCK] for start in range(0, len(hits), RULES_PER_BLOCK))

@@ -101,10 +101,15 @@ def read_seed(tables: Snapshot, layout: StructType, months: Collection[Partition
     return rows.select(*layout.names)
 
 
-def revise_transactions(draft: Draft, revise: Callable[[DataFrame], DataFrame], months: Collection[Partition]) -> None:
-    """Pass some ``months`` of the table through ``revise``, and the seed too, so that a replay does not undo it."""
+def revise_transactions(
+    draft: Draft, revise: Callable[[DataFrame], DataFrame], months: Collection[Partition], keeps_order: bool = False
+) -> None:
+    """Pass some ``months`` of the table through ``revise``, and the seed too, so that a replay does not undo it.
+
+    If ``revise`` ``keeps_order``, the table's merged months are not shuffled again.
+    """
     is_as_seeded = SEED in draft and draft.folders(SEED) == draft.folders(TRANSACTIONS)
-    TRANSACTION_TABLE.rewrite(draft, revise(TRANSACTION_TABLE.read(draft, months)), months)
+    TRANSACTION_TABLE.revise(draft, revise, months, keeps_order)
     if is_as_seeded:
         _keep_as_seed(draft)
     elif SEED in draft:

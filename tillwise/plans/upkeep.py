@@ -70,7 +70,8 @@ def relabel_stored(store: TableStore, rules: RuleList, chain: str = OWN_STORE) -
         former = (F.col("old")[name].alias(f"old_{name}") for name in ("merchant_name", "affiliation_type"))
         trail = in_even_files(changed.select(*stored.columns, *former, month_of()), MONTH)
         trail = draft.replace(RELABELLED, trail, MONTH)
-        revise_transactions(draft, lambda rows: relabel(rows, rules, chain).drop("old"), draft.partitions(RELABELLED))
+        months = draft.partitions(RELABELLED)
+        revise_transactions(draft, lambda rows: relabel(rows, rules, chain).drop("old"), months, rules.is_short)
     publish_transactions(store)
     return trail.drop(MONTH)
 
