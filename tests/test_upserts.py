@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
+from tests.rows import frame, sale
 from tillwise.functions.dates import MONTH
+from tillwise.operators import upserts
 from tillwise.operators.joins import BROADCAST_SETTING
+from tillwise.plans import transactions
 from tillwise.streaming.state import running_totals
 
 MONTHS = [None, date(2025, 5, 1), date(2025, 6, 1)]
@@ -43,3 +46,21 @@ def test_readers_see_every_change_once_whether_it_is_pending_or_merged(spark, st
     assert_current(MONTHS)
     assert TABLE.pending(store.snapshot()) == {}
     assert len(store.snapshot().folders(TABLE.name)) == len(MONTHS)
+
+
+def test_a_large_batch_of_sales_is_merged_and_arranged_by_one_shuffle(spark, store, monkeypatch, write_plans, shuffles):
+    monkeypatch.setattr(upserts, "ROWS_PER_FILE", 20)
+    rng, expected = random.Random(0), {}
+    for sizes in [(60, 60, 60), (60, 2, 60)]:
+        arrived, batch = dict(zip(MONTHS, sizes, strict=True)), []
+        for month in Counter(arrived).elements():
+            number, version = rng.choice(MEMBERS), (rng.randrange(3), rng.randrange(100))
+            batch.append(sale(on=month, number=number, load=version[0], amount=version[1]))
+            expected[number, month] = max(version, expected.get((number, month), version))
+        changes = frame(spark, "ledger", batch).withColumn(transactions.PRECEDENCE, F.lit(0))
+        with store.update() as draft:
+            transactions.upsert_transactions(draft, changes, arrived)
+    stored = transactions.read_transactions(store).select("transaction_id", "transaction_date", "transaction_amount")
+    assert Counter(rows_of(stored)) == Counter((*key, amount) for key, (_, amount) in expected.items())
+    assert transactions.pending_versions(store.snapshot()) == {MONTHS[1]: 2}
+    assert [len(shuffles(rows)) for rows in write_plans[transactions.TRANSACTIONS]] == [1, 1]
