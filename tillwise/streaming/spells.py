@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import is_dated
 from tillwise.functions.numbers import money_total
 from tillwise.operators.layout import in_even_files
+from tillwise.operators.tasks import task_count
 from tillwise.sources.store import Draft, TableStore
 from tillwise.streaming.runner import drain
 
@@ -19,6 +20,10 @@ END_MONTH = "end_month"
 # More days than this without a purchase end a spell.
 MAX_GAP_DAYS = 30
 
+ROWS_PER_TASK = 250_000
+# The purchases of one member on one day are summed by up to this many tasks.
+_SHARES_PER_DAY = 64
+
 
 def merge_spells(spells: DataFrame) -> DataFrame:
     """Join each member's spells that overlap or lie at most ``MAX_GAP_DAYS`` apart."""
@@ -41,23 +46,36 @@ def merge_spells(spells: DataFrame) -> DataFrame:
 def member_spells(transactions: DataFrame, store: TableStore) -> DataFrame:
     """One row per spell, open ones included. A late row may extend a spell or join two.
 
-    A batch is reduced to one spell per member and day, so the calendar bounds even the house card's
-    rows. Spells that ended too long before the batch's first date are not read.
+    A batch is reduced to a few spells per member and day, so the calendar bounds even the house card's
+    rows. Spells that ended too long before the batch's first date are not read. A larger batch gets
+    more tasks, not larger ones.
     """
     drain(transactions.where(is_dated()), store, SPELLS, _extend_spells)
     return store.read(SPELLS).drop(END_MONTH)
 
 
-def _extend_spells(batch: DataFrame, draft: Draft) -> None:
-    spells = (
-        batch.groupBy("gid", F.col("transaction_date").alias("start_date"))
+def _one_day_spells(batch: DataFrame, tasks: int) -> DataFrame:
+    """Most members buy once a day, so summing ahead of the shuffle would only hold a whole input split in memory."""
+    key, share = ("gid", "start_date", "share"), F.spark_partition_id() % _SHARES_PER_DAY
+    return (
+        batch.select("gid", F.col("transaction_date").alias("start_date"), share.alias("share"), "transaction_amount")
+        .repartition(tasks, *key)
+        .groupBy(*key)
         .agg(F.count("*").alias("purchase_count"), money_total().alias("total_amount"))
         .withColumn("end_date", F.col("start_date"))
+        .drop("share")
     )
+
+
+def _extend_spells(batch: DataFrame, draft: Draft) -> None:
+    rows, first_day = batch.agg(F.count("*"), F.min("transaction_date") if SPELLS in draft else F.lit(None)).first()
+    spells = _one_day_spells(batch, task_count(draft.spark, rows, ROWS_PER_TASK))
     within_reach = set()
-    if SPELLS in draft and (first_day := batch.agg(F.min("transaction_date")).first()[0]):
+    if first_day:
         first_month = (first_day - timedelta(MAX_GAP_DAYS)).replace(day=1)
         within_reach = {month for month in draft.partitions(SPELLS) if month >= first_month}
-        spells = spells.unionByName(draft.read(SPELLS, within_reach).drop(END_MONTH))
-    merged = merge_spells(spells).withColumn(END_MONTH, F.trunc("end_date", "month"))
+        stored = draft.read(SPELLS, within_reach).drop(END_MONTH)
+        spells, rows = spells.unionByName(stored), rows + stored.count()
+    by_member = spells.repartition(task_count(draft.spark, rows, ROWS_PER_TASK), "gid")
+    merged = merge_spells(by_member).withColumn(END_MONTH, F.trunc("end_date", "month"))
     draft.replace(SPELLS, in_even_files(merged, END_MONTH, "gid"), END_MONTH, only=within_reach)
