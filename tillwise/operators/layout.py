@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import MONTH, month_of
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.joins import Lookup, fits_broadcast
+from tillwise.operators.packing import MOST_RANGES, RangeStep, in_packed_ranges
 from tillwise.operators.rules import MERCHANT_COLUMNS
 from tillwise.operators.tasks import task_count
 
@@ -20,6 +21,10 @@ _DATE_PARTITIONS = 128
 # What all transactions of one merchant in one delivered file have in common.
 _REPEATED_COLUMNS = (*MERCHANT_COLUMNS, "_source_file", "_ingest_dt")
 
+# Up to this many rows, starting Python workers to pack them costs more than the smaller shuffle saves.
+FEW_ROWS = 500_000
+_TRANSACTIONS_PER_TASK = 500_000
+
 
 def in_even_files(rows: DataFrame, partition: str, *order: str) -> DataFrame:
     """Gather each partition into a few sorted files.
@@ -35,20 +40,33 @@ def in_key_ranges(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame
 
 
 def reduced_in_ranges(
-    rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame], rows_per_task: int
+    rows: DataFrame,
+    key: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    rows_per_task: int,
+    reduce_range: RangeStep | None = None,
 ) -> DataFrame:
     """The result of ``reduce``, which groups rows by ``transaction_month`` and ``key``, cut into ranges of these.
 
     The rows are cut first, so that one shuffle serves both the grouping and the files. If a key has more rows
     than a task should take, they are reduced first instead, which every task begins on its own share.
+
+    Given ``reduce_range``, which does the same within one task, a large table is shuffled as compressed blocks.
     """
     count, commonest = rows.selectExpr("count(*)", f"approx_top_k(xxhash64({MONTH}, {', '.join(key)}), 1)").first()
     if any(copies > rows_per_task for _, copies in commonest):
         return _ranged(reduce(rows), key)
+    tasks = task_count(rows.sparkSession, count, rows_per_task)
+    if reduce_range and _packing_pays(count, tasks):
+        return in_packed_ranges(rows, [MONTH, *key], count, tasks, reduce_range)
     # Spark would drop a constant key column from the grouping and then shuffle again. A generator hides constants.
     others = (name for name in rows.columns if name not in (MONTH, *key))
     keyed = rows.select(*others, F.inline(F.array(F.struct(MONTH, *key)))).select(*rows.columns)
-    return reduce(_ranged(keyed, key, task_count(rows.sparkSession, count, rows_per_task)))
+    return reduce(_ranged(keyed, key, tasks))
+
+
+def _packing_pays(count: int, tasks: int) -> bool:
+    return count > FEW_ROWS and tasks <= MOST_RANGES
 
 
 def _ranged(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
@@ -66,8 +84,13 @@ def by_month_and_member(transactions: DataFrame) -> DataFrame:
     ranges go down to the transaction, so the house card is spread over as many tasks as it needs.
     """
     rows = transactions.withColumn(MONTH, month_of())
-    repeated = [name for name in _REPEATED_COLUMNS if name in rows.columns]
-    ranged = _abbreviated(rows, repeated, lambda sent: _ranged(sent, TRANSACTION_KEY))
+    count = rows.count()
+    tasks = task_count(rows.sparkSession, count, _TRANSACTIONS_PER_TASK)
+    if _packing_pays(count, tasks):
+        ranged = in_packed_ranges(rows, [MONTH, *TRANSACTION_KEY], count, tasks)
+    else:
+        repeated = [name for name in _REPEATED_COLUMNS if name in rows.columns]
+        ranged = _abbreviated(rows, repeated, lambda sent: _ranged(sent, TRANSACTION_KEY))
     return ranged.sortWithinPartitions(MONTH, "gid")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.dates import MONTH
 from tillwise.operators.layout import in_even_files, in_key_ranges, reduced_in_ranges
+from tillwise.operators.packing import RangeStep
 from tillwise.operators.versions import split_contested
 from tillwise.sources.store import Draft, Partition, Snapshot
 
@@ -34,6 +35,7 @@ class KeyedTable:
         order: The columns by which files are sorted.
         keeps_most_rows: Whether most keys come only once, so that merging ahead of the shuffle that arranges
             the files would move the same rows twice. ``merge`` must then group by the month as well.
+        merge_range: ``merge`` for the key range that one task holds. It lets such a table's rows travel compressed.
     """
 
     name: str
@@ -41,6 +43,7 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame]
     order: Sequence[str] = ()
     keeps_most_rows: bool = False
+    merge_range: RangeStep | None = None
 
     def pending(self, tables: Snapshot) -> dict[Partition, int]:
         """The months that have pending changes, and how many at most."""
@@ -109,7 +112,7 @@ class KeyedTable:
         size = sum(self._counts(draft, kind).get(str(month), 0) for kind in ("merged", "pending") for month in months)
         if self.keeps_most_rows and size > ROWS_PER_FILE:
             self._settle(draft, months)
-            merged = reduced_in_ranges(rows, self.key, self.merge, ROWS_PER_FILE)
+            merged = reduced_in_ranges(rows, self.key, self.merge, ROWS_PER_FILE, self.merge_range)
             draft.replace(self.name, merged.sortWithinPartitions(MONTH, *self.order), MONTH, only=months)
         else:
             self.rewrite(draft, self.merge(rows), months)

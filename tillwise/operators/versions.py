@@ -6,6 +6,9 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tillwise.functions.dates import in_months
 from tillwise.functions.keys import KEY_HASH, hash_first
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.joins import keys_fit_broadcast
+from tillwise.operators.packing import RangeStep
 
 # The newest load wins. The other columns settle ties, so that arrival order never matters.
 VERSION_ORDER = ("_ingest_dt", "transaction_amount", "place_name", "_source_file")
@@ -28,6 +32,18 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 
+def greatest_in_range(key: Sequence[str], order: Sequence[str]) -> RangeStep:
+    """:func:`greatest_per_key` for a task that already holds all versions of its keys."""
+
+    def choose(rows: pa.Table) -> pa.Table:
+        ranked = pc.sort_indices(rows, [(name, "descending") for name in order], null_placement="at_end")
+        ranks = rows.select(list(key)).take(ranked).append_column("_rank", pa.array(np.arange(len(rows))))
+        firsts = ranks.group_by(list(key), use_threads=False).aggregate([("_rank", "min")])
+        return rows.take(np.sort(ranked.take(firsts["_rank_min"]).to_numpy()))
+
+    return choose
+
+
 def winning_sales(sales: DataFrame) -> DataFrame:
     """The standing version of each sale. In a full tie the receipt wins, as 'pos' > 'einvoice'."""
     return greatest_per_key(sales, TRANSACTION_KEY, [*VERSION_ORDER, "source_feed"])

@@ -18,7 +18,7 @@ from tillwise.functions.dates import MONTH, month_of
 from tillwise.operators.feeds import TRANSACTION_KEY
 from tillwise.operators.layout import by_month_and_member
 from tillwise.operators.upserts import MERGE_SHARE, KeyedTable
-from tillwise.operators.versions import VERSION_ORDER, greatest_per_key
+from tillwise.operators.versions import VERSION_ORDER, greatest_in_range, greatest_per_key
 from tillwise.sources import schemas
 from tillwise.sources.catalog import define_view, select_from_folders
 from tillwise.sources.readers import CATALOG_PREFIX, Source, Sources
@@ -41,6 +41,7 @@ TRANSACTION_TABLE = KeyedTable(
     merge=partial(greatest_per_key, key=[*TRANSACTION_KEY, MONTH], order=[*VERSION_ORDER, PRECEDENCE]),
     order=["gid"],
     keeps_most_rows=True,
+    merge_range=greatest_in_range(TRANSACTION_KEY, [*VERSION_ORDER, PRECEDENCE]),
 )
 
 
